@@ -1,0 +1,29 @@
+"""Cutting ordered work into ranges of similar size, so that no window spans a whole hot group."""
+
+import math
+
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+_SLICES_PER_SHUFFLE_PARTITION = 2
+
+
+def range_bounds(rows: DataFrame, column: str, ranges: int) -> list[float]:
+    """Ascending values that cut a numeric column into at most ``ranges`` parts of similar size."""
+    fractions = [step / ranges for step in range(1, ranges)]
+    if not fractions:
+        return []
+    return sorted(set(rows.approxQuantile(column, fractions, relativeError=0.1 / ranges)))
+
+
+def with_slice(rows: DataFrame, column: str) -> DataFrame:
+    """Add ``slice``, which never decreases with ``column`` and is the same for equal values.
+
+    The bounds are estimated, which affects how even the slices are but no result computed from
+    them. Their number follows the session's shuffle partitions.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bounds = range_bounds(rows, column, partitions * _SLICES_PER_SHUFFLE_PARTITION) or [0.0]
+    slicer = Bucketizer(splits=[-math.inf, *bounds, math.inf], inputCol=column, outputCol="slice")
+    return slicer.transform(rows).withColumn("slice", F.col("slice").cast("int"))
