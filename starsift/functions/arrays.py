@@ -20,25 +20,15 @@ def computed_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def tally(items: Column) -> Column:
-    """The distinct items of an array in sorted order, as structs of ``item`` and ``times``."""
+def run_ends(items: Column) -> Column:
+    """The index of the last element of every run of equal neighbours."""
 
-    def runs(ordered: Column) -> Column:
-        ends = F.transform(
-            ordered, lambda item, i: F.when(~item.eqNullSafe(F.get(ordered, i + 1)), i)
-        )
-        return let(
-            F.array_compact(ends),
-            lambda ends: F.transform(
-                ends,
-                lambda end, run: F.struct(
-                    ordered[end].alias("item"),
-                    (end - F.coalesce(F.get(ends, run - 1), F.lit(-1))).alias("times"),
-                ),
-            ),
+    def ends(listed: Column) -> Column:
+        return F.transform(
+            listed, lambda item, i: F.when(~item.eqNullSafe(F.get(listed, i + 1)), i)
         )
 
-    return let(F.sort_array(items), runs)
+    return F.array_compact(let(items, ends))
 
 
 def total(values: Column) -> Column:
@@ -49,3 +39,15 @@ def total(values: Column) -> Column:
 def squared_length(values: Column) -> Column:
     """The squared Euclidean length of an array of doubles."""
     return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value * value)
+
+
+def unit_length(values: Column) -> Column:
+    """An array of positive doubles scaled to Euclidean length 1; an empty one stays empty."""
+
+    def scaled(listed: Column) -> Column:
+        return let(
+            F.sqrt(squared_length(listed)),
+            lambda length: F.transform(listed, lambda value: value / length),
+        )
+
+    return let(values, scaled)

@@ -5,13 +5,19 @@ from pyspark.sql import functions as F
 
 from starsift.functions.arrays import let
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Spark reads on after some syntax errors; this field shows that it did.
+_DAMAGE = "damage"
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": _DAMAGE,
+}
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+"?)'
 _STRING_TAG = "s"
 
 
 def parse_object(line: Column, fields: str) -> Column:
-    """The line as a struct of ``fields`` (DDL, matched case-sensitively); null if it is no object."""
+    """The line as a struct of ``fields`` (DDL; case matters), or null if it is no object."""
     return _only_value(line, f"struct<{fields}, line_end: string>")
 
 
@@ -54,11 +60,16 @@ def _json_type(value: Column) -> Column:
 
 
 def _only_value(line: Column, object_type: str) -> Column:
-    # from_json ignores whatever follows the first value. The line is therefore parsed inside an
-    # array whose second and last element must be a marker that the line cannot hold: its own hash.
-    marker = F.xxhash64(line).cast("string")
-    wrapped = F.concat(F.lit("["), line, F.lit(',{"line_end":"'), marker, F.lit('"}]'))
-    return let(
-        F.from_json(wrapped, f"array<{object_type}>", _STRICT),
-        lambda values: F.when(F.get(values, 1)["line_end"] == marker, values[0]),
-    )
+    # from_json ignores whatever follows the first value. The line is therefore parsed as the middle
+    # one of three array elements, between markers that it cannot hold itself: its own hash.
+    fingerprint = F.xxhash64(line).cast("string")
+    marker = F.concat(F.lit('{"line_end":"'), fingerprint, F.lit('"}'))
+    wrapped = F.concat(F.lit('{"parts":['), F.concat_ws(",", marker, line, marker), F.lit("]}"))
+
+    def middle(parsed: Column) -> Column:
+        first, value, last = (F.get(parsed["parts"], index) for index in range(3))
+        is_enclosed = (first["line_end"] == fingerprint) & (last["line_end"] == fingerprint)
+        return F.when(parsed[_DAMAGE].isNull() & is_enclosed, value)
+
+    wrapper_type = f"parts array<{object_type}>, {_DAMAGE} string"
+    return let(F.from_json(wrapped, wrapper_type, _STRICT), middle)

@@ -12,7 +12,7 @@ WHITE_SPACE = (
 )
 
 # Words that are long enough to be keywords but say nothing in a review of a banking app.
-FILLER_WORDS = ("the", "and", "for", "with", "from", "this", "that", "its", "app", "bank", "banking")
+FILLER_WORDS = "the and for with from this that its app bank banking".split()
 
 MIN_KEYWORD_LENGTH = 3
 MIN_TERM_LENGTH = 2

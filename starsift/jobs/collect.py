@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.errors import require_columns
@@ -11,7 +11,7 @@ from starsift.filesystem import require_unused
 from starsift.functions import naming
 from starsift.functions.times import stamp_of, utc_now
 from starsift.operators import collection
-from starsift.operators.joins import is_small
+from starsift.parallel import side_by_side
 from starsift.schemas import EXPORT, EXPORT_HEADERS, STORE_APPS
 from starsift.scratch import materialize
 from starsift.sinks.files import APP_FOLDER, by_app, write_report
@@ -53,17 +53,18 @@ def export_newest(
     require_unused(records.sparkSession, report_folder)
 
     fetched = collection.newest_fetch(records, apps, reviews_per_app, language, country)
-    kept = materialize(
-        collection.export_rows(fetched, "app_id", "recency_rank", "copies").join(
-            _file_stems(apps, run_at), "app_id"
-        )
-    )
+    rows = collection.export_rows(fetched, "app_id", "recency_rank", "copies")
+    kept = materialize(rows.join(_file_stems(apps, run_at), "app_id"))
     columns = [name for name in EXPORT.names if name in kept.columns]
-    _write_files(kept, columns, output)
     totals = collection.totals_per_app(kept, apps).withColumnsRenamed(
         {"records": "fetched", "reviews": "saved"}
     )
-    report = write_report(totals, report_folder, ["is_total", "app_name"])
+    report, *_ = side_by_side(
+        records.sparkSession,
+        lambda: write_report(totals, report_folder, ["is_total", "app_name"]),
+        lambda: _write_csv(kept, columns, f"{output}/csv"),
+        lambda: _write_json(kept, columns, f"{output}/json"),
+    )
     return Export(kept.select(*columns), report)
 
 
@@ -106,19 +107,20 @@ def _file_stems(apps: DataFrame, run_at: datetime) -> DataFrame:
     slug = naming.slug("app_name")
     is_shared = F.count("*").over(Window.partitionBy(F.collate(slug, "UTF8_LCASE"))) > 1
     unique = F.concat_ws("-", slug, F.when(is_shared, naming.name_digest("app_name")))
-    stems = apps.select("app_id", naming.export_stem(unique, F.lit(run_at)).alias("stem"))
-    return F.broadcast(stems) if is_small(apps) else stems
-
-
-def _write_files(kept: DataFrame, columns: list[str], output: str) -> None:
-    def named(extension: str) -> DataFrame:
-        file_name = F.concat("stem", F.lit(extension))
-        return kept.withColumns({"file_name": file_name, "record_no": F.col("recency_rank")})
-
-    as_csv = {
-        "header": F.lit([EXPORT_HEADERS[name] for name in columns]),
-        "cells": F.array(*(F.col(name).cast("string") for name in columns)),
-    }
-    as_json = F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
-    write_csv_files(named(naming.CSV_SUFFIX).withColumns(as_csv), f"{output}/csv")
-    write_text_files(named(".json").withColumn("line", as_json), f"{output}/json")
+    return apps.select("app_id", naming.export_stem(unique, F.lit(run_at)).alias("stem"))
+
+
+def _write_csv(kept: DataFrame, columns: list[str], folder: str) -> None:
+    header = F.lit([EXPORT_HEADERS[name] for name in columns])
+    cells = F.array(*(F.col(name).cast("string") for name in columns))
+    write_csv_files(_in_files(kept, naming.CSV_SUFFIX, header=header, cells=cells), folder)
+
+
+def _write_json(kept: DataFrame, columns: list[str], folder: str) -> None:
+    line = F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
+    write_text_files(_in_files(kept, ".json", line=line), folder)
+
+
+def _in_files(kept: DataFrame, extension: str, **content: Column) -> DataFrame:
+    file_name = F.concat("stem", F.lit(extension))
+    return kept.withColumns({"file_name": file_name, "record_no": F.col("recency_rank"), **content})

@@ -17,10 +17,11 @@ from starsift.operators.lemmas import Lemmatizer, clean_documents
 from starsift.operators.polarity import Lexicon
 from starsift.operators.scoring import LexiconScorer, Scorer, score_reviews
 from starsift.operators.summaries import having, sentiment_summary
-from starsift.operators.themes import DESCRIBING_TERMS, THEMES
+from starsift.operators.themes import SEED, THEMES
 from starsift.operators.warehouse import with_bank_name
+from starsift.parallel import side_by_side
 from starsift.schemas import SCORED_EXPORT
-from starsift.scratch import materialize
+from starsift.scratch import temporarily
 from starsift.sinks.store import Store, Transaction
 from starsift.sinks.warehouse import BANKS, REVIEWS, WarehouseChange
 
@@ -43,6 +44,7 @@ class EndToEnd:
     lemmatizer: Lemmatizer
     scorer: Scorer | None = None
     themes: int = THEMES
+    seed: int = SEED
 
     def run(self, store: Store) -> DataFrame:
         """Run the stages that ``store`` has not finished, and return the ``overview``.
@@ -77,12 +79,15 @@ class EndToEnd:
 
     def _find_themes(self, change: Transaction) -> None:
         documents = clean_documents(change.read(SCORED), self.lemmatizer)
-        documents = materialize(documents.select(*_REVIEW_KEY, "cleaned_text", "tokens"))
-        found = themes_per_app(documents, _REVIEW_KEY, self.themes)
-        change.replace("themed_reviews", found.reviews.select(*_REVIEW_KEY, "cleaned_text", "theme"))
-        change.replace("keywords", found.keywords)
-        describing = found.model.terms().where(F.col("term_rank") <= DESCRIBING_TERMS)
-        change.replace("theme_terms", describing)
+        documents = documents.select(*_REVIEW_KEY, "cleaned_text", "tokens")
+        found = themes_per_app(documents, _REVIEW_KEY, self.themes, self.seed)
+        themed = found.reviews.select(*_REVIEW_KEY, "cleaned_text", "theme")
+        side_by_side(
+            themed.sparkSession,
+            lambda: change.replace("themed_reviews", themed),
+            lambda: change.replace("keywords", found.keywords),
+            lambda: change.replace("theme_terms", found.model.describing_terms()),
+        )
 
     def _load(self, change: Transaction) -> None:
         scored = change.read(SCORED)
@@ -92,9 +97,14 @@ class EndToEnd:
 
     def _report(self, change: Transaction) -> None:
         scored = change.read(SCORED)
-        for name, table in vars(derive_insights(scored, self.lexicon)).items():
-            change.replace(name, table)
-        change.replace(APP_KEYWORDS, keywords.top_keywords_by_app(scored, self.lexicon))
+        require_columns(scored, ["app_name", "review_text"], "The insights report")
+        with temporarily(keywords.count_mentions_by_app(scored, self.lexicon)) as by_app:
+            overall = by_app.groupBy("side", "keyword").agg(F.sum("mentions").alias("mentions"))
+            side_by_side(
+                scored.sparkSession,
+                lambda: derive_insights(scored, keywords.most_mentioned(overall), change.replace),
+                lambda: change.replace(APP_KEYWORDS, keywords.most_mentioned(by_app, ["app_name"])),
+            )
 
 
 def overview(store: Store) -> DataFrame:

@@ -14,11 +14,11 @@ from starsift.sources import landing
 log = logging.getLogger(__name__)
 
 RECORDS = "records"
-QUARANTINE = "quarantine"
+QUARANTINE = "quarantined_lines"
 
 
 def ingest_lines(lines: DataFrame, store: Store) -> DataFrame:
-    """Replace the tables ``records`` and ``quarantine``, and return the records.
+    """Replace the tables ``records`` and ``quarantined_lines``, and return the records.
 
     The mark ``ingest`` counts records, rejected lines and records without a readable time.
     """

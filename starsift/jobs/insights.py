@@ -1,5 +1,6 @@
 """The insights job: drivers, pain points, advice, bias warnings and the data of five charts."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -11,7 +12,8 @@ from starsift.filesystem import require_unused
 from starsift.operators import advice, bias, charts, keywords
 from starsift.operators.polarity import Lexicon
 from starsift.operators.summaries import best_app
-from starsift.scratch import materialize
+from starsift.parallel import side_by_side
+from starsift.scratch import materialize, temporarily
 from starsift.sinks.files import report_skipped, write_report
 from starsift.sources import csv_files, exports
 
@@ -20,10 +22,19 @@ _NEEDED = ("app_name", "rating", "review_text", "sentiment_score", "sentiment_la
 # The order in which each table is written.
 _ORDER = {
     "report": ["section", "line_no"],
+    "word_clouds": ["side", "keyword"],
     "sentiment_boxes": ["app_name"],
     "rating_bars": ["app_name", "rating"],
     "sentiment_trend": ["app_name", "rating"],
-    "word_clouds": ["side", "keyword"],
+}
+
+_RECOMMENDATION, _BIAS = "recommendation", "bias"
+_TITLES = {
+    keywords.DRIVER: "What users praise",
+    keywords.PAIN_POINT: "What users complain about",
+    _RECOMMENDATION: "What to do",
+    advice.BEST_APP: "Whom to learn from",
+    _BIAS: "Why to be careful",
 }
 
 
@@ -32,38 +43,68 @@ class Insights:
     """The report, one line per finding with a readable ``message``, and the chart tables."""
 
     report: DataFrame
+    word_clouds: DataFrame
     sentiment_boxes: DataFrame
     rating_bars: DataFrame
     sentiment_trend: DataFrame
-    word_clouds: DataFrame
+
+    def as_text(self) -> str:
+        """The report for reading. It has a few dozen lines, however many reviews there are."""
+        findings = sorted(self.report.select("section", "line_no", "message").collect())
+        paragraphs = []
+        for section, title in _TITLES.items():
+            lines = [f"{no:3}. {message}" for part, no, message in findings if part == section]
+            paragraphs.append("\n".join([title, *(lines or ["     Nothing found."])]))
+        return "\n\n".join(paragraphs)
 
 
 def report_on_files(files: DataFrame, lexicon: Lexicon, output: str) -> Insights:
     """Combine all scored files by column name; write each table and ``skipped`` as CSV."""
-    require_unused(files.sparkSession, output)
+    spark = files.sparkSession
+    require_unused(spark, output)
     exports.require_scored_exports(files)
-    records = csv_files.records_of(exports.parse_scored_exports(files), every_file=True)
-    typed = materialize(
-        exports.with_scored_columns(records).select("file_name", "problem", "record_no", *_NEEDED)
-    )
-    report_skipped(csv_files.skipped_files(typed), f"{output}/skipped")
-    tables = vars(derive_insights(typed.where(csv_files.is_record()), lexicon))
-    return Insights(
-        **{name: write_report(tables[name], f"{output}/{name}", _ORDER[name]) for name in tables}
-    )
 
+    def save(name: str, table: DataFrame) -> DataFrame:
+        return write_report(table, f"{output}/{name}", _ORDER[name])
 
-def derive_insights(scored: DataFrame, lexicon: Lexicon) -> Insights:
-    """Insights from a stored table of scored reviews, of which each part reads a few columns."""
+    records = csv_files.records_of(exports.parse_scored_exports(files), every_file=True)
+    typed = exports.with_scored_columns(records)
+    with temporarily(typed.select("file_name", "problem", "record_no", *_NEEDED)) as stored:
+        scored = stored.where(csv_files.is_record())
+        insights, _ = side_by_side(
+            spark,
+            lambda: derive_insights(scored, keywords.top_keywords(scored, lexicon), save),
+            lambda: report_skipped(csv_files.skipped_files(stored), f"{output}/skipped"),
+        )
+    return insights
+
+
+def derive_insights(
+    scored: DataFrame, top_keywords: DataFrame, save: Callable[[str, DataFrame], DataFrame]
+) -> Insights:
+    """Insights from a stored table of scored reviews, of which each part reads a few columns.
+
+    ``save`` writes a table under its name and returns it as written.
+    """
     require_columns(scored, _NEEDED, "The insights report")
-    top = materialize(keywords.top_keywords(scored, lexicon))
-    return Insights(
-        report=_report(scored, top),
-        sentiment_boxes=charts.box_plot(scored),
-        rating_bars=charts.rating_bars(scored),
-        sentiment_trend=charts.trend_line(scored),
-        word_clouds=keywords.cloud_weights(top),
+    spark = scored.sparkSession
+
+    def from_keywords() -> list[DataFrame]:
+        top = materialize(top_keywords)
+        return side_by_side(
+            spark,
+            lambda: save("report", _report(scored, top)),
+            lambda: save("word_clouds", keywords.cloud_weights(top)),
+        )
+
+    worded, *plotted = side_by_side(
+        spark,
+        from_keywords,
+        lambda: save("sentiment_boxes", charts.box_plot(scored)),
+        lambda: save("rating_bars", charts.rating_bars(scored)),
+        lambda: save("sentiment_trend", charts.trend_line(scored)),
     )
+    return Insights(*worded, *plotted)
 
 
 def _report(scored: DataFrame, top: DataFrame) -> DataFrame:
@@ -79,7 +120,7 @@ def _report(scored: DataFrame, top: DataFrame) -> DataFrame:
         ),
         _section(
             advice.keyword_advice(top),
-            section=F.lit("recommendation"),
+            section=F.lit(_RECOMMENDATION),
             item=F.col("rule_id"),
             value=F.lit(None),
         ),
@@ -93,7 +134,7 @@ def _report(scored: DataFrame, top: DataFrame) -> DataFrame:
         ),
         _section(
             warnings,
-            section=F.lit("bias"),
+            section=F.lit(_BIAS),
             line_no=F.row_number().over(Window.orderBy("check_no")),
             item=F.col("check_name"),
             value=F.col("measured"),

@@ -22,6 +22,8 @@ _LABELLED = ("review_text", "sentiment_label")
 
 @dataclass(frozen=True)
 class TrainingRun:
+    """The scorer, its verdicts on the held-out reviews, and how many of those were right."""
+
     scorer: ClassifierScorer
     predictions: DataFrame
     evaluation: DataFrame
@@ -30,7 +32,7 @@ class TrainingRun:
 def train_and_evaluate(reviews: DataFrame, output: str) -> TrainingRun:
     """Train a scorer on the older reviews and test it on the newest fifth.
 
-    Writes ``model``, which ``ClassifierScorer.load`` reads, and ``evaluation``.
+    Writes ``model``, which ``ClassifierScorer.load`` reads, ``predictions`` and ``evaluation``.
     """
     require_columns(reviews, [*_LABELLED, "review_date"], "Training")
     require_unused(reviews.sparkSession, output)
@@ -38,7 +40,9 @@ def train_and_evaluate(reviews: DataFrame, output: str) -> TrainingRun:
     scorer = ClassifierScorer.train(training)
     scorer.save(f"{output}/model")
     tested = score_reviews(held_out.withColumn("true_label", F.col("sentiment_label")), scorer)
-    predictions = tested.withColumnRenamed("sentiment_label", "predicted_label")
+    predictions = write_parquet(
+        tested.withColumnRenamed("sentiment_label", "predicted_label"), f"{output}/predictions"
+    )
     evaluation = write_report(
         confusion(predictions), f"{output}/evaluation", ["true_label", "predicted_label"]
     )

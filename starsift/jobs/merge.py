@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from starsift.errors import require_columns
 from starsift.operators.collection import REVIEW_KEY
-from starsift.operators.slicing import range_bounds
+from starsift.operators.joins import join_lookup
+from starsift.operators.skew import range_bounds
 from starsift.operators.summaries import having
 from starsift.operators.versions import CURRENT_REVIEWS, apply_records
 from starsift.sinks.store import Store
 
 CURRENT = "current_reviews"
-QUARANTINE = "quarantine"
+QUARANTINE = "quarantined_records"
 
 _NEEDED = ("ingest_seq", "fetched_at", *REVIEW_KEY, "content", "score", "reviewed_at")
 _MERGED_UP_TO = "merged_up_to"
@@ -22,8 +23,8 @@ _MERGED_UP_TO = "merged_up_to"
 def merge_fetches(records: DataFrame, store: Store, commits: int = 1) -> DataFrame:
     """Apply records in order of arrival to ``current_reviews``, and return that table.
 
-    Records without an id go to ``quarantine``. A review ignores records that are no newer than
-    the last one applied to it, so a load can be repeated. A long backlog can be applied in
+    Records without an id go to ``quarantined_records``. A review ignores records that are no newer
+    than the last one applied to it, so a load can be repeated. A long backlog can be applied in
     several ``commits``; a stop then loses only the one in progress.
     """
     require_columns(records, _NEEDED, "Merging fetches")
@@ -47,7 +48,7 @@ def _merge_load(load: DataFrame, store: Store) -> None:
         if earliest <= merged_up_to:
             applied = current.select(*REVIEW_KEY, "last_seq")
             keyed = (
-                keyed.join(applied, list(REVIEW_KEY), "left")
+                join_lookup(keyed, applied, REVIEW_KEY, "left")
                 .where(F.isnull("last_seq") | (F.col("ingest_seq") > F.col("last_seq")))
                 .drop("last_seq")
             )

@@ -26,9 +26,9 @@ def remove_double_loads(store: Store) -> DataFrame:
 
 def backfill_scores(store: Store, scorer: Scorer, now: datetime | None = None) -> DataFrame:
     """Score the reviews that have a text but no sentiment; returns all reviews with ``filled``."""
-    needs_score = F.isnull("sentiment_score") & F.isnull("sentiment_label") & has_text("review_text")
+    unscored = F.isnull("sentiment_score") & F.isnull("sentiment_label")
     with warehouse_change(store, now) as change:
-        reviews = change.reviews().withColumn("filled", needs_score)
+        reviews = change.reviews().withColumn("filled", unscored & has_text("review_text"))
         filled = score_reviews(reviews.where("filled"), scorer).withColumn("updated_at", change.now)
         updated = reviews.where(~F.col("filled")).unionByName(filled.select(*reviews.columns))
         return change.tables.replace(REVIEWS, updated)

@@ -1,6 +1,7 @@
 """The sentiment job: score exported CSV files and summarize them by app and rating."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,8 +10,9 @@ from starsift.filesystem import require_unused
 from starsift.functions import naming
 from starsift.operators.scoring import Scorer, score_reviews
 from starsift.operators.summaries import SUMMARY_KEY, sentiment_summary
+from starsift.parallel import side_by_side
 from starsift.schemas import APP_HEADER, EXPORT_HEADERS, RATING_HEADER
-from starsift.scratch import materialize
+from starsift.scratch import temporarily
 from starsift.sinks.files import report_skipped, write_report
 from starsift.sinks.named_files import write_csv_files
 from starsift.sources import csv_files
@@ -19,6 +21,8 @@ from starsift.sources.exports import parse_exports, with_export_columns
 
 @dataclass(frozen=True)
 class SentimentRun:
+    """The result table, the files left out with their reasons, and where the scored files lie."""
+
     summary: DataFrame
     skipped: DataFrame
     scored_folder: str
@@ -30,14 +34,15 @@ def score_exports(files: DataFrame, scorer: Scorer, output: str) -> SentimentRun
     Writes ``scored/X_cleaned.csv`` for each input ``X.csv``, ``summary`` and ``skipped``.
     """
     require_unused(files.sparkSession, output)
-    scored = materialize(scored_records(files, scorer))
-    write_scored_files(scored, f"{output}/scored")
-    summary = sentiment_summary(scored.where(csv_files.is_record()))
-    return SentimentRun(
-        summary=write_summary(summary, f"{output}/summary"),
-        skipped=report_skipped(csv_files.skipped_files(scored), f"{output}/skipped"),
-        scored_folder=f"{output}/scored",
-    )
+    with temporarily(scored_records(files, scorer)) as scored:
+        summary = sentiment_summary(scored.where(csv_files.is_record()))
+        summary, skipped, _ = side_by_side(
+            files.sparkSession,
+            partial(write_summary, summary, f"{output}/summary"),
+            partial(report_skipped, csv_files.skipped_files(scored), f"{output}/skipped"),
+            partial(write_scored_files, scored, f"{output}/scored"),
+        )
+    return SentimentRun(summary, skipped, f"{output}/scored")
 
 
 def scored_records(files: DataFrame, scorer: Scorer) -> DataFrame:

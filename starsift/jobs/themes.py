@@ -11,7 +11,8 @@ from starsift.functions import naming
 from starsift.operators import tfidf
 from starsift.operators.lemmas import Lemmatizer, documents_of, require_documents
 from starsift.operators.summaries import having
-from starsift.operators.themes import DESCRIBING_TERMS, SEED, THEMES, ThemeModel, find_themes, named
+from starsift.operators.themes import SEED, THEMES, ThemeModel, fit_themes, named
+from starsift.parallel import side_by_side
 from starsift.schemas import TEXT_HEADER
 from starsift.scratch import materialize
 from starsift.sinks.files import report_skipped, write_report
@@ -22,10 +23,16 @@ from starsift.sources.exports import parse_exports, with_export_columns
 
 @dataclass(frozen=True)
 class AppThemes:
+    """Every app's theme model, its reviews with their ``theme``, and its ten keywords."""
+
     model: ThemeModel
     reviews: DataFrame
     keywords: DataFrame
 
+    def short_of_themes(self) -> DataFrame:
+        """The apps whose reviews are too few or too alike to give as many themes as asked."""
+        return self.model.shortfalls().withColumnRenamed("corpus", "app_name")
+
 
 def theme_exports(
     files: DataFrame, lemmatizer: Lemmatizer, output: str, themes: int = THEMES, seed: int = SEED
@@ -33,7 +40,7 @@ def theme_exports(
     """Find keywords and themes per app in the files that have a text column.
 
     Writes ``themed/X_themed.csv`` for each input ``X.csv`` (its own columns, ``cleaned_text`` and
-    ``theme``), ``keywords``, ``theme_terms``, ``theme_names`` and ``skipped``.
+    ``theme``), ``keywords``, ``theme_terms``, ``theme_names``, ``few_themes`` and ``skipped``.
     """
     require_unused(files.sparkSession, output)
     records = csv_files.records_of(parse_exports(files, [TEXT_HEADER]), every_file=True)
@@ -43,27 +50,34 @@ def theme_exports(
 
     documents = require_documents(documents_of(having(tokenized, "app_name")))
     found = themes_per_app(documents, ["file_name", "record_no"], themes, seed)
-    write_report(found.keywords, f"{output}/keywords", ["app_name", "term_rank"])
-    write_theme_terms(found.model, output)
-    filled = csv_files.with_cells(
-        found.reviews, {"cleaned_text": F.col("cleaned_text"), "theme": F.col("theme")}
+    side_by_side(
+        files.sparkSession,
+        lambda: _write_themed_files(found.reviews, f"{output}/themed"),
+        lambda: write_report(found.keywords, f"{output}/keywords", ["app_name", "term_rank"]),
+        lambda: write_theme_terms(found.model, output),
+        lambda: write_report(found.short_of_themes(), f"{output}/few_themes", ["app_name"]),
     )
-    renamed = filled.withColumn("file_name", naming.renamed("file_name", naming.THEMED_SUFFIX))
-    write_csv_files(renamed, f"{output}/themed")
     return found
 
 
 def themes_per_app(
     documents: DataFrame, key: Sequence[str], themes: int = THEMES, seed: int = SEED
 ) -> AppThemes:
-    """Keywords and themes of every app from its own documents; terms are counted once for both."""
-    model, themed = find_themes(documents, key, themes, seed, per="app_name")
-    vocabulary = model.vocabulary.where(F.col("term_rank") <= tfidf.KEYWORD_VOCABULARY)
-    return AppThemes(model, themed, tfidf.top_terms(documents, vocabulary, model.by))
+    """Keywords and themes of every app from its own documents, vectorized once for both."""
+    model, vectorized = fit_themes(documents, key, themes, seed, per="app_name")
+    vectors = tfidf.within_vocabulary(vectorized, tfidf.KEYWORD_VOCABULARY)
+    keywords = tfidf.top_terms(vectors, model.vocabulary, model.by)
+    return AppThemes(model, model.assign(vectorized), keywords)
 
 
 def write_theme_terms(model: ThemeModel, output: str) -> None:
     """Write each theme's ten terms as ``theme_terms`` and its name as ``theme_names``."""
-    describing = model.terms().where(F.col("term_rank") <= DESCRIBING_TERMS)
-    written = write_report(describing, f"{output}/theme_terms", [*model.by, "theme", "term_rank"])
-    write_report(named(written, model.by), f"{output}/theme_names", [*model.by, "theme"])
+    theme = [*model.by, "theme"]
+    written = write_report(model.describing_terms(), f"{output}/theme_terms", [*theme, "term_rank"])
+    write_report(named(written, model.by), f"{output}/theme_names", theme)
+
+
+def _write_themed_files(themed: DataFrame, folder: str) -> None:
+    added = {name: F.col(name) for name in ("cleaned_text", "theme")}
+    file_name = naming.renamed("file_name", naming.THEMED_SUFFIX)
+    write_csv_files(csv_files.with_cells(themed, added).withColumn("file_name", file_name), folder)

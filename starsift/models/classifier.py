@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from starsift.errors import InputError
 from starsift.functions.text import has_text, terms, words
+from starsift.operators.joins import has_rows
 from starsift.operators.summaries import having
 from starsift.schemas import NEGATIVE, POSITIVE
 
@@ -30,7 +31,7 @@ class ClassifierScorer:
         """Learn ``sentiment_label`` from ``review_text``; see ``labelled_examples``."""
         label = F.col("sentiment_label")
         for needed in (POSITIVE, NEGATIVE):
-            if examples.where(label == needed).isEmpty():
+            if not has_rows(examples.where(label == needed)):
                 raise InputError(f"Cannot train a scorer: no example is labelled {needed}")
         training = examples.select("review_text", (label == POSITIVE).cast("double").alias("label"))
         learner = NaiveBayes(
@@ -57,7 +58,8 @@ class ClassifierScorer:
 
 def labelled_examples(reviews: DataFrame) -> DataFrame:
     """The reviews that have a text and one of the two labels."""
-    return reviews.where(has_text("review_text") & F.col("sentiment_label").isin(POSITIVE, NEGATIVE))
+    is_labelled = F.col("sentiment_label").isin(POSITIVE, NEGATIVE)
+    return reviews.where(is_labelled & has_text("review_text"))
 
 
 def split_by_date(

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.functions.times import month_of
@@ -101,16 +101,22 @@ def _numbered(fired: DataFrame, by: Sequence[str]) -> DataFrame:
     return fired.select(*by, line_no.alias("line_no"), "rule_id", "evidence", "message")
 
 
+def pain_point_rules(rules: Sequence[Rule]) -> list[Rule]:
+    return [rule for rule in rules if rule.side == PAIN_POINT]
+
+
+def mentions_topic(rule: Rule) -> Column:
+    """Whether one of a review's ``words`` is a keyword of the rule."""
+    return F.arrays_overlap("words", F.lit(list(rule.keywords)))
+
+
 def complaint_topics(
     reviews: DataFrame, lexicon: Lexicon, rules: Sequence[Rule] = RULES
 ) -> DataFrame:
     """Per app and month, the clearly negative reviews and how many touch each pain point rule."""
     topics = (
-        F.count_if(
-            is_clearly_negative() & F.arrays_overlap("words", F.lit(list(rule.keywords)))
-        ).alias(f"about_{rule.rule_id}")
-        for rule in rules
-        if rule.side == PAIN_POINT
+        F.count_if(is_clearly_negative() & mentions_topic(rule)).alias(f"about_{rule.rule_id}")
+        for rule in pain_point_rules(rules)
     )
     return (
         lexicon.measure(having(reviews, "app_name", "review_date"))

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.operators.charts import Z_95
-from starsift.operators.joins import broadcast_if_small
+from starsift.operators.joins import join_lookup
+from starsift.operators.skew import shuffle_partitions
 from starsift.operators.summaries import SUMMARY_KEY, having
 from starsift.scratch import materialize
 
@@ -48,8 +49,8 @@ def resampled_trend_line(
             (normal_error > _PERCENTILE_TOLERANCE).alias("needs_draws"),
         )
     )
-    to_draw = broadcast_if_small(groups.where("needs_draws").select(*SUMMARY_KEY, "scored"))
-    drawn = _drawn_bands(scores.join(to_draw, list(SUMMARY_KEY)), row_key, resamples, seed)
+    to_draw = groups.where("needs_draws").select(*SUMMARY_KEY, "scored")
+    drawn = _drawn_bands(join_lookup(scores, to_draw, SUMMARY_KEY), row_key, resamples, seed)
 
     def band_end(position: int, sign: int) -> Column:
         end = F.coalesce(F.col("band")[position], F.col("mean_sentiment") + sign * F.col("margin"))
@@ -71,7 +72,7 @@ def _drawn_bands(scores: DataFrame, row_key: str, resamples: int, seed: int) ->
         *SUMMARY_KEY, "scored", F.xxhash64(F.lit(seed), *SUMMARY_KEY, block).alias("seed")
     ).agg(F.sort_array(F.collect_list("sentiment_score")).alias("values"))
     return (
-        blocks.repartition(int(scores.sparkSession.conf.get("spark.sql.shuffle.partitions")), "seed")
+        blocks.repartition(shuffle_partitions(scores), "seed")
         .mapInPandas(partial(_sums_of_resamples, resamples), blocks.schema)
         .select(*SUMMARY_KEY, "scored", F.posexplode("values").alias("resample", "block_sum"))
         .groupBy(*SUMMARY_KEY, "resample")

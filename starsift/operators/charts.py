@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.operators.joins import broadcast_if_small
+from starsift.operators.joins import join_lookup
 from starsift.operators.quantiles import exact_quantiles
 from starsift.operators.summaries import SUMMARY_KEY, having
 from starsift.scratch import materialize
@@ -25,7 +25,7 @@ def box_plot(scored: DataFrame) -> DataFrame:
     reach = WHISKER_REACH * (q3 - q1)
     within_fences = F.when(score.between(q1 - reach, q3 + reach), score)
     return (
-        scores.join(broadcast_if_small(boxes), "app_name")
+        join_lookup(scores, boxes, "app_name")
         .groupBy("app_name", *QUARTILES)
         .agg(
             F.count("*").alias("scored"),

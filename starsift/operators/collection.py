@@ -1,13 +1,15 @@
 """From fetched store records to clean reviews: select, remove repeats, tidy and count."""
 
-from pyspark.sql import Column, DataFrame, Window
+from functools import partial, reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions import naming
 from starsift.functions.casts import rating_or_zero
 from starsift.functions.text import or_empty, strip
 from starsift.functions.times import month_of, utc_date
-from starsift.operators.joins import broadcast_if_small
+from starsift.operators.joins import join_lookup
 from starsift.operators.ranking import best_per_key, first_per_key, top_per_group
 from starsift.schemas import EXPORT
 
@@ -17,7 +19,10 @@ COUNTRY = "et"
 REVIEWS_PER_APP = 400
 EXPORT_SOURCE = "Google Play Store"
 
-REVIEW_KEY = ("app_id", "review_id")
+RECORD_COLUMNS = ("ingest_seq", "app_id", "review_id", "content", "score", "reviewed_at")
+
+# The id stands first because Spark sorts fastest when the first column tells rows apart.
+REVIEW_KEY = ("review_id", "app_id")
 
 # Exact up to 2^14 reviews; beyond that the standard error is 0.8%.
 _SKETCH_BITS = 14
@@ -27,10 +32,15 @@ def in_locale(records: DataFrame, language: str = LANGUAGE, country: str = COUNT
     return records.where((F.col("lang") == language) & (F.col("country") == country))
 
 
+def essentials(records: DataFrame) -> DataFrame:
+    """Only the columns that exports are made from, so that no other travels through a shuffle."""
+    return records.select(*(name for name in RECORD_COLUMNS if name in records.columns))
+
+
 def with_app_name(records: DataFrame, apps: DataFrame, keep_unlisted: bool = False) -> DataFrame:
     """Tag records with ``app_name``. Those of unlisted apps are dropped, or kept without one."""
-    names = broadcast_if_small(apps.select("app_id", "app_name"))
-    return records.join(names, "app_id", "left" if keep_unlisted else "inner")
+    names = apps.select("app_id", "app_name")
+    return join_lookup(records, names, "app_id", "left" if keep_unlisted else "inner")
 
 
 def newest_first() -> list[Column]:
@@ -49,7 +59,7 @@ def newest_versions(records: DataFrame) -> DataFrame:
 
 def first_arrivals(records: DataFrame) -> DataFrame:
     """One record per review: the one fetched first, with the number of ``copies`` fetched."""
-    return first_per_key(records, REVIEW_KEY, "ingest_seq")
+    return first_per_key(essentials(records), REVIEW_KEY, "ingest_seq")
 
 
 def newest_fetch(
@@ -63,12 +73,12 @@ def newest_fetch(
 
     ``copies`` says how many of the ``n`` records a review took up.
     """
-    newest = newest_per_app(with_app_name(in_locale(records, language, country), apps), n)
-    return first_per_key(newest, REVIEW_KEY, "recency_rank")
+    listed = with_app_name(essentials(in_locale(records, language, country)), apps)
+    return first_per_key(newest_per_app(listed, n), REVIEW_KEY, "recency_rank")
 
 
 def with_clean_columns(records: DataFrame) -> DataFrame:
-    """Add ``source`` and those of ``rating``, ``review_date`` and ``review_text`` that can be had."""
+    """Add ``source`` and, where their fields exist, ``rating``, ``review_date`` and the text."""
     derived = {
         "score": ("rating", rating_or_zero),
         "reviewed_at": ("review_date", utc_date),
@@ -113,20 +123,21 @@ def totals_per_app(reviews: DataFrame, apps: DataFrame) -> DataFrame:
 
 def fetch_runs(records: DataFrame, apps: DataFrame) -> DataFrame:
     """Per app and fetch run: the export's name, its records, its reviews and the new ones."""
-    # After counting, a review has one row per run that saw it, however often it was fetched.
-    sightings = records.groupBy(*REVIEW_KEY, "fetched_at").count()
-    first_run = F.min("fetched_at").over(Window.partitionBy(*REVIEW_KEY))
+    listed = with_app_name(records, apps)
+    review = ["review_id", "app_name"]
+    sightings = listed.groupBy(*review, "fetched_at").agg(F.count("*").alias("fetched"))
+    debuts = listed.groupBy(*review).agg(F.min("fetched_at").alias("fetched_at"))
     runs = (
-        sightings.withColumn("is_new", F.col("fetched_at") == first_run)
-        .groupBy("app_id", "fetched_at")
+        sightings.unionByName(debuts, allowMissingColumns=True)
+        .groupBy("app_name", "fetched_at")
         .agg(
-            F.sum("count").alias("fetched"),
-            F.count("*").alias("saved"),
-            F.count_if("is_new").alias("first_seen"),
+            F.sum("fetched").alias("fetched"),
+            F.count("fetched").alias("saved"),
+            F.count_if(F.isnull("fetched")).alias("first_seen"),
         )
     )
     stem = naming.export_stem(naming.slug("app_name"), "fetched_at")
-    return with_app_name(runs, apps).select(
+    return runs.select(
         "app_name",
         "fetched_at",
         F.concat(stem, F.lit(naming.CSV_SUFFIX)).alias("export_name"),
@@ -143,10 +154,14 @@ def estimate_distinct_reviews(records: DataFrame) -> DataFrame:
     so their estimate depends on the set of reviews alone, not on order or repeats.
     """
     review = F.xxhash64("app_id", "review_id", F.col("review_id").isNull())
-    monthly = records.groupBy("app_id", month_of(utc_date("fetched_at")).alias("fetch_month")).agg(
+    month = month_of(utc_date("fetched_at")).alias("fetch_month")
+    monthly = records.groupBy("app_id", month).agg(
         F.count("*").alias("records"), F.theta_sketch_agg(review, _SKETCH_BITS).alias("sketch")
     )
-    return monthly.rollup("app_id", "fetch_month").agg(
-        F.sum("records").alias("records"),
+    measures = (
+        F.coalesce(F.sum("records"), F.lit(0)).alias("records"),
         F.theta_sketch_estimate(F.theta_union_agg("sketch", _SKETCH_BITS)).alias("reviews"),
     )
+    groupings = (["app_id", "fetch_month"], ["app_id"], [])
+    levels = (monthly.groupBy(*by).agg(*measures) for by in groupings)
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), levels)

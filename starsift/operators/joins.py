@@ -1,20 +1,41 @@
-"""Choosing a join strategy from a table's measured size."""
+"""Joins whose strategy follows from measured sizes, and which no hot key can hold up."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starsift.operators.skew import has_hot_key
+
 # Rows of a few names and numbers each: some tens of megabytes at most.
 MAX_BROADCAST_ROWS = 100_000
 
 
 def is_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
-    """Whether a table has at most ``max_rows`` rows. Cheap for a stored table of any size."""
-    return table.select(F.lit(1)).offset(max_rows).isEmpty()
+    """Whether a table has at most ``max_rows`` rows. The scan stops as soon as it finds more."""
+    return not table.select(F.lit(1)).offset(max_rows).take(1)
+
+
+def has_rows(table: DataFrame) -> bool:
+    """Unlike ``isEmpty``, which starts a task for every partition, this stops at the first row."""
+    return not is_small(table, 0)
 
 
-def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark a small table for broadcast.
+def join_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    max_rows: int = MAX_BROADCAST_ROWS,
+) -> DataFrame:
+    """Join ``rows`` to a ``table`` that has one row, or a fixed few, per key.
 
-    A larger one is joined by shuffle, where adaptive execution splits hot keys.
+    ``how`` is inner, left, left_semi or left_anti. A table of up to ``max_rows`` is broadcast. Of
+    a larger one only the rows for the hot keys of ``rows`` are; the other keys meet in a shuffle.
     """
-    return F.broadcast(table) if is_small(table, max_rows) else table
+    keys = [on] if isinstance(on, str) else list(on)
+    if is_small(table, max_rows):
+        return rows.join(F.broadcast(table), keys, how)
+    is_hot = has_hot_key(rows, keys)
+    in_place = rows.where(is_hot).join(F.broadcast(table.where(is_hot)), keys, how)
+    return in_place.unionByName(rows.where(~is_hot).join(table, keys, how))

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starsift.functions.arrays import tally
-from starsift.functions.text import is_keyword, keywords
+from starsift.functions.text import is_keyword, words
+from starsift.operators.counting import count_items
 from starsift.operators.polarity import (
     Lexicon,
     is_clearly_negative,
@@ -29,16 +29,24 @@ _SKETCH_ERROR_FACTOR = 3.5
 def count_keywords(reviews: DataFrame) -> DataFrame:
     """Per keyword: its ``mentions`` and the number of ``reviews`` and ``apps`` that use it."""
     return (
-        reviews.select("app_name", _each_once(keywords("review_text")))
+        _count_keywords(reviews, words("review_text"), ["app_name"])
         .groupBy("keyword")
-        .agg(*_mentions_and_reviews(), F.count_distinct("app_name").alias("apps"))
+        .agg(
+            F.sum("mentions").alias("mentions"),
+            F.sum("reviews").alias("reviews"),
+            F.count("app_name").alias("apps"),
+        )
     )
 
 
 def side_mentions(reviews: DataFrame, lexicon: Lexicon, text: str = "review_text") -> DataFrame:
     """``side`` and ``keyword`` for every keyword occurrence in a review that takes a side."""
-    sided = _taking_sides(reviews, lexicon, text)
-    return sided.select("side", F.explode(F.filter("words", is_keyword)).alias("keyword"))
+    # Before a plain explode, Spark would split each text once more to see if it has any words.
+    return (
+        _taking_sides(reviews, lexicon, text)
+        .select("side", F.explode_outer("words").alias("keyword"))
+        .where(is_keyword(F.col("keyword")))
+    )
 
 
 def count_mentions(mentions: DataFrame) -> DataFrame:
@@ -47,12 +55,8 @@ def count_mentions(mentions: DataFrame) -> DataFrame:
 
 def count_mentions_by_app(reviews: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Per app, side and keyword: its ``mentions`` and the ``reviews`` that hold it."""
-    return (
-        _taking_sides(having(reviews, "app_name"), lexicon, "review_text")
-        .select("app_name", "side", _each_once(F.filter("words", is_keyword)))
-        .groupBy("app_name", "side", "keyword")
-        .agg(*_mentions_and_reviews())
-    )
+    sided = _taking_sides(having(reviews, "app_name"), lexicon, "review_text")
+    return _count_keywords(sided, F.col("words"), ["app_name", "side"])
 
 
 def most_mentioned(counts: DataFrame, by: Sequence[str] = (), n: int = TOP_KEYWORDS) -> DataFrame:
@@ -102,9 +106,6 @@ def _taking_sides(reviews: DataFrame, lexicon: Lexicon, text: str) -> DataFrame:
     return lexicon.measure(reviews, text).where(~is_neutral()).withColumn("side", side)
 
 
-def _each_once(found: Column) -> Column:
-    return F.inline(tally(found)).alias("keyword", "times")
-
-
-def _mentions_and_reviews() -> tuple[Column, Column]:
-    return F.sum("times").alias("mentions"), F.count("*").alias("reviews")
+def _count_keywords(reviews: DataFrame, all_words: Column, by: Sequence[str]) -> DataFrame:
+    counts = count_items(reviews, all_words, by).toDF(*by, "keyword", "mentions", "reviews")
+    return counts.where(is_keyword(F.col("keyword")))

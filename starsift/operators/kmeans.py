@@ -8,24 +8,25 @@ limited, and the same documents always give the same clusters.
 """
 
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.functions.arrays import let, squared_length, total
-from starsift.operators.joins import broadcast_if_small
+from starsift.functions.arrays import let, squared_length
+from starsift.operators.joins import has_rows, join_lookup
 from starsift.operators.vector_block import VectorBlock
-from starsift.scratch import materialize
+from starsift.scratch import materialize, temporarily
 
 log = logging.getLogger(__name__)
 
-BLOCK_SIZE = 4096
+BLOCK_SIZE = 8192
 MAX_PASSES = 100
 
 # Centres are final once moving them to the means of their clusters would shift none by more than
@@ -37,10 +38,19 @@ MAX_MOVED_SHARE = 0.01
 _CENTRE_DECIMALS = 10
 _MAX_BROADCAST_BYTES = 64 << 20
 
+# A block is one row of about a megabyte, and Parquet is read thousands of rows at a time.
+_BLOCKS_PER_FILE = 64
+
 _MODEL_KEY = ["corpus", "clusters"]
+# A model in training: the centres last measured, what they gathered, and the centres to try next.
+_MODEL = (
+    "corpus string, clusters int, settled boolean, centres array<array<double>>, "
+    "documents array<long>, inertia array<double>, proposed array<array<double>>"
+)
+# ``totals`` holds, cluster after cluster, its documents, their inertia and their vectors' sum.
 _TOTALS = (
-    "corpus string, clusters int, cluster int, documents long, inertia double, moved long, "
-    "sums array<double>, far_gap double, far_point array<double>"
+    "corpus string, clusters int, totals array<double>, moved long, "
+    "far_gap double, far_point array<double>"
 )
 
 
@@ -52,7 +62,7 @@ def fit_clusters(
     seed: int,
     block_size: int = BLOCK_SIZE,
 ) -> DataFrame:
-    """Cluster a stored table of ``corpus``, sparse ``vector`` and the unique ``key`` columns.
+    """Cluster a stored table of ``corpus``, ``positions``, ``weights`` and the unique ``key``.
 
     Returns one row per ``corpus`` and number of ``clusters`` asked for, with the arrays
     ``centres``, ``documents`` and ``inertia``. No cluster is empty; a corpus with fewer distinct
@@ -60,75 +70,75 @@ def fit_clusters(
     """
     if min(cluster_counts) < 1:
         raise ValueError("The number of clusters must be at least 1")
-    blocks = materialize(_deal_into_blocks(documents, key, seed, block_size))
-    unsettled = materialize(_starting_models(blocks, cluster_counts, dimensions, seed))
-    # A model in training holds two sets of centres.
-    model_bytes = 2 * 8 * dimensions * max(cluster_counts)
+    dealt = _deal_into_blocks(documents, key, seed, block_size)
     finished = []
-    for _ in range(MAX_PASSES):
-        joinable = broadcast_if_small(unsettled, _MAX_BROADCAST_BYTES // model_bytes)
-        models = materialize(_improve(joinable, blocks, dimensions))
-        finished.append(models.where("settled"))
-        unsettled = models.where(~F.col("settled"))
-        if unsettled.isEmpty():
-            break
-    else:
-        log.warning("Some clusters were still moving after %d passes", MAX_PASSES)
-        finished.append(unsettled)
-    return reduce(DataFrame.unionByName, finished).select(
-        *_MODEL_KEY, "fit.centres", "fit.documents", "fit.inertia"
-    )
+    with temporarily(dealt, _BLOCKS_PER_FILE) as blocks:
+        models = materialize(_starting_models(blocks, cluster_counts, dimensions, seed))
+        while has_rows(unsettled := models.where("NOT settled")):
+            if len(finished) == MAX_PASSES:
+                log.warning("Some clusters were still moving after %d passes", MAX_PASSES)
+                break
+            finished.append(models.where("settled"))
+            models = materialize(_improve(unsettled, blocks, max(cluster_counts), dimensions))
+    return reduce(DataFrame.unionByName, finished, models).drop("settled", "proposed")
 
 
-def nearest_centre(vector: Column, centres: Column, norms: Column) -> Column:
-    """Struct of ``cluster`` and ``distance`` for a sparse vector; ``norms`` is ``centre_norms``."""
+def nearest_centre(centres: Column, norms: Column) -> Column:
+    """Struct of the ``cluster`` nearest to a row's vector and its ``distance``.
 
-    def gap(norm: Column, cluster: Column) -> Column:
-        overlap = F.aggregate(
-            vector,
-            F.lit(0.0),
-            lambda so_far, entry: so_far + entry["weight"] * centres[cluster][entry["position"]],
-        )
-        return norm - 2 * overlap
+    ``norms`` are the ``centre_norms`` of the ``centres``.
+    """
+
+    def gap(centre: Column, norm: Column) -> Column:
+        products = F.zip_with("positions", "weights", lambda at, weight: weight * centre[at])
+        return F.aggregate(products, norm, lambda so_far, product: so_far - 2 * product)
 
     def closest(gaps: Column) -> Column:
-        squared = F.greatest(F.array_min(gaps) + squared_length(vector["weight"]), F.lit(0.0))
+        squared = F.greatest(F.array_min(gaps) + squared_length(F.col("weights")), F.lit(0.0))
         return F.struct(
             (F.array_position(gaps, F.array_min(gaps)) - 1).cast("int").alias("cluster"),
             F.sqrt(squared).alias("distance"),
         )
 
-    return let(F.transform(norms, gap), closest)
+    return let(F.zip_with(centres, norms, gap), closest)
 
 
 def centre_norms(centres: Column) -> Column:
     return F.transform(centres, lambda centre: squared_length(centre))
 
 
-def joinable_centres(models: DataFrame, clusters: int, dimensions: int) -> DataFrame:
-    """``corpus``, ``centres`` and ``norms`` of fitted models, broadcast if they are few."""
-    centres = models.select("corpus", "centres", centre_norms(F.col("centres")).alias("norms"))
-    return broadcast_if_small(centres, _MAX_BROADCAST_BYTES // (8 * dimensions * clusters))
+def broadcast_limit(centres: int, dimensions: int) -> int:
+    """How many models with this many centres each may be broadcast."""
+    return _MAX_BROADCAST_BYTES // (8 * centres * dimensions)
 
 
 def _deal_into_blocks(
     documents: DataFrame, key: Sequence[str], seed: int, block_size: int
 ) -> DataFrame:
+    def pack(members: pa.Table) -> pa.Table:
+        ordered = members.sort_by("lot")
+        positions, weights = (ordered[name].combine_chunks() for name in ("positions", "weights"))
+        return pa.table(
+            members.select(["corpus", "blocks", "block"]).slice(0, 1).to_pydict()
+            | {
+                "lengths": [positions.value_lengths().to_numpy()],
+                "positions": [positions.flatten().to_numpy()],
+                "weights": [weights.flatten().to_numpy()],
+            }
+        )
+
     block_counts = materialize(
         documents.groupBy("corpus").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
     )
-    lot = F.xxhash64(F.lit(seed), *key)
-    member = F.struct(lot, *(F.col("vector")[name].alias(name) for name in ("position", "weight")))
+    lot = F.xxhash64(F.lit(seed), *key).alias("lot")
     return (
-        documents.join(broadcast_if_small(block_counts), "corpus")
-        .groupBy("corpus", F.pmod(lot, F.col("blocks")).alias("block"))
-        .agg(F.sort_array(F.collect_list(member)).alias("members"))
-        .select(
-            "corpus",
-            "block",
-            F.transform("members.position", lambda found: F.size(found)).alias("lengths"),
-            F.flatten("members.position").alias("positions"),
-            F.flatten("members.weight").alias("weights"),
+        join_lookup(documents.select("corpus", "positions", "weights", lot), block_counts, "corpus")
+        .withColumn("block", F.pmod("lot", "blocks"))
+        .groupBy("block", "corpus")
+        .applyInArrow(
+            pack,
+            "corpus string, blocks long, block long, "
+            "lengths array<int>, positions array<int>, weights array<double>",
         )
     )
 
@@ -136,102 +146,80 @@ def _deal_into_blocks(
 def _starting_models(
     blocks: DataFrame, cluster_counts: Sequence[int], dimensions: int, seed: int
 ) -> DataFrame:
-    """A model in training has a measured ``fit``, at first none, and ``proposed`` next centres."""
-
-    def propose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            proposed = [
-                list(_vectors(row, dimensions).starting_centres(row.clusters, seed))
-                for row in batch.itertuples()
-            ]
-            yield batch[_MODEL_KEY].assign(proposed=pd.Series(proposed, dtype=object))
-
-    no_fit = F.lit(None).cast(
-        "struct<centres: array<array<double>>, documents: array<long>, "
-        "inertia: array<double>, shift: double>"
-    )
-    return (
+    samples = (
         blocks.where(F.col("block") == 0)
         .withColumn("clusters", F.explode(F.lit(list(cluster_counts))))
         .repartition(blocks.sparkSession.sparkContext.defaultParallelism)
-        .mapInPandas(propose, "corpus string, clusters int, proposed array<array<double>>")
-        .withColumn("fit", no_fit)
     )
+    return _map_rows(samples, partial(_start, dimensions, seed), _MODEL)
 
 
-def _improve(models: DataFrame, blocks: DataFrame, dimensions: int) -> DataFrame:
+def _improve(models: DataFrame, blocks: DataFrame, clusters: int, dimensions: int) -> DataFrame:
     """One pass over all documents: measure the proposed centres and propose their means."""
-    clusters = (
-        blocks.join(models.select(*_MODEL_KEY, "proposed", "fit.centres"), "corpus")
-        .mapInPandas(partial(_cluster_totals, dimensions), _TOTALS)
-        .groupBy(*_MODEL_KEY, "cluster")
+    limit = broadcast_limit(2 * clusters, dimensions)
+    paired = join_lookup(blocks, models, "corpus", max_rows=limit)
+    measured = (
+        _map_rows(paired, partial(_measure, dimensions), _TOTALS)
+        .groupBy(*_MODEL_KEY)
         .agg(
-            *(F.sum(name).alias(name) for name in ("documents", "inertia", "moved")),
-            vector_to_array(Summarizer.sum(array_to_vector(F.col("sums")))).alias("sums"),
+            vector_to_array(Summarizer.sum(array_to_vector(F.col("totals")))).alias("totals"),
+            F.sum("moved").alias("moved"),
             F.max(F.struct("far_gap", "far_point")).alias("farthest"),
         )
+        .select(*_MODEL_KEY, "totals", "moved", "farthest.*")
     )
-    mean = F.transform("sums", lambda cell: F.round(cell / F.col("documents"), _CENTRE_DECIMALS))
-    measured = clusters.groupBy(*_MODEL_KEY).agg(
-        F.sort_array(
-            F.collect_list(F.struct("cluster", "documents", "inertia", mean.alias("mean")))
-        ).alias("found"),
-        (F.sum("moved") / F.sum("documents")).alias("moved_share"),
-        F.max("farthest").alias("farthest"),
-    )
-
-    means = F.col("found.mean")
-    # A cluster may run empty, or the first block may lack the corpus's rare vectors.
-    needs_centre = (F.size(means) < F.col("clusters")) & (F.col("farthest.far_gap") > 0)
-    complete = ~needs_centre & (F.size(means) == F.size("proposed"))
-    shift = F.when(complete, F.array_max(F.zip_with("proposed", means, _distance)))
-    new_fit = F.struct(
-        F.col("proposed").alias("centres"),
-        F.col("found.documents").alias("documents"),
-        F.col("found.inertia").alias("inertia"),
-        shift.alias("shift"),
-    )
-    confirmed = (F.col("fit.shift") <= MAX_SHIFT) & (F.col("moved_share") <= MAX_MOVED_SHARE)
-    at_rest = shift <= dimensions * 10.0**-_CENTRE_DECIMALS
-    return measured.join(models, _MODEL_KEY).select(
-        *_MODEL_KEY,
-        F.when(confirmed, F.col("fit")).otherwise(new_fit).alias("fit"),
-        F.when(needs_centre, F.array_append(means, F.col("farthest.far_point")))
-        .otherwise(means)
-        .alias("proposed"),
-        (confirmed | at_rest).eqNullSafe(True).alias("settled"),
-    )
-
+    return _map_rows(measured.join(models, _MODEL_KEY), _advance, _MODEL)
 
-def _distance(one: Column, other: Column) -> Column:
-    return F.sqrt(total(F.zip_with(one, other, lambda a, b: (a - b) * (a - b))))
 
+def _map_rows(rows: DataFrame, step: Callable[[tuple], tuple], schema: str) -> DataFrame:
+    """Each row, a whole block or model, becomes its model's key followed by ``step(row)``."""
 
-def _vectors(row, dimensions: int) -> VectorBlock:
-    return VectorBlock(row.lengths, row.positions, row.weights, dimensions)
-
-
-def _cluster_totals(dimensions: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """For each block and model, one row of ``_TOTALS`` per cluster that has members there."""
+    def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame((row.corpus, row.clusters, *step(row)) for row in batch.itertuples())
+
+    return rows.mapInPandas(apply, schema)
+
+
+def _start(dimensions: int, seed: int, row) -> tuple:
+    """A first ``_MODEL``. It is already settled if the block is the whole corpus."""
+    block = VectorBlock(row.lengths, row.positions, row.weights, dimensions)
+    centres = block.starting_centres(row.clusters, seed)
+    labels, gaps = block.nearest(centres)
+    is_complete = len(centres) == row.clusters or not gaps.any()
+    if row.blocks == 1 and is_complete and np.array_equal(centres, block.means(centres)):
+        return True, list(centres), np.bincount(labels), np.bincount(labels, gaps), None
+    return False, None, None, None, list(centres)
+
+
+def _measure(dimensions: int, row) -> tuple:
+    """One block's ``_TOTALS`` for the proposed centres."""
+    block = VectorBlock(row.lengths, row.positions, row.weights, dimensions)
+    labels, gaps = block.nearest(row.proposed)
+    earlier = labels if row.centres is None else block.nearest(row.centres)[0]
+    sizes, sums = block.totals(labels, len(row.proposed))
+    totals = np.column_stack([sizes, np.bincount(labels, gaps, len(sizes)), sums])
+    return totals.ravel(), np.sum(labels != earlier), gaps.max(), block.point(gaps.argmax())
+
+
+def _advance(row) -> tuple:
+    """The next ``_MODEL``, given the ``_TOTALS`` of all blocks."""
+    totals = row.totals.reshape(len(row.proposed), -1)
+    sizes, inertia, sums = totals[:, 0].round().astype(np.int64), totals[:, 1], totals[:, 2:]
+    if _barely_differ(row) and row.moved <= MAX_MOVED_SHARE * sizes.sum():
+        return True, list(row.centres), row.documents, row.inertia, None
+    means = list((sums[sizes > 0] / sizes[sizes > 0, None]).round(_CENTRE_DECIMALS))
+    # A cluster may run empty, or the first block may lack the corpus's rare vectors.
+    if len(means) < row.clusters and row.far_gap > 0:
+        means.append(row.far_point)
+    return False, list(row.proposed), sizes, inertia, means
 
-    def totals(row) -> Iterator[tuple]:
-        block = _vectors(row, dimensions)
-        labels, gaps = block.nearest(row.proposed)
-        earlier = labels if row.centres is None else block.nearest(row.centres)[0]
-        sizes, sums = block.totals(labels, len(row.proposed))
-        farthest = gaps.argmax()
-        for cluster in np.flatnonzero(sizes):
-            members = labels == cluster
-            yield (
-                row.corpus,
-                row.clusters,
-                cluster,
-                sizes[cluster],
-                gaps[members].sum(),
-                np.count_nonzero(earlier[members] != cluster),
-                sums[cluster],
-                *((gaps[farthest], block.point(farthest)) if members[farthest] else (0.0, None)),
-            )
 
-    for batch in batches:
-        yield pd.DataFrame([line for row in batch.itertuples() for line in totals(row)])
+def _barely_differ(model) -> bool:
+    """Whether the proposed centres are just the measured ones, each moved a little."""
+    return (
+        model.centres is not None
+        and len(model.centres) == len(model.proposed)
+        and model.documents.all()
+        and max(map(np.linalg.norm, model.centres - model.proposed)) <= MAX_SHIFT
+    )

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from starsift.errors import InputError, require_columns
 from starsift.functions.arrays import computed_once
 from starsift.functions.text import has_text, latin_words
+from starsift.operators.joins import has_rows
 from starsift.operators.scoring import call_in_batches
 from starsift.operators.word_table import MAX_INLINE_ENTRIES, WordTable
 
@@ -93,6 +94,6 @@ def documents_of(tokenized: DataFrame) -> DataFrame:
 
 
 def require_documents(documents: DataFrame) -> DataFrame:
-    if documents.isEmpty():
+    if not has_rows(documents):
         raise InputError("No review has any text left after cleaning")
     return documents

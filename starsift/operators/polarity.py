@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from starsift.functions.arrays import computed_once, let, total
 from starsift.functions.text import words
-from starsift.operators.joins import broadcast_if_small
 from starsift.operators.word_table import MAX_INLINE_ENTRIES, WordTable
 from starsift.schemas import NEGATIVE, POSITIVE
 
@@ -39,7 +38,7 @@ class Lexicon:
             values = F.col("_matches.value")
             negated = F.size(F.filter("_matches", lambda match: match["negated"]))
         else:
-            matched = self._table.map_words(with_words, "_matches", "words", lambda _, value: value)
+            matched = self._table.look_up(with_words, "_matches", "words")
             values, negated = F.col("_matches"), F.lit(0)
         mean = F.coalesce(F.try_divide(total(values), F.size(values)), F.lit(0.0))
         return (
@@ -49,14 +48,11 @@ class Lexicon:
         )
 
     def _match_with_negation(self, with_words: DataFrame) -> DataFrame:
-        def in_context(all_words: Column) -> Column:
-            return F.transform(
-                all_words,
-                lambda word, i: F.struct(word.alias("word"), F.get(all_words, i - 1).alias("before")),
-            )
+        before = F.array_prepend("words", "").alias("before")
+        in_context = F.arrays_zip(F.col("words").alias("word"), before)
 
         def signed(found: Column, value: Column) -> Column:
-            negated = found["before"].isin(*NEGATIONS).eqNullSafe(True)
+            negated = found["before"].isin(*NEGATIONS)
             match = F.struct(
                 F.when(negated, -value).otherwise(value).alias("value"), negated.alias("negated")
             )
@@ -65,7 +61,7 @@ class Lexicon:
         return self._table.map_words(
             with_words,
             "_matches",
-            let(F.col("words"), in_context),
+            in_context,
             lambda found, value: let(value, lambda listed: signed(found, listed)),
             key=lambda found: found["word"],
         )
@@ -131,7 +127,7 @@ def learn_polarities(reviews: DataFrame, listed: DataFrame, min_reviews: int = 5
     positives, negatives = labelled.agg(*per_label).first()
     in_positive = (F.col("positive_reviews") + 1) / (positives + 2)
     in_negative = (F.col("negative_reviews") + 1) / (negatives + 2)
-    known = broadcast_if_small(listed.select("term", F.col("polarity").alias("listed_polarity")))
+    known = listed.select("term", F.col("polarity").alias("listed_polarity"))
     return (
         labelled.select(label, F.explode(F.array_distinct(words("review_text"))).alias("term"))
         .groupBy("term")

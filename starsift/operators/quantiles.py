@@ -7,8 +7,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starsift.operators.joins import broadcast_if_small
-from starsift.operators.slicing import with_slice
+from starsift.operators.joins import join_lookup
+from starsift.operators.skew import with_slice
 from starsift.scratch import materialize
 
 
@@ -36,9 +36,7 @@ def exact_quantiles(
         (F.ceil(position) >= F.col("start")) & (F.floor(position) < F.col("end"))
         for position in positions.values()
     )
-    wanted = materialize(
-        slices.where(reduce(operator.or_, holds_a_neighbour)).select(group, "slice", "size", "start")
-    )
+    wanted = materialize(slices.where(reduce(operator.or_, holds_a_neighbour)).drop("count", "end"))
 
     def value_at(rank: Column) -> Column:
         return F.min(F.when(rank < F.col("end"), F.col(value)))
@@ -49,7 +47,7 @@ def exact_quantiles(
 
     within_slice = Window.partitionBy(group, "slice").orderBy(value)
     return (
-        sliced.join(broadcast_if_small(wanted), [group, "slice"])
+        join_lookup(sliced, wanted, [group, "slice"])
         .groupBy(group, "slice", "size", "start", value)
         .count()
         .withColumn("end", F.col("start") + F.sum("count").over(within_slice))

@@ -11,6 +11,9 @@ from starsift.operators.joins import is_small
 _ONE_STEP_LIMIT = 16
 _LANES = 256
 
+# Eight bytes each, or some tens of megabytes as a hash table.
+_MAX_BROADCAST_HASHES = 1_000_000
+
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], arrival: str) -> DataFrame:
     """Keep the row with the lowest ``arrival`` per key, adding the key's number of ``copies``.
@@ -28,15 +31,19 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], arrival: str) -> DataFra
 
 
 def first_unseen(
-    rows: DataFrame, stored: DataFrame, keys: Sequence[str], arrival: str
+    rows: DataFrame,
+    stored: DataFrame,
+    keys: Sequence[str],
+    arrival: str,
+    max_broadcast: int = _MAX_BROADCAST_HASHES,
 ) -> DataFrame:
     """The row with the lowest ``arrival`` of every key that ``stored`` does not hold.
 
     One aggregation does the work of removing repeats and of an anti join, with null keys equal.
-    When only a few rows arrive, the stored keys that cannot match are dropped at the scan.
+    Up to ``max_broadcast`` arriving rows, stored keys that cannot match are dropped at the scan.
     """
     known = stored.select(*keys, F.lit(True).alias("_known"))
-    if is_small(rows):
+    if is_small(rows, max_broadcast):
         arrived = F.broadcast(rows.select(F.xxhash64(*keys).alias("_arrived")))
         known = known.join(arrived, F.xxhash64(*keys) == F.col("_arrived"), "left_semi")
     others = [name for name in rows.columns if name not in keys]

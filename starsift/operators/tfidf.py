@@ -1,7 +1,8 @@
 """TF-IDF over single lemmas and lemma pairs, for all documents together or per group.
 
-Every function takes documents with a ``tokens`` column. With ``by``, each group is a corpus of
-its own, with its own vocabulary and document frequencies.
+Documents have a ``tokens`` column. With ``by``, each group is a corpus of its own, with its own
+vocabulary and document frequencies. A document's vector is two arrays of equal length: the
+``positions`` of its terms in the vocabulary, and their ``weights``.
 """
 
 from collections.abc import Sequence
@@ -9,10 +10,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starsift.functions.arrays import let, squared_length, tally
+from starsift.functions.arrays import let, run_ends, unit_length
 from starsift.functions.text import terms
+from starsift.operators.counting import count_items
+from starsift.operators.joins import join_lookup
 from starsift.operators.ranking import top_per_group
 from starsift.operators.word_table import MAX_INLINE_ENTRIES, WordTable
+from starsift.scratch import materialize
 
 # Vocabulary sizes for finding keywords and for clustering, and the keywords reported.
 KEYWORD_VOCABULARY = 100
@@ -32,11 +36,12 @@ def count_terms(documents: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def fit_vocabulary(documents: DataFrame, size: int, by: Sequence[str] = ()) -> DataFrame:
-    """The ``size`` most frequent terms with ``term_rank``, smoothed ``idf`` and ``corpus_size``.
+    """The ``size`` most frequent terms with their ``term_rank``, counts and smoothed ``idf``.
 
-    Ties go by code point order, so a smaller vocabulary is the beginning of a larger one.
+    Ties go by code point order, so a smaller vocabulary is the beginning of a larger one. Later
+    steps read a vocabulary more than once, so it should be stored.
     """
-    counts = _count(documents, F.array_append(terms("tokens"), _EVERY_DOCUMENT), by)
+    counts = _count(documents, F.concat(terms("tokens"), F.lit([_EVERY_DOCUMENT])), by)
     is_term = F.col("term") != _EVERY_DOCUMENT
     top = top_per_group(counts, by, [is_term, F.desc("occurrences"), "term"], size + 1, "place")
     idf = F.log((1 + F.col("corpus_size")) / (1 + F.col("documents"))) + 1
@@ -50,77 +55,97 @@ def fit_vocabulary(documents: DataFrame, size: int, by: Sequence[str] = ()) -> D
             "occurrences",
             "documents",
             idf.alias("idf"),
-            "corpus_size",
         )
     )
 
 
+def term_positions(vocabulary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Which ``term`` each ``position`` of a vector stands for."""
+    return vocabulary.select(*by, _position(), "term")
+
+
 def with_vectors(
     documents: DataFrame,
     vocabulary: DataFrame,
     by: Sequence[str] = (),
     max_inline: int = MAX_INLINE_ENTRIES,
 ) -> DataFrame:
-    """Add ``vector``: structs of ``term``, its ``position`` in the vocabulary and its ``weight``.
+    """Add ``positions`` and ``weights``: occurrences times idf, scaled to length 1.
 
-    Weights are occurrences times idf, scaled to length 1. A document without vocabulary terms
-    gets an empty vector.
+    Both are empty for a document without vocabulary terms.
     """
 
     def key(term: Column) -> Column:
         return F.concat_ws("\n", term, *by) if by else term
 
-    def weighted(counted: Column, listed: Column) -> Column:
-        entry = F.struct(
-            counted["item"].alias("term"),
-            listed["position"].alias("position"),
-            (counted["times"] * listed["idf"]).alias("weight"),
-        )
-        return F.when(listed.isNotNull(), entry)
-
-    def unit_length(vector: Column) -> Column:
-        return let(
-            F.sqrt(squared_length(vector["weight"])),
-            lambda length: F.transform(
-                vector, lambda entry: entry.withField("weight", entry["weight"] / length)
-            ),
-        )
+    def vector(found: Column, ends: Column) -> Column:
+        def weight(end: Column, run: Column) -> Column:
+            return (end - F.coalesce(F.get(ends, run - 1), F.lit(-1))) * found[end]["idf"]
 
-    entries = vocabulary.select(
-        key(F.col("term")), F.struct((F.col("term_rank") - 1).alias("position"), "idf")
+        return unit_length(F.transform(ends, weight))
+
+    entries = vocabulary.select(key(F.col("term")), F.struct(_position(), "idf"))
+    # Once sorted, the entries found for one term form a run as long as its count.
+    looked_up = (
+        WordTable(entries, max_inline)
+        .look_up(documents, "_found", terms("tokens"), key)
+        .withColumn("_found", F.sort_array("_found"))
+    )
+    weights = let(
+        F.col("_found"),
+        lambda found: let(run_ends(found["position"]), lambda ends: vector(found, ends)),
     )
-    raw = WordTable(entries, max_inline).map_words(
-        documents,
-        "vector",
-        tally(terms("tokens")),
-        lambda counted, value: let(value, lambda listed: weighted(counted, listed)),
-        key=lambda counted: key(counted["item"]),
+    return looked_up.withColumns(
+        {"positions": F.array_distinct("_found.position"), "weights": weights}
+    ).drop("_found")
+
+
+def within_vocabulary(vectorized: DataFrame, size: int) -> DataFrame:
+    """The vectors as they would be over only the first ``size`` terms of their vocabulary."""
+    kept = F.zip_with("positions", "weights", lambda at, weight: F.when(at < size, weight))
+    return vectorized.withColumns(
+        {
+            "positions": F.filter("positions", lambda at: at < size),
+            "weights": unit_length(F.array_compact(kept)),
+        }
     )
-    return raw.withColumn("vector", let(F.col("vector"), unit_length))
+
+
+def term_weights(vectorized: DataFrame, vocabulary: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row per document and vocabulary ``term`` in it, with its ``weight``."""
+    named = join_lookup(_entries(vectorized, key), term_positions(vocabulary), "position")
+    return named.select(*key, "term", "weight")
 
 
 def top_terms(
-    documents: DataFrame, vocabulary: DataFrame, by: Sequence[str] = (), n: int = TOP_TERMS
+    vectorized: DataFrame, vocabulary: DataFrame, by: Sequence[str] = (), n: int = TOP_TERMS
 ) -> DataFrame:
     """The ``n`` terms with the highest ``score``: their weights summed over all documents."""
     scores = (
-        weights(with_vectors(documents, vocabulary, by), *by)
-        .groupBy(*by, "term")
+        _entries(vectorized, by)
+        .groupBy(*by, "position")
         .agg(F.sum("weight").alias("score"))
+        .join(term_positions(vocabulary, by), [*by, "position"])
     )
     order = [F.round("score", _RANKING_DECIMALS).desc(), "term"]
-    return top_per_group(scores, by, order, n, "term_rank").select(*by, "term_rank", "term", "score")
+    top = top_per_group(scores, by, order, n, "term_rank")
+    return top.select(*by, "term_rank", "term", "score")
+
+
+def find_keywords(documents: DataFrame, by: Sequence[str] = (), n: int = TOP_TERMS) -> DataFrame:
+    """The ``top_terms`` of documents over their own keyword vocabulary."""
+    vocabulary = materialize(fit_vocabulary(documents, KEYWORD_VOCABULARY, by))
+    return top_terms(with_vectors(documents, vocabulary, by), vocabulary, by, n)
+
 
+def _position() -> Column:
+    return (F.col("term_rank") - 1).alias("position")
 
-def weights(vectorized: DataFrame, *keys: str) -> DataFrame:
-    """One row per document and vocabulary term in it."""
-    entries = F.arrays_zip(F.col("vector.term").alias("term"), F.col("vector.weight").alias("weight"))
-    return vectorized.select(*keys, F.inline(entries))
+
+def _entries(vectorized: DataFrame, keep: Sequence[str]) -> DataFrame:
+    entries = F.inline(F.arrays_zip("positions", "weights")).alias("position", "weight")
+    return vectorized.select(*keep, entries)
 
 
 def _count(documents: DataFrame, found: Column, by: Sequence[str]) -> DataFrame:
-    return (
-        documents.select(*by, F.inline(tally(found)).alias("term", "times"))
-        .groupBy(*by, "term")
-        .agg(F.sum("times").alias("occurrences"), F.count("*").alias("documents"))
-    )
+    return count_items(documents, found, by).toDF(*by, "term", "occurrences", "documents")

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from starsift.functions.arrays import computed_once
 from starsift.operators import kmeans, tfidf
+from starsift.operators.joins import join_lookup
+from starsift.operators.ranking import top_per_group
 from starsift.operators.summaries import having, percent_positive
 from starsift.scratch import materialize
 from starsift.sinks.store import Store
@@ -21,7 +23,8 @@ SEED = 42
 DESCRIBING_TERMS = 10
 NAMING_TERMS = 5
 
-_LOGGED_EXAMPLES = 5
+EXAMPLES = 5
+_LOGGED_SHORTFALLS = 5
 
 
 @dataclass(frozen=True)
@@ -38,18 +41,20 @@ class ThemeModel:
         return [self.per] if self.per else []
 
     def vectorize(self, documents: DataFrame) -> DataFrame:
-        """Add each document's ``vector`` over the model's vocabulary."""
+        """Add each document's vector over the model's vocabulary."""
         return tfidf.with_vectors(documents, self.vocabulary, self.by)
 
     def assign(self, vectorized: DataFrame) -> DataFrame:
         """Add ``theme`` and the ``distance`` to its centre; null where the model has no themes."""
         if self.per:
-            centres = kmeans.joinable_centres(self.clusters, self.themes, tfidf.THEME_VOCABULARY)
-            source = vectorized.join(centres.withColumnRenamed("corpus", self.per), self.per, "left")
-            nearest = kmeans.nearest_centre(F.col("vector"), F.col("centres"), F.col("norms"))
+            norms = kmeans.centre_norms(F.col("centres")).alias("norms")
+            centres = self.clusters.select(F.col("corpus").alias(self.per), "centres", norms)
+            limit = kmeans.broadcast_limit(self.themes, tfidf.THEME_VOCABULARY)
+            source = join_lookup(vectorized, centres, self.per, "left", limit)
+            nearest = kmeans.nearest_centre(F.col("centres"), F.col("norms"))
         else:
             source = vectorized
-            nearest = kmeans.nearest_centre(F.col("vector"), *self._constant_centres())
+            nearest = kmeans.nearest_centre(*self._constant_centres())
         return source.withColumn("_nearest", computed_once(nearest)).select(
             *vectorized.columns, F.col("_nearest.cluster").alias("theme"), "_nearest.distance"
         )
@@ -58,16 +63,24 @@ class ThemeModel:
         """Every vocabulary term's ``weight`` in every theme's centre, ranked within the theme."""
         centres = self.clusters.select("corpus", F.posexplode("centres").alias("theme", "centre"))
         weights = centres.select(
-            "corpus", "theme", F.posexplode("centre").alias("position", "weight")
-        )
-        listed = self.vocabulary.select(
-            _corpus(self.per), *self.by, (F.col("term_rank") - 1).alias("position"), "term"
+            *(F.col("corpus").alias(name) for name in self.by),
+            "theme",
+            F.posexplode("centre").alias("position", "weight"),
         )
         heaviest_first = Window.partitionBy(*self.by, "theme").orderBy(F.desc("weight"), "term")
-        return weights.join(listed, ["corpus", "position"] if self.per else "position").select(
-            *self.by, "theme", "term", "weight", F.row_number().over(heaviest_first).alias("term_rank")
+        return (
+            weights.join(tfidf.term_positions(self.vocabulary, self.by), [*self.by, "position"])
+            .select(*self.by, "theme", "term", "weight")
+            .withColumn("term_rank", F.row_number().over(heaviest_first))
         )
 
+    def describing_terms(self) -> DataFrame:
+        """The ten heaviest of each theme's ``terms``."""
+        return self.terms().where(F.col("term_rank") <= DESCRIBING_TERMS)
+
+    def names(self) -> DataFrame:
+        return named(self.terms(), self.by)
+
     def shortfalls(self) -> DataFrame:
         """Each ``corpus`` that has fewer distinct vectors, and so ``themes``, than were asked."""
         found = self.clusters.select("corpus", F.size("centres").alias("themes"))
@@ -95,23 +108,24 @@ class ThemeModel:
         )
 
 
-def find_themes(
+def fit_themes(
     documents: DataFrame,
     key: Sequence[str],
     themes: int = THEMES,
     seed: int = SEED,
     per: str | None = None,
 ) -> tuple[ThemeModel, DataFrame]:
-    """Fit a model to documents with ``tokens`` and a unique ``key``; return it and them, themed.
+    """Fit a model to documents with ``tokens`` and a unique ``key``.
 
+    Returns it together with the vectorized documents, to which it can ``assign`` their themes.
     With ``per``, each value of that column gets a vocabulary and themes of its own.
     """
     vocabulary, vectorized = _vectorize(documents, per)
     clusters = kmeans.fit_clusters(vectorized, key, [themes], tfidf.THEME_VOCABULARY, seed)
     model = ThemeModel(vocabulary, clusters, themes, per)
-    for corpus, found in model.shortfalls().take(_LOGGED_EXAMPLES):
-        log.warning("Only %d of %d themes in the reviews of %s", found, themes, corpus or "all apps")
-    return model, model.assign(vectorized.drop("corpus"))
+    for corpus, found in model.shortfalls().take(_LOGGED_SHORTFALLS):
+        log.warning("Only %d of %d themes for %s", found, themes, corpus if per else "all reviews")
+    return model, vectorized.drop("corpus")
 
 
 def sweep_theme_counts(
@@ -144,6 +158,20 @@ def named(terms: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def typical_texts(themed: DataFrame, n: int = EXAMPLES) -> DataFrame:
+    """Per theme, the ``n`` different texts nearest to its centre and how many ``reviews`` say each.
+
+    A text without any vocabulary term lies near every centre but shows nothing of the theme.
+    """
+    texts = (
+        themed.where(F.size("positions") > 0)
+        .groupBy("theme", "review_text")
+        .agg(F.count("*").alias("reviews"), F.min("distance").alias("distance"))
+    )
+    nearest = top_per_group(texts, ["theme"], ["distance", "review_text"], n, "example_rank")
+    return nearest.select("theme", "example_rank", "review_text", "reviews", "distance")
+
+
 def sentiment_by_theme(themed: DataFrame) -> DataFrame:
     """Per app and theme: how much the theme is talked about, and how favourably."""
     app_reviews = F.sum("reviews").over(Window.partitionBy("app_name"))

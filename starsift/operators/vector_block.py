@@ -37,9 +37,14 @@ class VectorBlock:
         sums = np.bincount(cells, self._weights, clusters * self._dimensions).astype(float)
         return np.bincount(labels, minlength=clusters), sums.reshape(clusters, -1)
 
+    def means(self, centres: np.ndarray) -> np.ndarray:
+        """The mean of the vectors nearest to each centre; centres without any are left out."""
+        sizes, sums = self.totals(self.nearest(centres)[0], len(centres))
+        return sums[sizes > 0] / sizes[sizes > 0, None]
+
     def starting_centres(self, clusters: int, seed: int) -> np.ndarray:
         """The best of a few k-means++ runs on this block; fewer centres if vectors run out."""
-        random = np.random.default_rng(seed)
+        random = np.random.default_rng(abs(seed))
         trials = [self._settle(self._far_apart(clusters, random)) for _ in range(_SEEDING_TRIALS)]
         return min(trials, key=lambda centres: self.nearest(centres)[1].sum())
 
@@ -51,8 +56,7 @@ class VectorBlock:
 
     def _settle(self, centres: np.ndarray) -> np.ndarray:
         for _ in range(_MAX_SEEDING_STEPS):
-            sizes, sums = self.totals(self.nearest(centres)[0], len(centres))
-            before, centres = centres, sums[sizes > 0] / sizes[sizes > 0, None]
+            before, centres = centres, self.means(centres)
             if np.array_equal(before, centres):
                 break
         return centres

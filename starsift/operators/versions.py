@@ -1,11 +1,13 @@
 """Folding fetched records into a table of current reviews that counts their edits."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift import schemas as S
 from starsift.operators.collection import REVIEW_KEY, with_clean_columns
-from starsift.operators.slicing import with_slice
+from starsift.operators.skew import has_hot_key, with_slice
 
 CURRENT_REVIEWS = S.schema(
     app_id=S.STRING,
@@ -25,21 +27,20 @@ _VERSION = ("rating", "review_date", "review_text")
 def apply_records(current: DataFrame, records: DataFrame) -> DataFrame:
     """The table after ``records``, which all have an id and arrived after what it holds.
 
-    Counting edits means comparing each record with the one before it. So that a review fetched
-    very often does not end up in one task, its history is cut into stretches of arrival order.
-    Each stretch is summarized on its own, and only the summaries, with the held row as the
-    earliest one, are put together.
+    Counting edits means comparing each record with the one before it, the held row being the
+    earliest. So that a review fetched very often does not end up in one task, its history is cut
+    into stretches of arrival order, and each stretch is summarized on its own first.
     """
     version = F.struct(*_VERSION)
-    single_records = with_clean_columns(with_slice(records, "ingest_seq")).select(
+    single_records = with_clean_columns(records).select(
         *REVIEW_KEY,
-        "slice",
-        version.alias("first_version"),
         version.alias("last_version"),
         F.col("fetched_at").alias("created_at"),
-        F.lit(None).cast("timestamp").alias("edited_at"),
         F.lit(0).cast("long").alias("edits"),
         F.col("ingest_seq").alias("last_seq"),
+        # Null unless a stretch holds an edit, which keeps each text from being shuffled twice.
+        F.when(F.lit(False), version).alias("first_version"),
+        F.lit(None).cast("timestamp").alias("edited_at"),
     )
     held = current.select(
         *REVIEW_KEY,
@@ -49,10 +50,17 @@ def apply_records(current: DataFrame, records: DataFrame) -> DataFrame:
         "edits",
         "last_seq",
     )
-    stretches = _join_stretches(single_records, [*REVIEW_KEY, "slice"])
-    whole = _join_stretches(stretches.unionByName(held, allowMissingColumns=True), REVIEW_KEY)
-    return whole.select(
-        *REVIEW_KEY,
+    is_hot = has_hot_key(records, REVIEW_KEY)
+    sliced = with_slice(single_records.where(is_hot), "last_seq")
+    stretches = (
+        _join_stretches(sliced, [*REVIEW_KEY, "slice"])
+        .drop("slice")
+        .unionByName(single_records.where(~is_hot))
+        .unionByName(held, allowMissingColumns=True)
+    )
+    return _join_stretches(stretches, REVIEW_KEY).select(
+        "app_id",
+        "review_id",
         "last_version.*",
         "created_at",
         F.coalesce("edited_at", "created_at").alias("updated_at"),
@@ -61,16 +69,17 @@ def apply_records(current: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
-def _join_stretches(stretches: DataFrame, keys) -> DataFrame:
+def _join_stretches(stretches: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Merge consecutive stretches; one that begins differently than the last ended is an edit."""
     version_before = F.lag("last_version").over(Window.partitionBy(*keys).orderBy("last_seq"))
-    begins_with_edit = F.coalesce(version_before != F.col("first_version"), F.lit(False))
+    first_version = F.coalesce("first_version", "last_version")
+    begins_with_edit = F.coalesce(version_before != first_version, F.lit(False))
     edited_at = F.coalesce("edited_at", F.when(F.col("begins_with_edit"), F.col("created_at")))
     return (
         stretches.withColumn("begins_with_edit", begins_with_edit)
         .groupBy(*keys)
         .agg(
-            F.min_by("first_version", "last_seq").alias("first_version"),
+            F.min_by(first_version, "last_seq").alias("first_version"),
             F.max_by("last_version", "last_seq").alias("last_version"),
             F.min_by("created_at", "last_seq").alias("created_at"),
             F.max_by(edited_at, F.when(edited_at.isNotNull(), F.col("last_seq"))).alias(

@@ -3,16 +3,25 @@
 import json
 from collections.abc import Callable
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.errors import InputError
+from starsift.operators.joins import join_lookup
+from starsift.scratch import materialize
 
 # A few megabytes in the plan. Hand-made word lists are far smaller.
 MAX_INLINE_ENTRIES = 100_000
 
+# Entries are short, so a broadcast holds more of them than of other rows: some 100 MB.
+_MAX_BROADCAST_ENTRIES = 1_000_000
+
 _ENTRIES_PER_BUCKET = 2
-_SALTS = 1024
+
+
+def _itself(word: Column) -> Column:
+    return word
 
 
 class WordTable:
@@ -24,16 +33,26 @@ class WordTable:
 
     def __init__(self, entries: DataFrame, max_inline: int = MAX_INLINE_ENTRIES):
         self._entries = entries.toDF("_word", "_value")
-        rows = self._entries.withColumn("_hash", F.hash("_word")).limit(max_inline + 1).collect()
+        rows = self._entries.withColumn("_hash", F.hash("_word")).limit(max_inline + 1).toArrow()
         self._value_of = self._inline(rows) if len(rows) <= max_inline else None
 
+    def look_up(
+        self,
+        texts: DataFrame,
+        output: str,
+        words: Column | str,
+        key: Callable[[Column], Column] = _itself,
+    ) -> DataFrame:
+        """Set ``output`` to the values of those ``words`` whose ``key`` is listed, in order."""
+        return self.map_words(texts, output, words, lambda _, value: value, key)
+
     def map_words(
         self,
         texts: DataFrame,
         output: str,
         words: Column | str,
         result: Callable[[Column, Column], Column],
-        key: Callable[[Column], Column] = lambda word: word,
+        key: Callable[[Column], Column] = _itself,
     ) -> DataFrame:
         """Set ``output`` to the non-null ``result(word, value)`` of all ``words``, in order.
 
@@ -44,33 +63,28 @@ class WordTable:
             return texts.withColumn(output, F.array_compact(mapped))
         if texts.isStreaming:
             raise InputError("This word list is too large for a stream; apply it per micro-batch")
+        words = F.col(words) if isinstance(words, str) else words
         joined = self._join(texts.withColumn("_words", words), key)
         mapped = F.zip_with("_words", F.coalesce("_values", F.array()), result)
         return joined.withColumn(output, F.array_compact(mapped)).drop("_words", "_values")
 
-    def _inline(self, rows: list) -> Callable[[Column], Column]:
+    def _inline(self, rows: pa.Table) -> Callable[[Column], Column]:
         # Spark searches a map entry by entry, so the table is spread over many tiny maps.
         buckets = [{} for _ in range(len(rows) // _ENTRIES_PER_BUCKET + 1)]
-        for row in rows:
-            word, value, word_hash = row.asDict(recursive=True).values()
+        for word, value, word_hash in zip(*rows.to_pydict().values()):
             buckets[word_hash % len(buckets)][word] = value
         value_type = self._entries.schema["_value"].dataType.simpleString()
         table = F.from_json(F.lit(json.dumps(buckets)), f"array<map<string, {value_type}>>")
         return lambda word: table[F.pmod(F.hash(word), F.lit(len(buckets)))][word]
 
     def _join(self, texts: DataFrame, key: Callable[[Column], Column]) -> DataFrame:
-        # Texts are identified by content, which no retry can change. The salt spreads the many
-        # copies of a text such as "good" over tasks.
-        keys = F.transform("_words", key)
-        salt = F.pmod(F.xxhash64(*texts.columns), F.lit(_SALTS))
-        identity = F.sha2(F.to_json(F.struct(keys.alias("keys"), salt.alias("salt"))), 256)
-        identified = texts.withColumn("_text", identity)
+        # The rows are written down with their numbers, which a repeated task could change.
+        numbered = materialize(texts.withColumn("_row", F.monotonically_increasing_id()))
+        each_word = F.posexplode(F.transform("_words", key)).alias("_at", "_word")
+        occurrences = numbered.select("_row", each_word)
         values = (
-            identified.select("_text", F.posexplode(keys).alias("_position", "_word"))
-            .distinct()
-            .join(self._entries, "_word", "left")
-            .groupBy("_text")
-            .agg(F.sort_array(F.collect_list(F.struct("_position", "_value"))).alias("_found"))
-            .select("_text", F.col("_found._value").alias("_values"))
+            join_lookup(occurrences, self._entries, "_word", "left", _MAX_BROADCAST_ENTRIES)
+            .groupBy("_row")
+            .agg(F.sort_array(F.collect_list(F.struct("_at", "_value")))["_value"].alias("_values"))
         )
-        return identified.join(values, "_text", "left").drop("_text")
+        return numbered.join(values, "_row", "left").drop("_row")

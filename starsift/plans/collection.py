@@ -52,8 +52,7 @@ def reviews_per_app_total(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedupe_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first arrival of every review, and how often it was fetched."""
-    records = read_table(spark, data_dir, "raw_reviews")
-    return collection.first_arrivals(records.select("ingest_seq", "app_id", *_OWN_FIELDS))
+    return collection.first_arrivals(read_table(spark, data_dir, "raw_reviews"))
 
 
 def fetch_run_manifest(spark: SparkSession, data_dir: str) -> DataFrame:

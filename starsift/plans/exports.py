@@ -50,5 +50,6 @@ def latest_export_per_app(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _reported_records(parsed: DataFrame) -> DataFrame:
-    files.report_skipped(csv_files.skipped_files(parsed), new_folder(parsed.sparkSession, "skipped"))
+    folder = new_folder(parsed.sparkSession, "skipped")
+    files.report_skipped(csv_files.skipped_files(parsed), folder)
     return csv_files.records_of(parsed)

@@ -1,15 +1,21 @@
 """The word lists and the warehouse of a data folder, as the queries use them."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager, nullcontext
+
 from pyspark.sql import SparkSession
 
 from starsift.operators.lemmas import TableLemmatizer
 from starsift.operators.polarity import Lexicon
 from starsift.operators.scoring import LexiconScorer
 from starsift.scratch import new_folder
+from starsift.sinks.database import Database, trial_database
 from starsift.sinks.store import Store
-from starsift.sinks.warehouse import create_warehouse
+from starsift.sinks.warehouse import BANKS, REVIEWS, create_warehouse
 from starsift.sources.tables import read_table, table_path
 
+DATABASE_URL = "spark.starsift.database.url"
+
 
 def lexicon(spark: SparkSession, data_dir: str) -> Lexicon:
     return Lexicon(read_table(spark, data_dir, "polarity_lexicon"))
@@ -30,9 +36,24 @@ def new_store(spark: SparkSession, label: str) -> Store:
 
 
 def new_warehouse(spark: SparkSession, data_dir: str) -> Store:
-    """A warehouse that starts as the folder's ``banks`` and ``stored_reviews``, which stay as is."""
+    """A warehouse that starts as the folder's ``banks`` and ``stored_reviews``."""
     return create_warehouse(
         new_store(spark, "warehouse"),
         table_path(data_dir, "banks"),
         table_path(data_dir, "stored_reviews"),
     )
+
+
+@contextmanager
+def database(spark: SparkSession, data_dir: str) -> Iterator[Database]:
+    """The database that the session names in ``DATABASE_URL``, or else one for a trial.
+
+    Tables that are empty start as the folder's ``banks`` and ``stored_reviews``.
+    """
+    url = spark.conf.get(DATABASE_URL, None)
+    with nullcontext(Database(spark, url)) if url else trial_database(spark) as opened:
+        opened.create_tables()
+        for table, name in ((BANKS, "banks"), (REVIEWS, "stored_reviews")):
+            if opened.is_empty(table):
+                opened.copy_into(table, read_table(spark, data_dir, name))
+        yield opened

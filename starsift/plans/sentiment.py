@@ -20,7 +20,8 @@ def lexicon_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every review's polarity, with the words it has and the words the lexicon knows."""
     reviews = read_texts(spark, data_dir, "scored_reviews")
     measured = inputs.lexicon(spark, data_dir).measure(reviews)
-    return measured.select("row_id", F.size("words").alias("word_count"), "matched_words", "polarity")
+    word_count = F.size("words").alias("word_count")
+    return measured.select("row_id", word_count, "matched_words", "polarity")
 
 
 def polarity_with_negation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,19 +45,13 @@ def sentiment_measures_agreement(spark: SparkSession, data_dir: str) -> DataFram
 
 def signed_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label, confidence and signed score of every fetched record, from the lexicon."""
-    return score_fetched(spark, data_dir, inputs.lexicon_scorer(spark, data_dir))
+    return _score_fetched(spark, data_dir, inputs.lexicon_scorer(spark, data_dir))
 
 
 def custom_scorer_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label and signed score of every fetched record, from a Python model called in batches."""
     scorer = BatchScorer(WordVote(read_table(spark, data_dir, "polarity_lexicon")))
-    return score_fetched(spark, data_dir, scorer).drop("confidence")
-
-
-def score_fetched(spark: SparkSession, data_dir: str, scorer: Scorer) -> DataFrame:
-    """The sentiment of every fetched record according to any scorer."""
-    records = read_texts(spark, data_dir, "raw_reviews").select("ingest_seq", "content")
-    return score_reviews(records, scorer, "content").drop("content")
+    return _score_fetched(spark, data_dir, scorer).drop("confidence")
 
 
 def train_sentiment_scorer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +65,7 @@ def learned_sentiment_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fetched record scored by a saved classifier that learned from the archive."""
     output = new_folder(spark, "learned-scoring")
     learning.train_on_all(read_texts(spark, data_dir, "scored_reviews"), f"{output}/model")
-    scored = score_fetched(spark, data_dir, ClassifierScorer.load(spark, f"{output}/model"))
+    scored = _score_fetched(spark, data_dir, ClassifierScorer.load(spark, f"{output}/model"))
     return write_parquet(scored, f"{output}/scored").select(
         "ingest_seq",
         F.isnotnull("sentiment_label").alias("has_text"),
@@ -124,3 +119,9 @@ def rating_sentiment_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_sentiment_by_app(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each app's stars and sentiment from month to month."""
     return summaries.monthly_sentiment(read_table(spark, data_dir, "scored_reviews"))
+
+
+def _score_fetched(spark: SparkSession, data_dir: str, scorer: Scorer) -> DataFrame:
+    """The sentiment of every fetched record according to any scorer."""
+    records = read_texts(spark, data_dir, "raw_reviews").select("ingest_seq", "content")
+    return score_reviews(records, scorer, "content").drop("content")

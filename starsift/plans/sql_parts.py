@@ -115,14 +115,15 @@ objects AS (
 fields AS (
     SELECT *, if(json_type(object, '$.app_id') = 'VARCHAR', object ->> 'app_id', NULL) AS app_id,
         object ->> 'reviewId' AS review_id, object ->> 'content' AS content,
-        object ->> 'score' AS score_text, object ->> 'at' AS time_text
+        object ->> 'score' AS score_text, object ->> 'at' AS time_text,
+        if(length(time_text) = 19, time_text || 'Z', time_text) AS zoned_text
     FROM objects
 ),
 lines AS (
     SELECT *, {number("score_text")} AS stars, coalesce({whole("score_text")}, 0) AS rating,
         CASE WHEN regexp_full_match(
             time_text, '\d{{4}}-\d\d-\d\d[ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(Z|[+-]\d\d:\d\d)?')
-        THEN {utc("try_cast(if(length(time_text) = 19, time_text || 'Z', time_text) AS TIMESTAMPTZ)")}
+        THEN {utc("try_cast(zoned_text AS TIMESTAMPTZ)")}
         END AS reviewed_at
     FROM fields
 )"""

@@ -1,7 +1,6 @@
 """Queries that run a stream over a whole table and return the table it leaves behind."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starsift.operators.warehouse import growth_per_bank
 from starsift.plans import inputs

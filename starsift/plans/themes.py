@@ -11,9 +11,10 @@ from starsift.operators.themes import (
     SEED,
     THEMES,
     ThemeModel,
-    find_themes,
+    fit_themes,
     sentiment_by_theme,
     sweep_theme_counts,
+    typical_texts,
 )
 from starsift.plans import inputs
 from starsift.scratch import materialize, new_folder
@@ -38,40 +39,36 @@ def ngram_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tfidf_vocab(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 500 terms that themes are made of, with their inverse document frequencies."""
-    vocabulary = tfidf.fit_vocabulary(_documents(spark, data_dir), tfidf.THEME_VOCABULARY)
-    return vocabulary.drop("corpus_size")
+    return tfidf.fit_vocabulary(_documents(spark, data_dir), tfidf.THEME_VOCABULARY)
 
 
 def tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every review's TF-IDF vector over the 500 terms, one row per entry."""
     documents = _documents(spark, data_dir)
-    vocabulary = tfidf.fit_vocabulary(documents, tfidf.THEME_VOCABULARY)
-    return tfidf.weights(tfidf.with_vectors(documents, vocabulary), *_KEY)
+    vocabulary = materialize(tfidf.fit_vocabulary(documents, tfidf.THEME_VOCABULARY))
+    return tfidf.term_weights(tfidf.with_vectors(documents, vocabulary), vocabulary, _KEY)
 
 
 def tfidf_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten keywords of all reviews by summed TF-IDF weight."""
-    documents = _documents(spark, data_dir)
-    return tfidf.top_terms(documents, tfidf.fit_vocabulary(documents, tfidf.KEYWORD_VOCABULARY))
+    return tfidf.find_keywords(_documents(spark, data_dir))
 
 
 def tfidf_top_terms_by_app(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each app's ten keywords by summed TF-IDF weight, from its own reviews alone."""
     by = ["app_name"]
-    documents = having(_documents(spark, data_dir, *by), *by)
-    vocabulary = materialize(tfidf.fit_vocabulary(documents, tfidf.KEYWORD_VOCABULARY, by))
-    return tfidf.top_terms(documents, vocabulary, by)
+    return tfidf.find_keywords(having(_documents(spark, data_dir, *by), *by), by)
 
 
 def themes(spark: SparkSession, data_dir: str, count: int = THEMES, seed: int = SEED) -> DataFrame:
     """The theme of every review when all apps are clustered together."""
-    _, themed = find_themes(_documents(spark, data_dir), _KEY, count, seed)
-    return themed.select("row_id", "theme")
+    model, vectorized = fit_themes(_documents(spark, data_dir), _KEY, count, seed)
+    return model.assign(vectorized).select("row_id", "theme")
 
 
 def theme_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The terms of each theme, ranked by their weight in its centre."""
-    model, _ = find_themes(_documents(spark, data_dir), _KEY)
+    model, _ = fit_themes(_documents(spark, data_dir), _KEY)
     write_theme_terms(model, new_folder(spark, "theme-terms"))
     return model.terms()
 
@@ -79,20 +76,26 @@ def theme_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 def theme_sentiment_by_app(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much and how favourably each app's reviews talk about each common theme."""
     documents = _documents(spark, data_dir, "app_name", "sentiment_score", "sentiment_label")
-    _, themed = find_themes(documents, _KEY)
-    return sentiment_by_theme(themed)
+    model, vectorized = fit_themes(documents, _KEY)
+    return sentiment_by_theme(model.assign(vectorized))
+
+
+def theme_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five texts most typical of each theme, to read what the theme is about."""
+    model, vectorized = fit_themes(_documents(spark, data_dir, "review_text"), _KEY)
+    return typical_texts(model.assign(vectorized))
 
 
 def assign_saved_themes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The theme of every fetched record, from a saved model of the archive."""
     folder = new_folder(spark, "theme-model")
-    fitted, _ = find_themes(_documents(spark, data_dir), _KEY)
+    fitted, _ = fit_themes(_documents(spark, data_dir), _KEY)
     fitted.save(folder)
     model = ThemeModel.load(spark, folder)
     records = read_texts(spark, data_dir, "raw_reviews")
     landed = clean_documents(records, inputs.lemmatizer(spark, data_dir), "content")
     return model.assign(model.vectorize(landed)).select(
-        "ingest_seq", F.size("vector").alias("known_terms"), "theme", "distance"
+        "ingest_seq", F.size("positions").alias("known_terms"), "theme", "distance"
     )
 
 

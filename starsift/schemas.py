@@ -21,6 +21,7 @@ RAW_REVIEWS = schema(
     reviewed_at=TIMESTAMP,
     fetched_at=TIMESTAMP,
 )
+RAW_REVIEWS_IN_FULL = T.StructType([*RAW_REVIEWS, *schema(thumbs_up=INT, app_version=STRING)])
 LANDED_LINES = schema(file_name=STRING, raw_line=STRING)
 FILES = schema(file_name=STRING, body=STRING)
 EXPORT = schema(
@@ -59,7 +60,7 @@ WORD_LEMMAS = schema(surface=STRING, lemma=STRING)
 STOP_WORDS = schema(word=STRING)
 
 TABLES = {
-    "raw_reviews": RAW_REVIEWS,
+    "raw_reviews": RAW_REVIEWS_IN_FULL,
     "landed_lines": LANDED_LINES,
     "export_files": FILES,
     "scored_files": FILES,

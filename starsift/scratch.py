@@ -42,11 +42,11 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def temporarily(rows: DataFrame) -> Iterator[DataFrame]:
+def temporarily(rows: DataFrame, rows_per_file: int = 0) -> Iterator[DataFrame]:
     """``materialize`` for the length of a ``with`` block, as a long-running stream needs it."""
     folder = _temporary_folder(rows.sparkSession)
     try:
-        yield _write(rows, folder)
+        yield _write(rows, folder, rows_per_file)
     finally:
         folder.remove()
 
@@ -55,6 +55,6 @@ def _temporary_folder(spark: SparkSession) -> TemporaryFolder:
     return TemporaryFolder(spark, f"{shared_root(spark)}/starsift")
 
 
-def _write(rows: DataFrame, folder: TemporaryFolder) -> DataFrame:
-    rows.write.mode("append").parquet(folder.path)
+def _write(rows: DataFrame, folder: TemporaryFolder, rows_per_file: int = 0) -> DataFrame:
+    rows.write.mode("append").option("maxRecordsPerFile", rows_per_file).parquet(folder.path)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)

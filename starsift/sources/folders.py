@@ -4,21 +4,32 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from starsift.errors import InputError
 from starsift.filesystem import Location
 
+_BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
+
+# By default a stream overlooks a file that is moved in with a time more than a week old.
+_WATCHING = {"maxFileAge": "36500d"}
+
 
 def read_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """``file_name`` and ``body`` of every file in the given files, folders or patterns.
 
-    Spark does not list files of zero bytes, or those whose name begins with "." or "_".
+    Outputs and logs go by a file's name, so two files must not share one. Spark does not list
+    files of zero bytes, or those whose name begins with "." or "_".
     """
-    return _whole_files(spark.read, existing_paths(spark, paths))
+    files = _whole_files(spark.read, existing_paths(spark, paths))
+    if shared := files.groupBy("file_name").count().where(F.col("count") > 1).first():
+        raise InputError(f"More than one input file is named {shared.file_name}")
+    return files
 
 
 def watch_files(spark: SparkSession, folder: str) -> DataFrame:
     """``read_files`` as a stream that delivers each new file once."""
-    return _whole_files(spark.readStream, folder)
+    return _whole_files(spark.readStream.options(**_WATCHING), *existing_paths(spark, folder))
 
 
 def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
@@ -28,7 +39,13 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
 
 def watch_lines(spark: SparkSession, folder: str) -> DataFrame:
     """``read_lines`` as a stream that delivers the lines of each new file once."""
-    return _lines(spark.readStream, folder)
+    return _lines(spark.readStream.options(**_WATCHING), *existing_paths(spark, folder))
+
+
+def watch_parquet(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
+    """A stream that delivers the rows of each new Parquet file in a folder or pattern once."""
+    reader = spark.readStream.options(**_WATCHING).schema(schema)
+    return reader.parquet(*existing_paths(spark, folder))
 
 
 def existing_paths(spark: SparkSession, paths: str | Sequence[str]) -> list[str]:
@@ -40,8 +57,9 @@ def existing_paths(spark: SparkSession, paths: str | Sequence[str]) -> list[str]
 
 
 def _whole_files(reader, paths) -> DataFrame:
-    return reader.text(paths, wholetext=True, recursiveFileLookup=True).select(
-        _file_name().alias("file_name"), F.make_valid_utf8("value").alias("body")
+    return reader.load(paths, "binaryFile", _BINARY_FILE, recursiveFileLookup=True).select(
+        _file_name().alias("file_name"),
+        F.make_valid_utf8(F.col("content").cast("string")).alias("body"),
     )
 
 

@@ -1,8 +1,12 @@
 """A data folder: one Parquet file or directory per table, read with its declared schema."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from starsift.errors import require_columns
 from starsift.schemas import TABLES
+from starsift.sources.folders import existing_paths, watch_parquet
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -13,6 +17,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
+def read_declared(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The columns of ``schema`` from Parquet, or from a CSV file such as a hand-kept word list."""
+    existing_paths(spark, path)
+    if path.endswith(".csv"):
+        rows = spark.read.csv(path, header=True, escape='"', multiLine=True)
+    else:
+        rows = spark.read.parquet(path)
+    require_columns(rows, schema.names, f"Reading {path}")
+    return rows.select(*(F.col(field.name).cast(field.dataType) for field in schema))
+
+
 def read_texts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """``read_table`` for work that parses or tokenizes every row."""
     return on_all_cores(read_table(spark, data_dir, name))
@@ -26,15 +41,10 @@ def on_all_cores(scan: DataFrame) -> DataFrame:
     return _spread(scan, scan.rdd.getNumPartitions())
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table as a stream of its files, oldest first."""
-    reader = spark.readStream.schema(TABLES[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream takes a directory or a pattern; as a pattern, a single file works too.
-    return reader.parquet(table_path(data_dir, f"{{{name}}}"))
+    return watch_parquet(spark, table_path(data_dir, f"{{{name}}}"), TABLES[name])
 
 
 def stream_texts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -1,12 +1,21 @@
 """Exactly-once delivery of micro-batches into a ``Store``."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from starsift.sinks.store import Store, Transaction
 
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def commit_batches(
     stream: DataFrame,
@@ -23,13 +32,17 @@ def commit_batches(
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        # Batch numbers start again with a new checkpoint, which also has a new query id.
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        mark = f"{name}:{query_id}"
         with store.transaction() as change:
-            if batch_id > change.marks.get(mark, -1):
+            last_query, last_batch = change.marks.get(name, (query_id, -1))
+            if last_query != query_id:
+                raise RuntimeError(
+                    f"The checkpoint of '{name}' in {store.path} was lost. Reading the input again "
+                    "would count it twice; restore the checkpoint or start with a new store."
+                )
+            if batch_id > last_batch:
                 apply(change, batch)
-                change.marks[mark] = batch_id
+                change.marks[name] = (query_id, batch_id)
             else:
                 # Spark saves a batch's aggregation state only if the batch is consumed.
                 batch.write.format("noop").mode("append").save()
@@ -42,3 +55,19 @@ def commit_batches(
         .trigger(**trigger)
         .start()
     )
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Queries started in this block keep their state in RocksDB, where it can outgrow memory.
+
+    Settings that the session has made itself are left alone.
+    """
+    added = [name for name in _STATE_ON_DISK if spark.conf.get(name, None) is None]
+    for name in added:
+        spark.conf.set(name, _STATE_ON_DISK[name])
+    try:
+        yield
+    finally:
+        for name in added:
+            spark.conf.unset(name)

@@ -1,9 +1,10 @@
 """Streams over fetched records that must recognize a review again, however late it repeats.
 
-A watermark would forget reviews, and the state store would grow without end. What has been seen is
-therefore kept in tables, of which each batch reads only the key columns.
+None has a watermark, which would make it forget reviews.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,7 +14,8 @@ from starsift.operators import collection, summaries
 from starsift.operators.ranking import first_unseen
 from starsift.operators.scoring import Scorer, score_reviews
 from starsift.sinks.store import Store, Transaction
-from starsift.streaming.commits import commit_batches
+from starsift.streaming.commits import commit_batches, state_on_disk
+from starsift.streaming.sightings import first_sightings, with_sightings
 
 FIRST_ARRIVALS = "first_arrivals"
 NEWEST_REVIEWS = "newest_reviews"
@@ -27,7 +29,6 @@ CUTOFF_HOURS = 168
 
 _MOMENTS = "sentiment_moments"
 _COUNTED_REVIEWS = "counted_reviews"
-_RECORD = ("ingest_seq", "app_id", "review_id", "content", "score", "reviewed_at")
 _MICROS_PER_HOUR = 3_600_000_000
 
 
@@ -36,10 +37,10 @@ def keep_first_arrivals(
 ) -> StreamingQuery:
     """Append each review to ``first_arrivals`` once."""
 
-    def apply(change: Transaction, batch: DataFrame) -> None:
-        change.append(FIRST_ARRIVALS, _not_yet_in(change, FIRST_ARRIVALS, batch))
+    def apply(change: Transaction, new_reviews: DataFrame) -> None:
+        change.append(FIRST_ARRIVALS, new_reviews)
 
-    return commit_batches(records.select(*_RECORD), store, "first_arrivals", apply, interval)
+    return _on_new_reviews(records, store, FIRST_ARRIVALS, apply, interval)
 
 
 def keep_newest(
@@ -58,7 +59,7 @@ def keep_newest(
         reviews = collection.newest_versions(held.unionByName(batch))
         change.replace(NEWEST_REVIEWS, collection.newest_per_app(reviews, reviews_per_app))
 
-    return commit_batches(records.select(*_RECORD), store, "newest_reviews", apply, interval)
+    return commit_batches(collection.essentials(records), store, NEWEST_REVIEWS, apply, interval)
 
 
 def keep_sentiment_summary(
@@ -66,9 +67,8 @@ def keep_sentiment_summary(
 ) -> StreamingQuery:
     """Append new reviews to ``scored_reviews`` and fold them into ``sentiment_summary``."""
 
-    def apply(change: Transaction, batch: DataFrame) -> None:
-        unseen = collection.with_app_name(_not_yet_in(change, SCORED_REVIEWS, batch), apps)
-        reviews = collection.export_rows(unseen, "app_id")
+    def apply(change: Transaction, new_reviews: DataFrame) -> None:
+        reviews = collection.export_rows(collection.with_app_name(new_reviews, apps))
         moments = summaries.sentiment_moments(
             change.append(SCORED_REVIEWS, score_reviews(reviews, scorer))
         )
@@ -76,7 +76,7 @@ def keep_sentiment_summary(
             moments = summaries.combine_moments(moments.unionByName(change.read(_MOMENTS)))
         change.replace(SENTIMENT_SUMMARY, summaries.summary_of(change.replace(_MOMENTS, moments)))
 
-    return commit_batches(records.select(*_RECORD), store, "sentiment_summary", apply, interval)
+    return _on_new_reviews(records, store, SENTIMENT_SUMMARY, apply, interval)
 
 
 def keep_daily_counts(
@@ -114,7 +114,7 @@ def keep_daily_counts(
         sums = (F.sum(name).alias(name) for name in increments.columns if name not in day_key)
         change.replace(DAILY_COUNTS, so_far.unionByName(increments).groupBy(*day_key).agg(*sums))
 
-    return commit_batches(records, store, "daily_counts", apply, interval)
+    return commit_batches(records, store, DAILY_COUNTS, apply, interval)
 
 
 def _increments(rows: DataFrame, key: list[str], records, reviews, one_star) -> DataFrame:
@@ -122,6 +122,18 @@ def _increments(rows: DataFrame, key: list[str], records, reviews, one_star) ->
     return rows.select(*key, *(F.lit(by).cast("long").alias(name) for name, by in amounts.items()))
 
 
-def _not_yet_in(change: Transaction, table: str, batch: DataFrame) -> DataFrame:
-    stored = change.read(table, batch.schema)
-    return first_unseen(batch, stored, collection.REVIEW_KEY, "ingest_seq")
+def _on_new_reviews(
+    records: DataFrame,
+    store: Store,
+    name: str,
+    apply: Callable[[Transaction, DataFrame], None],
+    interval: str | None,
+) -> StreamingQuery:
+    """Start a query that calls ``apply`` with each batch's first arrivals."""
+
+    def apply_to_new(change: Transaction, batch: DataFrame) -> None:
+        apply(change, first_sightings(batch, collection.REVIEW_KEY, "ingest_seq"))
+
+    stream = with_sightings(collection.essentials(records), collection.REVIEW_KEY)
+    with state_on_disk(records.sparkSession):
+        return commit_batches(stream, store, name, apply_to_new, interval, "update")

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from starsift.jobs.sentiment import scored_records, write_scored_files
 from starsift.operators.collection import export_rows, with_app_name
 from starsift.operators.scoring import Scorer
+from starsift.parallel import side_by_side
 from starsift.schemas import EXPORT, NEGATIVE, POSITIVE
 from starsift.scratch import temporarily
 from starsift.sinks.store import Store, Transaction
@@ -23,7 +24,7 @@ UNLISTED_APP = "unlisted app"
 def ingest_landing(
     lines: DataFrame, apps: DataFrame, store: Store, interval: str | None = None
 ) -> StreamingQuery:
-    """Append cleaned records of listed apps to ``landed_export``, the rest to ``rejected_lines``."""
+    """Append the listed apps' records to ``landed_export``, other lines to ``rejected_lines``."""
 
     def apply(change: Transaction, batch: DataFrame) -> None:
         kind = F.col("kind")
@@ -45,8 +46,11 @@ def score_arriving_exports(
 
     def apply(change: Transaction, batch: DataFrame) -> None:
         with temporarily(scored_records(batch, scorer)) as scored:
-            write_scored_files(scored, f"{store.path}/scored")
-            change.append(SCORING_LOG, _file_outcomes(scored))
+            side_by_side(
+                batch.sparkSession,
+                lambda: write_scored_files(scored, f"{store.path}/scored"),
+                lambda: change.append(SCORING_LOG, _file_outcomes(scored)),
+            )
 
     return commit_batches(files, store, "score_exports", apply, interval)
 

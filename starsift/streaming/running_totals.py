@@ -15,7 +15,7 @@ from starsift.operators.polarity import Lexicon
 from starsift.operators.scoring import Scorer, score_reviews
 from starsift.operators.summaries import having
 from starsift.sinks.store import Store, Transaction
-from starsift.streaming.commits import commit_batches
+from starsift.streaming.commits import commit_batches, state_on_disk
 
 DAILY_SENTIMENT = "daily_sentiment"
 TOP_KEYWORDS = "top_keywords"
@@ -44,7 +44,7 @@ def keep_daily_sentiment(
         current = both.groupBy(*key).agg(F.max(figures).alias("figures"))
         change.replace(DAILY_SENTIMENT, current.select(*key, "figures.*"))
 
-    return commit_batches(daily, store, "daily_sentiment", apply, interval, "update")
+    return commit_batches(daily, store, DAILY_SENTIMENT, apply, interval, "update")
 
 
 def keep_top_keywords(
@@ -60,7 +60,8 @@ def keep_top_keywords(
         current = candidates.agg(F.max("mentions").alias("mentions"))
         change.replace(TOP_KEYWORDS, keywords.most_mentioned(current))
 
-    return commit_batches(counts, store, "top_keywords", apply, interval, "update")
+    with state_on_disk(records.sparkSession):
+        return commit_batches(counts, store, TOP_KEYWORDS, apply, interval, "update")
 
 
 def keep_bias_warnings(
@@ -74,4 +75,4 @@ def keep_bias_warnings(
         fired = bias.check_rows(all_groups).where("fired")
         change.replace(BIAS_WARNINGS, fired.select(*key, "check_name", "measured", "reviews"))
 
-    return commit_batches(measures, store, "bias_warnings", apply, interval, "complete")
+    return commit_batches(measures, store, BIAS_WARNINGS, apply, interval, "complete")

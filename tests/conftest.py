@@ -5,6 +5,10 @@ from pathlib import Path
 
 import pytest
 
+from starsift.operators.lemmas import TableLemmatizer
+from starsift.operators.polarity import Lexicon
+from starsift.operators.scoring import LexiconScorer
+from starsift.plans import inputs
 from starsift.session import build_session
 from starsift.sinks.store import Store
 from tests.odd_tables import write_odd_tables
@@ -14,7 +18,7 @@ from tests.odd_tables import write_odd_tables
 def spark(tmp_path_factory):
     """Tasks may fail once, and the time zone is not UTC: no result may depend on either."""
     session = build_session(
-        "local[4, 2]",
+        "local[8, 2]",
         {
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
@@ -50,3 +54,18 @@ def data_dir(request) -> str:
 @pytest.fixture
 def store(spark, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "store"))
+
+
+@pytest.fixture(scope="session")
+def lexicon(spark, odd_dir) -> Lexicon:
+    return inputs.lexicon(spark, odd_dir)
+
+
+@pytest.fixture(scope="session")
+def scorer(lexicon) -> LexiconScorer:
+    return LexiconScorer(lexicon)
+
+
+@pytest.fixture(scope="session")
+def lemmatizer(spark, odd_dir) -> TableLemmatizer:
+    return inputs.lemmatizer(spark, odd_dir)

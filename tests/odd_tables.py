@@ -11,10 +11,8 @@ import random
 from datetime import date, timedelta
 from pathlib import Path
 
-import pyarrow.parquet as pq
-
 from starsift.schemas import EXPORT_HEADERS, TABLES
-from tests.support import arrow_table, at
+from tests.support import at, write_table
 
 APPS = {
     "app.alpha": "Alpha Bank",
@@ -83,8 +81,8 @@ ODD_FILES = {
     "no_text": "Bank/App Name,Rating\nA,5\n",
     "no_rating": "Bank/App Name,Review Text\nAlpha Bank,good transfer\n",
     "lower_case": "bank/app name,rating,review text\nA,5,good\n",
-    "Named_App_reviews_x_reviews_20240102_030405": "Review Text,Rating\r\ngood,5\r\n\r\nbad, 3 \r\n",
-    "Named_App_reviews_x_reviews_20240230_030405": "Review Text,Rating\nslow,4/5\neasy,4.7",
+    "Named_reviews_x_reviews_20240102_030405": "Review Text,Rating\r\ngood,5\r\n\r\nbad, 3 \r\n",
+    "Named_reviews_x_reviews_20240230_030405": "Review Text,Rating\nslow,4/5\neasy,4.7",
     "_reviews_20240101_000000": "Review Text,Rating\ngood,1e0\n",
     "marked": '\ufeff"Rating",Review Text,Bank/App Name\n-2.9,a 5" screen,New Bank\n',
     "twice": "Rating,Review Text,Rating,Bank/App Name\n1,first counts,5,New Bank\n",
@@ -153,7 +151,7 @@ def write_odd_tables(folder: Path) -> None:
     }
     for name, rows in tables.items():
         random.Random(name).shuffle(rows)
-        pq.write_table(arrow_table(TABLES[name], rows), folder / f"{name}.parquet")
+        write_table(folder / f"{name}.parquet", TABLES[name], rows)
 
 
 def _raw_reviews(pick) -> list[dict]:
@@ -171,6 +169,8 @@ def _raw_reviews(pick) -> list[dict]:
             "score": pick([None, 0, 1, 1, 2, 3, 4, 5, 5]),
             "reviewed_at": pick(times),
             "fetched_at": pick(runs),
+            "thumbs_up": pick([None, 0, 0, 7]),
+            "app_version": pick([None, "", "1.9", "1.10"]),
         }
         for number in range(1200)
     ]

@@ -2,6 +2,9 @@
 
 import csv
 import math
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -54,6 +57,33 @@ def csv_rows(path: Path | str) -> list[dict]:
     return rows
 
 
+def write_table(path: Path, schema: StructType, rows: list[dict]) -> None:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(schema, rows), path)
+
+
+def plan_of(result: DataFrame) -> str:
+    """What ``explain("formatted")`` prints, without the standard output that threads share."""
+    helper = result.sparkSession._jvm.PythonSQLUtils
+    return helper.explainString(result._jdf.queryExecution(), "formatted")
+
+
+@contextmanager
+def started_early(tasks: dict[str, Callable]) -> Iterator[dict[str, Future]]:
+    """Run tasks a few at a time. Queries on small tables mostly wait, so this saves minutes."""
+    pool = ThreadPoolExecutor(4)
+    try:
+        yield {name: pool.submit(task) for name, task in tasks.items()}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
+def selected_names(request) -> list[str]:
+    """The values of the parameter ``name`` among this module's tests that are to run."""
+    own = (item for item in request.session.items if item.module is request.module)
+    return list({item.callspec.params["name"]: 0 for item in own if "name" in item.fixturenames})
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
         for name in TABLES:

@@ -1,28 +1,45 @@
 """Every query whose result SQL can state is compared with DuckDB, on sample and on odd tables."""
 
+from functools import partial
 from importlib import import_module
 
 import pytest
 
-from tests.support import assert_same_table, run_sql
+from starsift.plans.catalog import all_queries
+from tests.support import assert_same_table, plan_of, run_sql, selected_names, started_early
 
-_MODULES = ("collection", "exports", "sentiment", "insights", "themes", "warehouse", "streams")
+QUERIES = all_queries()
 
 
-def _cases():
-    for module in _MODULES:
-        statements = vars(import_module(f"starsift.plans.{module}_sql"))
-        for name, query in vars(import_module(f"starsift.plans.{module}")).items():
-            if name.startswith("_") or not callable(query):
-                continue
-            if sql := statements.get(name.upper()):
-                yield pytest.param(query, sql, (), id=name)
-            elif sql := statements.get(f"{name.upper()}_WITHOUT_IDS"):
-                yield pytest.param(query, sql, ("id", "bank_id"), id=name)
+def _statements():
+    for name, query in QUERIES.items():
+        beside = vars(import_module(f"{query.__module__}_sql"))
+        if sql := beside.get(name.upper()):
+            yield name, (sql, ())
+        elif sql := beside.get(f"{name.upper()}_WITHOUT_IDS"):
+            yield name, (sql, ("id", "bank_id"))
 
 
-@pytest.mark.parametrize(("query", "sql", "free_columns"), list(_cases()))
-def test_query_matches_its_sql(spark, data_dir, query, sql, free_columns):
+STATEMENTS = dict(_statements())
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    def run(name: str):
+        result = QUERIES[name](spark, data_dir)
+        _, free_columns = STATEMENTS[name]
+        return plan_of(result), result.drop(*free_columns).toArrow()
+
+    with started_early({name: partial(run, name) for name in selected_names(request)}) as running:
+        yield running
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_query_matches_its_sql(results, data_dir, name):
+    sql, _ = STATEMENTS[name]
     expected = run_sql(sql, data_dir)
+    plan, actual = results[name].result()
     assert expected.num_rows > 0
-    assert_same_table(query(spark, data_dir).drop(*free_columns).toArrow(), expected)
+    assert_same_table(actual, expected)
+    for slow in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+        assert slow not in plan
