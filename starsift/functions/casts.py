@@ -13,15 +13,20 @@ _CLOCK = r"[ T]\d\d:\d\d:\d\d"
 _ZONE = r"(?:Z|[+-]\d\d:\d\d)"
 
 
+def is_decimal(text: Column) -> Column:
+    """Whether the text is ASCII digits with optional sign, point and exponent; never null."""
+    return text.rlike(_DECIMAL).eqNullSafe(True)
+
+
 def decimal_number(text: Column) -> Column:
-    """A finite double written as ASCII digits with optional sign, point and exponent."""
+    """A decimal number as a finite double."""
     number = text.try_cast("double")
-    return F.when(text.rlike(_DECIMAL) & (F.abs(number) < float("inf")), number)
+    return F.when(is_decimal(text) & (F.abs(number) < float("inf")), number)
 
 
 def whole_number(text: Column) -> Column:
     """A decimal number truncated toward zero."""
-    return F.when(text.rlike(_DECIMAL), text.try_cast("double").try_cast("int"))
+    return F.when(is_decimal(text), text.try_cast("double").try_cast("int"))
 
 
 def rating_or_zero(stars: Column) -> Column:

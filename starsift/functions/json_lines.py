@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starsift.functions.arrays import let
+from starsift.functions.arrays import let, run_ends
 
 # Spark reads on after some syntax errors; this field shows that it did.
 _DAMAGE = "damage"
@@ -29,22 +29,16 @@ def key_types(line: Column) -> Column:
     # Read as text, the number 5 and the string "5" look alike, so every string is tagged first.
     tagged = F.regexp_replace(line, _STRING_LITERAL, f'"{_STRING_TAG}$1')
 
-    def describe(members: Column) -> Column:
-        keys, values = F.reverse(F.map_keys(members)), F.reverse(F.map_values(members))
-        return let(
-            F.struct(keys.alias("keys"), values.alias("values")),
-            lambda last_first: F.transform(
-                F.array_distinct(last_first["keys"]),
-                lambda key: F.struct(
-                    F.substr(key, F.lit(2)).alias("field_name"),
-                    _json_type(
-                        last_first["values"][F.array_position(last_first["keys"], key) - 1]
-                    ).alias("json_type"),
-                ),
-            ),
-        )
-
-    return let(let(tagged, lambda text: _only_value(text, "map<string, string>")), describe)
+    def described(member: Column, place: Column) -> Column:
+        name = F.substr(member["key"], F.lit(len(_STRING_TAG) + 1)).alias("field_name")
+        return F.struct(name, place.alias("place"), _json_type(member["value"]).alias("json_type"))
+
+    def last_of_each(ordered: Column) -> Column:
+        ends = run_ends(ordered["field_name"])
+        return F.transform(ends, lambda end: ordered[end].dropFields("place"))
+
+    members = F.map_entries(let(tagged, lambda text: _only_value(text, "map<string, string>")))
+    return let(F.sort_array(F.transform(members, described)), last_of_each)
 
 
 def _json_type(value: Column) -> Column:

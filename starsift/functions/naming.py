@@ -13,6 +13,8 @@ SCORED_SUFFIX = "_cleaned.csv"
 THEMED_SUFFIX = "_themed.csv"
 
 _EXPORT_NAME = rf"(?s)\A(.+){EXPORT_INFIX}(\d{{8}}_\d{{6}})\.csv\z"
+_UNSTORABLE = r"[/:\x00]"
+_MAX_NAME_BYTES = 240
 
 
 def slug(app_name: Column | str) -> Column:
@@ -55,3 +57,20 @@ def app_folder(app_name: Column | str) -> Column:
     """A partition value that any file system accepts, whatever the app's name holds."""
     readable = F.substring(F.regexp_replace(app_name, "[^A-Za-z0-9]", "_"), 1, 60)
     return F.coalesce(F.concat(readable, F.lit("-"), name_digest(app_name)), F.lit("no-app"))
+
+
+def stored_name(file_name: Column) -> Column:
+    """The name under which a file is written: its own, wherever that is possible.
+
+    Spark does not list names that begin with "_" or ".", so those characters are percent-encoded.
+    A name that is too long or could lead out of its folder is cut down and given a fingerprint.
+    """
+    is_storable = ~file_name.rlike(_UNSTORABLE) & (F.octet_length(file_name) <= _MAX_NAME_BYTES)
+    visible = F.regexp_replace(F.regexp_replace(file_name, r"\A_", "%5F"), r"\A\.", "%2E")
+    ending = F.right(F.regexp_replace(file_name, _UNSTORABLE, "_"), F.lit(50))
+    return F.when(is_storable, visible).otherwise(F.concat_ws("-", F.md5(file_name), ending))
+
+
+def given_name(stored: Column) -> Column:
+    """Undo the percent-encoding of ``stored_name``."""
+    return F.regexp_replace(F.regexp_replace(stored, r"\A%5F", "_"), r"\A%2E", ".")

@@ -83,7 +83,8 @@ def stage_history(change: Transaction, records: DataFrame, apps: DataFrame) -> E
     require_columns(records, _IDENTITY, "Exporting")
     require_columns(apps, STORE_APPS.names, "Exporting")
     reviews = collection.with_app_name(collection.first_arrivals(records), apps)
-    rows = by_app(collection.export_rows(reviews, "copies"))
+    tagged = collection.with_app_name(records.select("app_id"), apps, keep_unlisted=True)
+    rows = by_app(collection.export_rows(reviews, "copies"), sized_like=tagged)
     written = change.replace(EXPORT_TABLE, rows, partition_by=APP_FOLDER)
 
     undated = F.isnull("review_date") if "review_date" in written.columns else F.lit(True)
@@ -93,11 +94,7 @@ def stage_history(change: Transaction, records: DataFrame, apps: DataFrame) -> E
         F.sum(F.col("copies") - 1).alias("repeats_removed"),
         F.count_if(undated).alias("without_date"),
     )
-    unlisted = (
-        collection.with_app_name(records.select("app_id"), apps, keep_unlisted=True)
-        .where(F.isnull("app_name"))
-        .agg(F.count("*").alias("records"))
-    )
+    unlisted = tagged.where(F.isnull("app_name")).agg(F.count("*").alias("records"))
     report = listed.unionByName(unlisted, allowMissingColumns=True).fillna(0)
     return Export(written.drop("copies", APP_FOLDER), change.replace(EXPORT_REPORT, report))
 

@@ -67,7 +67,7 @@ def report_on_files(files: DataFrame, lexicon: Lexicon, output: str) -> Insights
     def save(name: str, table: DataFrame) -> DataFrame:
         return write_report(table, f"{output}/{name}", _ORDER[name])
 
-    records = csv_files.records_of(exports.parse_scored_exports(files), every_file=True)
+    records = csv_files.spread_records(files, exports.parse_scored_exports)
     typed = exports.with_scored_columns(records)
     with temporarily(typed.select("file_name", "problem", "record_no", *_NEEDED)) as stored:
         scored = stored.where(csv_files.is_record())

@@ -1,5 +1,6 @@
 """Jobs that learn from labelled reviews: a classifier, and a polarity lexicon."""
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -17,6 +18,8 @@ from starsift.operators.polarity import learn_polarities
 from starsift.operators.scoring import score_reviews
 from starsift.sinks.files import write_parquet, write_report
 
+log = logging.getLogger(__name__)
+
 _LABELLED = ("review_text", "sentiment_label")
 
 
@@ -46,6 +49,8 @@ def train_and_evaluate(reviews: DataFrame, output: str) -> TrainingRun:
     evaluation = write_report(
         confusion(predictions), f"{output}/evaluation", ["true_label", "predicted_label"]
     )
+    if counted := evaluation.first():
+        log.info("%.1f%% of the held-out reviews were labelled right", 100 * counted.accuracy)
     return TrainingRun(scorer, predictions, evaluation)
 
 

@@ -47,7 +47,7 @@ def score_exports(files: DataFrame, scorer: Scorer, output: str) -> SentimentRun
 
 def scored_records(files: DataFrame, scorer: Scorer) -> DataFrame:
     """The records of all CSV files with their sentiment, and a row for each file without any."""
-    records = csv_files.records_of(parse_exports(files), every_file=True)
+    records = csv_files.spread_records(files, parse_exports)
     return score_reviews(with_export_columns(records), scorer).select(
         *records.columns, *SUMMARY_KEY, "sentiment_score", "sentiment_label"
     )

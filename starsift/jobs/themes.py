@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,7 +44,7 @@ def theme_exports(
     ``theme``), ``keywords``, ``theme_terms``, ``theme_names``, ``few_themes`` and ``skipped``.
     """
     require_unused(files.sparkSession, output)
-    records = csv_files.records_of(parse_exports(files, [TEXT_HEADER]), every_file=True)
+    records = csv_files.spread_records(files, partial(parse_exports, required=[TEXT_HEADER]))
     tokenized = lemmatizer.tokenize(with_export_columns(records), "review_text")
     tokenized = materialize(tokenized.select(*records.columns, "app_name", "review_id", "tokens"))
     report_skipped(csv_files.skipped_files(tokenized), f"{output}/skipped")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from starsift.errors import InputError
 from starsift.functions.text import has_text, terms, words
 from starsift.operators.joins import has_rows
+from starsift.operators.skew import cores, shuffle_partitions
 from starsift.operators.summaries import having
 from starsift.schemas import NEGATIVE, POSITIVE
 
@@ -37,7 +38,9 @@ class ClassifierScorer:
         learner = NaiveBayes(
             featuresCol="_features", probabilityCol="_odds", predictionCol="", rawPredictionCol=""
         )
-        return cls(learner.fit(_with_features(training, "review_text")))
+        # Every task hands in a full set of counts, so their number must not grow with the archive.
+        tasks = max(cores(training), shuffle_partitions(training))
+        return cls(learner.fit(_with_features(training.coalesce(tasks), "review_text")))
 
     def predict(self, reviews: DataFrame, text: str) -> DataFrame:
         judged = self._model.transform(_with_features(reviews, text))

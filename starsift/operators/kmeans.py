@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from starsift.functions.arrays import let, squared_length
 from starsift.operators.joins import has_rows, join_lookup
+from starsift.operators.skew import cores
 from starsift.operators.vector_block import VectorBlock
 from starsift.scratch import materialize, temporarily
 
@@ -89,9 +90,15 @@ def nearest_centre(centres: Column, norms: Column) -> Column:
     ``norms`` are the ``centre_norms`` of the ``centres``.
     """
 
-    def gap(centre: Column, norm: Column) -> Column:
-        products = F.zip_with("positions", "weights", lambda at, weight: weight * centre[at])
-        return F.aggregate(products, norm, lambda so_far, product: so_far - 2 * product)
+    def gaps_to(entries: Column) -> Column:
+        """Per centre, the squared distance less the vector's own squared length."""
+        return F.zip_with(
+            centres,
+            norms,
+            lambda centre, norm: F.aggregate(
+                entries, norm, lambda gap, entry: gap - 2 * entry.weights * centre[entry.positions]
+            ),
+        )
 
     def closest(gaps: Column) -> Column:
         squared = F.greatest(F.array_min(gaps) + squared_length(F.col("weights")), F.lit(0.0))
@@ -100,7 +107,7 @@ def nearest_centre(centres: Column, norms: Column) -> Column:
             F.sqrt(squared).alias("distance"),
         )
 
-    return let(F.zip_with(centres, norms, gap), closest)
+    return let(let(F.arrays_zip("positions", "weights"), gaps_to), closest)
 
 
 def centre_norms(centres: Column) -> Column:
@@ -149,7 +156,7 @@ def _starting_models(
     samples = (
         blocks.where(F.col("block") == 0)
         .withColumn("clusters", F.explode(F.lit(list(cluster_counts))))
-        .repartition(blocks.sparkSession.sparkContext.defaultParallelism)
+        .repartition(cores(blocks))
     )
     return _map_rows(samples, partial(_start, dimensions, seed), _MODEL)
 

@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.operators.joins import is_small
+from starsift.operators.skew import cores
 
-# Up to this many rows per group and input task may meet in one task.
-_ONE_STEP_LIMIT = 16
+# Up to this many rows of a group, per wave of input tasks, may meet in one task.
+_ONE_STEP_ROWS = 100_000
 _LANES = 256
 
 # Eight bytes each, or some tens of megabytes as a hash table.
@@ -62,8 +63,8 @@ def top_per_group(
 ) -> DataFrame:
     """The first ``n`` rows of each group in a total ``order``, numbered from 1 in ``rank``.
 
-    Each task cuts its own rows to ``n`` per group before the shuffle. For a large ``n`` that
-    still leaves too much for one task per group, so the rows pass through a fixed number of
+    Each task cuts its own rows to ``n`` per group before the shuffle. Where Spark does not do that,
+    or where it leaves too much for one task per group, the rows pass through a fixed number of
     lanes per group first. A row among the first ``n`` overall is among the first in its lane.
     """
     if n < 0:
@@ -73,9 +74,11 @@ def top_per_group(
         position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
         return candidates.withColumn(rank, position).where(F.col(rank) <= n)
 
+    settings = rows.sparkSession.conf
+    cut_in_tasks_up_to = int(settings.get("spark.sql.optimizer.windowGroupLimitThreshold"))
     if not by:
         rows = rows.orderBy(*order).limit(n)
-    elif n > _ONE_STEP_LIMIT:
+    elif n > cut_in_tasks_up_to or n * cores(rows) > _ONE_STEP_ROWS:
         in_lanes = rows.withColumn("_lane", F.spark_partition_id() % _LANES)
         rows = first_n(in_lanes, [*by, "_lane"]).drop("_lane", rank)
     return first_n(rows, by)

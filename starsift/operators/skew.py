@@ -1,6 +1,6 @@
-"""Finding hot keys, and cutting ordered work into ranges so that no task gets a whole hot group.
+"""Spreading work evenly: over all cores, away from hot keys, and in ranges of similar size.
 
-Both rest on estimates, which decide only how evenly work is spread and never what it yields.
+All of it rests on estimates, which decide how work is spread but never what it yields.
 """
 
 import math
@@ -19,6 +19,22 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def cores(rows: DataFrame) -> int:
+    return rows.sparkSession.sparkContext.defaultParallelism
+
+
+def splits_per_core(scan: DataFrame) -> float:
+    return scan.rdd.getNumPartitions() / cores(scan)
+
+
+def on_all_cores(scan: DataFrame) -> DataFrame:
+    """Spread a scan that has fewer splits than the cluster has cores; larger ones are not moved.
+
+    Text work costs far more per byte than reading, so a small input is worth a shuffle.
+    """
+    return scan.repartition(cores(scan)) if splits_per_core(scan) < 1 else scan
+
+
 def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> Column:
     """A test for the keys, a thousand at most, that alone would fill half a shuffle partition.
 

@@ -63,10 +63,23 @@ class WordTable:
             return texts.withColumn(output, F.array_compact(mapped))
         if texts.isStreaming:
             raise InputError("This word list is too large for a stream; apply it per micro-batch")
-        words = F.col(words) if isinstance(words, str) else words
-        joined = self._join(texts.withColumn("_words", words), key)
-        mapped = F.zip_with("_words", F.coalesce("_values", F.array()), result)
-        return joined.withColumn(output, F.array_compact(mapped)).drop("_words", "_values")
+        # The rows are written down with their numbers, which a repeated task could change.
+        numbered = materialize(texts.withColumn("_row", F.monotonically_increasing_id()))
+        item = F.col("_item")
+        occurrences = numbered.select("*", F.posexplode(words).alias("_at", "_item"))
+        keyed = occurrences.withColumn("_word", key(item))
+        mapped = (
+            join_lookup(keyed, self._entries, "_word", "left", _MAX_BROADCAST_ENTRIES)
+            .select("_row", "_at", result(item, F.col("_value")).alias("_result"))
+            .where(F.col("_result").isNotNull())
+            .groupBy("_row")
+            .agg(F.sort_array(F.collect_list(F.struct("_at", "_result"))).alias("_mapped"))
+        )
+        return (
+            numbered.join(mapped, "_row", "left")
+            .withColumn(output, F.coalesce("_mapped._result", F.array()))
+            .drop("_row", "_mapped")
+        )
 
     def _inline(self, rows: pa.Table) -> Callable[[Column], Column]:
         # Spark searches a map entry by entry, so the table is spread over many tiny maps.
@@ -76,15 +89,3 @@ class WordTable:
         value_type = self._entries.schema["_value"].dataType.simpleString()
         table = F.from_json(F.lit(json.dumps(buckets)), f"array<map<string, {value_type}>>")
         return lambda word: table[F.pmod(F.hash(word), F.lit(len(buckets)))][word]
-
-    def _join(self, texts: DataFrame, key: Callable[[Column], Column]) -> DataFrame:
-        # The rows are written down with their numbers, which a repeated task could change.
-        numbered = materialize(texts.withColumn("_row", F.monotonically_increasing_id()))
-        each_word = F.posexplode(F.transform("_words", key)).alias("_at", "_word")
-        occurrences = numbered.select("_row", each_word)
-        values = (
-            join_lookup(occurrences, self._entries, "_word", "left", _MAX_BROADCAST_ENTRIES)
-            .groupBy("_row")
-            .agg(F.sort_array(F.collect_list(F.struct("_at", "_value")))["_value"].alias("_values"))
-        )
-        return numbered.join(values, "_row", "left").drop("_row")

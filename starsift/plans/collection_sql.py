@@ -25,7 +25,7 @@ SELECT file_name, count(*) AS lines,
     count(app_id) AS records,
     count(app_id) FILTER (review_id IS NULL) AS no_id,
     count(app_id) FILTER (content IS NULL) AS no_text,
-    count(app_id) FILTER (stars IS NULL) AS bad_scores,
+    count(app_id) FILTER (NOT has_score) AS bad_scores,
     count(app_id) FILTER (reviewed_at IS NULL) AS bad_times,
     count(app_id) - count(DISTINCT (app_id, review_id)) FILTER (is_record) AS repeats
 FROM judged GROUP BY file_name"""

@@ -1,6 +1,6 @@
 """The results of ``plans.exports`` in DuckDB's SQL."""
 
-from starsift.plans.sql_parts import EXPORTED, SCORED, cell, csv_folder, has_column, number
+from starsift.plans.sql_parts import EXPORTED, SCORED, cell, csv_folder, has_column, is_number
 
 CSV_ROUNDTRIP = """
 SELECT row_id, nullif(app_name, '') AS app_name, rating, review_date,
@@ -15,7 +15,7 @@ EXPORT_FILE_VALIDATION = f"""
 WITH {csv_folder("export_files", ".csv")},
 unusable AS (
     SELECT file_name, count(*) AS ratings FROM records
-    WHERE {number(f"trim({cell('Rating')}, ' ')")} IS NULL GROUP BY file_name
+    WHERE NOT {is_number(f"trim({cell('Rating')}, ' ')")} GROUP BY file_name
 )
 SELECT file_name,
     CASE WHEN broken IS NULL THEN 'ignored' WHEN broken THEN 'broken'

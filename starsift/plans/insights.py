@@ -109,7 +109,7 @@ def sentiment_trend_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def insights_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The findings of the insights job on the scored folder, one per line."""
-    files = read_texts(spark, data_dir, "scored_files")
+    files = read_table(spark, data_dir, "scored_files")
     found = report_on_files(files, inputs.lexicon(spark, data_dir), new_folder(spark, "insights"))
     return found.report.drop("message")
 

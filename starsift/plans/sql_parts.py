@@ -16,9 +16,13 @@ def stripped(text: str) -> str:
     return f"regexp_replace(coalesce({text}, ''), '^[{SPACE}]+|[{SPACE}]+$', '', 'g')"
 
 
+def is_number(text: str) -> str:
+    return f"coalesce(regexp_full_match({text}, '{DECIMAL}'), false)"
+
+
 def number(text: str) -> str:
     value = f"try_cast({text} AS DOUBLE)"
-    return f"if(regexp_full_match({text}, '{DECIMAL}') AND isfinite({value}), {value}, NULL)"
+    return f"if({is_number(text)} AND isfinite({value}), {value}, NULL)"
 
 
 def whole(text: str) -> str:
@@ -120,7 +124,7 @@ fields AS (
     FROM objects
 ),
 lines AS (
-    SELECT *, {number("score_text")} AS stars, coalesce({whole("score_text")}, 0) AS rating,
+    SELECT *, {is_number("score_text")} AS has_score, coalesce({whole("score_text")}, 0) AS rating,
         CASE WHEN regexp_full_match(
             time_text, '\d{{4}}-\d\d-\d\d[ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(Z|[+-]\d\d:\d\d)?')
         THEN {utc("try_cast(zoned_text AS TIMESTAMPTZ)")}

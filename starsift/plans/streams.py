@@ -12,7 +12,7 @@ from starsift.streaming import fetches, landing, running_totals, warehouse
 def stream_landing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export table that parsing, cleaning and tagging the landed lines builds up."""
     store = inputs.new_store(spark, "landing-stream")
-    lines = stream_texts(spark, data_dir, "landed_lines")
+    lines = stream_table(spark, data_dir, "landed_lines")
     apps = read_table(spark, data_dir, "store_apps")
     landing.ingest_landing(lines, apps, store).awaitTermination()
     return store.read(landing.LANDED_EXPORT)
@@ -21,7 +21,7 @@ def stream_landing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_score_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of scoring each CSV file as it appears in the export folder."""
     store = inputs.new_store(spark, "scoring-stream")
-    files = stream_texts(spark, data_dir, "export_files")
+    files = stream_table(spark, data_dir, "export_files")
     scorer = inputs.lexicon_scorer(spark, data_dir)
     landing.score_arriving_exports(files, scorer, store).awaitTermination()
     return store.read(landing.SCORING_LOG).drop("reason")

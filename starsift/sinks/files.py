@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starsift.functions.naming import app_folder
+from starsift.operators.skew import has_hot_key, shuffle_partitions
 from starsift.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -15,22 +16,27 @@ log = logging.getLogger(__name__)
 APP_FOLDER = "app_folder"
 LOGGED_EXAMPLES = 5
 
-# Spark's defaults escape with backslashes, trim cells and rewrite line ends inside quotes.
+# Spark's defaults escape with backslashes, trim cells, rewrite line ends inside quotes and drop a
+# NUL character near a quote.
 _CSV_OPTIONS = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
 
 
-def by_app(reviews: DataFrame) -> DataFrame:
-    """Prepare a write partitioned by ``APP_FOLDER``.
+def by_app(reviews: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
+    """Prepare a write partitioned by ``APP_FOLDER``: a small app gets one file, a large one many.
 
-    Rebalancing gives a small app one file and splits a large one over many tasks.
+    Large apps are looked for in ``sized_like``, if given, which may be cheaper to read.
     """
-    return reviews.withColumn(APP_FOLDER, app_folder("app_name")).hint("rebalance", APP_FOLDER)
+    is_large = has_hot_key(reviews if sized_like is None else sized_like, ["app_name"])
+    salt = F.when(is_large, F.pmod(F.xxhash64(*reviews.columns), shuffle_partitions(reviews)))
+    filed = reviews.withColumns({APP_FOLDER: app_folder("app_name"), "_salt": salt})
+    return filed.hint("rebalance", APP_FOLDER, "_salt").drop("_salt")
 
 
 def of_app(reviews: DataFrame, app_name: str) -> DataFrame:
@@ -68,14 +74,16 @@ def write_report(
     Adaptive execution makes one file of a small report; the parts of a large one are in order.
     """
     computed = materialize(report)
-    titled = computed.orderBy(*order).withColumnsRenamed(headers or {})
+    # What one task has written, one task can sort, which spares the sampling and the shuffle.
+    source = computed.coalesce(1) if len(computed.inputFiles()) == 1 else computed
+    titled = source.orderBy(*order).withColumnsRenamed(headers or {})
     titled.write.options(**_CSV_OPTIONS).csv(folder)
     return computed
 
 
 def report_skipped(skipped: DataFrame, folder: str) -> DataFrame:
     """Write ``file_name`` and ``reason`` of all skipped files, and log the first few."""
-    written = write_report(skipped, folder, ["file_name"])
+    written = write_report(skipped.hint("rebalance"), folder, ["file_name"])
     examples = [f"{row.file_name} ({row.reason})" for row in written.take(LOGGED_EXAMPLES)]
     if examples:
         log.warning("Skipped files are listed in %s, among them %s", folder, "; ".join(examples))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from starsift.filesystem import Location
 from starsift.functions.csv_text import format_row
+from starsift.functions.naming import stored_name
 
 
 def write_csv_files(records: DataFrame, folder: str) -> None:
@@ -25,9 +26,10 @@ def write_csv_files(records: DataFrame, folder: str) -> None:
 
     A row without cells stands for a file that has only its header.
     """
+    lines = records.select("file_name", "record_no", "header", format_row("cells").alias("line"))
     is_first = F.row_number().over(Window.partitionBy("file_name").orderBy("record_no")) == 1
-    line = F.concat_ws("\n", F.when(is_first, format_row("header")), format_row("cells"))
-    _write_in_order(_in_file_order(records).select("file_name", line.alias("line")), folder)
+    line = F.concat_ws("\n", F.when(is_first, format_row("header")), "line")
+    _write_in_order(_in_file_order(lines).select("file_name", line.alias("line")), folder)
 
 
 def write_text_files(lines: DataFrame, folder: str) -> None:
@@ -36,7 +38,8 @@ def write_text_files(lines: DataFrame, folder: str) -> None:
 
 
 def _in_file_order(rows: DataFrame) -> DataFrame:
-    return rows.repartition("file_name").sortWithinPartitions("file_name", "record_no")
+    named = rows.withColumn("file_name", stored_name(F.col("file_name")))
+    return named.repartition("file_name").sortWithinPartitions("file_name", "record_no")
 
 
 def _write_in_order(lines: DataFrame, folder: str) -> None:
@@ -67,7 +70,6 @@ def _write_partition(
         with system.open_output_stream(draft, buffer_size=1 << 16) as stream:
             for _, line in lines:
                 stream.write(f"{line}\n".encode())
-        # A name from the data must not lead out of the folder.
-        system.move(draft, f"{root}/{name.replace('/', '%2F')}")
+        system.move(draft, f"{root}/{name}")
         written.append(name)
     yield pa.record_batch({"file_name": pa.array(written, pa.string())})

@@ -1,5 +1,6 @@
 """Plain files on a file system as rows: one per file or one per line."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,6 +9,9 @@ from pyspark.sql import types as T
 
 from starsift.errors import InputError
 from starsift.filesystem import Location
+from starsift.functions.naming import given_name
+
+log = logging.getLogger(__name__)
 
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 
@@ -21,7 +25,11 @@ def read_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     Outputs and logs go by a file's name, so two files must not share one. Spark does not list
     files of zero bytes, or those whose name begins with "." or "_".
     """
-    files = _whole_files(spark.read, existing_paths(spark, paths))
+    paths = existing_paths(spark, paths)
+    for path in paths:
+        if Location(spark, f"{path}/_*.csv").matches_anything():
+            log.warning("Spark cannot see the files _*.csv in %s; write their '_' as '%%5F'", path)
+    files = _whole_files(spark.read, paths)
     if shared := files.groupBy("file_name").count().where(F.col("count") > 1).first():
         raise InputError(f"More than one input file is named {shared.file_name}")
     return files
@@ -76,9 +84,8 @@ def _file_name() -> Column:
     """The file's own name, or the NAME of the ``file_name=NAME`` folder that it is a part of."""
     path = _percent_decoded(F.col("_metadata.file_path"))
     folder = F.regexp_extract(path, r"/file_name=([^/]+)/[^/]+\z", 1)
-    return F.when(folder != "", _percent_decoded(folder)).otherwise(
-        F.substring_index(path, "/", -1)
-    )
+    own = F.substring_index(path, "/", -1)
+    return given_name(F.when(folder != "", _percent_decoded(folder)).otherwise(own))
 
 
 def _percent_decoded(text: Column) -> Column:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starsift.functions.arrays import computed_once
-from starsift.functions.casts import decimal_number, iso_time, rating_or_zero, whole_number
+from starsift.functions.casts import is_decimal, iso_time, rating_or_zero, whole_number
 from starsift.functions.json_lines import key_types, parse_object
 from starsift.functions.text import has_text
 from starsift.schemas import RAW_REVIEWS
@@ -44,7 +44,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         "record.country",
         "record.content",
         whole_number(record["score"]).alias("score"),
-        decimal_number(record["score"]).isNull().alias("bad_score"),
+        (~is_decimal(record["score"])).alias("bad_score"),
         iso_time(record["at"]).alias("reviewed_at"),
     )
 

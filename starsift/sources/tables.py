@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starsift.errors import require_columns
+from starsift.operators.skew import cores, on_all_cores, splits_per_core
 from starsift.schemas import TABLES
 from starsift.sources.folders import existing_paths, watch_parquet
 
@@ -33,14 +34,6 @@ def read_texts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return on_all_cores(read_table(spark, data_dir, name))
 
 
-def on_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a scan that has fewer splits than the cluster has cores; larger ones are not moved.
-
-    Text work costs far more per byte than reading, so a small input is worth a shuffle.
-    """
-    return _spread(scan, scan.rdd.getNumPartitions())
-
-
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table as a stream of its files, oldest first."""
     # A file stream takes a directory or a pattern; as a pattern, a single file works too.
@@ -49,10 +42,5 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_texts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """``stream_table`` for work that parses or tokenizes every row."""
-    splits = read_table(spark, data_dir, name).rdd.getNumPartitions()
-    return _spread(stream_table(spark, data_dir, name), splits)
-
-
-def _spread(rows: DataFrame, splits: int) -> DataFrame:
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if splits < cores else rows
+    stream, so_far = stream_table(spark, data_dir, name), read_table(spark, data_dir, name)
+    return stream.repartition(cores(so_far)) if splits_per_core(so_far) < 1 else stream

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from starsift.jobs.sentiment import scored_records, write_scored_files
 from starsift.operators.collection import export_rows, with_app_name
 from starsift.operators.scoring import Scorer
+from starsift.operators.skew import on_all_cores
 from starsift.parallel import side_by_side
 from starsift.schemas import EXPORT, NEGATIVE, POSITIVE
 from starsift.scratch import temporarily
@@ -28,7 +29,7 @@ def ingest_landing(
 
     def apply(change: Transaction, batch: DataFrame) -> None:
         kind = F.col("kind")
-        tagged = with_app_name(landing.parse_lines(batch), apps, keep_unlisted=True)
+        tagged = with_app_name(landing.parse_lines(on_all_cores(batch)), apps, keep_unlisted=True)
         is_unlisted = (kind == landing.RECORD) & F.isnull("app_name")
         judged = tagged.withColumn("kind", F.when(is_unlisted, UNLISTED_APP).otherwise(kind))
         with temporarily(landing.without_record_lines(judged)) as parsed:

@@ -83,7 +83,7 @@ ODD_FILES = {
     "lower_case": "bank/app name,rating,review text\nA,5,good\n",
     "Named_reviews_x_reviews_20240102_030405": "Review Text,Rating\r\ngood,5\r\n\r\nbad, 3 \r\n",
     "Named_reviews_x_reviews_20240230_030405": "Review Text,Rating\nslow,4/5\neasy,4.7",
-    "_reviews_20240101_000000": "Review Text,Rating\ngood,1e0\n",
+    "_reviews_20240101_000000": "Review Text,Rating\ngood,1e0\nbad,1e999\n",
     "marked": '\ufeff"Rating",Review Text,Bank/App Name\n-2.9,a 5" screen,New Bank\n',
     "twice": "Rating,Review Text,Rating,Bank/App Name\n1,first counts,5,New Bank\n",
     "short": f'{SCORED_HEADER}\nAlpha Bank\nAlpha Bank,,2024-02-30,"",,,NaN\n',

@@ -5,6 +5,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from starsift.operators import ranking, tfidf
 from starsift.operators.joins import has_rows, is_small, join_lookup
@@ -15,8 +16,9 @@ from starsift.operators.skew import has_hot_key, with_slice
 from starsift.plans import collection, sentiment
 from starsift.schemas import DOUBLE, LONG, STRING, schema
 from starsift.scratch import materialize
+from starsift.sources.csv_files import parse_files, spread_records
 from starsift.sources.tables import read_table
-from tests.support import assert_same_table, frame, plan_of, values_of
+from tests.support import assert_same_table, files_frame, frame, plan_of, values_of
 
 _LOT = random.Random(3)
 ROWS = [
@@ -120,6 +122,13 @@ def test_joined_lemmas_and_vocabularies_give_the_same_vectors(spark, odd_dir, le
     )
 
 
+def test_the_records_of_a_dominant_file_are_spread(spark):
+    files = files_frame(spark, {"large.csv": "Rating\n" + "5\n" * 4000, "small.csv": "Rating\n1"})
+    tasks = spread_records(files, parse_files).groupBy(F.spark_partition_id()).count()
+    sizes = [size for _, size in values_of(tasks)]
+    assert sum(sizes) == 4001 and max(sizes) < 1000
+
+
 def test_scoring_needs_no_shuffle_and_splits_each_text_once(spark, sample_dir, lexicon):
     measured = lexicon.measure(read_table(spark, sample_dir, "scored_reviews"))
     plan = plan_of(measured.where("polarity > 0.2").select("row_id", "words"))

@@ -1,5 +1,6 @@
 """Atomic tables, named files and the shared working folder."""
 
+import random
 from pathlib import Path
 from urllib.parse import urlsplit
 
@@ -15,7 +16,7 @@ from starsift.schemas import SCORED_REVIEWS
 from starsift.sinks import files, named_files
 from starsift.sources.folders import read_files
 from starsift.sources.tables import read_table
-from tests.support import csv_rows, plan_of, table_rows, values_of
+from tests.support import assert_same_table, csv_rows, frame, plan_of, table_rows, values_of
 
 
 def test_changes_become_visible_together(spark, store):
@@ -77,7 +78,7 @@ def test_named_files_are_read_back_under_their_names(
 
     if not python_reaches_the_storage:
         monkeypatch.setattr(named_files, "_open_folder", unreachable)
-    names = ["a b+c%20.csv", "plain.csv", "x=1 [2].csv"]
+    names = [".dot.csv", "_1_Bank.csv", "a b+c%20.csv", "plain.csv", "x=1 [2].csv"]
     lines = [(name, number, f"{name} {number}") for number in (2, 1) for name in names]
     folder = str(tmp_path / "with space")
     rows = spark.createDataFrame(lines, ["file_name", "record_no", "line"])
@@ -85,10 +86,32 @@ def test_named_files_are_read_back_under_their_names(
     assert values_of(read_files(spark, folder)) == [(n, f"{n} 1\n{n} 2\n") for n in names]
 
 
-def test_a_file_name_cannot_lead_out_of_its_folder(spark, tmp_path):
-    lines = spark.createDataFrame([("../up.csv", 0, "x")], ["file_name", "record_no", "line"])
-    named_files.write_text_files(lines, str(tmp_path / "out"))
+def test_any_file_name_is_stored_inside_the_folder(spark, tmp_path):
+    names = ["../up.csv", "a:b.csv", "a/b.csv", "ጥ" * 100 + ".csv", "ጥ" * 101 + ".csv"]
+    lines = [(name, 0, f"name\n{name}") for name in names]
+    rows = spark.createDataFrame(lines, ["file_name", "record_no", "line"])
+    named_files.write_text_files(rows, str(tmp_path / "out"))
     assert [path.name for path in tmp_path.iterdir()] == ["out"]
+    assert sorted(row["name"] for row in csv_rows(tmp_path / "out")) == sorted(names)
+
+
+def test_files_that_spark_cannot_see_are_pointed_out(spark, tmp_path, caplog):
+    (tmp_path / "_hidden.csv").write_text("Rating\n")
+    read_files(spark, str(tmp_path))
+    assert "cannot see the files _*.csv" in caplog.text
+
+
+def test_any_text_survives_csv_and_json(spark, tmp_path):
+    # Made-up texts from the characters that readers and writers are likely to trip over.
+    lot, awkward = random.Random(6), 'a #",\\\'\r\n\t\x00\x1a\x85\u2028\ufeff\uffff😀'
+    texts = ["".join(lot.choices(awkward, k=lot.randint(1, 5))) for _ in range(5000)]
+    rows = [{"row_id": i, "review_text": text, "source": text} for i, text in enumerate(texts)]
+    reviews = frame(spark, SCORED_REVIEWS, rows)
+    files.write_csv_by_app(reviews, f"{tmp_path}/csv")
+    files.write_json(reviews, f"{tmp_path}/json")
+    for kind, read in {"csv": files.read_csv, "json": files.read_json}.items():
+        read_back = read(spark, f"{tmp_path}/{kind}", SCORED_REVIEWS)
+        assert_same_table(read_back.select(reviews.columns).toArrow(), reviews.toArrow())
 
 
 def test_inputs_must_exist_and_have_names_of_their_own(spark, tmp_path):
