@@ -116,6 +116,7 @@ def scorer(spark: SparkSession, given: Namespace) -> scoring.Scorer:
 
 
 def lemmatizer(spark: SparkSession, given: Namespace) -> lemmas.Lemmatizer:
+    """A spaCy model goes before the word lists."""
     if given.spacy_model:
         return lemmas.ModelLemmatizer(SpacyLemmas(given.spacy_model))
     stop_words = lemmas.english_stop_words(spark)

@@ -25,6 +25,7 @@ class Location:
         return len(self._fs.globStatus(self._path) or ()) > 0
 
     def is_unused(self) -> bool:
+        """Whether the path is free or an empty folder."""
         return not self.exists() or not self._fs.listStatusIterator(self._path).hasNext()
 
     def read_text(self) -> str:

@@ -48,6 +48,7 @@ def words(text: Column | str) -> Column:
 
 
 def is_keyword(word: Column) -> Column:
+    """Whether a word is long enough to carry meaning and is no filler."""
     return (F.length(word) >= MIN_KEYWORD_LENGTH) & ~word.isin(*FILLER_WORDS)
 
 

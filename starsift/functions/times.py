@@ -13,6 +13,7 @@ def utc_now() -> datetime:
 
 
 def utc_date(instant: Column | str) -> Column:
+    """The day of an instant in UTC; ``to_date`` would use the session's time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _SECONDS_PER_DAY).cast("int"))
 
 

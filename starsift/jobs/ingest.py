@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.errors import require_columns
+from starsift.parallel import side_by_side
 from starsift.schemas import LANDED_LINES
-from starsift.scratch import materialize
+from starsift.scratch import temporarily
 from starsift.sinks.store import Store
 from starsift.sources import landing
 
@@ -23,16 +24,24 @@ def ingest_lines(lines: DataFrame, store: Store) -> DataFrame:
     The mark ``ingest`` counts records, rejected lines and records without a readable time.
     """
     require_columns(lines, LANDED_LINES.names, "Ingesting")
+    parsed = landing.without_record_lines(landing.parse_lines(lines))
+    with store.transaction() as change, temporarily(parsed) as stored:
+        records, _, counts = side_by_side(
+            store.spark,
+            lambda: change.replace(RECORDS, landing.typed_records(stored)),
+            lambda: change.replace(QUARANTINE, landing.rejected_lines(stored)),
+            lambda: _count_outcomes(stored),
+        )
+        change.marks["ingest"] = counts
+    log.info("Ingested into %s: %s", store.path, counts)
+    return records
+
+
+def _count_outcomes(parsed: DataFrame) -> dict[str, int]:
     kind = F.col("kind")
-    parsed = materialize(landing.without_record_lines(landing.parse_lines(lines)))
     counts = parsed.agg(
         F.count_if(kind == landing.RECORD).alias("records"),
         F.count_if(~kind.isin(landing.RECORD, landing.BLANK)).alias("rejected_lines"),
         F.count_if((kind == landing.RECORD) & F.isnull("reviewed_at")).alias("unreadable_times"),
     )
-    with store.transaction() as change:
-        records = change.replace(RECORDS, landing.typed_records(parsed))
-        change.replace(QUARANTINE, landing.rejected_lines(parsed))
-        change.marks["ingest"] = counts.first().asDict()
-    log.info("Ingested into %s: %s", store.path, change.marks["ingest"])
-    return records
+    return counts.first().asDict()

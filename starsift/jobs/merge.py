@@ -11,6 +11,7 @@ from starsift.operators.joins import join_lookup
 from starsift.operators.skew import range_bounds
 from starsift.operators.summaries import having
 from starsift.operators.versions import CURRENT_REVIEWS, apply_records
+from starsift.parallel import side_by_side
 from starsift.sinks.store import Store
 
 CURRENT = "current_reviews"
@@ -53,6 +54,9 @@ def _merge_load(load: DataFrame, store: Store) -> None:
                 .drop("last_seq")
             )
             keyless = keyless.join(change.read(QUARANTINE), "ingest_seq", "left_anti")
-        change.replace(CURRENT, apply_records(current, keyed))
-        change.append(QUARANTINE, keyless)
+        side_by_side(
+            store.spark,
+            lambda: change.replace(CURRENT, apply_records(current, keyed)),
+            lambda: change.append(QUARANTINE, keyless),
+        )
         change.marks[_MERGED_UP_TO] = max(latest, merged_up_to)

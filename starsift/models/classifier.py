@@ -52,10 +52,12 @@ class ClassifierScorer:
         )
 
     def save(self, path: str) -> None:
+        """Write the model to a new folder."""
         self._model.save(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "ClassifierScorer":
+        """Read what ``save`` wrote."""
         return cls(NaiveBayesModel.read().session(spark).load(path))
 
 

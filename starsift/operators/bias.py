@@ -12,6 +12,8 @@ from starsift.schemas import NEGATIVE
 
 
 class Check(NamedTuple):
+    """A warning to give if ``measure`` lies above, or else below, a threshold."""
+
     measure: str
     fires_above: bool
     threshold: float

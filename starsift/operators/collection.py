@@ -29,6 +29,7 @@ _SKETCH_BITS = 14
 
 
 def in_locale(records: DataFrame, language: str = LANGUAGE, country: str = COUNTRY) -> DataFrame:
+    """The records of exactly this locale; "EN" and "en-GB" are not "en"."""
     return records.where((F.col("lang") == language) & (F.col("country") == country))
 
 
@@ -44,6 +45,7 @@ def with_app_name(records: DataFrame, apps: DataFrame, keep_unlisted: bool = Fal
 
 
 def newest_first() -> list[Column]:
+    """The order of recency: undated records come last, and ties go by arrival."""
     return [F.col("reviewed_at").desc_nulls_last(), F.col("ingest_seq")]
 
 
@@ -104,21 +106,12 @@ def totals_per_app(reviews: DataFrame, apps: DataFrame) -> DataFrame:
     counts = reviews.groupBy("app_id").agg(
         F.sum("copies").alias("records"), F.count("*").alias("reviews")
     )
-    listed = apps.join(counts, "app_id", "left").select("app_name", "records", "reviews")
-    # Grouping sets give no total for an empty list of apps, so one nameless row is added.
-    nobody = apps.sparkSession.range(1).select(F.lit(0).alias("records"))
-    return (
-        listed.unionByName(nobody, allowMissingColumns=True)
-        .fillna(0)
-        .rollup("app_name")
-        .agg(
-            (F.grouping("app_name") == 1).alias("is_total"),
-            F.sum("records").alias("records"),
-            F.sum("reviews").alias("reviews"),
-        )
-        .where(F.col("is_total") | F.col("app_name").isNotNull())
-        .select("is_total", "app_name", "records", "reviews")
+    per_app = apps.join(counts, "app_id", "left").select(
+        F.lit(False).alias("is_total"), "app_name", "records", "reviews"
     )
+    sums = (F.sum(name).alias(name) for name in ("records", "reviews"))
+    total = per_app.agg(*sums).withColumn("is_total", F.lit(True))
+    return per_app.unionByName(total, allowMissingColumns=True).fillna(0)
 
 
 def fetch_runs(records: DataFrame, apps: DataFrame) -> DataFrame:

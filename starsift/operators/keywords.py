@@ -50,6 +50,7 @@ def side_mentions(reviews: DataFrame, lexicon: Lexicon, text: str = "review_text
 
 
 def count_mentions(mentions: DataFrame) -> DataFrame:
+    """``mentions`` per side and keyword, from ``side_mentions`` of a batch or a stream."""
     return mentions.groupBy("side", "keyword").agg(F.count("*").alias("mentions"))
 
 

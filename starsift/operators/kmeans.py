@@ -111,6 +111,7 @@ def nearest_centre(centres: Column, norms: Column) -> Column:
 
 
 def centre_norms(centres: Column) -> Column:
+    """The squared length of every centre."""
     return F.transform(centres, lambda centre: squared_length(centre))
 
 

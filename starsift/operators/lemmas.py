@@ -17,6 +17,8 @@ from starsift.operators.word_table import MAX_INLINE_ENTRIES, WordTable
 
 
 class Lemmatizer(Protocol):
+    """What the theme jobs need to turn texts into tokens."""
+
     def tokenize(self, reviews: DataFrame, text: str) -> DataFrame:
         """Return the reviews with ``tokens``: the lemmas of column ``text``, in order."""
 
@@ -94,6 +96,7 @@ def documents_of(tokenized: DataFrame) -> DataFrame:
 
 
 def require_documents(documents: DataFrame) -> DataFrame:
+    """Pass documents on, or fail if cleaning has left none."""
     if not has_rows(documents):
         raise InputError("No review has any text left after cleaning")
     return documents

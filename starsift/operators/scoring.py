@@ -20,6 +20,8 @@ BatchModel = Callable[[list[str]], Sequence[tuple[str, float]]]
 
 
 class Scorer(Protocol):
+    """What the jobs and streams need to label texts; ``score_reviews`` handles blank ones."""
+
     def predict(self, reviews: DataFrame, text: str) -> DataFrame:
         """Return the reviews with ``sentiment_label`` and ``confidence`` for column ``text``."""
 
@@ -77,13 +79,13 @@ class BatchScorer:
         verdict = pa.struct([("sentiment_label", pa.string()), ("confidence", pa.float64())])
 
         @F.arrow_udf("sentiment_label string, confidence double")
-        def judge(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        def run_model(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for column in columns:
                 results = call_in_batches(model, column.to_pylist(), batch_size)
                 yield pa.array([pair and tuple(pair) for pair in results], verdict)
 
-        judged = reviews.withColumn("_verdict", judge(F.when(has_text(text), F.col(text))))
-        return judged.select(*reviews.columns, "_verdict.*")
+        verdicts = run_model(F.when(has_text(text), F.col(text)))
+        return reviews.withColumn("_verdict", verdicts).select(*reviews.columns, "_verdict.*")
 
 
 def call_in_batches(model: Callable, texts: list[str | None], batch_size: int) -> list:

@@ -24,6 +24,7 @@ def cores(rows: DataFrame) -> int:
 
 
 def splits_per_core(scan: DataFrame) -> float:
+    """How many waves of tasks it takes to read a scan."""
     return scan.rdd.getNumPartitions() / cores(scan)
 
 

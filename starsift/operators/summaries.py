@@ -74,6 +74,7 @@ def combine_moments(parts: DataFrame) -> DataFrame:
 
 
 def summary_of(moments: DataFrame) -> DataFrame:
+    """The result table from its ``sentiment_moments``."""
     variance = F.try_divide("squared_deviations", F.col("review_count") - 1)
     return moments.select(
         *SUMMARY_KEY,
@@ -87,6 +88,7 @@ def summary_of(moments: DataFrame) -> DataFrame:
 
 
 def mean_sentiment_per_app(scored: DataFrame) -> DataFrame:
+    """Each app's ``reviews``, how many of them are ``scored``, and their mean score."""
     return (
         having(scored, "app_name")
         .groupBy("app_name")
@@ -129,9 +131,8 @@ def label_distribution(reviews: DataFrame) -> DataFrame:
 
 
 def _distribution(reviews: DataFrame, column: str, *measures: Column) -> DataFrame:
-    counted = having(reviews, column)
-    counts = counted.groupBy(column).agg(F.count("*").alias("reviews"), *measures)
-    share = F.col("reviews") / counted.agg(F.count("*")).scalar()
+    counts = having(reviews, column).groupBy(column).agg(F.count("*").alias("reviews"), *measures)
+    share = F.col("reviews") / counts.agg(F.sum("reviews")).scalar()
     return counts.select(column, "reviews", share.alias("share"), *counts.columns[2:])
 
 

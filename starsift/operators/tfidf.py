@@ -132,9 +132,14 @@ def top_terms(
     return top.select(*by, "term_rank", "term", "score")
 
 
-def find_keywords(documents: DataFrame, by: Sequence[str] = (), n: int = TOP_TERMS) -> DataFrame:
-    """The ``top_terms`` of documents over their own keyword vocabulary."""
-    vocabulary = materialize(fit_vocabulary(documents, KEYWORD_VOCABULARY, by))
+def find_keywords(
+    documents: DataFrame,
+    by: Sequence[str] = (),
+    n: int = TOP_TERMS,
+    vocabulary_size: int = KEYWORD_VOCABULARY,
+) -> DataFrame:
+    """The ``top_terms`` of documents among their own most frequent terms."""
+    vocabulary = materialize(fit_vocabulary(documents, vocabulary_size, by))
     return top_terms(with_vectors(documents, vocabulary, by), vocabulary, by, n)
 
 

@@ -38,6 +38,7 @@ class ThemeModel:
 
     @property
     def by(self) -> list[str]:
+        """The columns that tell corpora apart: none, or ``per``."""
         return [self.per] if self.per else []
 
     def vectorize(self, documents: DataFrame) -> DataFrame:
@@ -79,6 +80,7 @@ class ThemeModel:
         return self.terms().where(F.col("term_rank") <= DESCRIBING_TERMS)
 
     def names(self) -> DataFrame:
+        """Each theme's five heaviest terms as its ``name``."""
         return named(self.terms(), self.by)
 
     def shortfalls(self) -> DataFrame:
@@ -87,6 +89,7 @@ class ThemeModel:
         return found.where(F.col("themes") < self.themes)
 
     def save(self, path: str) -> None:
+        """Write vocabulary, idf values and centres, replacing an earlier model in one step."""
         with Store(self.vocabulary.sparkSession, path).transaction() as change:
             change.replace("vocabulary", self.vocabulary)
             change.replace("clusters", self.clusters)
@@ -94,6 +97,7 @@ class ThemeModel:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "ThemeModel":
+        """Read what ``save`` wrote, to label new reviews without clustering again."""
         saved = Store(spark, path).snapshot()
         return cls(saved.read("vocabulary"), saved.read("clusters"), **saved.marks)
 

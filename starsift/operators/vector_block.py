@@ -21,6 +21,7 @@ class VectorBlock:
         self._norms = self._per_vector(weights * weights)
 
     def point(self, index: int) -> np.ndarray:
+        """One vector in dense form."""
         dense = np.zeros(self._dimensions)
         own = self._owner == index
         dense[self._positions[own]] = self._weights[own]

@@ -101,3 +101,9 @@ FROM compared WHERE is_written GROUP BY app_id, review_id"""
 COLLECT_AND_EXPORT = f"WITH {NEWEST_REVIEWS} {_EXPORT}"
 
 CLEAN_AND_EXPORT_HISTORY = f"WITH {FIRST_ARRIVALS} {_EXPORT}"
+
+# What ``approx_distinct_reviews`` estimates.
+EXACT_DISTINCT_REVIEWS = f"""
+SELECT app_id, date_trunc('month', {utc("fetched_at")})::DATE AS fetch_month,
+    count(*) AS records, count(DISTINCT (app_id, review_id)) AS reviews
+FROM raw_reviews GROUP BY ROLLUP (app_id, fetch_month)"""

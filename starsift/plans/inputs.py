@@ -32,6 +32,7 @@ def lemmatizer(spark: SparkSession, data_dir: str) -> TableLemmatizer:
 
 
 def new_store(spark: SparkSession, label: str) -> Store:
+    """An empty store in the session's shared folder."""
     return Store(spark, new_folder(spark, label))
 
 

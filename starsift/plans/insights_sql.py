@@ -81,6 +81,12 @@ DRIVERS_PAIN_POINTS = f"WITH {MEASURED_ARCHIVE}, {TOP_KEYWORDS} SELECT * FROM to
 DRIVERS_PAIN_POINTS_BY_APP = f"""
 WITH {MEASURED_ARCHIVE}, {_top_keywords_by_app("row_id")} SELECT * FROM top_keywords"""
 
+# The mentions among which ``approx_frequent_keywords`` looks for the frequent ones.
+KEYWORDS_PER_SIDE = f"""
+WITH {MEASURED_ARCHIVE}
+SELECT side, flatten(list({keywords("words")})) AS keywords
+FROM measured WHERE side IS NOT NULL GROUP BY side"""
+
 WORDCLOUD_WEIGHTS = f"""
 WITH {MEASURED_ARCHIVE}, {TOP_KEYWORDS}
 SELECT side, keyword, mentions / max(mentions) OVER (PARTITION BY side) AS weight

@@ -88,3 +88,14 @@ SELECT bank_name, bank_name NOT IN (SELECT name FROM banks) AS new_bank,
     count(*) FILTER (is_new) AS appended, count(is_new) AS reviews,
     avg(sentiment_score) AS mean_sentiment
 FROM names LEFT JOIN held USING (bank_name) GROUP BY bank_name"""
+
+# How many rows the streams set aside.
+REJECTED_LINE_COUNT = f"""
+SELECT count(*) - (SELECT count(*) FROM ({STREAM_LANDING_INGEST}))
+FROM landed_lines WHERE {stripped("raw_line")} <> ''"""
+
+LATE_RECORD_COUNT = f"""
+SELECT (SELECT count(*) FROM raw_reviews) - sum(records) FROM ({STREAM_DAILY_COUNTS_WITH_CUTOFF})"""
+
+KEYLESS_REVIEW_COUNT = """
+SELECT count(*) FROM scored_reviews WHERE app_name IS NULL OR review_id IS NULL"""

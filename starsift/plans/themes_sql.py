@@ -1,5 +1,7 @@
 """The results of ``plans.themes`` in DuckDB's SQL, as far as they involve no clustering."""
 
+from starsift.plans.sql_parts import cell, csv_folder, has_column
+
 _DOCUMENTS = """
 found AS (
     SELECT row_id, app_name, unnest(runs) AS word, generate_subscripts(runs, 1) AS place
@@ -74,3 +76,12 @@ WITH {_weights("'all'", 100)}, {_TOP_TERMS} SELECT term_rank, term, score FROM t
 TFIDF_TOP_TERMS_BY_APP = f"""
 WITH {_weights("app_name", 100)}, {_TOP_TERMS}
 SELECT corpus AS app_name, term_rank, term, score FROM top_terms"""
+
+# The records that ``theme_job`` cleans and clusters.
+RECORDS_WITH_AN_APP = f"""
+WITH {csv_folder("export_files", ".csv")}
+SELECT file_name,
+    if({has_column("Bank/App Name")}, {cell("Bank/App Name")},
+        split_part(file_name, '_reviews_', 1)) AS app_name,
+    {cell("Review ID")} AS review_id, {cell("Review Text")} AS review_text
+FROM records WHERE app_name IS NOT NULL"""

@@ -36,6 +36,12 @@ FROM incoming WHERE file_name NOT IN (
         OR length(sentiment_label) > 20 OR length(source) > 50
 )"""
 
+# ``load_into_database`` without its freely worded refusals.
+REVIEWS_LOADED_PER_FILE = f"""
+SELECT file_name, count(bank_name) AS reviews_inserted
+FROM scored_files LEFT JOIN ({WAREHOUSE_LOAD_WITHOUT_IDS}) USING (file_name)
+WHERE ends_with(file_name, '_cleaned.csv') GROUP BY file_name"""
+
 LOAD_BANKS_WITHOUT_IDS = """
 WITH firsts AS (SELECT * FROM banks QUALIFY id = min(id) OVER (PARTITION BY name))
 SELECT DISTINCT app_name AS bank_name, id AS existing_id,

@@ -7,6 +7,7 @@ DOUBLE, DATE, TIMESTAMP = T.DoubleType(), T.DateType(), T.TimestampType()
 
 
 def schema(**columns: T.DataType) -> T.StructType:
+    """A schema of nullable columns, in the order given."""
     return T.StructType([T.StructField(name, kind) for name, kind in columns.items()])
 
 

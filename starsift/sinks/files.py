@@ -47,6 +47,7 @@ def of_app(reviews: DataFrame, app_name: str) -> DataFrame:
 
 
 def write_csv_by_app(reviews: DataFrame, folder: str) -> None:
+    """Write CSV with one subfolder per app; ``of_app`` reads one of them alone."""
     by_app(reviews).write.options(**_CSV_OPTIONS).partitionBy(APP_FOLDER).csv(folder, quoteAll=True)
 
 
@@ -63,6 +64,7 @@ def write_json(rows: DataFrame, folder: str) -> None:
 
 
 def read_json(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read JSON Lines that must all fit ``schema``."""
     return spark.read.json(path, schema, mode="FAILFAST")
 
 

@@ -57,6 +57,7 @@ def watch_parquet(spark: SparkSession, folder: str, schema: T.StructType) -> Dat
 
 
 def existing_paths(spark: SparkSession, paths: str | Sequence[str]) -> list[str]:
+    """The paths as a list; fails if one of them matches nothing."""
     paths = [paths] if isinstance(paths, str) else list(paths)
     missing = [path for path in paths if not Location(spark, path).matches_anything()]
     if missing:

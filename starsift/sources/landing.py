@@ -55,6 +55,7 @@ def without_record_lines(parsed: DataFrame) -> DataFrame:
 
 
 def typed_records(parsed: DataFrame) -> DataFrame:
+    """The parsed lines that are records; an unreadable score gives rating 0."""
     return parsed.where(F.col("kind") == RECORD).select(
         "file_name",
         "review_id",

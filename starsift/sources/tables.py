@@ -15,6 +15,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One of ``schemas.TABLES``. A declared column that the files lack is null."""
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 

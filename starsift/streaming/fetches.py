@@ -13,6 +13,7 @@ from starsift.functions.times import utc_date
 from starsift.operators import collection, summaries
 from starsift.operators.ranking import first_unseen
 from starsift.operators.scoring import Scorer, score_reviews
+from starsift.parallel import side_by_side
 from starsift.sinks.store import Store, Transaction
 from starsift.streaming.commits import commit_batches, state_on_disk
 from starsift.streaming.sightings import first_sightings, with_sightings
@@ -89,37 +90,39 @@ def keep_daily_counts(
 
     Lateness is measured against a record's own fetch time, so it does not depend on batching.
     """
-    day_key = ["app_id", "review_date"]
-    review_key = [*day_key, "review_id"]
     delay = F.unix_micros("fetched_at") - F.unix_micros("reviewed_at")
     is_on_time = (delay <= cutoff_hours * _MICROS_PER_HOUR).eqNullSafe(True)
 
     def apply(change: Transaction, batch: DataFrame) -> None:
-        change.append(LATE_RECORDS, batch.where(~is_on_time))
         on_time = batch.where(is_on_time).withColumn("review_date", utc_date("reviewed_at"))
-        sightings = on_time.select(*review_key, "ingest_seq")
-        counted = change.read(_COUNTED_REVIEWS, sightings.schema)
-        if _COUNTED_REVIEWS in change.names():
-            # As a constant, the batch's first day lets the scan skip the files of closed days.
-            (first_day,) = on_time.agg(F.min("review_date")).first()
-            counted = counted.where(F.col("review_date") >= F.lit(first_day))
-        unseen = change.append(
-            _COUNTED_REVIEWS, first_unseen(sightings, counted, review_key, "ingest_seq")
+        side_by_side(
+            batch.sparkSession,
+            lambda: _add_to_daily_counts(change, on_time),
+            lambda: change.append(LATE_RECORDS, batch.where(~is_on_time)),
         )
-        is_one_star = F.col("score").eqNullSafe(1).cast("int")
-        increments = _increments(on_time, day_key, 1, 0, is_one_star).unionByName(
-            _increments(unseen, day_key, 0, 1, 0)
-        )
-        so_far = change.read(DAILY_COUNTS, increments.schema)
-        sums = (F.sum(name).alias(name) for name in increments.columns if name not in day_key)
-        change.replace(DAILY_COUNTS, so_far.unionByName(increments).groupBy(*day_key).agg(*sums))
 
     return commit_batches(records, store, DAILY_COUNTS, apply, interval)
 
 
-def _increments(rows: DataFrame, key: list[str], records, reviews, one_star) -> DataFrame:
-    amounts = {"records": records, "reviews": reviews, "one_star_records": one_star}
-    return rows.select(*key, *(F.lit(by).cast("long").alias(name) for name, by in amounts.items()))
+def _add_to_daily_counts(change: Transaction, records: DataFrame) -> None:
+    day = ["app_id", "review_date"]
+    review = ["review_id", *day]
+    sightings = records.select(*review, "ingest_seq")
+    counted = change.read(_COUNTED_REVIEWS, sightings.schema)
+    if _COUNTED_REVIEWS in change.names():
+        # As a constant, the batch's first day lets the scan skip the files of closed days.
+        (first_day,) = records.agg(F.min("review_date")).first()
+        counted = counted.where(F.col("review_date") >= F.lit(first_day))
+    unseen = change.append(_COUNTED_REVIEWS, first_unseen(sightings, counted, review, "ingest_seq"))
+
+    new_records = records.groupBy(*day).agg(
+        F.count("*").alias("records"), F.count_if(F.col("score") == 1).alias("one_star_records")
+    )
+    new_reviews = unseen.groupBy(*day).agg(F.count("*").alias("reviews"))
+    increments = new_records.unionByName(new_reviews, allowMissingColumns=True).fillna(0)
+    so_far = change.read(DAILY_COUNTS, increments.schema)
+    sums = (F.sum(name).alias(name) for name in ("records", "reviews", "one_star_records"))
+    change.replace(DAILY_COUNTS, so_far.unionByName(increments).groupBy(*day).agg(*sums))
 
 
 def _on_new_reviews(

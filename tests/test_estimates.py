@@ -8,18 +8,13 @@ from pyspark.sql import functions as F
 
 from starsift.operators import bootstrap, charts, collection, keywords
 from starsift.plans import collection as collection_queries
-from starsift.plans import insights, sql_parts
+from starsift.plans import collection_sql, insights, insights_sql
 from starsift.schemas import SCORED_REVIEWS
 from tests.support import frame, rows_of, run_sql, table_rows, values_of
 
 
 def test_distinct_reviews_on_all_three_levels(spark, data_dir):
-    exact = run_sql(
-        f"""SELECT app_id, date_trunc('month', {sql_parts.utc("fetched_at")})::DATE AS fetch_month,
-            count(*) AS records, count(DISTINCT (app_id, review_id)) AS reviews
-        FROM raw_reviews GROUP BY ROLLUP (app_id, fetch_month)""",
-        data_dir,
-    )
+    exact = run_sql(collection_sql.EXACT_DISTINCT_REVIEWS, data_dir)
     expected = {(row["app_id"], row["fetch_month"]): row for row in exact.to_pylist()}
     found = rows_of(collection_queries.approx_distinct_reviews(spark, data_dir))
     assert len(found) == len(expected)
@@ -52,12 +47,7 @@ def assert_frequent_keywords(found: list[dict], exact: dict[str, Counter]) -> No
 
 
 def test_frequent_keywords(spark, data_dir):
-    mentions = run_sql(
-        f"""WITH {sql_parts.MEASURED_ARCHIVE}
-        SELECT side, flatten(list({sql_parts.keywords("words")})) AS keywords
-        FROM measured WHERE side IS NOT NULL GROUP BY side""",
-        data_dir,
-    )
+    mentions = run_sql(insights_sql.KEYWORDS_PER_SIDE, data_dir)
     exact = {row["side"]: Counter(row["keywords"]) for row in mentions.to_pylist()}
     assert_frequent_keywords(rows_of(insights.approx_frequent_keywords(spark, data_dir)), exact)
 

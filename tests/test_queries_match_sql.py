@@ -22,6 +22,24 @@ def _statements():
 
 STATEMENTS = dict(_statements())
 
+# Estimates, learned models and freely worded results have tests of their own.
+WITHOUT_SQL = {
+    "approx_distinct_reviews",
+    "approx_frequent_keywords",
+    "approx_sentiment_quartiles",
+    "sentiment_trend_bootstrap",
+    "train_sentiment_scorer",
+    "learned_sentiment_scoring",
+    "themes",
+    "theme_terms",
+    "theme_sentiment_by_app",
+    "theme_examples",
+    "assign_saved_themes",
+    "theme_count_sweep",
+    "theme_job",
+    "load_into_database",
+}
+
 
 @pytest.fixture(scope="module")
 def results(request, spark, data_dir):
@@ -43,3 +61,7 @@ def test_query_matches_its_sql(results, data_dir, name):
     assert_same_table(actual, expected)
     for slow in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
         assert slow not in plan
+
+
+def test_no_query_goes_unchecked():
+    assert set(QUERIES) - set(STATEMENTS) == WITHOUT_SQL

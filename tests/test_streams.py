@@ -93,20 +93,9 @@ STREAMS = {
 
 # The further tables of a stream, with SQL for the number of rows that they should end with.
 SET_ASIDE = {
-    landing.LANDED_EXPORT: (
-        landing.REJECTED_LINES,
-        f"""SELECT count(*) - (SELECT count(*) FROM ({streams_sql.STREAM_LANDING_INGEST}))
-        FROM landed_lines WHERE regexp_matches(raw_line, '\\S')""",
-    ),
-    fetches.DAILY_COUNTS: (
-        fetches.LATE_RECORDS,
-        f"""SELECT (SELECT count(*) FROM raw_reviews) - sum(records)
-        FROM ({streams_sql.STREAM_DAILY_COUNTS_WITH_CUTOFF})""",
-    ),
-    REVIEWS: (
-        QUARANTINE,
-        "SELECT count(*) FROM scored_reviews WHERE app_name IS NULL OR review_id IS NULL",
-    ),
+    landing.LANDED_EXPORT: (landing.REJECTED_LINES, streams_sql.REJECTED_LINE_COUNT),
+    fetches.DAILY_COUNTS: (fetches.LATE_RECORDS, streams_sql.LATE_RECORD_COUNT),
+    REVIEWS: (QUARANTINE, streams_sql.KEYLESS_REVIEW_COUNT),
 }
 
 

@@ -13,7 +13,7 @@ from starsift.errors import InputError
 from starsift.jobs.themes import theme_exports
 from starsift.operators import kmeans
 from starsift.operators.themes import ThemeModel, fit_themes
-from starsift.plans import inputs, sql_parts, themes
+from starsift.plans import inputs, themes, themes_sql
 from starsift.scratch import materialize
 from starsift.sources.tables import read_table
 from tests.support import (
@@ -191,15 +191,7 @@ def test_the_theme_job_treats_each_app_alone(spark, data_dir, tmp_path):
     columns = ("file_name", "app_name", "review_id", "cleaned_text", "theme")
     found = values_of(theme_exports(files, lemmatizer, str(tmp_path)).reviews, *columns)
 
-    app, text = "Bank/App Name", "Review Text"
-    records = run_sql(
-        f"""WITH {sql_parts.csv_folder("export_files", ".csv")}
-        SELECT file_name, if({sql_parts.has_column(app)}, {sql_parts.cell(app)},
-                split_part(file_name, '_reviews_', 1)) AS app_name,
-            {sql_parts.cell("Review ID")} AS review_id, {sql_parts.cell(text)} AS review_text
-        FROM records WHERE app_name IS NOT NULL""",
-        data_dir,
-    )
+    records = run_sql(themes_sql.RECORDS_WITH_AN_APP, data_dir)
     tokens = tokenizer(data_dir)
     expected = [(*row[:3], " ".join(tokens(row[3]))) for row in zip(*records.to_pydict().values())]
     assert Counter(row[:4] for row in found) == Counter(row for row in expected if row[3])

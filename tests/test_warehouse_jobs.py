@@ -152,12 +152,7 @@ def test_a_database_gets_the_same_reviews_as_the_warehouse(spark, odd_dir):
 
 
 def test_the_database_load_reports_every_file(spark, data_dir):
-    expected = run_sql(
-        f"""SELECT file_name, count(bank_name) AS reviews_inserted FROM scored_files
-        LEFT JOIN ({warehouse_sql.WAREHOUSE_LOAD_WITHOUT_IDS}) USING (file_name)
-        WHERE ends_with(file_name, '_cleaned.csv') GROUP BY file_name""",
-        data_dir,
-    )
+    expected = run_sql(warehouse_sql.REVIEWS_LOADED_PER_FILE, data_dir)
     log = warehouse.load_into_database(spark, data_dir)
     assert_same_table(log.drop("refusal").toArrow(), expected)
 
