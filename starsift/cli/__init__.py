@@ -16,6 +16,14 @@ from starsift.session import build_session
 def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="starsift", description=starsift.__doc__)
     parser.add_argument("--master", help="Spark master; by default that of spark-submit, or local")
+    parser.add_argument(
+        "--conf",
+        action="append",
+        default=[],
+        type=lambda setting: setting.partition("=")[::2],
+        metavar="KEY=VALUE",
+        help="a Spark setting; may be given several times",
+    )
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
     for command in (*jobs.COMMANDS, *streams.COMMANDS):
         command.add_to(subparsers)
@@ -28,6 +36,6 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(starsift.__name__).setLevel(logging.INFO)
     try:
-        options.run(spark or build_session(options.master), options)
+        options.run(spark or build_session(options.master, dict(options.conf)), options)
     except (InputError, FileNotFoundError, FileExistsError, ConcurrentWriteError) as mistake:
         sys.exit(f"starsift: {mistake}")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starsift.cli import options as O
 from starsift.errors import InputError
+from starsift.filesystem import require_unused
 from starsift.jobs import (
     collect,
     ingest,
@@ -23,8 +24,10 @@ from starsift.jobs.end_to_end import EndToEnd
 from starsift.operators import collection, warehouse
 from starsift.plans.catalog import all_queries
 from starsift.sinks.database import Database
+from starsift.sinks.files import write_parquet, write_report
 from starsift.sinks.store import Store
 from starsift.sinks.warehouse import BANKS, REVIEWS
+from starsift.sources import exports, landing
 from starsift.sources.folders import read_files, read_lines
 
 # Kept out of the command line, which other users of a machine can see.
@@ -33,6 +36,21 @@ _CREDENTIALS = {"user": "STARSIFT_DB_USER", "password": "STARSIFT_DB_PASSWORD"}
 _PREVIEW_ROWS = 60
 
 
+def _check_landing(spark: SparkSession, given: Namespace) -> None:
+    """Report unreadable, incomplete and repeated lines per landed file, and the keys in use."""
+    lines = read_lines(spark, given.inputs)
+    require_unused(spark, given.output)
+    _show(write_report(landing.quality_report(lines), f"{given.output}/files", ["file_name"]))
+    _show(write_report(landing.field_census(lines), f"{given.output}/keys", ["field_name"]))
+
+
+def _check_exports(spark: SparkSession, given: Namespace) -> None:
+    """Report for each exported file whether it can be scored."""
+    verdicts = exports.validate_exports(read_files(spark, given.inputs))
+    require_unused(spark, given.output)
+    _show(write_report(verdicts, f"{given.output}/files", ["file_name"]))
+
+
 def _ingest(spark: SparkSession, given: Namespace) -> None:
     """Read landed JSON Lines into a typed table and set unreadable lines aside."""
     ingest.ingest_lines(read_lines(spark, given.inputs), Store(spark, given.store))
@@ -53,22 +71,36 @@ def _history(spark: SparkSession, given: Namespace) -> None:
 
 def _merge(spark: SparkSession, given: Namespace) -> None:
     """Merge fetched records into the table of current reviews, counting edits."""
-    merge.merge_fetches(O.records(spark, given), Store(spark, given.store), given.commits)
+    records = landing.read_parquet_records(spark, given.records)
+    merge.merge_fetches(records, Store(spark, given.store), given.commits)
 
 
 def _sentiment(spark: SparkSession, given: Namespace) -> None:
     """Score exported CSV files and summarize them by app and rating."""
-    files = read_files(spark, given.inputs)
+    files = O.exports(spark, given)
     _show(sentiment.score_exports(files, O.scorer(spark, given), given.output).summary)
 
 
 def _themes(spark: SparkSession, given: Namespace) -> None:
     """Find each app's keywords and themes in exported CSV files."""
-    files, lemmatizer = read_files(spark, given.inputs), O.lemmatizer(spark, given)
+    files, lemmatizer = O.exports(spark, given), O.lemmatizer(spark, given)
     found = themes.theme_exports(files, lemmatizer, given.output, given.themes, given.seed)
     _show(found.model.names())
 
 
+def _fit_themes(spark: SparkSession, given: Namespace) -> None:
+    """Find themes common to all apps in scored reviews and save them as a model."""
+    reviews, lemmatizer = O.archive(spark, given), O.lemmatizer(spark, given)
+    model = themes.save_common_themes(reviews, lemmatizer, given.model, given.themes, given.seed)
+    _show(model.names())
+
+
+def _assign_themes(spark: SparkSession, given: Namespace) -> None:
+    """Label fetched records with saved themes, without clustering again."""
+    records, lemmatizer = O.records(spark, given), O.lemmatizer(spark, given)
+    write_parquet(themes.label_with_saved_themes(records, lemmatizer, given.model), given.output)
+
+
 def _insights(spark: SparkSession, given: Namespace) -> None:
     """Report drivers, pain points, advice, bias warnings and chart data of scored CSV files."""
     files = read_files(spark, given.inputs)
@@ -148,7 +180,7 @@ def _query(spark: SparkSession, given: Namespace) -> None:
     elif given.name not in queries:
         raise InputError(f"No query named '{given.name}'; 'starsift query' lists them")
     elif given.output:
-        queries[given.name](spark, given.data).write.parquet(given.output)
+        write_parquet(queries[given.name](spark, given.data), given.output)
     else:
         _show(queries[given.name](spark, given.data))
 
@@ -157,7 +189,11 @@ def _show(result: DataFrame) -> None:
     result.orderBy(*result.columns[:2]).show(_PREVIEW_ROWS, truncate=60)
 
 
+_THEME_MODEL = O.required("--model", "folder of the theme model")
+
 COMMANDS = (
+    O.Command("check-landing", _check_landing, O.paths("landed JSON Lines") | O.OUTPUT),
+    O.Command("check-exports", _check_exports, O.paths("exported files") | O.OUTPUT),
     O.Command("ingest", _ingest, O.paths("landed JSON Lines") | O.STORE),
     O.Command(
         "collect",
@@ -171,10 +207,16 @@ COMMANDS = (
     ),
     O.Command("history", _history, O.RECORDS | O.APPS | O.STORE),
     O.Command(
-        "merge", _merge, O.RECORDS | O.STORE | O.number("--commits", "steps to commit in", 1)
+        "merge",
+        _merge,
+        O.required("--records", "fetched records in Parquet, with a lasting ingest_seq")
+        | O.STORE
+        | O.number("--commits", "steps to commit in", 1),
     ),
-    O.Command("sentiment", _sentiment, O.paths("exported CSV files") | O.OUTPUT | O.SCORER),
-    O.Command("themes", _themes, O.paths("exported CSV files") | O.OUTPUT | O.THEMING),
+    O.Command("sentiment", _sentiment, O.EXPORTS | O.OUTPUT | O.SCORER),
+    O.Command("themes", _themes, O.EXPORTS | O.OUTPUT | O.THEMING),
+    O.Command("fit-themes", _fit_themes, O.ARCHIVE | _THEME_MODEL | O.THEMING),
+    O.Command("assign-themes", _assign_themes, O.RECORDS | _THEME_MODEL | O.OUTPUT | O.LEMMATIZER),
     O.Command("insights", _insights, O.paths("scored CSV files") | O.OUTPUT | O.LEXICON),
     O.Command("load", _load, O.paths("scored CSV files") | O.STORE),
     O.Command(

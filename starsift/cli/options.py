@@ -13,6 +13,8 @@ from starsift.models.pretrained import OnnxSentimentModel, SpacyLemmas
 from starsift.operators import lemmas, scoring, themes
 from starsift.operators.polarity import Lexicon
 from starsift.sources import landing
+from starsift.sources.exports import only_latest
+from starsift.sources.folders import read_files
 from starsift.sources.tables import read_declared
 
 # Maps the name of an option to its argparse settings.
@@ -67,6 +69,7 @@ ARCHIVE = required("--reviews", "scored reviews in Parquet")
 RECORDS = required("--records", "fetched records") | switch(
     "--json", "the records are JSON Lines, not Parquet"
 )
+EXPORTS = paths("exported CSV files") | switch("--latest", "take only each app's newest export")
 SCORER = (
     optional("--lexicon", "score with this Parquet or CSV of term and polarity")
     | switch("--negation", "let no, not and never turn the next word of the lexicon around")
@@ -74,15 +77,23 @@ SCORER = (
     | optional("--onnx-model", "score with the pretrained model in this folder")
     | number("--batch-size", "texts per call of a pretrained model", scoring.BATCH_SIZE)
 )
-THEMING = (
+LEMMATIZER = (
     optional("--stop-words", "Parquet or CSV with word; by default Spark's English list")
     | optional("--lemmas", "Parquet or CSV with surface and lemma")
     | optional("--spacy-model", "clean with this spaCy model instead of the two lists")
-    | number("--themes", "themes per app", themes.THEMES)
+)
+THEMING = (
+    LEMMATIZER
+    | number("--themes", "how many themes to find", themes.THEMES)
     | number("--seed", "seed of the clustering", themes.SEED, least=0)
 )
 
 
+def exports(spark: SparkSession, given: Namespace) -> DataFrame:
+    files = read_files(spark, given.inputs)
+    return only_latest(files) if given.latest else files
+
+
 def records(spark: SparkSession, given: Namespace) -> DataFrame:
     read = landing.read_json_records if given.json else landing.read_parquet_records
     return read(spark, given.records)

@@ -28,13 +28,13 @@ _FROM_SCORED = {
 
 def _watch_landing(spark: SparkSession, given: Namespace) -> None:
     """Parse, clean and tag JSON Lines as they land."""
-    lines, store = watch_lines(spark, given.folder), Store(spark, given.store)
+    lines, store = watch_lines(spark, given.folder, given.batch_files), Store(spark, given.store)
     landing.ingest_landing(lines, O.apps(spark, given), store, given.every).awaitTermination()
 
 
 def _watch_exports(spark: SparkSession, given: Namespace) -> None:
     """Score each new CSV file of the export folder once."""
-    files, store = watch_files(spark, given.folder), Store(spark, given.store)
+    files, store = watch_files(spark, given.folder, given.batch_files), Store(spark, given.store)
     scorer = O.scorer(spark, given)
     landing.score_arriving_exports(files, scorer, store, given.every).awaitTermination()
 
@@ -44,14 +44,14 @@ def _watch_records(spark: SparkSession, given: Namespace) -> None:
     start, inputs = _FROM_RECORDS[given.keep]
     if (O.apps in inputs and not given.apps) or (O.lexicon in inputs and not given.lexicon):
         raise InputError(f"Keeping {given.keep} needs --{inputs[0].__name__}")
-    records = watch_parquet(spark, given.folder, schemas.RAW_REVIEWS)
+    records = watch_parquet(spark, given.folder, schemas.RAW_REVIEWS, given.batch_files)
     further = (read(spark, given) for read in inputs)
     start(records, *further, Store(spark, given.store), given.every).awaitTermination()
 
 
 def _watch_scored(spark: SparkSession, given: Namespace) -> None:
     """Keep bias warnings or the warehouse current as scored reviews arrive in Parquet files."""
-    scored = watch_parquet(spark, given.folder, schemas.SCORED_REVIEWS)
+    scored = watch_parquet(spark, given.folder, schemas.SCORED_REVIEWS, given.batch_files)
     _FROM_SCORED[given.keep](scored, Store(spark, given.store), given.every).awaitTermination()
 
 
@@ -63,6 +63,7 @@ _WATCHING = (
     {"folder": {"help": "the folder in which new files appear"}}
     | O.STORE
     | O.optional("--every", "keep running, such as '5 minutes'; by default stop when caught up")
+    | O.number("--batch-files", "files per commit, or 0 for all that are waiting", 0, least=0)
 )
 
 COMMANDS = (

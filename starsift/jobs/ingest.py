@@ -41,7 +41,7 @@ def _count_outcomes(parsed: DataFrame) -> dict[str, int]:
     kind = F.col("kind")
     counts = parsed.agg(
         F.count_if(kind == landing.RECORD).alias("records"),
-        F.count_if(~kind.isin(landing.RECORD, landing.BLANK)).alias("rejected_lines"),
+        F.count_if(landing.is_rejected()).alias("rejected_lines"),
         F.count_if((kind == landing.RECORD) & F.isnull("reviewed_at")).alias("unreadable_times"),
     )
     return counts.first().asDict()

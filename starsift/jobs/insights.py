@@ -4,7 +4,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.errors import require_columns
@@ -108,7 +108,6 @@ def derive_insights(
 
 
 def _report(scored: DataFrame, top: DataFrame) -> DataFrame:
-    warnings = bias.check_rows(bias.bias_measures(scored)).where("fired")
     sections = (
         _section(
             top,
@@ -133,9 +132,8 @@ def _report(scored: DataFrame, top: DataFrame) -> DataFrame:
             message=F.format_string(advice.BEST_APP_MESSAGE, "app_name"),
         ),
         _section(
-            warnings,
+            bias.warning_rows(bias.bias_measures(scored)),
             section=F.lit(_BIAS),
-            line_no=F.row_number().over(Window.orderBy("check_no")),
             item=F.col("check_name"),
             value=F.col("measured"),
         ),

@@ -1,4 +1,4 @@
-"""The theme job: each app's keywords and themes, from exported CSV files."""
+"""The theme jobs: each app's own keywords and themes, or themes common to all apps."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -7,10 +7,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starsift.errors import require_columns
 from starsift.filesystem import require_unused
 from starsift.functions import naming
 from starsift.operators import tfidf
-from starsift.operators.lemmas import Lemmatizer, documents_of, require_documents
+from starsift.operators.lemmas import Lemmatizer, clean_documents, documents_of, require_documents
 from starsift.operators.summaries import having
 from starsift.operators.themes import SEED, THEMES, ThemeModel, fit_themes, named
 from starsift.parallel import side_by_side
@@ -71,6 +72,28 @@ def themes_per_app(
     return AppThemes(model, model.assign(vectorized), keywords)
 
 
+def save_common_themes(
+    reviews: DataFrame, lemmatizer: Lemmatizer, path: str, themes: int = THEMES, seed: int = SEED
+) -> ThemeModel:
+    """Cluster the reviews of all apps together, each with a ``row_id``, and save the model."""
+    require_columns(reviews, ["row_id"], "Finding themes")
+    documents = clean_documents(reviews, lemmatizer).select("row_id", "tokens")
+    model, _ = fit_themes(documents, ["row_id"], themes, seed)
+    model.save(path)
+    return model
+
+
+def label_with_saved_themes(records: DataFrame, lemmatizer: Lemmatizer, path: str) -> DataFrame:
+    """Add ``known_terms``, ``theme`` and ``distance`` to the fetched records that have any token.
+
+    ``lemmatizer`` must be the one that the model was fitted with.
+    """
+    model = ThemeModel.load(records.sparkSession, path)
+    themed = model.assign(model.vectorize(clean_documents(records, lemmatizer, "content")))
+    known_terms = F.size("positions").alias("known_terms")
+    return themed.select(*records.columns, known_terms, "theme", "distance")
+
+
 def write_theme_terms(model: ThemeModel, output: str) -> None:
     """Write each theme's ten terms as ``theme_terms`` and its name as ``theme_names``."""
     theme = [*model.by, "theme"]

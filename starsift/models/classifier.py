@@ -3,14 +3,13 @@
 from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.errors import InputError
 from starsift.functions.text import has_text, terms, words
 from starsift.operators.joins import has_rows
-from starsift.operators.skew import cores, shuffle_partitions
-from starsift.operators.summaries import having
+from starsift.operators.skew import for_sketching
 from starsift.schemas import NEGATIVE, POSITIVE
 
 HASHED_FEATURES = 1 << 18
@@ -38,9 +37,7 @@ class ClassifierScorer:
         learner = NaiveBayes(
             featuresCol="_features", probabilityCol="_odds", predictionCol="", rawPredictionCol=""
         )
-        # Every task hands in a full set of counts, so their number must not grow with the archive.
-        tasks = max(cores(training), shuffle_partitions(training))
-        return cls(learner.fit(_with_features(training.coalesce(tasks), "review_text")))
+        return cls(learner.fit(_with_features(for_sketching(training), "review_text")))
 
     def predict(self, reviews: DataFrame, text: str) -> DataFrame:
         judged = self._model.transform(_with_features(reviews, text))
@@ -75,25 +72,18 @@ def split_by_date(
     The cut is the first day by which ``training_percent`` of the dated examples were written.
     Undated examples train.
     """
-    day = F.col("review_date")
-    # Both windows run over one row per calendar day.
-    days = having(examples, "review_date").groupBy(day).count()
-    so_far, overall = (F.sum("count").over(w) for w in (Window.orderBy(day), Window.partitionBy()))
-    reached = days.withColumn("reached", so_far * 100 >= overall * training_percent)
-    (cut,) = reached.where("reached").agg(F.min(day)).first()
-    is_held_out = (day > F.lit(cut)).eqNullSafe(True)
+    # An exact percentile keeps one count per distinct value, here per calendar day.
+    in_order = "WITHIN GROUP (ORDER BY unix_date(review_date))"
+    (cut,) = examples.agg(F.expr(f"percentile_disc({training_percent / 100}) {in_order}")).first()
+    is_held_out = (F.unix_date("review_date") > F.lit(cut)).eqNullSafe(True)
     return examples.where(~is_held_out), examples.where(is_held_out)
 
 
 def confusion(predictions: DataFrame) -> DataFrame:
     """Reviews by ``true_label`` and ``predicted_label``, each row with the overall ``accuracy``."""
     right = F.when(F.col("true_label") == F.col("predicted_label"), F.col("reviews")).otherwise(0)
-    all_four = Window.partitionBy()
-    return (
-        predictions.groupBy("true_label", "predicted_label")
-        .agg(F.count("*").alias("reviews"))
-        .withColumn("accuracy", F.sum(right).over(all_four) / F.sum("reviews").over(all_four))
-    )
+    counts = predictions.groupBy("true_label", "predicted_label").agg(F.count("*").alias("reviews"))
+    return counts.withColumn("accuracy", counts.agg(F.sum(right) / F.sum("reviews")).scalar())
 
 
 def _with_features(reviews: DataFrame, text: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.times import month_of
@@ -97,8 +97,15 @@ def _fired(top: DataFrame, by: Sequence[str], rules: Sequence[Rule]) -> DataFram
 
 
 def _numbered(fired: DataFrame, by: Sequence[str]) -> DataFrame:
-    line_no = F.row_number().over(Window.partitionBy(*by).orderBy("rule_no"))
-    return fired.select(*by, line_no.alias("line_no"), "rule_id", "evidence", "message")
+    """Number each group's lines, of which there is at most one per rule."""
+    lines = F.sort_array(F.collect_list(F.struct("rule_no", "rule_id", "evidence", "message")))
+    return (
+        fired.groupBy(*by)
+        .agg(lines.alias("lines"))
+        .select(*by, F.posexplode("lines").alias("place", "line"))
+        .select(*by, (F.col("place") + 1).alias("line_no"), "line.*")
+        .drop("rule_no")
+    )
 
 
 def pain_point_rules(rules: Sequence[Rule]) -> list[Rule]:

@@ -69,20 +69,30 @@ def bias_measures(reviews: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def check_rows(measures: DataFrame) -> DataFrame:
     """One row per group and check, with what was measured and whether it fired."""
-    checks = (
+    return measures.select("*", F.inline(_outcomes())).drop(*(c.measure for c in CHECKS))
+
+
+def warning_rows(measures: DataFrame) -> DataFrame:
+    """The ``check_rows`` that fired, numbered within their group in ``line_no``."""
+    fired = F.filter(_outcomes(), lambda outcome: outcome["fired"])
+    numbered = F.transform(fired, lambda outcome, place: outcome.withField("line_no", place + 1))
+    return measures.select("*", F.inline(numbered)).drop(*(c.measure for c in CHECKS))
+
+
+def with_flags(measures: DataFrame) -> DataFrame:
+    """Add one boolean column per check."""
+    return measures.withColumns({check.flag: check.fired() for check in CHECKS})
+
+
+def _outcomes() -> Column:
+    outcomes = (
         F.struct(
-            F.lit(check_no).alias("check_no"),
             F.lit(check.measure).alias("check_name"),
             F.col(check.measure).alias("measured"),
             F.lit(check.threshold).alias("threshold"),
             check.fired().alias("fired"),
             F.lit(check.message).alias("message"),
         )
-        for check_no, check in enumerate(CHECKS)
+        for check in CHECKS
     )
-    return measures.select("*", F.inline(F.array(*checks))).drop(*(c.measure for c in CHECKS))
-
-
-def with_flags(measures: DataFrame) -> DataFrame:
-    """Add one boolean column per check."""
-    return measures.withColumns({check.flag: check.fired() for check in CHECKS})
+    return F.array(*outcomes)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from starsift.operators.joins import join_lookup
 from starsift.operators.quantiles import exact_quantiles
+from starsift.operators.skew import for_sketching
 from starsift.operators.summaries import SUMMARY_KEY, having
 from starsift.scratch import materialize
 
@@ -42,7 +43,7 @@ def estimate_quartiles(scored: DataFrame, rank_error: float = 0.001) -> DataFram
     score = F.col("sentiment_score")
     estimates = F.percentile_approx(score, list(QUARTILES.values()), round(1 / rank_error))
     return (
-        having(scored, "app_name", "sentiment_score")
+        for_sketching(having(scored, "app_name", "sentiment_score"))
         .groupBy("app_name")
         .agg(
             F.count("*").alias("scored"),

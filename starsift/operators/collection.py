@@ -11,6 +11,7 @@ from starsift.functions.text import or_empty, strip
 from starsift.functions.times import month_of, utc_date
 from starsift.operators.joins import join_lookup
 from starsift.operators.ranking import best_per_key, first_per_key, top_per_group
+from starsift.operators.skew import for_sketching
 from starsift.schemas import EXPORT
 
 # What is collected by default, and the source that exports name.
@@ -147,9 +148,12 @@ def estimate_distinct_reviews(records: DataFrame) -> DataFrame:
     so their estimate depends on the set of reviews alone, not on order or repeats.
     """
     review = F.xxhash64("app_id", "review_id", F.col("review_id").isNull())
+    sketch = F.theta_sketch_agg(review, _SKETCH_BITS)
     month = month_of(utc_date("fetched_at")).alias("fetch_month")
-    monthly = records.groupBy("app_id", month).agg(
-        F.count("*").alias("records"), F.theta_sketch_agg(review, _SKETCH_BITS).alias("sketch")
+    monthly = (
+        for_sketching(records)
+        .groupBy("app_id", month)
+        .agg(F.count("*").alias("records"), sketch.alias("sketch"))
     )
     measures = (
         F.coalesce(F.sum("records"), F.lit(0)).alias("records"),

@@ -14,6 +14,7 @@ from starsift.operators.polarity import (
     is_neutral,
 )
 from starsift.operators.ranking import top_per_group
+from starsift.operators.skew import for_sketching
 from starsift.operators.summaries import having
 
 # The two sides: what drives satisfaction, and what hurts.
@@ -93,13 +94,14 @@ def estimate_frequent_keywords(
     """
     counters = int(_SKETCH_ERROR_FACTOR / error)
     candidates = int(1 / (min_share - 2 * error))
-    sketched = mentions.groupBy("side").agg(
-        F.call_function("approx_top_k", "keyword", F.lit(candidates), F.lit(counters)).alias("top"),
-        F.count("*").alias("side_mentions"),
+    sketch = F.call_function("approx_top_k", "keyword", F.lit(candidates), F.lit(counters))
+    return (
+        for_sketching(mentions)
+        .groupBy("side")
+        .agg(sketch.alias("top"), F.count("*").alias("side_mentions"))
+        .select("side", F.inline("top").alias("keyword", "mentions"), "side_mentions")
+        .where(F.col("mentions") >= (min_share - error) * F.col("side_mentions"))
     )
-    return sketched.select(
-        "side", F.inline("top").alias("keyword", "mentions"), "side_mentions"
-    ).where(F.col("mentions") >= (min_share - error) * F.col("side_mentions"))
 
 
 def _taking_sides(reviews: DataFrame, lexicon: Lexicon, text: str) -> DataFrame:

@@ -89,12 +89,16 @@ class BatchScorer:
 
 
 def call_in_batches(model: Callable, texts: list[str | None], batch_size: int) -> list:
-    """One result of ``model`` per text, and None for each None."""
-    results = []
-    for batch in itertools.batched((text for text in texts if text is not None), batch_size):
+    """One result of ``model`` per text, and None for each None.
+
+    A text that repeats is passed once, and texts of similar length share a batch, because a neural
+    model pads all of a batch to its longest.
+    """
+    distinct = dict.fromkeys(text for text in texts if text is not None)
+    results = {}
+    for batch in itertools.batched(sorted(distinct, key=len), batch_size):
         answers = list(model(list(batch)))
         if len(answers) != len(batch):
             raise ValueError(f"The model returned {len(answers)} results for {len(batch)} texts")
-        results.extend(answers)
-    in_order = iter(results)
-    return [None if text is None else next(in_order) for text in texts]
+        results.update(zip(batch, answers))
+    return [results.get(text) for text in texts]

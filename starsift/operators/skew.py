@@ -10,9 +10,9 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_PIECES_PER_SHUFFLE_PARTITION = 2
-_MAX_HOT_KEYS = 1000
-_SKETCH_COUNTERS = 20_000
+_MAX_PIECES = 1000
+_COUNTERS_PER_PIECE = 16
+_SKETCHING_TASKS = 2000
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -36,16 +36,24 @@ def on_all_cores(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores(scan)) if splits_per_core(scan) < 1 else scan
 
 
+def for_sketching(rows: DataFrame) -> DataFrame:
+    """The same rows in a number of tasks that does not grow with them, without a shuffle.
+
+    Every task hands in a whole sketch, and one task has to merge all the sketches of a group.
+    """
+    return rows.coalesce(max(cores(rows), _SKETCHING_TASKS))
+
+
 def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> Column:
     """A test for the keys, a thousand at most, that alone would fill half a shuffle partition.
 
     They are found in one pass over the key columns with a sketch of fixed size. Without any, the
     test is a constant, and Spark drops the branch of the plan that it guards.
     """
-    fingerprint = F.xxhash64(*keys)
-    pieces = min(shuffle_partitions(rows) * _PIECES_PER_SHUFFLE_PARTITION, _MAX_HOT_KEYS)
-    sketch = F.call_function("approx_top_k", fingerprint, F.lit(pieces), F.lit(_SKETCH_COUNTERS))
-    leaders, all_rows = rows.agg(sketch, F.count("*")).first()
+    fingerprint, pieces = F.xxhash64(*keys), _pieces(rows)
+    counters = pieces * _COUNTERS_PER_PIECE
+    sketch = F.call_function("approx_top_k", fingerprint, F.lit(pieces), F.lit(counters))
+    leaders, all_rows = for_sketching(rows).agg(sketch, F.count("*")).first()
     hot = [key for key, count in leaders if count * pieces > all_rows]
     return fingerprint.isin(hot) if hot else F.lit(False)
 
@@ -55,12 +63,17 @@ def range_bounds(rows: DataFrame, column: str, ranges: int) -> list[float]:
     fractions = [step / ranges for step in range(1, ranges)]
     if not fractions:
         return []
-    return sorted(set(rows.approxQuantile(column, fractions, relativeError=0.1 / ranges)))
+    bounds = for_sketching(rows).approxQuantile(column, fractions, relativeError=0.1 / ranges)
+    return sorted(set(bounds))
 
 
 def with_slice(rows: DataFrame, column: str) -> DataFrame:
     """Add ``slice``, which never decreases with ``column`` and is the same for equal values."""
-    pieces = shuffle_partitions(rows) * _PIECES_PER_SHUFFLE_PARTITION
-    bounds = range_bounds(rows, column, pieces) or [0.0]
+    bounds = range_bounds(rows, column, _pieces(rows)) or [0.0]
     slicer = Bucketizer(splits=[-math.inf, *bounds, math.inf], inputCol=column, outputCol="slice")
     return slicer.transform(rows).withColumn("slice", F.col("slice").cast("int"))
+
+
+def _pieces(rows: DataFrame) -> int:
+    """Into how many even pieces work should fall."""
+    return min(2 * shuffle_partitions(rows), _MAX_PIECES)

@@ -32,7 +32,7 @@ class WordTable:
     """
 
     def __init__(self, entries: DataFrame, max_inline: int = MAX_INLINE_ENTRIES):
-        self._entries = entries.toDF("_word", "_value")
+        self._entries = entries.toDF("_word", "_value").dropna()
         rows = self._entries.withColumn("_hash", F.hash("_word")).limit(max_inline + 1).toArrow()
         self._value_of = self._inline(rows) if len(rows) <= max_inline else None
 
@@ -85,7 +85,8 @@ class WordTable:
         # Spark searches a map entry by entry, so the table is spread over many tiny maps.
         buckets = [{} for _ in range(len(rows) // _ENTRIES_PER_BUCKET + 1)]
         for word, value, word_hash in zip(*rows.to_pydict().values()):
-            buckets[word_hash % len(buckets)][word] = value
+            if buckets[word_hash % len(buckets)].setdefault(word, value) != value:
+                raise InputError(f"The word list gives '{word}' two different values")
         value_type = self._entries.schema["_value"].dataType.simpleString()
         table = F.from_json(F.lit(json.dumps(buckets)), f"array<map<string, {value_type}>>")
         return lambda word: table[F.pmod(F.hash(word), F.lit(len(buckets)))][word]

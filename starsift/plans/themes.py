@@ -3,14 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.jobs.themes import theme_exports, write_theme_terms
+from starsift.jobs.themes import (
+    label_with_saved_themes,
+    save_common_themes,
+    theme_exports,
+    write_theme_terms,
+)
 from starsift.operators import tfidf
 from starsift.operators.lemmas import clean_documents, require_documents
 from starsift.operators.summaries import having
 from starsift.operators.themes import (
     SEED,
     THEMES,
-    ThemeModel,
     fit_themes,
     sentiment_by_theme,
     sweep_theme_counts,
@@ -88,15 +92,10 @@ def theme_examples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assign_saved_themes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The theme of every fetched record, from a saved model of the archive."""
-    folder = new_folder(spark, "theme-model")
-    fitted, _ = fit_themes(_documents(spark, data_dir), _KEY)
-    fitted.save(folder)
-    model = ThemeModel.load(spark, folder)
-    records = read_texts(spark, data_dir, "raw_reviews")
-    landed = clean_documents(records, inputs.lemmatizer(spark, data_dir), "content")
-    return model.assign(model.vectorize(landed)).select(
-        "ingest_seq", F.size("positions").alias("known_terms"), "theme", "distance"
-    )
+    folder, lemmatizer = new_folder(spark, "theme-model"), inputs.lemmatizer(spark, data_dir)
+    save_common_themes(read_texts(spark, data_dir, "scored_reviews"), lemmatizer, folder)
+    records = read_texts(spark, data_dir, "raw_reviews").select("ingest_seq", "content")
+    return label_with_saved_themes(records, lemmatizer, folder).drop("content")
 
 
 def theme_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starsift.filesystem import require_unused
 from starsift.functions.naming import app_folder
 from starsift.operators.skew import has_hot_key, shuffle_partitions
 from starsift.scratch import materialize
@@ -93,6 +94,7 @@ def report_skipped(skipped: DataFrame, folder: str) -> DataFrame:
 
 
 def write_parquet(rows: DataFrame, folder: str) -> DataFrame:
-    """Write a new Parquet table and return it as written."""
-    rows.write.parquet(folder)
+    """Write a Parquet table to a new or empty folder and return it as written."""
+    require_unused(rows.sparkSession, folder)
+    rows.write.mode("append").parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

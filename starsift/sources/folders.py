@@ -3,9 +3,10 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamReader
 
 from starsift.errors import InputError
 from starsift.filesystem import Location
@@ -13,10 +14,9 @@ from starsift.functions.naming import given_name
 
 log = logging.getLogger(__name__)
 
-_BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
+_Reader = DataFrameReader | DataStreamReader
 
-# By default a stream overlooks a file that is moved in with a time more than a week old.
-_WATCHING = {"maxFileAge": "36500d"}
+_BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 
 
 def read_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
@@ -35,9 +35,9 @@ def read_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     return files
 
 
-def watch_files(spark: SparkSession, folder: str) -> DataFrame:
+def watch_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """``read_files`` as a stream that delivers each new file once."""
-    return _whole_files(spark.readStream.options(**_WATCHING), *existing_paths(spark, folder))
+    return _whole_files(_watcher(spark, folder, files_per_batch), folder)
 
 
 def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
@@ -45,15 +45,19 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     return _lines(spark.read, existing_paths(spark, paths))
 
 
-def watch_lines(spark: SparkSession, folder: str) -> DataFrame:
+def watch_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """``read_lines`` as a stream that delivers the lines of each new file once."""
-    return _lines(spark.readStream.options(**_WATCHING), *existing_paths(spark, folder))
+    return _lines(_watcher(spark, folder, files_per_batch), folder)
+
 
+def watch_parquet(
+    spark: SparkSession, folder: str, schema: T.StructType, files_per_batch: int | None = None
+) -> DataFrame:
+    """A stream that delivers the rows of each new Parquet file in a folder or pattern once.
 
-def watch_parquet(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
-    """A stream that delivers the rows of each new Parquet file in a folder or pattern once."""
-    reader = spark.readStream.options(**_WATCHING).schema(schema)
-    return reader.parquet(*existing_paths(spark, folder))
+    With ``files_per_batch``, a backlog is committed in steps, oldest files first.
+    """
+    return _watcher(spark, folder, files_per_batch).schema(schema).parquet(folder)
 
 
 def existing_paths(spark: SparkSession, paths: str | Sequence[str]) -> list[str]:
@@ -65,14 +69,21 @@ def existing_paths(spark: SparkSession, paths: str | Sequence[str]) -> list[str]
     return paths
 
 
-def _whole_files(reader, paths) -> DataFrame:
+def _watcher(spark: SparkSession, folder: str, files_per_batch: int | None) -> DataStreamReader:
+    existing_paths(spark, folder)
+    # By default a stream overlooks a file that is moved in with a time more than a week old.
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
+def _whole_files(reader: _Reader, paths: str | list[str]) -> DataFrame:
     return reader.load(paths, "binaryFile", _BINARY_FILE, recursiveFileLookup=True).select(
         _file_name().alias("file_name"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("body"),
     )
 
 
-def _lines(reader, paths) -> DataFrame:
+def _lines(reader: _Reader, paths: str | list[str]) -> DataFrame:
     return reader.text(paths, recursiveFileLookup=True).select(
         _file_name().alias("file_name"),
         F.make_valid_utf8("value").alias("raw_line"),

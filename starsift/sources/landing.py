@@ -1,6 +1,8 @@
 """The landing zone: JSON Lines as the store's fetcher leaves them, good and bad."""
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -12,6 +14,8 @@ from starsift.schemas import RAW_REVIEWS
 from starsift.scratch import materialize
 from starsift.sources.folders import existing_paths, read_lines
 
+log = logging.getLogger(__name__)
+
 RECORD, BLANK, CORRUPT, NO_APP = "record", "blank", "not one JSON object", "no app_id"
 
 # The keys of a landed record. app_id keeps its JSON type, because only a string names an app;
@@ -66,9 +70,13 @@ def typed_records(parsed: DataFrame) -> DataFrame:
     )
 
 
+def is_rejected() -> Column:
+    return ~F.col("kind").isin(RECORD, BLANK)
+
+
 def rejected_lines(parsed: DataFrame) -> DataFrame:
     """The lines that hold something other than a record, with the reason."""
-    return parsed.where(~F.col("kind").isin(RECORD, BLANK)).select(
+    return parsed.where(is_rejected()).select(
         "file_name", F.col("kind").alias("reason"), "raw_line"
     )
 
@@ -124,11 +132,14 @@ def read_parquet_records(spark: SparkSession, path: str) -> DataFrame:
 def read_json_records(spark: SparkSession, path: str) -> DataFrame:
     """Landed records in JSON Lines, numbered by file time, file name and line.
 
-    The numbering is written down once, so that it cannot change when a task is repeated.
+    The numbering is written down once, so that it cannot change when a task is repeated; it holds
+    for this run only. Lines that are no record are left out with a warning.
     """
     lines = read_lines(spark, path).withColumn("position", F.monotonically_increasing_id())
     in_order = lines.orderBy("landed_at", "file_name", "split_start", "position").withColumns(
         {"ingest_seq": F.monotonically_increasing_id(), "fetched_at": F.col("landed_at")}
     )
-    records = parse_lines(in_order).where(F.col("kind") == RECORD)
-    return materialize(records.select(*RAW_REVIEWS.names))
+    parsed = materialize(parse_lines(in_order).select("kind", *RAW_REVIEWS.names))
+    if rejected := parsed.where(is_rejected()).count():
+        log.warning("%d lines in %s are no record; the ingest job lists them", rejected, path)
+    return parsed.where(F.col("kind") == RECORD).drop("kind")

@@ -72,7 +72,7 @@ def keep_bias_warnings(
     measures = bias.bias_measures(scored.withColumn("review_month", month_of("review_date")), key)
 
     def apply(change: Transaction, all_groups: DataFrame) -> None:
-        fired = bias.check_rows(all_groups).where("fired")
+        fired = bias.warning_rows(all_groups)
         change.replace(BIAS_WARNINGS, fired.select(*key, "check_name", "measured", "reviews"))
 
     return commit_batches(measures, store, BIAS_WARNINGS, apply, interval, "complete")

@@ -3,7 +3,7 @@
 import json
 import math
 import sys
-from datetime import date
+from datetime import date, timedelta
 from types import SimpleNamespace
 
 import numpy as np
@@ -100,12 +100,19 @@ def test_contextual_lemmas_leave_out_short_words_and_stop_words(monkeypatch):
     assert SpacyLemmas()(["The APPS go 24/7-ups", "123"]) == [["app", "up"], []]
 
 
-def test_the_newest_fifth_is_held_out(spark):
-    days = [None, None, *[date(2024, 1, 1)] * 7, date(2024, 1, 2), *[date(2024, 1, 3)] * 2]
+@pytest.mark.parametrize(("dated", "held_out"), [(0, 0), (4, 0), (5, 1), (9, 1), (15, 3), (35, 7)])
+def test_at_most_the_newest_fifth_is_held_out(spark, dated, held_out):
+    days = [date(2024, 1, 1) + timedelta(number) for number in range(dated)]
+    examples = frame(spark, SCORED_REVIEWS, [{"review_date": day} for day in [None, None, *days]])
+    training, testing = split_by_date(examples)
+    assert values_of(testing, "review_date") == [(day,) for day in days[dated - held_out :]]
+    assert training.count() == 2 + dated - held_out
+
+
+def test_a_day_is_not_cut_in_two(spark):
+    days = [*[date(2024, 1, 1)] * 7, *[date(2024, 1, 2)] * 2, date(2024, 1, 3)]
     examples = frame(spark, SCORED_REVIEWS, [{"review_date": day} for day in days])
-    training, held_out = split_by_date(examples)
-    assert (training.count(), values_of(held_out, "review_date")) == (10, [(days[-1],)] * 2)
-    assert split_by_date(examples.where("review_date IS NULL"))[1].count() == 0
+    assert values_of(split_by_date(examples)[1], "review_date") == [(days[-1],)]
 
 
 def test_the_classifier_is_right_on_most_held_out_reviews(spark, sample_dir, tmp_path):
@@ -158,3 +165,13 @@ def test_a_learned_lexicon_can_score(spark, sample_dir, tmp_path):
     learned = Lexicon(spark.read.parquet(f"{tmp_path}/learned"))
     praise, blame = rows_of(learned.measure(reviews_of(spark, "great", "worst")))
     assert praise["polarity"] > 0 > blame["polarity"]
+
+
+def test_a_lexicon_must_not_contradict_itself(spark):
+    def entries(*values):
+        return spark.createDataFrame([("good", value) for value in values], ["term", "polarity"])
+
+    harmless = Lexicon(entries(0.5, None, 0.5))
+    assert harmless.measure(reviews_of(spark, "good")).first().polarity == 0.5
+    with pytest.raises(InputError, match="'good' two different values"):
+        Lexicon(entries(0.5, -0.5))
