@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starsift.errors import require_columns
 from starsift.operators.collection import REVIEW_KEY
-from starsift.operators.joins import join_lookup
+from starsift.operators.joins import join_lookup, split_off_untouched
 from starsift.operators.skew import range_bounds
 from starsift.operators.summaries import having
 from starsift.operators.versions import CURRENT_REVIEWS, apply_records
@@ -43,11 +43,12 @@ def _merge_load(load: DataFrame, store: Store) -> None:
     if earliest is None:
         return
     with store.transaction() as change:
-        current = change.read(CURRENT, CURRENT_REVIEWS)
         keyed, keyless = having(load, "review_id"), load.where(F.isnull("review_id"))
+        held = change.read(CURRENT, CURRENT_REVIEWS)
+        touched, untouched = split_off_untouched(held, keyed, REVIEW_KEY)
         merged_up_to = change.marks.get(_MERGED_UP_TO, earliest - 1)
         if earliest <= merged_up_to:
-            applied = current.select(*REVIEW_KEY, "last_seq")
+            applied = touched.select(*REVIEW_KEY, "last_seq")
             keyed = (
                 join_lookup(keyed, applied, REVIEW_KEY, "left")
                 .where(F.isnull("last_seq") | (F.col("ingest_seq") > F.col("last_seq")))
@@ -56,7 +57,7 @@ def _merge_load(load: DataFrame, store: Store) -> None:
             keyless = keyless.join(change.read(QUARANTINE), "ingest_seq", "left_anti")
         side_by_side(
             store.spark,
-            lambda: change.replace(CURRENT, apply_records(current, keyed)),
+            lambda: change.replace(CURRENT, apply_records(touched, keyed).unionByName(untouched)),
             lambda: change.append(QUARANTINE, keyless),
         )
         change.marks[_MERGED_UP_TO] = max(latest, merged_up_to)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starsift.operators.charts import Z_95
 from starsift.operators.joins import join_lookup
-from starsift.operators.skew import shuffle_partitions
+from starsift.operators.skew import cores
 from starsift.operators.summaries import SUMMARY_KEY, having
 from starsift.scratch import materialize
 
@@ -72,7 +72,7 @@ def _drawn_bands(scores: DataFrame, row_key: str, resamples: int, seed: int) ->
         *SUMMARY_KEY, "scored", F.xxhash64(F.lit(seed), *SUMMARY_KEY, block).alias("seed")
     ).agg(F.sort_array(F.collect_list("sentiment_score")).alias("values"))
     return (
-        blocks.repartition(shuffle_partitions(scores), "seed")
+        blocks.repartition(cores(scores), "seed")
         .mapInPandas(partial(_sums_of_resamples, resamples), blocks.schema)
         .select(*SUMMARY_KEY, "scored", F.posexplode("values").alias("resample", "block_sum"))
         .groupBy(*SUMMARY_KEY, "resample")

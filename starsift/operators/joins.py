@@ -10,6 +10,9 @@ from starsift.operators.skew import has_hot_key
 # Rows of a few names and numbers each: some tens of megabytes at most.
 MAX_BROADCAST_ROWS = 100_000
 
+# Eight bytes each, or some tens of megabytes as a hash table.
+MAX_BROADCAST_HASHES = 1_000_000
+
 
 def is_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
     """Whether a table has at most ``max_rows`` rows. The scan stops as soon as it finds more."""
@@ -39,3 +42,21 @@ def join_lookup(
     is_hot = has_hot_key(rows, keys)
     in_place = rows.where(is_hot).join(F.broadcast(table.where(is_hot)), keys, how)
     return in_place.unionByName(rows.where(~is_hot).join(table, keys, how))
+
+
+def split_off_untouched(
+    stored: DataFrame,
+    arriving: DataFrame,
+    keys: Sequence[str],
+    max_rows: int = MAX_BROADCAST_HASHES,
+) -> tuple[DataFrame, DataFrame]:
+    """The ``stored`` rows that may share a key with an ``arriving`` one, and those that cannot.
+
+    This keeps a large table out of the shuffle that merges a small load into it. If more than
+    ``max_rows`` arrive, no row is ruled out. Null keys count as equal.
+    """
+    if not is_small(arriving, max_rows):
+        return stored, stored.limit(0)
+    arrived = F.broadcast(arriving.select(F.xxhash64(*keys).alias("_arrived")))
+    may_match = F.xxhash64(*keys) == F.col("_arrived")
+    return stored.join(arrived, may_match, "semi"), stored.join(arrived, may_match, "anti")

@@ -10,6 +10,7 @@ limited, and the same documents always give the same clusters.
 import logging
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -43,16 +44,36 @@ _MAX_BROADCAST_BYTES = 64 << 20
 _BLOCKS_PER_FILE = 64
 
 _MODEL_KEY = ["corpus", "clusters"]
-# A model in training: the centres last measured, what they gathered, and the centres to try next.
-_MODEL = (
-    "corpus string, clusters int, settled boolean, centres array<array<double>>, "
-    "documents array<long>, inertia array<double>, proposed array<array<double>>"
-)
-# ``totals`` holds, cluster after cluster, its documents, their inertia and their vectors' sum.
-_TOTALS = (
-    "corpus string, clusters int, totals array<double>, moved long, "
-    "far_gap double, far_point array<double>"
-)
+
+
+class _Model(NamedTuple):
+    """A model in training: the centres last measured, what they gathered, and those to try next."""
+
+    settled: bool
+    centres: list[np.ndarray] | None = None
+    documents: np.ndarray | None = None
+    inertia: np.ndarray | None = None
+    proposed: list[np.ndarray] | None = None
+
+    COLUMNS = (
+        "settled boolean, centres array<array<double>>, documents array<long>, "
+        "inertia array<double>, proposed array<array<double>>"
+    )
+
+
+class _Measured(NamedTuple):
+    """What a model's proposed centres gather.
+
+    ``totals`` holds, cluster after cluster, its documents, their inertia and their vectors' sum.
+    ``moved`` documents changed cluster. ``far_point`` is the vector farthest from its centre.
+    """
+
+    totals: np.ndarray
+    moved: int
+    far_gap: float
+    far_point: np.ndarray
+
+    COLUMNS = "totals array<double>, moved long, far_gap double, far_point array<double>"
 
 
 def fit_clusters(
@@ -159,7 +180,7 @@ def _starting_models(
         .withColumn("clusters", F.explode(F.lit(list(cluster_counts))))
         .repartition(cores(blocks))
     )
-    return _map_rows(samples, partial(_start, dimensions, seed), _MODEL)
+    return _map_rows(samples, partial(_start, dimensions, seed), _Model.COLUMNS)
 
 
 def _improve(models: DataFrame, blocks: DataFrame, clusters: int, dimensions: int) -> DataFrame:
@@ -167,7 +188,7 @@ def _improve(models: DataFrame, blocks: DataFrame, clusters: int, dimensions: in
     limit = broadcast_limit(2 * clusters, dimensions)
     paired = join_lookup(blocks, models, "corpus", max_rows=limit)
     measured = (
-        _map_rows(paired, partial(_measure, dimensions), _TOTALS)
+        _map_rows(paired, partial(_measure, dimensions), _Measured.COLUMNS)
         .groupBy(*_MODEL_KEY)
         .agg(
             vector_to_array(Summarizer.sum(array_to_vector(F.col("totals")))).alias("totals"),
@@ -176,51 +197,53 @@ def _improve(models: DataFrame, blocks: DataFrame, clusters: int, dimensions: in
         )
         .select(*_MODEL_KEY, "totals", "moved", "farthest.*")
     )
-    return _map_rows(measured.join(models, _MODEL_KEY), _advance, _MODEL)
+    return _map_rows(measured.join(models, _MODEL_KEY), _advance, _Model.COLUMNS)
 
 
-def _map_rows(rows: DataFrame, step: Callable[[tuple], tuple], schema: str) -> DataFrame:
+def _map_rows(rows: DataFrame, step: Callable[[tuple], tuple], columns: str) -> DataFrame:
     """Each row, a whole block or model, becomes its model's key followed by ``step(row)``."""
 
     def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield pd.DataFrame((row.corpus, row.clusters, *step(row)) for row in batch.itertuples())
 
-    return rows.mapInPandas(apply, schema)
+    return rows.mapInPandas(apply, f"corpus string, clusters int, {columns}")
 
 
-def _start(dimensions: int, seed: int, row) -> tuple:
-    """A first ``_MODEL``. It is already settled if the block is the whole corpus."""
+def _start(dimensions: int, seed: int, row) -> _Model:
+    """A first model from one block. It is already settled if the block is the whole corpus."""
     block = VectorBlock(row.lengths, row.positions, row.weights, dimensions)
     centres = block.starting_centres(row.clusters, seed)
     labels, gaps = block.nearest(centres)
     is_complete = len(centres) == row.clusters or not gaps.any()
     if row.blocks == 1 and is_complete and np.array_equal(centres, block.means(centres)):
-        return True, list(centres), np.bincount(labels), np.bincount(labels, gaps), None
-    return False, None, None, None, list(centres)
+        sizes, inertia = np.bincount(labels), np.bincount(labels, gaps)
+        return _Model(settled=True, centres=list(centres), documents=sizes, inertia=inertia)
+    return _Model(settled=False, proposed=list(centres))
 
 
-def _measure(dimensions: int, row) -> tuple:
-    """One block's ``_TOTALS`` for the proposed centres."""
+def _measure(dimensions: int, row) -> _Measured:
+    """Try a model's proposed centres on one block."""
     block = VectorBlock(row.lengths, row.positions, row.weights, dimensions)
     labels, gaps = block.nearest(row.proposed)
     earlier = labels if row.centres is None else block.nearest(row.centres)[0]
     sizes, sums = block.totals(labels, len(row.proposed))
     totals = np.column_stack([sizes, np.bincount(labels, gaps, len(sizes)), sums])
-    return totals.ravel(), np.sum(labels != earlier), gaps.max(), block.point(gaps.argmax())
+    moved = np.count_nonzero(labels != earlier)
+    return _Measured(totals.ravel(), moved, gaps.max(), block.point(gaps.argmax()))
 
 
-def _advance(row) -> tuple:
-    """The next ``_MODEL``, given the ``_TOTALS`` of all blocks."""
+def _advance(row) -> _Model:
+    """The next model, from the present one and what was measured on all its blocks."""
     totals = row.totals.reshape(len(row.proposed), -1)
     sizes, inertia, sums = totals[:, 0].round().astype(np.int64), totals[:, 1], totals[:, 2:]
     if _barely_differ(row) and row.moved <= MAX_MOVED_SHARE * sizes.sum():
-        return True, list(row.centres), row.documents, row.inertia, None
+        return _Model(True, list(row.centres), row.documents, row.inertia)
     means = list((sums[sizes > 0] / sizes[sizes > 0, None]).round(_CENTRE_DECIMALS))
     # A cluster may run empty, or the first block may lack the corpus's rare vectors.
     if len(means) < row.clusters and row.far_gap > 0:
         means.append(row.far_point)
-    return False, list(row.proposed), sizes, inertia, means
+    return _Model(False, list(row.proposed), sizes, inertia, proposed=means)
 
 
 def _barely_differ(model) -> bool:

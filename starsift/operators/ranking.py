@@ -5,16 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starsift.operators.joins import is_small
+from starsift.operators.joins import MAX_BROADCAST_HASHES, split_off_untouched
 from starsift.operators.skew import cores
 
 # Up to this many rows of a group, per wave of input tasks, may meet in one task.
 _ONE_STEP_ROWS = 100_000
 _LANES = 256
 
-# Eight bytes each, or some tens of megabytes as a hash table.
-_MAX_BROADCAST_HASHES = 1_000_000
-
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], arrival: str) -> DataFrame:
     """Keep the row with the lowest ``arrival`` per key, adding the key's number of ``copies``.
@@ -36,17 +33,15 @@ def first_unseen(
     stored: DataFrame,
     keys: Sequence[str],
     arrival: str,
-    max_broadcast: int = _MAX_BROADCAST_HASHES,
+    max_broadcast: int = MAX_BROADCAST_HASHES,
 ) -> DataFrame:
     """The row with the lowest ``arrival`` of every key that ``stored`` does not hold.
 
     One aggregation does the work of removing repeats and of an anti join, with null keys equal.
     Up to ``max_broadcast`` arriving rows, stored keys that cannot match are dropped at the scan.
     """
-    known = stored.select(*keys, F.lit(True).alias("_known"))
-    if is_small(rows, max_broadcast):
-        arrived = F.broadcast(rows.select(F.xxhash64(*keys).alias("_arrived")))
-        known = known.join(arrived, F.xxhash64(*keys) == F.col("_arrived"), "left_semi")
+    touched, _ = split_off_untouched(stored.select(*keys), rows, keys, max_broadcast)
+    known = touched.withColumn("_known", F.lit(True))
     others = [name for name in rows.columns if name not in keys]
     return (
         rows.unionByName(known, allowMissingColumns=True)

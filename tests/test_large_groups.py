@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starsift.operators import ranking, tfidf
-from starsift.operators.joins import has_rows, is_small, join_lookup
+from starsift.operators.joins import has_rows, is_small, join_lookup, split_off_untouched
 from starsift.operators.lemmas import TableLemmatizer, clean_documents
 from starsift.operators.polarity import Lexicon
 from starsift.operators.quantiles import exact_quantiles
@@ -69,6 +69,13 @@ def test_lookup_in_a_large_table_equals_a_plain_join(spark, skewed, how):
     assert_same_table(joined.toArrow(), skewed.join(table, "key", how).toArrow())
 
 
+@pytest.mark.parametrize(("max_rows", "ruled_out"), [(999, 0), (1000, 2000)])
+def test_a_small_load_rules_out_the_rows_it_cannot_touch(skewed, max_rows, ruled_out):
+    touched, untouched = split_off_untouched(skewed, skewed.where("key = 'hot'"), ["key"], max_rows)
+    assert (touched.where("key = 'hot'").count(), untouched.count()) == (1000, ruled_out)
+    assert values_of(touched.union(untouched)) == values_of(skewed)
+
+
 def test_first_row_and_copies_per_key(skewed):
     firsts = values_of(ranking.first_per_key(skewed, ["key"], "seq"), "key", "seq", "copies")
     assert set(firsts) == {(key, min(seqs), len(seqs)) for key, seqs in by_key("seq").items()}
