@@ -142,10 +142,12 @@ def _backfill(spark: SparkSession, given: Namespace) -> None:
 
 
 def _compact(spark: SparkSession, given: Namespace) -> None:
-    """Rewrite the tables that many small loads have scattered over many folders."""
-    with Store(spark, given.store).transaction() as change:
+    """Rewrite the tables that small loads have scattered, and list the folders no longer used."""
+    store = Store(spark, given.store)
+    with store.transaction() as change:
         for table in change.names():
             change.compact(table)
+    print("\n".join(store.unused_folders()))
 
 
 def _train(spark: SparkSession, given: Namespace) -> None:

@@ -28,6 +28,11 @@ class Location:
         """Whether the path is free or an empty folder."""
         return not self.exists() or not self._fs.listStatusIterator(self._path).hasNext()
 
+    def children(self) -> list[str]:
+        """The names in a folder; none if it does not exist."""
+        entries = self._fs.listStatus(self._path) if self.exists() else ()
+        return [entry.getPath().getName() for entry in entries]
+
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:

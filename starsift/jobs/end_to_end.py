@@ -49,7 +49,8 @@ class EndToEnd:
     def run(self, store: Store) -> DataFrame:
         """Run the stages that ``store`` has not finished, and return the ``overview``.
 
-        A stage's tables are committed together with the note that it is finished.
+        A stage's tables are committed together with the note that it is finished. A store thus
+        holds one run; new records need a new store.
         """
         stages: dict[str, Callable[[Transaction], None]] = {
             "export": self._export,

@@ -17,6 +17,8 @@ NEGATIONS = ("no", "not", "never")
 # Rounding keeps the order of summation from moving a review across a threshold.
 POLARITY_DECIMALS = 9
 
+MEASURES = ("words", "matched_words", "negated_words", "polarity")
+
 
 class Lexicon:
     """A table of ``term`` and ``polarity``, ready to measure any number of batches or streams."""

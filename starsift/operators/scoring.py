@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starsift.errors import require_columns
 from starsift.functions.text import has_text
-from starsift.operators.polarity import Lexicon
+from starsift.operators.polarity import MEASURES, Lexicon
 from starsift.schemas import NEGATIVE, POSITIVE
 
 BATCH_SIZE = 32
@@ -53,11 +53,19 @@ class LexiconScorer:
 
     def predict(self, reviews: DataFrame, text: str) -> DataFrame:
         polarity = F.col("polarity")
-        return self._lexicon.measure(reviews, text, self._negation).withColumns(
-            {
-                "sentiment_label": F.when(polarity >= 0, POSITIVE).otherwise(NEGATIVE),
-                "confidence": (1 + F.abs(polarity)) / 2,
-            }
+        verdict = {
+            "sentiment_label": F.when(polarity >= 0, POSITIVE).otherwise(NEGATIVE),
+            "confidence": (1 + F.abs(polarity)) / 2,
+        }
+        # Columns of the caller that are named like the lexicon's measures step aside meanwhile.
+        aside = {name: f"_own_{name}" for name in MEASURES}
+        return (
+            self._lexicon.measure(
+                reviews.withColumnsRenamed(aside), aside.get(text, text), self._negation
+            )
+            .withColumns(verdict)
+            .drop(*MEASURES)
+            .withColumnsRenamed({own: name for name, own in aside.items()})
         )
 
 

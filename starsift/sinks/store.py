@@ -45,6 +45,20 @@ class Store:
         if after != before and not self._commit_file(version + 1).publish_text(after):
             raise ConcurrentWriteError(f"{self.path} was changed by another writer; run again")
 
+    def unused_folders(self) -> list[str]:
+        """What replaced versions and stopped jobs have left behind.
+
+        These folders can be expired at a time when no job is reading or writing the store.
+        """
+        latest = self.snapshot()
+        in_use = {folder for table in latest.names() for folder in latest.folders(table)}
+        written = {
+            f"{self.path}/{table}/{name}"
+            for table in latest.names()
+            for name in Location(self.spark, f"{self.path}/{table}").children()
+        }
+        return sorted(written - in_use)
+
     def _commit_file(self, version: int) -> Location:
         return Location(self.spark, f"{self.path}/commits/{version:012d}.json")
 
@@ -76,7 +90,7 @@ class Snapshot:
         return sorted(self._tables)
 
     def folders(self, table: str) -> list[str]:
-        """Where the table's files lie. Folders that no table lists may be expired."""
+        """Where the table's files lie."""
         listed = self._tables[table]["folders"] if table in self._tables else []
         return [name if ":/" in name else f"{self._store.path}/{name}" for name in listed]
 

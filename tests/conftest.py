@@ -26,6 +26,7 @@ def spark(tmp_path_factory):
             # Short queries end before the JVM's optimizing compiler would pay off.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.ui.retainedExecutions": "10",
+            "spark.default.parallelism": "4",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Pacific/Auckland",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),

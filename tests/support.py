@@ -87,7 +87,9 @@ def selected_names(request) -> list[str]:
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
         for name in TABLES:
-            database.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+            table = Path(data_dir, f"{name}.parquet")
+            files = table / "*.parquet" if table.is_dir() else table
+            database.read_parquet(str(files)).create_view(name)
         return database.sql(sql).to_arrow_table()
 
 

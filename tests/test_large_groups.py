@@ -133,7 +133,7 @@ def test_the_records_of_a_dominant_file_are_spread(spark):
     files = files_frame(spark, {"large.csv": "Rating\n" + "5\n" * 4000, "small.csv": "Rating\n1"})
     tasks = spread_records(files, parse_files).groupBy(F.spark_partition_id()).count()
     sizes = [size for _, size in values_of(tasks)]
-    assert sum(sizes) == 4001 and max(sizes) < 1000
+    assert sum(sizes) == 4001 and max(sizes) < 1.5 * 4000 / spark.sparkContext.defaultParallelism
 
 
 def test_scoring_needs_no_shuffle_and_splits_each_text_once(spark, sample_dir, lexicon):

@@ -58,6 +58,12 @@ def test_a_wrong_number_of_results_is_an_error(spark, answers):
         score_reviews(reviews_of(spark, "one", "two"), scorer).collect()
 
 
+def test_scoring_leaves_the_callers_columns_alone(spark, scorer):
+    reviews = spark.createDataFrame([("bad", "north")], ["words", "polarity"])
+    expected = ("bad", "north", "NEGATIVE", 0.85, -0.85)
+    assert values_of(score_reviews(reviews, scorer, "words")) == [expected]
+
+
 def test_scoring_needs_the_text_column(spark, scorer):
     with pytest.raises(InputError, match="review_text"):
         score_reviews(spark.range(1), scorer)

@@ -50,6 +50,7 @@ def test_a_reader_keeps_its_snapshot_through_many_commits(spark, store):
         change.append("a", spark.range(2, 3))
         change.compact("a")
     assert len(store.snapshot().folders("a")) == 1
+    assert spark.read.parquet(*store.unused_folders()).count() == len(store.unused_folders()) == 3
     assert (earlier.count(), store.read("a").count()) == (2, 3)
 
 

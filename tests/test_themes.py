@@ -34,6 +34,7 @@ THEME_QUERIES = (
     "assign_saved_themes",
     "theme_count_sweep",
 )
+VECTOR_COLUMNS = "corpus string, number int, positions array<int>, weights array<double>"
 
 
 def tokenizer(data_dir: str):
@@ -185,6 +186,21 @@ def test_the_sweep_measures_every_number_of_themes(results, corpus):
             assert np.linalg.norm(corpus.vectors[members].mean(axis=0) - row["centre"]) <= 0.05
 
 
+def test_passes_over_many_blocks_give_equally_good_themes(spark, corpus):
+    rows = [
+        ("all", number, np.flatnonzero(vector).tolist(), vector[vector > 0].tolist())
+        for number, vector in enumerate(corpus.vectors)
+    ]
+    stored = materialize(spark.createDataFrame(rows, VECTOR_COLUMNS))
+    dimensions, block_size = len(corpus.terms), len(rows) // 8
+    (model,) = rows_of(kmeans.fit_clusters(stored, ["number"], [5], dimensions, 42, block_size))
+    labels = distances(corpus.vectors, model["centres"]).argmin(axis=1)
+    assert model["documents"] == np.bincount(labels).tolist()
+    assert well_placed(corpus, labels).mean() >= 0.98
+    for theme, centre in enumerate(model["centres"]):
+        assert np.linalg.norm(corpus.vectors[labels == theme].mean(axis=0) - centre) <= 0.05
+
+
 def test_the_theme_job_treats_each_app_alone(spark, data_dir, tmp_path):
     files = read_table(spark, data_dir, "export_files")
     lemmatizer = inputs.lemmatizer(spark, data_dir)
@@ -258,10 +274,9 @@ def test_corpora_of_many_blocks_settle_alike_however_they_are_joined(spark, monk
         for name in vectors
         for number, vector in enumerate(vectors[name])
     ]
-    kind = "corpus string, number int, positions array<int>, weights array<double>"
 
     def fit(partitions: int) -> dict:
-        stored = materialize(spark.createDataFrame(rows, kind).repartition(partitions))
+        stored = materialize(spark.createDataFrame(rows, VECTOR_COLUMNS).repartition(partitions))
         models = kmeans.fit_clusters(stored, ["number"], [3], dimensions=3, seed=1, block_size=50)
         return {row["corpus"]: row for row in rows_of(models)}
 
