@@ -36,18 +36,11 @@ def total(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
 
 
-def squared_length(values: Column) -> Column:
-    """The squared Euclidean length of an array of doubles."""
-    return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value * value)
-
-
 def unit_length(values: Column) -> Column:
     """An array of positive doubles scaled to Euclidean length 1; an empty one stays empty."""
 
     def scaled(listed: Column) -> Column:
-        return let(
-            F.sqrt(squared_length(listed)),
-            lambda length: F.transform(listed, lambda value: value / length),
-        )
+        squares = F.aggregate(listed, F.lit(0.0), lambda so_far, value: so_far + value * value)
+        return let(F.sqrt(squares), lambda norm: F.transform(listed, lambda value: value / norm))
 
     return let(values, scaled)

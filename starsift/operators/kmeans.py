@@ -17,11 +17,11 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.functions.arrays import let, squared_length
-from starsift.operators.joins import has_rows, join_lookup
+from starsift.functions.arrays import computed_once
+from starsift.operators.joins import has_rows, is_small, join_lookup
 from starsift.operators.skew import cores
 from starsift.operators.vector_block import VectorBlock
 from starsift.scratch import materialize, temporarily
@@ -105,35 +105,43 @@ def fit_clusters(
     return reduce(DataFrame.unionByName, finished, models).drop("settled", "proposed")
 
 
-def nearest_centre(centres: Column, norms: Column) -> Column:
-    """Struct of the ``cluster`` nearest to a row's vector and its ``distance``.
+def with_nearest_centre(
+    documents: DataFrame, models: DataFrame, clusters: int, dimensions: int
+) -> DataFrame:
+    """Add the nearest ``cluster`` of each document's ``corpus`` and the ``distance`` to its centre.
 
-    ``norms`` are the ``centre_norms`` of the ``centres``.
+    ``models`` has one row per corpus; without one, both are null. Few models are broadcast. Many
+    are joined to the documents, which is much slower because every row then carries its centres.
     """
-
-    def gaps_to(entries: Column) -> Column:
-        """Per centre, the squared distance less the vector's own squared length."""
-        return F.zip_with(
-            centres,
-            norms,
-            lambda centre, norm: F.aggregate(
-                entries, norm, lambda gap, entry: gap - 2 * entry.weights * centre[entry.positions]
-            ),
-        )
-
-    def closest(gaps: Column) -> Column:
-        squared = F.greatest(F.array_min(gaps) + squared_length(F.col("weights")), F.lit(0.0))
-        return F.struct(
-            (F.array_position(gaps, F.array_min(gaps)) - 1).cast("int").alias("cluster"),
-            F.sqrt(squared).alias("distance"),
-        )
-
-    return let(let(F.arrays_zip("positions", "weights"), gaps_to), closest)
-
-
-def centre_norms(centres: Column) -> Column:
-    """The squared length of every centre."""
-    return F.transform(centres, lambda centre: squared_length(centre))
+    centres, limit = models.select("corpus", "centres"), broadcast_limit(clusters, dimensions)
+    if is_small(centres, limit):
+        few = centres.toArrow()
+        known = dict(zip(few["corpus"].to_pylist(), few["centres"].to_numpy()))
+        rows = documents.withColumn("centres", F.lit(None).cast("array<array<double>>"))
+    else:
+        known, rows = {}, join_lookup(documents, centres, "corpus", "left", limit)
+    shared = documents.sparkSession.sparkContext.broadcast(known)
+
+    @F.arrow_udf("cluster int, distance double")
+    def nearest(
+        corpus: pa.Array, joined: pa.Array, positions: pa.Array, weights: pa.Array
+    ) -> pa.Array:
+        labels, gaps = np.full(len(corpus), -1, np.int32), np.zeros(len(corpus))
+        names = corpus.to_pandas()
+        for name, members in names.groupby(names).indices.items():
+            (own,) = joined.slice(members[0], 1).to_numpy(zero_copy_only=False)
+            if (own := shared.value.get(name, own)) is not None:
+                entries = _end_to_end(positions.take(members), weights.take(members))
+                labels[members], gaps[members] = VectorBlock(*entries, dimensions).nearest(own)
+        found = [labels, np.sqrt(gaps)]
+        return pa.StructArray.from_arrays(found, ["cluster", "distance"], mask=pa.array(labels < 0))
+
+    # Spark cannot plan a Python function whose argument is an expression with nested lambdas.
+    return (
+        rows.withColumn("weights", computed_once(F.col("weights")))
+        .withColumn("_nearest", nearest("corpus", "centres", "positions", "weights"))
+        .select(*documents.columns, "_nearest.*")
+    )
 
 
 def broadcast_limit(centres: int, dimensions: int) -> int:
@@ -141,20 +149,21 @@ def broadcast_limit(centres: int, dimensions: int) -> int:
     return _MAX_BROADCAST_BYTES // (8 * centres * dimensions)
 
 
+def _end_to_end(positions: pa.Array, weights: pa.Array) -> list[np.ndarray]:
+    """Two columns of vectors as the lengths, positions and weights that a ``VectorBlock`` takes."""
+    parts = (positions.value_lengths(), positions.flatten(), weights.flatten())
+    return [part.to_numpy() for part in parts]
+
+
 def _deal_into_blocks(
     documents: DataFrame, key: Sequence[str], seed: int, block_size: int
 ) -> DataFrame:
     def pack(members: pa.Table) -> pa.Table:
         ordered = members.sort_by("lot")
         positions, weights = (ordered[name].combine_chunks() for name in ("positions", "weights"))
-        return pa.table(
-            members.select(["corpus", "blocks", "block"]).slice(0, 1).to_pydict()
-            | {
-                "lengths": [positions.value_lengths().to_numpy()],
-                "positions": [positions.flatten().to_numpy()],
-                "weights": [weights.flatten().to_numpy()],
-            }
-        )
+        entries = _end_to_end(positions, weights)
+        packed = {name: [part] for name, part in zip(("lengths", "positions", "weights"), entries)}
+        return pa.table(members.select(["corpus", "blocks", "block"])[:1].to_pydict() | packed)
 
     block_counts = materialize(
         documents.groupBy("corpus").agg(F.ceil(F.count("*") / block_size).alias("blocks"))

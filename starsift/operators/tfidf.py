@@ -15,7 +15,7 @@ from starsift.functions.text import terms
 from starsift.operators.counting import count_items
 from starsift.operators.joins import join_lookup
 from starsift.operators.ranking import top_per_group
-from starsift.operators.word_table import MAX_INLINE_ENTRIES, WordTable
+from starsift.operators.word_table import WordTable
 from starsift.scratch import materialize
 
 # Vocabulary sizes for finding keywords and for clustering, and the keywords reported.
@@ -23,6 +23,9 @@ KEYWORD_VOCABULARY = 100
 THEME_VOCABULARY = 500
 TOP_TERMS = 10
 
+# About 60 apps' vocabularies. Beyond that, joining them is faster than shipping them in the plan.
+_MAX_INLINE_TERMS = 30_000
+
 # Scores that agree to this many decimals tie, whatever order they were summed in.
 _RANKING_DECIMALS = 6
 
@@ -68,7 +71,7 @@ def with_vectors(
     documents: DataFrame,
     vocabulary: DataFrame,
     by: Sequence[str] = (),
-    max_inline: int = MAX_INLINE_ENTRIES,
+    max_inline: int = _MAX_INLINE_TERMS,
 ) -> DataFrame:
     """Add ``positions`` and ``weights``: occurrences times idf, scaled to length 1.
 

@@ -7,9 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starsift.functions.arrays import computed_once
 from starsift.operators import kmeans, tfidf
-from starsift.operators.joins import join_lookup
 from starsift.operators.ranking import top_per_group
 from starsift.operators.summaries import having, percent_positive
 from starsift.scratch import materialize
@@ -47,18 +45,11 @@ class ThemeModel:
 
     def assign(self, vectorized: DataFrame) -> DataFrame:
         """Add ``theme`` and the ``distance`` to its centre; null where the model has no themes."""
-        if self.per:
-            norms = kmeans.centre_norms(F.col("centres")).alias("norms")
-            centres = self.clusters.select(F.col("corpus").alias(self.per), "centres", norms)
-            limit = kmeans.broadcast_limit(self.themes, tfidf.THEME_VOCABULARY)
-            source = join_lookup(vectorized, centres, self.per, "left", limit)
-            nearest = kmeans.nearest_centre(F.col("centres"), F.col("norms"))
-        else:
-            source = vectorized
-            nearest = kmeans.nearest_centre(*self._constant_centres())
-        return source.withColumn("_nearest", computed_once(nearest)).select(
-            *vectorized.columns, F.col("_nearest.cluster").alias("theme"), "_nearest.distance"
+        documents = vectorized.select("*", _corpus(self.per))
+        labelled = kmeans.with_nearest_centre(
+            documents, self.clusters, self.themes, tfidf.THEME_VOCABULARY
         )
+        return labelled.select(*vectorized.columns, F.col("cluster").alias("theme"), "distance")
 
     def terms(self) -> DataFrame:
         """Every vocabulary term's ``weight`` in every theme's centre, ranked within the theme."""
@@ -101,16 +92,6 @@ class ThemeModel:
         saved = Store(spark, path).snapshot()
         return cls(saved.read("vocabulary"), saved.read("clusters"), **saved.marks)
 
-    def _constant_centres(self) -> tuple[Column, Column]:
-        """The one set of centres and their norms as constants: themes x vocabulary numbers."""
-        norms = kmeans.centre_norms(F.col("centres"))
-        found = self.clusters.select(F.to_json("centres"), F.to_json(norms)).first()
-        centres_text, norms_text = found or ("[]", "[]")
-        return (
-            F.from_json(F.lit(centres_text), "array<array<double>>"),
-            F.from_json(F.lit(norms_text), "array<double>"),
-        )
-
 
 def fit_themes(
     documents: DataFrame,

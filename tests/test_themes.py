@@ -250,7 +250,7 @@ def test_the_theme_job_needs_some_text(spark, lemmatizer, tmp_path):
         theme_exports(files, lemmatizer, str(tmp_path))
 
 
-def test_a_model_per_app_survives_saving(spark, tmp_path):
+def test_a_model_per_app_labels_alike_when_saved_or_joined(spark, tmp_path, monkeypatch):
     kind = "row_id int, app_name string, tokens array<string>"
     texts = [("a", "slow"), ("a", "login"), ("b", "slow"), ("b", "easy"), ("b", "easy")]
     known = spark.createDataFrame([(i, app, [word]) for i, (app, word) in enumerate(texts)], kind)
@@ -260,6 +260,8 @@ def test_a_model_per_app_survives_saving(spark, tmp_path):
     arriving = known.union(spark.createDataFrame([(9, "unknown app", ["slow"])], kind))
     expected = [*values_of(model.assign(vectorized), "row_id", "theme"), (9, None)]
     assert values_of(loaded.assign(loaded.vectorize(arriving)), "row_id", "theme") == expected
+    monkeypatch.setattr(kmeans, "broadcast_limit", lambda centres, dimensions: 1)
+    assert values_of(loaded.assign(loaded.vectorize(arriving)), "row_id", "theme") == expected
 
 
 def test_corpora_of_many_blocks_settle_alike_however_they_are_joined(spark, monkeypatch):
