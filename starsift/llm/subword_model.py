@@ -12,6 +12,8 @@ from starsift.llm.hashing import SpanHasher
 _ORDERS = (3, 4, 5, 6)
 _BUCKET_BITS = 31
 _GLANCE_SHIFT = _BUCKET_BITS - 17
+# Smaller bags are filled up with zero vectors, so that one chance subword cannot decide a text.
+_MIN_BAG_SIZE = 512
 
 
 def subwords(texts: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -67,7 +69,7 @@ class Vocabulary:
             cells.append((owners[near] << _BUCKET_BITS | entries)[is_listed])
         cells, counts = np.unique(np.concatenate(cells), return_counts=True)
         text, entry = np.divmod(cells, 1 << _BUCKET_BITS)
-        return Bags(len(texts), text, entry, counts / sizes[text])
+        return Bags(len(texts), text, entry, counts / np.maximum(sizes, _MIN_BAG_SIZE)[text])
 
 
 @dataclass(frozen=True)
@@ -95,8 +97,8 @@ def fit_subword_model(
     n_classes: int = 2,
     dimensions: int = 8,
     steps: int = 300,
-    learning_rate: float = 0.3,
-    penalty: float = 2e-3,
+    learning_rate: float = 0.5,
+    penalty: float = 1e-3,
     seed: int = 0,
 ) -> SubwordModel:
     """Fit vectors and softmax together by Adam on the cross-entropy of all examples.

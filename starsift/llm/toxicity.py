@@ -22,15 +22,16 @@ def train_toxicity_model(
     labels: DataFrame,
     label: str = "toxic",
     max_documents: int = 8000,
-    max_subwords: int = 2048,
-    min_evidence: float = 15.0,
+    max_subwords: int = 1024,
+    min_evidence: float = 10.83,
 ) -> SubwordModel:
     """Learn from a balanced sample of at most ``max_documents`` documents labelled 0 or 1.
 
     A few words make a long text toxic, and vectors for all the others would memorize the sample.
     So only the ``max_subwords`` subwords that tell the classes apart best get one, if their
-    G-statistic reaches ``min_evidence``. Spark counts them and makes the bags; what is collected
-    for the fit has at most ``max_documents`` * ``max_subwords`` entries, however long the texts.
+    G-statistic reaches ``min_evidence``, which chance does once in a thousand. Spark counts them
+    and makes the bags; what is collected for the fit has at most ``max_documents`` times
+    ``max_subwords`` entries, however long the texts.
 
     Null labels are not used. Without any label, every text scores 0.5.
     """
