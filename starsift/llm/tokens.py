@@ -12,9 +12,10 @@ ID_TYPE = "<u4"
 ID_BYTES = 4
 
 # Cuts a text where word-splitting tokenizers always cut: before white space that follows other
-# text, and between a Latin letter and a punctuation mark.
+# text, and between a Latin letter and a punctuation mark. "İ" is left out because its lower case
+# ends in a combining dot, which joins the punctuation.
 _STRETCH = re.compile(
-    r"\s*+[A-Za-zÀ-ÖØ-öø-ž]++(?=[ \n.,;:!?])|.+?(?:(?<=\S)(?=[ \n])|\Z)", re.DOTALL
+    r"\s*+[A-Za-zÀ-ÖØ-öø-įı-ž]++(?=[ \n.,;:!?])|.+?(?:(?<=\S)(?=[ \n])|\Z)", re.DOTALL
 )
 _PROBE = "It's  a test,\n\nof 12 cafés.\nWe'll\tsee!  \n x.y (é) ΟΔΟΣ 東京 "
 
