@@ -1,7 +1,9 @@
 """Small file operations on any file system that Spark itself can read and write."""
 
 import uuid
+from urllib.parse import quote
 
+from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import SparkSession
 
 
@@ -24,6 +26,10 @@ class Location:
         """Whether the path, read as a glob pattern, names at least one file or folder."""
         return len(self._fs.globStatus(self._path) or ()) > 0
 
+    def matches(self) -> list[str]:
+        """The qualified paths that the path names, read as a glob pattern."""
+        return [entry.getPath().toString() for entry in self._fs.globStatus(self._path) or ()]
+
     def is_unused(self) -> bool:
         """Whether the path is free or an empty folder."""
         return not self.exists() or not self._fs.listStatusIterator(self._path).hasNext()
@@ -72,3 +78,11 @@ def require_unused(spark: SparkSession, folder: str) -> None:
     """Refuse an output folder that holds files: jobs never delete or mix with earlier results."""
     if not Location(spark, folder).is_unused():
         raise FileExistsError(f"{folder} is not empty; give each run its own output folder")
+
+
+def arrow_path(qualified: str) -> tuple[FileSystem, str]:
+    """PyArrow's file system and path for a ``Location.qualified``, for use in Python workers."""
+    scheme, _, rest = qualified.partition(":")
+    if scheme == "file":
+        return LocalFileSystem(), rest
+    return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")

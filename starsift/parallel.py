@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -11,7 +12,9 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """The results of all ``actions``, in order. All have ended before an error is raised.
 
     The actions keep the caller's job group and tags, so cancelling those cancels them too.
+    Their working tables are the caller's as well.
     """
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        inheriting = (inheritable_thread_target(spark)(action) for action in actions)
+        running = [pool.submit(copy_context().run, action) for action in inheriting]
     return [action.result() for action in running]

@@ -1,14 +1,17 @@
 """Working storage in the folder that all executors share, named by ``spark.checkpoint.dir``."""
 
-import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.filesystem import TemporaryFolder
 
+# The working tables of the innermost ``working_tables`` block.
+_scope: ContextVar[list[TemporaryFolder]] = ContextVar("working_tables")
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole application runs inside one JVM."""
@@ -16,13 +19,17 @@ def is_local(spark: SparkSession) -> bool:
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder. Only a local session without one gets a temporary folder instead."""
+    """The shared folder, which a cluster must name.
+
+    A local session that names none gets a folder in its SQL warehouse, gone when it ends.
+    """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
         if not is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="starsift-"))
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        context.setCheckpointDir(TemporaryFolder(spark, warehouse).path)
         root = context.getCheckpointDir()
     return root.rstrip("/")
 
@@ -36,14 +43,39 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a shared Parquet table and continue from that table.
 
     This cuts lineage in a way that survives lost executors, and later steps get column pruning
-    and true size statistics. The table is removed when the application ends.
+    and true size statistics. The table is removed when the enclosing ``working_tables`` block
+    ends, or else with the application.
     """
-    return _write(rows, _temporary_folder(rows.sparkSession))
+    folder = _temporary_folder(rows.sparkSession)
+    _scope.get([]).append(folder)
+    return _write(rows, folder)
+
+
+def materialize_step(step: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize`` the result of ``step``, and remove the working tables that led to it."""
+    outer = _scope.get([])
+    with working_tables():
+        rows = step()
+        outer.append(folder := _temporary_folder(rows.sparkSession))
+        return _write(rows, folder)
+
+
+@contextmanager
+def working_tables() -> Iterator[None]:
+    """Remove every table that is materialized in the ``with`` block when the block ends."""
+    folders = []
+    token = _scope.set(folders)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for folder in folders:
+            folder.remove()
 
 
 @contextmanager
 def temporarily(rows: DataFrame, rows_per_file: int = 0) -> Iterator[DataFrame]:
-    """``materialize`` for the length of a ``with`` block, as a long-running stream needs it."""
+    """``materialize`` one table for the length of a ``with`` block."""
     folder = _temporary_folder(rows.sparkSession)
     try:
         yield _write(rows, folder, rows_per_file)

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from starsift.scratch import working_tables
 from starsift.sinks.store import Store, Transaction
 
 _STATE_ON_DISK = {
@@ -28,12 +29,12 @@ def commit_batches(
     """Start a query that calls ``apply`` for each micro-batch, inside one transaction.
 
     The batch's number is committed with its changes. When Spark replays a batch after a stop, that
-    number shows whether it has already taken effect.
+    number shows whether it has already taken effect. No working table outlives its batch.
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        with store.transaction() as change:
+        with working_tables(), store.transaction() as change:
             last_query, last_batch = change.marks.get(name, (query_id, -1))
             if last_query != query_id:
                 raise RuntimeError(
