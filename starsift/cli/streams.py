@@ -34,7 +34,7 @@ def _watch_landing(spark: SparkSession, given: Namespace) -> None:
 
 def _watch_exports(spark: SparkSession, given: Namespace) -> None:
     """Score each new CSV file of the export folder once."""
-    files, store = watch_files(spark, given.folder, given.batch_files), Store(spark, given.store)
+    files, store = watch_files(spark, given.folder), Store(spark, given.store)
     scorer = O.scorer(spark, given)
     landing.score_arriving_exports(files, scorer, store, given.every).awaitTermination()
 
@@ -63,16 +63,16 @@ _WATCHING = (
     {"folder": {"help": "the folder in which new files appear"}}
     | O.STORE
     | O.optional("--every", "keep running, such as '5 minutes'; by default stop when caught up")
-    | O.number("--batch-files", "files per commit, or 0 for all that are waiting", 0, least=0)
 )
+_IN_STEPS = _WATCHING | O.number("--batch-files", "files per commit, or 0 for all", 0, least=0)
 
 COMMANDS = (
-    O.Command("watch-landing", _watch_landing, _WATCHING | O.APPS),
+    O.Command("watch-landing", _watch_landing, _IN_STEPS | O.APPS),
     O.Command("watch-exports", _watch_exports, _WATCHING | O.SCORER),
     O.Command(
         "watch-records",
         _watch_records,
-        _WATCHING | _keep(_FROM_RECORDS) | O.optional("--apps", "the listed apps") | O.SCORER,
+        _IN_STEPS | _keep(_FROM_RECORDS) | O.optional("--apps", "the listed apps") | O.SCORER,
     ),
-    O.Command("watch-scored", _watch_scored, _WATCHING | _keep(_FROM_SCORED)),
+    O.Command("watch-scored", _watch_scored, _IN_STEPS | _keep(_FROM_SCORED)),
 )

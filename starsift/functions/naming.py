@@ -12,8 +12,13 @@ CSV_SUFFIX = ".csv"
 SCORED_SUFFIX = "_cleaned.csv"
 THEMED_SUFFIX = "_themed.csv"
 
+# A file is a draft while it is written. A long one continues in NAME.part-000001 and so on.
+DRAFT_SUFFIX = ".draft"
+PART_SUFFIX = r"\.part-\d{6,}$"
+
 _EXPORT_NAME = rf"(?s)\A(.+){EXPORT_INFIX}(\d{{8}}_\d{{6}})\.csv\z"
-_UNSTORABLE = r"[/:\x00]"
+_UNSTORABLE = r"[/\x00]"
+# File systems allow 255 bytes; the rest is room for a part's number.
 _MAX_NAME_BYTES = 240
 
 
@@ -59,18 +64,18 @@ def app_folder(app_name: Column | str) -> Column:
     return F.coalesce(F.concat(readable, F.lit("-"), name_digest(app_name)), F.lit("no-app"))
 
 
-def stored_name(file_name: Column) -> Column:
-    """The name under which a file is written: its own, wherever that is possible.
+def is_storable(file_name: Column | str, max_bytes: int = _MAX_NAME_BYTES) -> Column:
+    """Whether a file can have this name: it is not too long and cannot lead out of its folder."""
+    return ~F.regexp_like(file_name, F.lit(_UNSTORABLE)) & (F.octet_length(file_name) <= max_bytes)
+
 
-    Spark does not list names that begin with "_" or ".", so those characters are percent-encoded.
-    A name that is too long or could lead out of its folder is cut down and given a fingerprint.
-    """
-    is_storable = ~file_name.rlike(_UNSTORABLE) & (F.octet_length(file_name) <= _MAX_NAME_BYTES)
-    visible = F.regexp_replace(F.regexp_replace(file_name, r"\A_", "%5F"), r"\A\.", "%2E")
+def stored_name(file_name: str) -> Column:
+    """The name under which a file is written: its own, or else its end and a fingerprint."""
     ending = F.right(F.regexp_replace(file_name, _UNSTORABLE, "_"), F.lit(50))
-    return F.when(is_storable, visible).otherwise(F.concat_ws("-", F.md5(file_name), ending))
+    shortened = F.concat_ws("-", F.md5(file_name), ending)
+    return F.when(is_storable(file_name), F.col(file_name)).otherwise(shortened)
 
 
-def given_name(stored: Column) -> Column:
-    """Undo the percent-encoding of ``stored_name``."""
-    return F.regexp_replace(F.regexp_replace(stored, r"\A%5F", "_"), r"\A%2E", ".")
+def part_name(file_name: Column, part: Column) -> Column:
+    """The name of a file's part; the first, number 0, has the file's own."""
+    return F.when(part > 0, F.format_string("%s.part-%06d", file_name, part)).otherwise(file_name)

@@ -1,75 +1,74 @@
 """Files whose names come from the data, such as one scored copy per input file.
 
-Spark's writers choose file names themselves and give all files one header. Here each task streams
-its files to hidden drafts and renames them when complete, so a reader never sees half a file and
-a repeated task only writes the same file again.
+Spark's writers choose file names themselves and give all files one header. Here Spark joins each
+file's lines into one value, and Python only hands that buffer to the storage. A file is written as
+a draft and renamed when complete, so a reader never sees half of it and a repeated task only writes
+it again.
+
+So that no task has to write much, a file holds ``RECORDS_PER_PART`` records at most and continues
+in ``NAME.part-000001`` and so on, each with the header. ``sources.folders`` reads them as one.
 """
 
-import itertools
 import uuid
 from collections.abc import Iterator
 from functools import partial
-from urllib.parse import quote, urlsplit
 
 import pyarrow as pa
-from pyarrow import fs
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.filesystem import Location
+from starsift.filesystem import Location, arrow_path
+from starsift.functions import naming
 from starsift.functions.csv_text import format_row
-from starsift.functions.naming import stored_name
+
+RECORDS_PER_PART = 50_000
 
 
-def write_csv_files(records: DataFrame, folder: str) -> None:
+def write_csv_files(
+    records: DataFrame, folder: str, records_per_part: int = RECORDS_PER_PART
+) -> None:
     """Write one CSV file per ``file_name`` from ``header``, ``record_no`` and ``cells``.
 
     A row without cells stands for a file that has only its header.
     """
-    lines = records.select("file_name", "record_no", "header", format_row("cells").alias("line"))
-    is_first = F.row_number().over(Window.partitionBy("file_name").orderBy("record_no")) == 1
-    line = F.concat_ws("\n", F.when(is_first, format_row("header")), "line")
-    _write_in_order(_in_file_order(lines).select("file_name", line.alias("line")), folder)
+    parts = _joined(records.withColumn("line", format_row("cells")), records_per_part, "header")
+    with_header = F.concat(format_row("header"), F.lit("\n"), "body")
+    write_files(parts.withColumn("body", with_header), folder)
 
 
-def write_text_files(lines: DataFrame, folder: str) -> None:
+def write_text_files(
+    lines: DataFrame, folder: str, records_per_part: int = RECORDS_PER_PART
+) -> None:
     """Write one file per ``file_name`` from ``record_no`` and ``line``."""
-    _write_in_order(_in_file_order(lines).select("file_name", "line"), folder)
-
-
-def _in_file_order(rows: DataFrame) -> DataFrame:
-    named = rows.withColumn("file_name", stored_name(F.col("file_name")))
-    return named.repartition("file_name").sortWithinPartitions("file_name", "record_no")
-
-
-def _write_in_order(lines: DataFrame, folder: str) -> None:
-    try:
-        system, root = _open_folder(Location(lines.sparkSession, folder).qualified())
-    except (pa.ArrowException, OSError):
-        # Where only the JVM can reach the storage, each file becomes a folder
-        # file_name=NAME with one part, which sources.folders reads under the same name.
-        lines.write.mode("append").partitionBy("file_name").text(folder)
-    else:
-        lines.mapInArrow(partial(_write_partition, system, root), "file_name string").count()
-
-
-def _open_folder(uri: str) -> tuple[fs.FileSystem, str]:
-    scheme = urlsplit(uri).scheme
-    system, root = fs.FileSystem.from_uri(scheme + quote(uri.removeprefix(scheme), safe="/:@"))
-    system.create_dir(root)
-    return system, root
-
-
-def _write_partition(
-    system: fs.FileSystem, root: str, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-    written = []
-    for name, lines in itertools.groupby(rows, key=lambda row: row[0]):
-        draft = f"{root}/.{uuid.uuid4().hex}.draft"
-        with system.open_output_stream(draft, buffer_size=1 << 16) as stream:
-            for _, line in lines:
-                stream.write(f"{line}\n".encode())
-        system.move(draft, f"{root}/{name}")
-        written.append(name)
-    yield pa.record_batch({"file_name": pa.array(written, pa.string())})
+    write_files(_joined(lines, records_per_part), folder)
+
+
+def write_files(files: DataFrame, folder: str) -> None:
+    """Store every ``body`` under its ``file_name``, which must be one that a file can have."""
+    location = Location(files.sparkSession, folder).qualified()
+    storage, root = arrow_path(location)
+    storage.create_dir(root)
+    stored = files.select("file_name", "body").mapInArrow(partial(_store, location), "name string")
+    stored.write.format("noop").mode("append").save()
+
+
+def _joined(lines: DataFrame, records_per_part: int, *of_file: str) -> DataFrame:
+    part = F.floor(F.zeroifnull("record_no") / records_per_part).alias("part")
+    numbered = F.struct("record_no", F.concat("line", F.lit("\n")).alias("line"))
+    body = F.array_join(F.sort_array(F.collect_list(numbered))["line"], "")
+    return (
+        lines.groupBy("file_name", part)
+        .agg(body.alias("body"), *(F.first(name).alias(name) for name in of_file))
+        .withColumn("file_name", naming.part_name(naming.stored_name("file_name"), F.col("part")))
+    )
+
+
+def _store(location: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    storage, root = arrow_path(location)
+    for batch in batches:
+        for name, body in zip(batch["file_name"].to_pylist(), batch["body"]):
+            draft = f"{root}/.{uuid.uuid4().hex}{naming.DRAFT_SUFFIX}"
+            with storage.open_output_stream(draft, compression=None) as stream:
+                stream.write(body.as_buffer())
+            storage.move(draft, f"{root}/{name}")
+        yield pa.record_batch({"name": batch["file_name"]})

@@ -1,43 +1,54 @@
-"""Plain files on a file system as rows: one per file or one per line."""
+"""Plain files on a file system as rows: one per piece of a CSV file, or one per line."""
 
-import logging
-from collections.abc import Sequence
+import re
+import uuid
+from collections import Counter
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+from pyarrow.fs import FileSelector
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.datasource import DataSource, SimpleDataSourceStreamReader
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.streaming import DataStreamReader
 
 from starsift.errors import InputError
-from starsift.filesystem import Location
-from starsift.functions.naming import given_name
+from starsift.filesystem import Location, arrow_path
+from starsift.functions.naming import DRAFT_SUFFIX, PART_SUFFIX
+from starsift.sources.csv_pieces import PIECE_BYTES, read_pieces
 
-log = logging.getLogger(__name__)
+_LISTING = pa.schema({"file_name": pa.string(), "path": pa.string(), "size": pa.int64()})
 
-_Reader = DataFrameReader | DataStreamReader
 
-_BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
-
-
-def read_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """``file_name`` and ``body`` of every file in the given files, folders or patterns.
+def read_files(
+    spark: SparkSession, paths: str | Sequence[str], piece_bytes: int = PIECE_BYTES
+) -> DataFrame:
+    """Every file in the given files, folders or patterns, in the pieces of ``csv_pieces``.
 
-    Outputs and logs go by a file's name, so two files must not share one. Spark does not list
-    files of zero bytes, or those whose name begins with "." or "_".
+    Spark's own listing leaves out empty files and names that begin with "." or "_", so the folders
+    are listed and read through PyArrow. Outputs and logs go by a file's name, so two files must not
+    share one.
     """
-    paths = existing_paths(spark, paths)
-    for path in paths:
-        if Location(spark, f"{path}/_*.csv").matches_anything():
-            log.warning("Spark cannot see the files _*.csv in %s; write their '_' as '%%5F'", path)
-    files = _whole_files(spark.read, paths)
-    if shared := files.groupBy("file_name").count().where(F.col("count") > 1).first():
-        raise InputError(f"More than one input file is named {shared.file_name}")
-    return files
+    found = (Location(spark, path).matches() for path in existing_paths(spark, paths))
+    listed = {file for matches in found for match in matches for file in _list(match)}
+    for name, copies in Counter(path.rpartition("/")[2] for _, path, _ in listed).most_common(1):
+        if copies > 1:
+            raise InputError(f"More than one input file is named {name}")
+    listing = pa.Table.from_struct_array(pa.array(sorted(listed), pa.struct(_LISTING)))
+    return read_pieces(spark.createDataFrame(listing), piece_bytes)
 
 
-def watch_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """``read_files`` as a stream that delivers each new file once."""
-    return _whole_files(_watcher(spark, folder, files_per_batch), folder)
+def watch_files(spark: SparkSession, folder: str) -> DataFrame:
+    """A stream of the ``file_name``, ``path`` and ``size`` of the files that appear in a folder.
+
+    Every start names all files once more, so a consumer must skip those that it has dealt with.
+    Files must appear whole, as when they are moved in.
+    """
+    existing_paths(spark, folder)
+    spark.dataSource.register(_FolderListing)
+    return spark.readStream.format(_FolderListing.name()).load(Location(spark, folder).qualified())
 
 
 def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
@@ -69,6 +80,45 @@ def existing_paths(spark: SparkSession, paths: str | Sequence[str]) -> list[str]
     return paths
 
 
+def _list(location: str) -> Iterator[tuple[str, str, int]]:
+    """The rows of ``_LISTING`` for a file, or for all files below a folder."""
+    storage, path = arrow_path(location)
+    itself = storage.get_file_info(path)
+    entries = [itself] if itself.is_file else storage.get_file_info(FileSelector(path, False, True))
+    for entry in entries:
+        if entry.is_file and not entry.base_name.endswith(DRAFT_SUFFIX):
+            name = re.sub(PART_SUFFIX, "", entry.base_name)
+            yield name, location + entry.path.removeprefix(path), entry.size
+
+
+class _FolderListing(DataSource):
+    @classmethod
+    def name(cls) -> str:
+        return "starsift_folder_listing"
+
+    def schema(self) -> T.StructType:
+        return from_arrow_schema(_LISTING)
+
+    def simpleStreamReader(self, schema: T.StructType) -> SimpleDataSourceStreamReader:
+        return _NewFiles(self.options["path"])
+
+
+class _NewFiles(SimpleDataSourceStreamReader):
+    def __init__(self, folder: str):
+        self._folder, self._named = folder, set()
+
+    def initialOffset(self) -> dict:
+        return {"listing": ""}
+
+    def read(self, start: dict) -> tuple[Iterator[tuple], dict]:
+        new = [file for file in _list(self._folder) if file not in self._named]
+        self._named.update(new)
+        return iter(new), {"listing": uuid.uuid4().hex} if new else start
+
+    def readBetweenOffsets(self, start: dict, end: dict) -> Iterator[tuple]:
+        return _list(self._folder)
+
+
 def _watcher(spark: SparkSession, folder: str, files_per_batch: int | None) -> DataStreamReader:
     existing_paths(spark, folder)
     # By default a stream overlooks a file that is moved in with a time more than a week old.
@@ -76,14 +126,7 @@ def _watcher(spark: SparkSession, folder: str, files_per_batch: int | None) -> D
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
-def _whole_files(reader: _Reader, paths: str | list[str]) -> DataFrame:
-    return reader.load(paths, "binaryFile", _BINARY_FILE, recursiveFileLookup=True).select(
-        _file_name().alias("file_name"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("body"),
-    )
-
-
-def _lines(reader: _Reader, paths: str | list[str]) -> DataFrame:
+def _lines(reader: DataFrameReader | DataStreamReader, paths: str | list[str]) -> DataFrame:
     return reader.text(paths, recursiveFileLookup=True).select(
         _file_name().alias("file_name"),
         F.make_valid_utf8("value").alias("raw_line"),
@@ -93,12 +136,5 @@ def _lines(reader: _Reader, paths: str | list[str]) -> DataFrame:
 
 
 def _file_name() -> Column:
-    """The file's own name, or the NAME of the ``file_name=NAME`` folder that it is a part of."""
-    path = _percent_decoded(F.col("_metadata.file_path"))
-    folder = F.regexp_extract(path, r"/file_name=([^/]+)/[^/]+\z", 1)
-    own = F.substring_index(path, "/", -1)
-    return given_name(F.when(folder != "", _percent_decoded(folder)).otherwise(own))
-
-
-def _percent_decoded(text: Column) -> Column:
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+    encoded = F.substring_index("_metadata.file_path", "/", -1)
+    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))

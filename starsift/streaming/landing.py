@@ -10,9 +10,10 @@ from starsift.operators.scoring import Scorer
 from starsift.operators.skew import on_all_cores
 from starsift.parallel import side_by_side
 from starsift.schemas import EXPORT, NEGATIVE, POSITIVE
-from starsift.scratch import temporarily
+from starsift.scratch import materialize, temporarily
 from starsift.sinks.store import Store, Transaction
 from starsift.sources import landing
+from starsift.sources.csv_pieces import read_pieces
 from starsift.streaming.commits import commit_batches
 
 LANDED_EXPORT = "landed_export"
@@ -43,9 +44,15 @@ def ingest_landing(
 def score_arriving_exports(
     files: DataFrame, scorer: Scorer, store: Store, interval: str | None = None
 ) -> StreamingQuery:
-    """Write each new CSV file's scored copy under ``scored`` and its outcome to ``scoring_log``."""
+    """Write each new CSV file's scored copy under ``scored`` and its outcome to ``scoring_log``.
+
+    ``files`` is a stream of ``file_name`` and ``body``, or a listing from ``watch_files``.
+    """
 
     def apply(change: Transaction, batch: DataFrame) -> None:
+        if "body" not in batch.columns:
+            logged = change.read(SCORING_LOG, batch.schema)
+            batch = read_pieces(materialize(batch.join(logged, "file_name", "left_anti")))
         with temporarily(scored_records(batch, scorer)) as scored:
             side_by_side(
                 batch.sparkSession,

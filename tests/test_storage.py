@@ -4,7 +4,6 @@ import random
 from pathlib import Path
 from urllib.parse import urlsplit
 
-import pyarrow as pa
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -70,21 +69,14 @@ def test_a_table_keeps_its_schema(spark, store):
         change.append("a", spark.range(1).select(F.col("id").cast("string")))
 
 
-@pytest.mark.parametrize("python_reaches_the_storage", [True, False])
-def test_named_files_are_read_back_under_their_names(
-    spark, tmp_path, monkeypatch, python_reaches_the_storage
-):
-    def unreachable(uri):
-        raise pa.ArrowInvalid(uri)
-
-    if not python_reaches_the_storage:
-        monkeypatch.setattr(named_files, "_open_folder", unreachable)
+def test_named_files_are_read_back_under_their_names(spark, tmp_path):
     names = [".dot.csv", "_1_Bank.csv", "a b+c%20.csv", "plain.csv", "x=1 [2].csv"]
     lines = [(name, number, f"{name} {number}") for number in (2, 1) for name in names]
     folder = str(tmp_path / "with space")
     rows = spark.createDataFrame(lines, ["file_name", "record_no", "line"])
     named_files.write_text_files(rows, folder)
-    assert values_of(read_files(spark, folder)) == [(n, f"{n} 1\n{n} 2\n") for n in names]
+    read_back = values_of(read_files(spark, folder), "file_name", "body")
+    assert read_back == [(name, f"{name} 1\n{name} 2\n") for name in names]
 
 
 def test_any_file_name_is_stored_inside_the_folder(spark, tmp_path):
@@ -96,12 +88,6 @@ def test_any_file_name_is_stored_inside_the_folder(spark, tmp_path):
     assert sorted(row["name"] for row in csv_rows(tmp_path / "out")) == sorted(names)
 
 
-def test_files_that_spark_cannot_see_are_pointed_out(spark, tmp_path, caplog):
-    (tmp_path / "_hidden.csv").write_text("Rating\n")
-    read_files(spark, str(tmp_path))
-    assert "cannot see the files _*.csv" in caplog.text
-
-
 def test_any_text_survives_csv_and_json(spark, tmp_path):
     # Made-up texts from the characters that readers and writers are likely to trip over.
     lot, awkward = random.Random(6), 'a #",\\\'\r\n\t\x00\x1a\x85\u2028\ufeff\uffff😀'
@@ -144,6 +130,22 @@ def test_working_tables_lie_in_the_shared_folder_and_are_removed(spark):
     assert not path.parent.exists()
 
 
+def test_a_step_leaves_only_its_result_and_a_block_nothing(spark):
+    def files_of(table) -> list[Path]:
+        return [Path(urlsplit(name).path) for name in table.inputFiles()]
+
+    def step():
+        (table,) = side_by_side(spark, lambda: scratch.materialize(spark.range(3)))
+        intermediate.extend(files_of(table))
+        return table.where("id > 0")
+
+    intermediate = []
+    with scratch.working_tables():
+        result = scratch.materialize_step(step)
+        assert intermediate and not any(map(Path.exists, intermediate)) and result.count() == 2
+    assert not any(map(Path.exists, files_of(result)))
+
+
 def test_a_cluster_must_name_its_shared_folder():
     class Cluster:
         conf = {}
