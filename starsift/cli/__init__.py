@@ -9,9 +9,11 @@ from pyspark.sql import SparkSession
 
 import starsift
 from starsift.cli import jobs, streams
-from starsift.errors import ConcurrentWriteError, InputError
+from starsift.errors import ConcurrentWriteError, InputError, NotSettledError
 from starsift.session import build_session
 
+_MISTAKES = (InputError, FileNotFoundError, FileExistsError, ConcurrentWriteError, NotSettledError)
+
 
 def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="starsift", description=starsift.__doc__)
@@ -37,5 +39,5 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.getLogger(starsift.__name__).setLevel(logging.INFO)
     try:
         options.run(spark or build_session(options.master, dict(options.conf)), options)
-    except (InputError, FileNotFoundError, FileExistsError, ConcurrentWriteError) as mistake:
+    except _MISTAKES as mistake:
         sys.exit(f"starsift: {mistake}")

@@ -13,6 +13,10 @@ class ConcurrentWriteError(RuntimeError):
     """Another writer committed first; nothing of this transaction became visible."""
 
 
+class NotSettledError(RuntimeError):
+    """Clustering was still moving when its passes ran out, so there is no result."""
+
+
 def require_columns(rows: DataFrame, columns: Iterable[str], purpose: str) -> None:
     """Fail before any work is done if ``rows`` lacks a column that ``purpose`` needs."""
     missing = [name for name in columns if name not in rows.columns]

@@ -21,7 +21,7 @@ from starsift.operators.themes import SEED, THEMES
 from starsift.operators.warehouse import with_bank_name
 from starsift.parallel import side_by_side
 from starsift.schemas import SCORED_EXPORT
-from starsift.scratch import temporarily
+from starsift.scratch import materialize, temporarily, working_tables
 from starsift.sinks.store import Store, Transaction
 from starsift.sinks.warehouse import BANKS, REVIEWS, WarehouseChange
 
@@ -60,7 +60,7 @@ class EndToEnd:
             "report": self._report,
         }
         for name, stage in stages.items():
-            with store.transaction() as change:
+            with working_tables(), store.transaction() as change:
                 finished = change.marks.setdefault(_FINISHED, [])
                 if name in finished:
                     log.info("Skipping the finished stage '%s'", name)
@@ -80,7 +80,7 @@ class EndToEnd:
 
     def _find_themes(self, change: Transaction) -> None:
         documents = clean_documents(change.read(SCORED), self.lemmatizer)
-        documents = documents.select(*_REVIEW_KEY, "cleaned_text", "tokens")
+        documents = materialize(documents.select(*_REVIEW_KEY, "cleaned_text", "tokens"))
         found = themes_per_app(documents, _REVIEW_KEY, self.themes, self.seed)
         themed = found.reviews.select(*_REVIEW_KEY, "cleaned_text", "theme")
         side_by_side(

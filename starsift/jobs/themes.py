@@ -16,7 +16,7 @@ from starsift.operators.summaries import having
 from starsift.operators.themes import SEED, THEMES, ThemeModel, fit_themes, named
 from starsift.parallel import side_by_side
 from starsift.schemas import TEXT_HEADER
-from starsift.scratch import materialize
+from starsift.scratch import materialize, working_tables
 from starsift.sinks.files import report_skipped, write_report
 from starsift.sinks.named_files import write_csv_files
 from starsift.sources import csv_files
@@ -77,10 +77,11 @@ def save_common_themes(
 ) -> ThemeModel:
     """Cluster the reviews of all apps together, each with a ``row_id``, and save the model."""
     require_columns(reviews, ["row_id"], "Finding themes")
-    documents = clean_documents(reviews, lemmatizer).select("row_id", "tokens")
-    model, _ = fit_themes(documents, ["row_id"], themes, seed)
-    model.save(path)
-    return model
+    with working_tables():
+        documents = materialize(clean_documents(reviews, lemmatizer).select("row_id", "tokens"))
+        model, _ = fit_themes(documents, ["row_id"], themes, seed)
+        model.save(path)
+    return ThemeModel.load(reviews.sparkSession, path)
 
 
 def label_with_saved_themes(records: DataFrame, lemmatizer: Lemmatizer, path: str) -> DataFrame:

@@ -1,13 +1,13 @@
 """K-means that fits many models at once: one for every corpus and number of clusters.
 
 MLlib fits one model per job, and its result changes with the partitioning. Here every corpus is
-dealt into blocks of bounded size by a hash of its documents' keys. The first block, a random
-sample, gives the starting centres. Then each pass joins the models to all blocks and sums up the
-clusters. Models stay in a table throughout, so neither the size nor the number of corpora is
-limited, and the same documents always give the same clusters.
+dealt into blocks of bounded size by a hash of its documents' keys. For a start, every block is
+condensed into weighted centres, and those are clustered in turn (Guha et al., 2003). Then each pass
+joins the models to all blocks and sums up the clusters; the first also picks the best of several
+starts. Models stay in a table throughout, so neither the size nor the number of corpora is limited,
+and the same documents always give the same clusters.
 """
 
-import logging
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial, reduce
 from typing import NamedTuple
@@ -20,15 +20,16 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starsift.errors import NotSettledError
 from starsift.functions.arrays import computed_once
 from starsift.operators.joins import has_rows, is_small, join_lookup
-from starsift.operators.skew import cores
+from starsift.operators.ranking import best_per_key
+from starsift.operators.skew import shuffle_partitions
 from starsift.operators.vector_block import VectorBlock
 from starsift.scratch import materialize, temporarily
 
-log = logging.getLogger(__name__)
-
 BLOCK_SIZE = 8192
+STARTS = 3
 MAX_PASSES = 100
 
 # Centres are final once moving them to the means of their clusters would shift none by more than
@@ -42,6 +43,7 @@ _MAX_BROADCAST_BYTES = 64 << 20
 
 # A block is one row of about a megabyte, and Parquet is read thousands of rows at a time.
 _BLOCKS_PER_FILE = 64
+_BLOCKS_PER_MERGE = 256
 
 _MODEL_KEY = ["corpus", "clusters"]
 
@@ -65,15 +67,19 @@ class _Measured(NamedTuple):
     """What a model's proposed centres gather.
 
     ``totals`` holds, cluster after cluster, its documents, their inertia and their vectors' sum.
-    ``moved`` documents changed cluster. ``far_point`` is the vector farthest from its centre.
+    ``moved`` documents changed cluster, and ``spread`` is the inertia of all clusters together.
+    ``far_point`` is the vector farthest from its centre.
     """
 
     totals: np.ndarray
     moved: int
+    spread: float
     far_gap: float
     far_point: np.ndarray
 
-    COLUMNS = "totals array<double>, moved long, far_gap double, far_point array<double>"
+    COLUMNS = (
+        "totals array<double>, moved long, spread double, far_gap double, far_point array<double>"
+    )
 
 
 def fit_clusters(
@@ -88,21 +94,28 @@ def fit_clusters(
 
     Returns one row per ``corpus`` and number of ``clusters`` asked for, with the arrays
     ``centres``, ``documents`` and ``inertia``. No cluster is empty; a corpus with fewer distinct
-    vectors than that number gets one cluster for each.
+    vectors than that number gets one cluster for each. Raises ``NotSettledError`` if a model still
+    moves after ``MAX_PASSES``.
     """
     if min(cluster_counts) < 1:
         raise ValueError("The number of clusters must be at least 1")
-    dealt = _deal_into_blocks(documents, key, seed, block_size)
+    block_counts = materialize(
+        documents.groupBy("corpus").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
+    )
+    corpora, most_blocks = block_counts.agg(F.count("*"), F.zeroifnull(F.max("blocks"))).first()
+    are_few = corpora <= broadcast_limit(STARTS * sum(cluster_counts), dimensions)
+
     finished = []
+    dealt = _deal_into_blocks(documents, block_counts, key, seed)
     with temporarily(dealt, _BLOCKS_PER_FILE) as blocks:
-        models = materialize(_starting_models(blocks, cluster_counts, dimensions, seed))
-        while has_rows(unsettled := models.where("NOT settled")):
-            if len(finished) == MAX_PASSES:
-                log.warning("Some clusters were still moving after %d passes", MAX_PASSES)
-                break
-            finished.append(models.where("settled"))
-            models = materialize(_improve(unsettled, blocks, max(cluster_counts), dimensions))
-    return reduce(DataFrame.unionByName, finished, models).drop("settled", "proposed")
+        starts = _starting_models(blocks, most_blocks, cluster_counts, dimensions, seed)
+        moving = materialize(starts)
+        for _ in range(MAX_PASSES):
+            models = materialize(_improve(moving, blocks, dimensions, are_few))
+            finished.append(models.where("settled").drop("start", "settled", "proposed"))
+            if not has_rows(moving := models.where("NOT settled")):
+                return reduce(DataFrame.unionByName, finished)
+    raise NotSettledError(f"Some themes still moved after {MAX_PASSES} passes; try another seed")
 
 
 def with_nearest_centre(
@@ -156,79 +169,97 @@ def _end_to_end(positions: pa.Array, weights: pa.Array) -> list[np.ndarray]:
 
 
 def _deal_into_blocks(
-    documents: DataFrame, key: Sequence[str], seed: int, block_size: int
+    documents: DataFrame, block_counts: DataFrame, key: Sequence[str], seed: int
 ) -> DataFrame:
     def pack(members: pa.Table) -> pa.Table:
         ordered = members.sort_by("lot")
         positions, weights = (ordered[name].combine_chunks() for name in ("positions", "weights"))
         entries = _end_to_end(positions, weights)
         packed = {name: [part] for name, part in zip(("lengths", "positions", "weights"), entries)}
-        return pa.table(members.select(["corpus", "blocks", "block"])[:1].to_pydict() | packed)
+        return pa.table(members.select(["corpus", "block"])[:1].to_pydict() | packed)
 
-    block_counts = materialize(
-        documents.groupBy("corpus").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
-    )
     lot = F.xxhash64(F.lit(seed), *key).alias("lot")
     return (
         join_lookup(documents.select("corpus", "positions", "weights", lot), block_counts, "corpus")
         .withColumn("block", F.pmod("lot", "blocks"))
+        .repartition(shuffle_partitions(documents), "block", "corpus")
         .groupBy("block", "corpus")
         .applyInArrow(
             pack,
-            "corpus string, blocks long, block long, "
+            "corpus string, block long, "
             "lengths array<int>, positions array<int>, weights array<double>",
         )
     )
 
 
 def _starting_models(
-    blocks: DataFrame, cluster_counts: Sequence[int], dimensions: int, seed: int
+    blocks: DataFrame, most_blocks: int, cluster_counts: Sequence[int], dimensions: int, seed: int
 ) -> DataFrame:
-    samples = (
-        blocks.where(F.col("block") == 0)
-        .withColumn("clusters", F.explode(F.lit(list(cluster_counts))))
-        .repartition(cores(blocks))
-    )
-    return _map_rows(samples, partial(_start, dimensions, seed), _Model.COLUMNS)
-
-
-def _improve(models: DataFrame, blocks: DataFrame, clusters: int, dimensions: int) -> DataFrame:
-    """One pass over all documents: measure the proposed centres and propose their means."""
-    limit = broadcast_limit(2 * clusters, dimensions)
-    paired = join_lookup(blocks, models, "corpus", max_rows=limit)
+    """``STARTS`` proposals for every model, to each of which all blocks contribute."""
+    columns = "block long, sizes array<double>, proposed array<array<double>>"
+
+    def condensed(block: VectorBlock, row) -> tuple:
+        random = np.random.default_rng([abs(seed), row.start, row.block])
+        sizes, centres = block.condense(row.clusters, random)
+        return row.block, sizes, list(centres.round(_CENTRE_DECIMALS))
+
+    def of_documents(row) -> tuple:
+        return condensed(VectorBlock(row.lengths, row.positions, row.weights, dimensions), row)
+
+    def of_centres(row) -> tuple:
+        return condensed(VectorBlock.of_dense(np.stack(row.proposed), row.sizes), row)
+
+    tries = blocks.withColumn("clusters", F.explode(F.lit(list(cluster_counts))))
+    tries = tries.withColumn("start", F.explode(F.lit(list(range(STARTS)))))
+    summaries = _map_rows(tries, of_documents, columns)
+    while most_blocks > 1:
+        most_blocks = -(-most_blocks // _BLOCKS_PER_MERGE)
+        in_order = F.sort_array(F.collect_list(F.struct("block", "sizes", "proposed")))
+        merged = F.floor(F.col("block") / _BLOCKS_PER_MERGE).alias("block")
+        gathered = summaries.groupBy(*_MODEL_KEY, "start", merged).agg(in_order.alias("parts"))
+        flat = {name: F.flatten(f"parts.{name}") for name in ("sizes", "proposed")}
+        summaries = _map_rows(gathered.withColumns(flat).drop("parts"), of_centres, columns)
+    unmeasured = {"centres": "array<double>", "documents": "long", "inertia": "double"}
+    nulls = {name: F.lit(None).cast(f"array<{kind}>") for name, kind in unmeasured.items()}
+    return summaries.drop("block", "sizes").withColumns(nulls)
+
+
+def _improve(models: DataFrame, blocks: DataFrame, dimensions: int, are_few: bool) -> DataFrame:
+    """One pass over all documents: measure the proposed centres and propose their means.
+
+    Of a model's starts, only the one with the least inertia goes on.
+    """
+    if are_few:
+        models = F.broadcast(models)
+        paired = blocks.join(models, "corpus")
+    else:
+        paired = join_lookup(blocks, models, "corpus", max_rows=0)
     measured = (
         _map_rows(paired, partial(_measure, dimensions), _Measured.COLUMNS)
-        .groupBy(*_MODEL_KEY)
+        .groupBy(*_MODEL_KEY, "start")
         .agg(
             vector_to_array(Summarizer.sum(array_to_vector(F.col("totals")))).alias("totals"),
             F.sum("moved").alias("moved"),
+            # Decimals add up to the same in any order, so equally good starts tie exactly.
+            F.sum(F.col("spread").cast("decimal(20, 6)")).alias("spread"),
             F.max(F.struct("far_gap", "far_point")).alias("farthest"),
         )
-        .select(*_MODEL_KEY, "totals", "moved", "farthest.*")
     )
-    return _map_rows(measured.join(models, _MODEL_KEY), _advance, _Model.COLUMNS)
+    best = best_per_key(measured, _MODEL_KEY, ["spread", "start"])
+    best = best.select(*_MODEL_KEY, "start", "totals", "moved", "farthest.*")
+    return _map_rows(best.join(models, [*_MODEL_KEY, "start"]), _advance, _Model.COLUMNS)
 
 
 def _map_rows(rows: DataFrame, step: Callable[[tuple], tuple], columns: str) -> DataFrame:
-    """Each row, a whole block or model, becomes its model's key followed by ``step(row)``."""
+    """Each row, a whole block or model, becomes its model's key and start, and ``step(row)``."""
 
     def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame((row.corpus, row.clusters, *step(row)) for row in batch.itertuples())
-
-    return rows.mapInPandas(apply, f"corpus string, clusters int, {columns}")
+            yield pd.DataFrame(
+                (row.corpus, row.clusters, row.start, *step(row)) for row in batch.itertuples()
+            )
 
-
-def _start(dimensions: int, seed: int, row) -> _Model:
-    """A first model from one block. It is already settled if the block is the whole corpus."""
-    block = VectorBlock(row.lengths, row.positions, row.weights, dimensions)
-    centres = block.starting_centres(row.clusters, seed)
-    labels, gaps = block.nearest(centres)
-    is_complete = len(centres) == row.clusters or not gaps.any()
-    if row.blocks == 1 and is_complete and np.array_equal(centres, block.means(centres)):
-        sizes, inertia = np.bincount(labels), np.bincount(labels, gaps)
-        return _Model(settled=True, centres=list(centres), documents=sizes, inertia=inertia)
-    return _Model(settled=False, proposed=list(centres))
+    return rows.mapInPandas(apply, f"corpus string, clusters int, start int, {columns}")
 
 
 def _measure(dimensions: int, row) -> _Measured:
@@ -239,7 +270,7 @@ def _measure(dimensions: int, row) -> _Measured:
     sizes, sums = block.totals(labels, len(row.proposed))
     totals = np.column_stack([sizes, np.bincount(labels, gaps, len(sizes)), sums])
     moved = np.count_nonzero(labels != earlier)
-    return _Measured(totals.ravel(), moved, gaps.max(), block.point(gaps.argmax()))
+    return _Measured(totals.ravel(), moved, gaps.sum(), gaps.max(), block.point(gaps.argmax()))
 
 
 def _advance(row) -> _Model:
@@ -249,10 +280,12 @@ def _advance(row) -> _Model:
     if _barely_differ(row) and row.moved <= MAX_MOVED_SHARE * sizes.sum():
         return _Model(True, list(row.centres), row.documents, row.inertia)
     means = list((sums[sizes > 0] / sizes[sizes > 0, None]).round(_CENTRE_DECIMALS))
-    # A cluster may run empty, or the first block may lack the corpus's rare vectors.
+    # A cluster that ran empty starts again at the farthest vector.
     if len(means) < row.clusters and row.far_gap > 0:
         means.append(row.far_point)
-    return _Model(False, list(row.proposed), sizes, inertia, proposed=means)
+    # Centres that are their own means would shift nothing and move nobody; no pass need show it.
+    is_fixed = np.array_equal(means, list(row.proposed))
+    return _Model(is_fixed, list(row.proposed), sizes, inertia, proposed=means)
 
 
 def _barely_differ(model) -> bool:

@@ -141,7 +141,7 @@ def find_keywords(
     n: int = TOP_TERMS,
     vocabulary_size: int = KEYWORD_VOCABULARY,
 ) -> DataFrame:
-    """The ``top_terms`` of documents among their own most frequent terms."""
+    """The ``top_terms`` of stored documents among their own most frequent terms."""
     vocabulary = materialize(fit_vocabulary(documents, vocabulary_size, by))
     return top_terms(with_vectors(documents, vocabulary, by), vocabulary, by, n)
 

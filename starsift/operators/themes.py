@@ -100,7 +100,7 @@ def fit_themes(
     seed: int = SEED,
     per: str | None = None,
 ) -> tuple[ThemeModel, DataFrame]:
-    """Fit a model to documents with ``tokens`` and a unique ``key``.
+    """Fit a model to stored documents with ``tokens`` and a unique ``key``.
 
     Returns it together with the vectorized documents, to which it can ``assign`` their themes.
     With ``per``, each value of that column gets a vocabulary and themes of its own.
@@ -144,16 +144,26 @@ def named(terms: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def typical_texts(themed: DataFrame, n: int = EXAMPLES) -> DataFrame:
-    """Per theme, the ``n`` different texts nearest to its centre and how many ``reviews`` say each.
+    """Per theme, the ``n`` different vectors nearest to its centre, each as its commonest text.
 
-    A text without any vocabulary term lies near every centre but shows nothing of the theme.
+    ``reviews`` counts all reviews with that vector, however they are spelled. Of equally common
+    texts the shortest is shown. A text without any vocabulary term lies near every centre but shows
+    nothing of the theme, and is left out.
     """
-    texts = (
+    vector = F.struct("positions", F.transform("weights", lambda weight: F.round(weight, 9)))
+    commonest = F.struct(-F.col("copies"), F.length("review_text"), "review_text")
+    vectors = (
         themed.where(F.size("positions") > 0)
-        .groupBy("theme", "review_text")
-        .agg(F.count("*").alias("reviews"), F.min("distance").alias("distance"))
+        .groupBy("theme", F.xxhash64(vector).alias("vector"), "review_text")
+        .agg(F.count("*").alias("copies"), F.min("distance").alias("distance"))
+        .groupBy("theme", "vector")
+        .agg(
+            F.min(commonest)["review_text"].alias("review_text"),
+            F.sum("copies").alias("reviews"),
+            F.min("distance").alias("distance"),
+        )
     )
-    nearest = top_per_group(texts, ["theme"], ["distance", "review_text"], n, "example_rank")
+    nearest = top_per_group(vectors, ["theme"], ["distance", "review_text"], n, "example_rank")
     return nearest.select("theme", "example_rank", "review_text", "reviews", "distance")
 
 

@@ -5,21 +5,27 @@ import numpy as np
 # Squared distances up to this are rounding noise: the two vectors are the same.
 SAME_POINT = 1e-12
 
-_SEEDING_TRIALS = 3
-_MAX_SEEDING_STEPS = 100
-
 
 class VectorBlock:
-    """A few thousand vectors, given as their entries end to end and the ``lengths`` of each."""
+    """A few thousand vectors, given as their entries end to end and the ``lengths`` of each.
+
+    Each stands for one document, or for as many as ``counts`` says.
+    """
 
-    def __init__(self, lengths, positions, weights, dimensions: int):
+    def __init__(self, lengths, positions, weights, dimensions: int, counts=1.0):
         self.size = len(lengths)
         self._dimensions = dimensions
         self._owner = np.repeat(np.arange(self.size), lengths)
         self._positions = positions.astype(np.intp)
         self._weights = weights
+        self._counts = np.ones(self.size) * counts
         self._norms = self._per_vector(weights * weights)
 
+    @classmethod
+    def of_dense(cls, vectors: np.ndarray, counts: np.ndarray) -> "VectorBlock":
+        lengths, positions = np.count_nonzero(vectors, axis=1), vectors.nonzero()[1]
+        return cls(lengths, positions, vectors[vectors != 0], vectors.shape[1], counts)
+
     def point(self, index: int) -> np.ndarray:
         """One vector in dense form."""
         dense = np.zeros(self._dimensions)
@@ -33,34 +39,26 @@ class VectorBlock:
         return gaps.argmin(axis=0), gaps.min(axis=0)
 
     def totals(self, labels: np.ndarray, clusters: int) -> tuple[np.ndarray, np.ndarray]:
-        """The number and the sum of the vectors in each cluster."""
+        """The number of documents and the sum of their vectors in each cluster."""
         cells = labels[self._owner] * self._dimensions + self._positions
-        sums = np.bincount(cells, self._weights, clusters * self._dimensions).astype(float)
-        return np.bincount(labels, minlength=clusters), sums.reshape(clusters, -1)
-
-    def means(self, centres: np.ndarray) -> np.ndarray:
-        """The mean of the vectors nearest to each centre; centres without any are left out."""
-        sizes, sums = self.totals(self.nearest(centres)[0], len(centres))
-        return sums[sizes > 0] / sizes[sizes > 0, None]
-
-    def starting_centres(self, clusters: int, seed: int) -> np.ndarray:
-        """The best of a few k-means++ runs on this block; fewer centres if vectors run out."""
-        random = np.random.default_rng(abs(seed))
-        trials = [self._settle(self._far_apart(clusters, random)) for _ in range(_SEEDING_TRIALS)]
-        return min(trials, key=lambda centres: self.nearest(centres)[1].sum())
-
-    def _far_apart(self, clusters: int, random: np.random.Generator) -> np.ndarray:
-        centres = [self.point(random.integers(self.size))]
-        while len(centres) < clusters and (gaps := self.nearest(centres)[1]).any():
-            centres.append(self.point(random.choice(self.size, p=gaps / gaps.sum())))
-        return np.array(centres)
+        entries = self._weights * self._counts[self._owner]
+        sums = np.bincount(cells, entries, clusters * self._dimensions).astype(float)
+        return np.bincount(labels, self._counts, clusters), sums.reshape(clusters, -1)
 
-    def _settle(self, centres: np.ndarray) -> np.ndarray:
-        for _ in range(_MAX_SEEDING_STEPS):
-            before, centres = centres, self.means(centres)
-            if np.array_equal(before, centres):
-                break
-        return centres
+    def condense(self, clusters: int, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+        """The sizes and means of the block's own k-means++ clusters; fewer if vectors run out."""
+        centres, odds = [], self._counts
+        while len(centres) < clusters and odds.any():
+            centres.append(self.point(random.choice(self.size, p=odds / odds.sum())))
+            labels, gaps = self.nearest(centres)
+            odds = gaps * self._counts
+        inertia, before = odds.sum(), np.inf
+        while inertia < before:
+            sizes, sums = self.totals(labels, len(centres))
+            sizes, centres = sizes[sizes > 0], sums[sizes > 0] / sizes[sizes > 0, None]
+            labels, gaps = self.nearest(centres)
+            inertia, before = (gaps * self._counts).sum(), inertia
+        return sizes, centres
 
     def _squared_distances(self, centre: np.ndarray) -> np.ndarray:
         overlap = self._per_vector(self._weights * centre[self._positions])

@@ -48,45 +48,45 @@ def tfidf_vocab(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every review's TF-IDF vector over the 500 terms, one row per entry."""
-    documents = _documents(spark, data_dir)
+    documents = _stored(spark, data_dir)
     vocabulary = materialize(tfidf.fit_vocabulary(documents, tfidf.THEME_VOCABULARY))
     return tfidf.term_weights(tfidf.with_vectors(documents, vocabulary), vocabulary, _KEY)
 
 
 def tfidf_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten keywords of all reviews by summed TF-IDF weight."""
-    return tfidf.find_keywords(_documents(spark, data_dir))
+    return tfidf.find_keywords(_stored(spark, data_dir))
 
 
 def tfidf_top_terms_by_app(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each app's ten keywords by summed TF-IDF weight, from its own reviews alone."""
     by = ["app_name"]
-    return tfidf.find_keywords(having(_documents(spark, data_dir, *by), *by), by)
+    return tfidf.find_keywords(having(_stored(spark, data_dir, *by), *by), by)
 
 
 def themes(spark: SparkSession, data_dir: str, count: int = THEMES, seed: int = SEED) -> DataFrame:
     """The theme of every review when all apps are clustered together."""
-    model, vectorized = fit_themes(_documents(spark, data_dir), _KEY, count, seed)
+    model, vectorized = fit_themes(_stored(spark, data_dir), _KEY, count, seed)
     return model.assign(vectorized).select("row_id", "theme")
 
 
 def theme_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The terms of each theme, ranked by their weight in its centre."""
-    model, _ = fit_themes(_documents(spark, data_dir), _KEY)
+    model, _ = fit_themes(_stored(spark, data_dir), _KEY)
     write_theme_terms(model, new_folder(spark, "theme-terms"))
     return model.terms()
 
 
 def theme_sentiment_by_app(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much and how favourably each app's reviews talk about each common theme."""
-    documents = _documents(spark, data_dir, "app_name", "sentiment_score", "sentiment_label")
+    documents = _stored(spark, data_dir, "app_name", "sentiment_score", "sentiment_label")
     model, vectorized = fit_themes(documents, _KEY)
     return sentiment_by_theme(model.assign(vectorized))
 
 
 def theme_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five texts most typical of each theme, to read what the theme is about."""
-    model, vectorized = fit_themes(_documents(spark, data_dir, "review_text"), _KEY)
+    model, vectorized = fit_themes(_stored(spark, data_dir, "review_text"), _KEY)
     return typical_texts(model.assign(vectorized))
 
 
@@ -100,7 +100,7 @@ def assign_saved_themes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def theme_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size and spread of the themes when there are two to eight, to choose their number."""
-    return sweep_theme_counts(_documents(spark, data_dir), _KEY)
+    return sweep_theme_counts(_stored(spark, data_dir), _KEY)
 
 
 def theme_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,3 +114,8 @@ def _documents(spark: SparkSession, data_dir: str, *also: str) -> DataFrame:
     reviews = read_texts(spark, data_dir, "scored_reviews")
     documents = clean_documents(reviews, inputs.lemmatizer(spark, data_dir))
     return documents.select(*_KEY, "tokens", *also)
+
+
+def _stored(spark: SparkSession, data_dir: str, *also: str) -> DataFrame:
+    """``_documents`` for work that reads them twice: for the vocabulary and for the vectors."""
+    return materialize(_documents(spark, data_dir, *also))

@@ -9,7 +9,7 @@ from itertools import pairwise
 import numpy as np
 import pytest
 
-from starsift.errors import InputError
+from starsift.errors import InputError, NotSettledError
 from starsift.jobs.themes import theme_exports
 from starsift.operators import kmeans
 from starsift.operators.themes import ThemeModel, fit_themes
@@ -148,18 +148,23 @@ def test_sentiment_per_app_and_theme(results, documents, labels):
         assert figures == pytest.approx([len(rows), per_app[app], share, mean, positive])
 
 
-def test_examples_are_the_texts_nearest_to_a_centre(results, documents, corpus, labels, centres):
+def test_examples_are_the_vectors_nearest_to_a_centre(results, documents, corpus, labels, centres):
     gaps = distances(corpus.vectors, centres).min(axis=1)
-    copies = Counter(row["review_text"] for row in documents)
     for theme in range(5):
-        members = np.flatnonzero((labels == theme) & corpus.vectors.any(axis=1))
-        gap_of = {documents[i]["review_text"]: gaps[i] for i in members}
+        spellings, gap_of = defaultdict(Counter), {}
+        for i in np.flatnonzero((labels == theme) & corpus.vectors.any(axis=1)):
+            vector = corpus.vectors[i].round(9).tobytes()
+            spellings[vector][documents[i]["review_text"]] += 1
+            gap_of[vector] = gaps[i]
         own = [row for row in results["theme_examples"] if row["theme"] == theme]
         own.sort(key=lambda row: row["example_rank"])
+        shown = [v for row in own for v, texts in spellings.items() if row["review_text"] in texts]
         nearest = pytest.approx(sorted(gap_of.values())[:5], abs=1e-6)
-        assert [row["distance"] for row in own] == nearest
-        assert [gap_of[row["review_text"]] for row in own] == nearest
-        assert all(row["reviews"] == copies[row["review_text"]] for row in own)
+        assert len(set(shown)) == len(own)
+        assert [row["distance"] for row in own] == nearest == [gap_of[vector] for vector in shown]
+        for row, texts in zip(own, map(spellings.get, shown)):
+            assert row["reviews"] == texts.total()
+            assert texts[row["review_text"]] == max(texts.values())
 
 
 def test_a_saved_model_labels_new_records(results, data_dir, corpus, centres):
@@ -291,3 +296,21 @@ def test_corpora_of_many_blocks_settle_alike_however_they_are_joined(spark, monk
     monkeypatch.setattr(kmeans, "broadcast_limit", lambda centres, dimensions: 0)
     for name, model in fit(7).items():
         assert model["centres"] == models[name]["centres"]
+
+
+def test_a_rare_vector_in_any_block_becomes_a_starting_centre(spark, monkeypatch):
+    monkeypatch.setattr(kmeans, "MAX_PASSES", 1)
+    monkeypatch.setattr(kmeans, "_BLOCKS_PER_MERGE", 3)
+    rows = [("all", number, [max(number - 596, 0)], [1.0]) for number in range(600)]
+    stored = materialize(spark.createDataFrame(rows, VECTOR_COLUMNS))
+    (model,) = rows_of(kmeans.fit_clusters(stored, ["number"], [4], 4, seed=1, block_size=30))
+    assert sorted(model["documents"]) == [1, 1, 1, 597]
+
+
+def test_a_model_that_does_not_settle_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(kmeans, "MAX_PASSES", 1)
+    vectors = np.random.default_rng(2).random((600, 3)).tolist()
+    rows = [("all", number, [0, 1, 2], vector) for number, vector in enumerate(vectors)]
+    stored = materialize(spark.createDataFrame(rows, VECTOR_COLUMNS))
+    with pytest.raises(NotSettledError):
+        kmeans.fit_clusters(stored, ["number"], [5], 3, seed=1, block_size=50)
