@@ -8,9 +8,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.operators.charts import Z_95
 from starsift.operators.joins import join_lookup
-from starsift.operators.skew import cores
+from starsift.operators.skew import shuffle_partitions
 from starsift.operators.summaries import SUMMARY_KEY, having
 from starsift.scratch import materialize
 
@@ -20,48 +19,38 @@ SEED = 42
 _BAND = [0.025, 0.975]
 _BLOCK_SIZE = 2000
 
-# By the Berry-Esseen theorem (constant: Shevtsova 2011) the percentiles of a resample's mean differ
-# from those of a normal curve by at most 0.4748 * sqrt(kurtosis / n). One percentile point is about
-# the luck of 1,000 resamples.
-_BERRY_ESSEEN = 0.4748
-_PERCENTILE_TOLERANCE = 0.01
-
 
 def resampled_trend_line(
     scored: DataFrame, row_key: str = "row_id", resamples: int = RESAMPLES, seed: int = SEED
 ) -> DataFrame:
     """Mean sentiment per app and rating, with the 2.5th and 97.5th percentile of resampled means.
 
-    Resampling costs a thousand draws per review, so it is skipped for groups so large that its
-    outcome is provably that of the normal curve. ``row_key`` must be unique; with ``seed`` it
-    fixes the draws, whatever the partitioning.
+    Every group is resampled, in blocks of bounded size. ``row_key`` must be unique; with ``seed``
+    it fixes the draws, whatever the partitioning.
     """
     score = F.col("sentiment_score")
     scores = having(scored, *SUMMARY_KEY, "sentiment_score")
-    normal_error = _BERRY_ESSEEN * F.sqrt((F.kurtosis(score) + 3) / F.count("*"))
     groups = materialize(
         scores.groupBy(*SUMMARY_KEY).agg(
             F.count("*").alias("scored"),
             F.avg(score).alias("mean_sentiment"),
-            (Z_95 * F.stddev_pop(score) / F.sqrt(F.count("*"))).alias("margin"),
             F.min(score).alias("lowest"),
             F.max(score).alias("highest"),
-            (normal_error > _PERCENTILE_TOLERANCE).alias("needs_draws"),
         )
     )
-    to_draw = groups.where("needs_draws").select(*SUMMARY_KEY, "scored")
-    drawn = _drawn_bands(join_lookup(scores, to_draw, SUMMARY_KEY), row_key, resamples, seed)
+    sized = join_lookup(scores, groups.select(*SUMMARY_KEY, "scored"), SUMMARY_KEY)
 
-    def band_end(position: int, sign: int) -> Column:
-        end = F.coalesce(F.col("band")[position], F.col("mean_sentiment") + sign * F.col("margin"))
-        return F.when(F.col("scored") > 1, F.least(F.greatest(end, "lowest"), "highest"))
+    def band_end(position: int) -> Column:
+        # Rounding can carry a mean of equal scores just beyond them.
+        end = F.least(F.greatest(F.col("band")[position], "lowest"), "highest")
+        return F.when(F.col("scored") > 1, end)
 
-    return groups.join(drawn, list(SUMMARY_KEY), "left").select(
+    return groups.join(_drawn_bands(sized, row_key, resamples, seed), list(SUMMARY_KEY)).select(
         *SUMMARY_KEY,
         "scored",
         "mean_sentiment",
-        band_end(0, -1).alias("band_low"),
-        band_end(1, 1).alias("band_high"),
+        band_end(0).alias("band_low"),
+        band_end(1).alias("band_high"),
     )
 
 
@@ -72,7 +61,7 @@ def _drawn_bands(scores: DataFrame, row_key: str, resamples: int, seed: int) ->
         *SUMMARY_KEY, "scored", F.xxhash64(F.lit(seed), *SUMMARY_KEY, block).alias("seed")
     ).agg(F.sort_array(F.collect_list("sentiment_score")).alias("values"))
     return (
-        blocks.repartition(cores(scores), "seed")
+        blocks.repartition(shuffle_partitions(scores), "seed")
         .mapInPandas(partial(_sums_of_resamples, resamples), blocks.schema)
         .select(*SUMMARY_KEY, "scored", F.posexplode("values").alias("resample", "block_sum"))
         .groupBy(*SUMMARY_KEY, "resample")

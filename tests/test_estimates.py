@@ -121,3 +121,13 @@ def test_bands_of_large_groups_do_not_depend_on_partitioning(spark):
     again = bootstrap.resampled_trend_line(scored.repartition(3))
     for one, other in zip(values_of(bands), values_of(again), strict=True):
         assert one == pytest.approx(other)
+
+
+def test_a_large_group_is_resampled_too(spark):
+    scores = np.random.default_rng(8).choice([-0.9, 0.1, 0.8], 50_000)
+    group = {"app_name": "large", "rating": 5}
+    rows = [group | {"row_id": i, "sentiment_score": score} for i, score in enumerate(scores)]
+    scored = frame(spark, SCORED_REVIEWS, rows)
+    (one,), (other,) = (rows_of(bootstrap.resampled_trend_line(scored, seed=n)) for n in (1, 2))
+    assert one["band_low"] != other["band_low"] and one["band_high"] != other["band_high"]
+    assert band_is_plausible(one, scores) and band_is_plausible(other, scores)
