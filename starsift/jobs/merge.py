@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.errors import require_columns
+from starsift.functions.times import month_of, utc_date
 from starsift.operators.collection import REVIEW_KEY
-from starsift.operators.joins import join_lookup, split_off_untouched
-from starsift.operators.skew import range_bounds
+from starsift.operators.joins import MAX_BROADCAST_ROWS, join_lookup, split_off_untouched
+from starsift.operators.skew import profile_keys, range_bounds
 from starsift.operators.summaries import having
 from starsift.operators.versions import CURRENT_REVIEWS, apply_records
-from starsift.parallel import side_by_side
-from starsift.sinks.store import Store
+from starsift.scratch import materialize, working_tables
+from starsift.sinks.store import Store, Transaction
 
 CURRENT = "current_reviews"
 QUARANTINE = "quarantined_records"
@@ -24,6 +25,9 @@ _MERGED_UP_TO = "merged_up_to"
 def merge_fetches(records: DataFrame, store: Store, commits: int = 1) -> DataFrame:
     """Apply records in order of arrival to ``current_reviews``, and return that table.
 
+    The table lies in a folder per load and month of first fetch. A load rewrites only the folders
+    that hold one of its reviews; of the others it reads just the keys.
+
     Records without an id go to ``quarantined_records``. A review ignores records that are no newer
     than the last one applied to it, so a load can be repeated. A long backlog can be applied in
     several ``commits``; a stop then loses only the one in progress.
@@ -33,31 +37,41 @@ def merge_fetches(records: DataFrame, store: Store, commits: int = 1) -> DataFra
     cuts = [int(bound) for bound in range_bounds(records, "ingest_seq", commits)]
     for after, up_to in itertools.pairwise([None, *cuts, None]):
         load = records if after is None else records.where(arrival > after)
-        _merge_load(load if up_to is None else load.where(arrival <= up_to), store)
+        load = load if up_to is None else load.where(arrival <= up_to)
+        with working_tables(), store.transaction() as change:
+            _merge_load(load.select(*_NEEDED), change)
     return store.read(CURRENT, CURRENT_REVIEWS).drop("last_seq")
 
 
-def _merge_load(load: DataFrame, store: Store) -> None:
-    load = load.select(*_NEEDED)
-    earliest, latest = load.agg(F.min("ingest_seq"), F.max("ingest_seq")).first()
-    if earliest is None:
+def _merge_load(load: DataFrame, change: Transaction) -> None:
+    is_hot, size, earliest, latest, with_id = profile_keys(
+        load, REVIEW_KEY, F.min("ingest_seq"), F.max("ingest_seq"), F.count("review_id")
+    )
+    if not size:
         return
-    with store.transaction() as change:
-        keyed, keyless = having(load, "review_id"), load.where(F.isnull("review_id"))
-        held = change.read(CURRENT, CURRENT_REVIEWS)
-        touched, untouched = split_off_untouched(held, keyed, REVIEW_KEY)
-        merged_up_to = change.marks.get(_MERGED_UP_TO, earliest - 1)
-        if earliest <= merged_up_to:
-            applied = touched.select(*REVIEW_KEY, "last_seq")
-            keyed = (
-                join_lookup(keyed, applied, REVIEW_KEY, "left")
-                .where(F.isnull("last_seq") | (F.col("ingest_seq") > F.col("last_seq")))
-                .drop("last_seq")
-            )
-            keyless = keyless.join(change.read(QUARANTINE), "ingest_seq", "left_anti")
-        side_by_side(
-            store.spark,
-            lambda: change.replace(CURRENT, apply_records(touched, keyed).unionByName(untouched)),
-            lambda: change.append(QUARANTINE, keyless),
+    keyed, keyless = having(load, "review_id"), load.where(F.isnull("review_id"))
+    affected = []
+    if change.folders(CURRENT):
+        keys = keyed.select(*REVIEW_KEY)
+        keys = F.broadcast(keys) if size <= MAX_BROADCAST_ROWS else keys.distinct()
+        affected = change.folders_holding(CURRENT, keys)
+    unaffected = [folder for folder in change.folders(CURRENT) if folder not in affected]
+    held = change.read(CURRENT, CURRENT_REVIEWS, without=unaffected)
+    touched, untouched = split_off_untouched(held, keyed, REVIEW_KEY, size=size)
+
+    merged_up_to = change.marks.get(_MERGED_UP_TO, earliest - 1)
+    if earliest <= merged_up_to:
+        applied = materialize(touched.select(*REVIEW_KEY, "last_seq"))
+        keyed = (
+            join_lookup(keyed, applied, REVIEW_KEY, "left")
+            .where(F.isnull("last_seq") | (F.col("ingest_seq") > F.col("last_seq")))
+            .drop("last_seq")
         )
-        change.marks[_MERGED_UP_TO] = max(latest, merged_up_to)
+        keyless = keyless.join(change.read(QUARANTINE, keyless.schema), "ingest_seq", "left_anti")
+
+    merged = apply_records(touched, keyed, is_hot).unionByName(untouched)
+    dated = merged.withColumn("month", month_of(utc_date("created_at")))
+    change.replace_folders(CURRENT, affected, dated.hint("rebalance", "month"), "month")
+    if with_id < size:
+        change.append(QUARANTINE, keyless)
+    change.marks[_MERGED_UP_TO] = max(latest, merged_up_to)

@@ -49,13 +49,15 @@ def split_off_untouched(
     arriving: DataFrame,
     keys: Sequence[str],
     max_rows: int = MAX_BROADCAST_HASHES,
+    size: int | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """The ``stored`` rows that may share a key with an ``arriving`` one, and those that cannot.
 
     This keeps a large table out of the shuffle that merges a small load into it. If more than
-    ``max_rows`` arrive, no row is ruled out. Null keys count as equal.
+    ``max_rows`` arrive, no row is ruled out. Null keys count as equal. A caller that has
+    counted the arriving rows can pass their ``size``.
     """
-    if not is_small(arriving, max_rows):
+    if not (is_small(arriving, max_rows) if size is None else size <= max_rows):
         return stored, stored.limit(0)
     arrived = F.broadcast(arriving.select(F.xxhash64(*keys).alias("_arrived")))
     may_match = F.xxhash64(*keys) == F.col("_arrived")

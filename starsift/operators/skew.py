@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 _MAX_PIECES = 1000
 _COUNTERS_PER_PIECE = 16
 _SKETCHING_TASKS = 2000
+_LANES = 1024
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -39,23 +40,34 @@ def on_all_cores(scan: DataFrame) -> DataFrame:
 def for_sketching(rows: DataFrame) -> DataFrame:
     """The same rows in a number of tasks that does not grow with them, without a shuffle.
 
-    Every task hands in a whole sketch, and one task has to merge all the sketches of a group.
+    Every task hands in a whole sketch, and one task has to merge all the sketches of a group. This
+    suits scans of a few narrow columns; costlier work should merge its sketches ``in_lanes``.
     """
     return rows.coalesce(max(cores(rows), _SKETCHING_TASKS))
 
 
+def in_lanes() -> Column:
+    """A further grouping key under which the tasks' sketches are merged in two steps."""
+    return (F.spark_partition_id() % _LANES).alias("lane")
+
+
 def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> Column:
     """A test for the keys, a thousand at most, that alone would fill half a shuffle partition.
 
     They are found in one pass over the key columns with a sketch of fixed size. Without any, the
     test is a constant, and Spark drops the branch of the plan that it guards.
     """
+    return profile_keys(rows, keys)[0]
+
+
+def profile_keys(rows: DataFrame, keys: Sequence[str], *measures: Column) -> tuple:
+    """``has_hot_key``, the number of rows and further aggregates, all from one pass."""
     fingerprint, pieces = F.xxhash64(*keys), _pieces(rows)
     counters = pieces * _COUNTERS_PER_PIECE
     sketch = F.call_function("approx_top_k", fingerprint, F.lit(pieces), F.lit(counters))
-    leaders, all_rows = for_sketching(rows).agg(sketch, F.count("*")).first()
-    hot = [key for key, count in leaders if count * pieces > all_rows]
-    return fingerprint.isin(hot) if hot else F.lit(False)
+    leaders, size, *measured = for_sketching(rows).agg(sketch, F.count("*"), *measures).first()
+    hot = [key for key, count in leaders if count * pieces > size]
+    return fingerprint.isin(hot) if hot else F.lit(False), size, *measured
 
 
 def range_bounds(rows: DataFrame, column: str, ranges: int) -> list[float]:

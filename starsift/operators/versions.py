@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift import schemas as S
 from starsift.operators.collection import REVIEW_KEY, with_clean_columns
-from starsift.operators.skew import has_hot_key, with_slice
+from starsift.operators.skew import with_slice
 
 CURRENT_REVIEWS = S.schema(
     app_id=S.STRING,
@@ -24,11 +24,11 @@ CURRENT_REVIEWS = S.schema(
 _VERSION = ("rating", "review_date", "review_text")
 
 
-def apply_records(current: DataFrame, records: DataFrame) -> DataFrame:
+def apply_records(current: DataFrame, records: DataFrame, is_hot: Column) -> DataFrame:
     """The table after ``records``, which all have an id and arrived after what it holds.
 
     Counting edits means comparing each record with the one before it, the held row being the
-    earliest. So that a review fetched very often does not end up in one task, its history is cut
+    earliest. So that a review that ``is_hot`` does not end up in one task, its history is cut
     into stretches of arrival order, and each stretch is summarized on its own first.
     """
     version = F.struct(*_VERSION)
@@ -50,7 +50,6 @@ def apply_records(current: DataFrame, records: DataFrame) -> DataFrame:
         "edits",
         "last_seq",
     )
-    is_hot = has_hot_key(records, REVIEW_KEY)
     sliced = with_slice(single_records.where(is_hot), "last_seq")
     stretches = (
         _join_stretches(sliced, [*REVIEW_KEY, "slice"])

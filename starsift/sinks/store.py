@@ -9,8 +9,9 @@ kept in the same manifest, such as the last stream batch, make repeated work rec
 import bisect
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from pyspark.sql import types as T
 
 from starsift.errors import ConcurrentWriteError, InputError
 from starsift.filesystem import Location
+from starsift.operators.joins import has_rows
 
 
 class Store:
@@ -57,7 +59,14 @@ class Store:
             for table in latest.names()
             for name in Location(self.spark, f"{self.path}/{table}").children()
         }
-        return sorted(written - in_use)
+        split = written & {folder.rpartition("/")[0] for folder in in_use}
+        parts = {
+            f"{folder}/{name}"
+            for folder in split
+            for name in Location(self.spark, folder).children()
+            if "=" in name
+        }
+        return sorted((written - split | parts) - in_use)
 
     def _commit_file(self, version: int) -> Location:
         return Location(self.spark, f"{self.path}/commits/{version:012d}.json")
@@ -94,18 +103,31 @@ class Snapshot:
         listed = self._tables[table]["folders"] if table in self._tables else []
         return [name if ":/" in name else f"{self._store.path}/{name}" for name in listed]
 
-    def read(self, table: str, schema: T.StructType | None = None) -> DataFrame:
-        """The table's rows. Given a ``schema``, a table that does not exist yet is empty."""
+    def read(
+        self, table: str, schema: T.StructType | None = None, without: Collection[str] = ()
+    ) -> DataFrame:
+        """The table's rows, ``without`` those of some ``folders``.
+
+        Given a ``schema``, a table that does not exist yet is empty.
+        """
         if table in self._tables:
             schema = self._schema(table)
         elif schema is None:
             raise FileNotFoundError(f"No table '{table}' in {self._store.path}")
         spark = self._store.spark
-        if folders := self.folders(table):
+        if folders := sorted(set(self.folders(table)).difference(without)):
             return spark.read.schema(schema).parquet(*folders)
         nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
         return spark.range(1).select(*nulls).limit(0)
 
+    def folders_holding(self, table: str, keys: DataFrame) -> list[str]:
+        """Those ``folders`` that have a row with one of the ``keys``. Reads only these columns."""
+        parent = F.regexp_extract("_metadata.file_path", "(.*)/", 1).alias("_folder")
+        matching = self.read(table).select(*keys.columns, parent).join(keys, keys.columns, "semi")
+        found = {unquote(folder) for (folder,) in matching.select("_folder").distinct().collect()}
+        spark = self._store.spark
+        return [name for name in self.folders(table) if Location(spark, name).qualified() in found]
+
     def _schema(self, table: str) -> T.StructType:
         return T.StructType.fromJson(self._tables[table]["schema"])
 
@@ -124,10 +146,11 @@ class Transaction(Snapshot):
         """Add rows and return them as written.
 
         Columns beyond the table's own are kept in the files and in the returned rows, which lets
-        a job report on what it wrote without computing it again.
+        a job report on what it wrote without computing it again. No rows add no folder.
         """
         folder, written = self._write(table, rows)
-        self._tables[table]["folders"].append(folder)
+        if has_rows(written):
+            self._tables[table]["folders"].append(folder)
         return written
 
     def replace(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
@@ -136,6 +159,22 @@ class Transaction(Snapshot):
         self._tables[table]["folders"] = [folder]
         return written
 
+    def replace_folders(
+        self, table: str, replaced: Collection[str], rows: DataFrame, split_by: str
+    ) -> None:
+        """Put ``rows`` in the place of some ``folders``; the other folders' files stay as they are.
+
+        Each value of the further column ``split_by`` gets a folder of its own.
+        """
+        self.create(table, rows.drop(split_by).schema)
+        folder, _ = self._write(table, rows, split_by)
+        parts = Location(self._store.spark, f"{self._store.path}/{folder}").children()
+        listed = zip(self._tables[table]["folders"], self.folders(table))
+        self._tables[table]["folders"] = [
+            *(name for name, path in listed if path not in replaced),
+            *(f"{folder}/{part}" for part in sorted(parts) if part.startswith(f"{split_by}=")),
+        ]
+
     def compact(self, table: str) -> None:
         """Rewrite a table that many small appends have scattered."""
         if len(self.folders(table)) > 1:

@@ -14,12 +14,23 @@ from pyspark.sql import functions as F
 _SO_FAR = "_sightings"
 
 
-def with_sightings(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The stream's rows and, in update mode, a row with the sightings of each repeated key."""
-    counts = stream.groupBy(*keys).agg(F.count("*").alias(_SO_FAR))
+def with_sightings(
+    stream: DataFrame, keys: Sequence[str], known: DataFrame | None = None
+) -> DataFrame:
+    """The stream's rows and, in update mode, a row with the sightings of each repeated key.
+
+    The keys in the stream ``known`` count as sighted, but do not arrive themselves.
+    """
+    sighted = stream if known is None else stream.select(*keys).unionByName(known)
+    counts = sighted.groupBy(*keys).agg(F.count("*").alias(_SO_FAR))
     return stream.unionByName(counts.where(F.col(_SO_FAR) > 1), allowMissingColumns=True)
 
 
+def arrivals(batch: DataFrame) -> DataFrame:
+    """Of a batch ``with_sightings``, the stream's own rows."""
+    return batch.where(F.isnull(_SO_FAR)).drop(_SO_FAR)
+
+
 def first_sightings(batch: DataFrame, keys: Sequence[str], arrival: str) -> DataFrame:
     """Of a batch ``with_sightings``, the row with the lowest ``arrival`` of every new key."""
     columns = batch.drop(_SO_FAR).columns

@@ -3,18 +3,55 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from starsift.jobs.load import append_new_reviews
-from starsift.sinks.store import Store, Transaction
-from starsift.sinks.warehouse import WarehouseChange
-from starsift.streaming.commits import commit_batches
+from starsift.jobs.load import QUARANTINE, incoming_reviews, is_keyless
+from starsift.operators.ranking import first_unseen
+from starsift.operators.warehouse import REVIEW_KEY, stored_by_key
+from starsift.scratch import materialize
+from starsift.sinks.store import Snapshot, Store, Transaction
+from starsift.sinks.warehouse import BANKS, REVIEWS, WarehouseChange, create_warehouse
+from starsift.sources.folders import watch_parquet
+from starsift.streaming.commits import commit_batches, state_on_disk
+from starsift.streaming.sightings import arrivals, first_sightings, with_sightings
+
+_NAME = "warehouse_load"
+_KEY = ["review_id", "app_name"]
+
+# The mark that lists the review folders whose keys are in the stream's state.
+_IN_STATE = "warehouse_load_folders"
 
 
 def load_arriving_reviews(
     scored: DataFrame, store: Store, interval: str | None = None
 ) -> StreamingQuery:
-    """Store each review once, creating its bank on first sight; see ``jobs.load``."""
+    """Store each review once, creating its bank on first sight; see ``jobs.load``.
+
+    The keys of stored reviews are fed into the stream's state once, so a batch does not read the
+    warehouse. Only what other jobs write meanwhile is compared, until the next start feeds it in.
+    """
+    key_folder = f"{store.path}/checkpoints/{_NAME}_keys"
+    with create_warehouse(store).transaction() as change:
+        keys = _keys_not_in_state(change).withColumnRenamed("bank_name", "app_name")
+        keys.select(*_KEY).write.mode("append").parquet(key_folder)
+        fed = change.folders(REVIEWS)
+        # After a restart, a repeated batch may run before the new keys arrive, so the mark waits.
+        change.marks.setdefault(_IN_STATE, fed)
 
     def apply(change: Transaction, batch: DataFrame) -> None:
-        append_new_reviews(WarehouseChange(change), batch)
+        batch, before = materialize(batch), set(change.folders(REVIEWS))
+        unseen = incoming_reviews(first_sightings(batch.where(~is_keyless()), _KEY, "row_id"))
+        foreign = before.difference(change.marks[_IN_STATE])
+        if foreign:
+            unseen = first_unseen(unseen, _keys_not_in_state(change), REVIEW_KEY, "row_id")
+        change.append(REVIEWS, WarehouseChange(change).new_review_rows(materialize(unseen)))
+        change.append(QUARANTINE, arrivals(batch).where(is_keyless()))
+        change.marks[_IN_STATE] = sorted(set(change.folders(REVIEWS)) - foreign.difference(fed))
+
+    known = watch_parquet(store.spark, key_folder, scored.select(*_KEY).schema)
+    with state_on_disk(store.spark):
+        stream = with_sightings(scored, _KEY, known)
+        return commit_batches(stream, store, _NAME, apply, interval, "update")
+
 
-    return commit_batches(scored, store, "warehouse_load", apply, interval)
+def _keys_not_in_state(tables: Snapshot) -> DataFrame:
+    reviews = tables.read(REVIEWS, without=tables.marks.get(_IN_STATE, ()))
+    return stored_by_key(tables.read(BANKS), reviews)

@@ -113,3 +113,23 @@ def test_merging_ends_alike_however_loads_are_cut_or_repeated(spark, odd_dir, st
     assert_same_table(current.toArrow(), run_sql(collection_sql.MERGE_FETCH_RUNS, odd_dir))
     keyless = values_of(records.where("review_id IS NULL"), "ingest_seq")
     assert values_of(store.read(merge.QUARANTINE), "ingest_seq") == keyless
+
+
+def test_a_small_merge_leaves_the_files_of_other_months_in_place(spark, store):
+    def fetch(seq: int, name: str, month: int, text: str) -> dict:
+        review = {"app_id": "a", "review_id": name, "content": text}
+        return review | {"ingest_seq": seq, "fetched_at": at(f"2025-{month:02}-15")}
+
+    history = [fetch(month, f"r{month}", month, "first") for month in (1, 2, 3)]
+    before = set(merge.merge_fetches(frame(spark, RAW_REVIEWS, history), store).inputFiles())
+    load = [fetch(4, "r2", 4, "edited"), fetch(5, "r4", 4, "first")]
+    current = merge.merge_fetches(frame(spark, RAW_REVIEWS, load), store)
+    (replaced,) = before - set(current.inputFiles())
+    assert "2025-02" in replaced and len(before) == 3
+    assert [folder for folder in store.unused_folders() if folder in replaced]
+    assert values_of(current, "review_id", "edits") == [("r1", 0), ("r2", 1), ("r3", 0), ("r4", 0)]
+
+    with store.transaction() as change:
+        change.compact(merge.CURRENT)
+    current = merge.merge_fetches(frame(spark, RAW_REVIEWS, [fetch(6, "r1", 5, "edited")]), store)
+    assert values_of(current, "review_id", "edits") == [("r1", 1), ("r2", 1), ("r3", 0), ("r4", 0)]
