@@ -2,12 +2,12 @@
 
 import re
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.errors import InputError
+from starsift.filesystem import Location, arrow_path
 from starsift.functions.text import WHITE_SPACE
-from starsift.operators.word_table import MAX_INLINE_ENTRIES
 from starsift.schemas import NEGATIVE, POSITIVE
 
 _NOT_PART_OF_A_WORD = re.compile(rf"[^\w{WHITE_SPACE}]")
@@ -17,16 +17,22 @@ class WordVote:
     """Every listed word votes for its sign; a tie is NEGATIVE.
 
     The confidence is the winning side's share of the votes, with one extra vote for each side.
+    Like a model's weights, the words are saved in the new shared ``folder``, and executors load
+    them on first use.
     """
 
-    def __init__(self, lexicon: DataFrame):
+    def __init__(self, lexicon: DataFrame, folder: str):
         polarity = F.col("polarity")
-        voters = lexicon.where(polarity != 0).select("term", polarity > 0)
-        self._is_positive = dict(voters.limit(MAX_INLINE_ENTRIES + 1).collect())
-        if len(self._is_positive) > MAX_INLINE_ENTRIES:
-            raise InputError("This lexicon is too large for a Python model; use LexiconScorer")
+        voters = lexicon.where(polarity != 0).select("term", (polarity > 0).alias("is_positive"))
+        voters.write.parquet(folder)
+        self._folder = Location(lexicon.sparkSession, folder).qualified()
+        self._is_positive = None
 
     def __call__(self, texts: list[str]) -> list[tuple[str, float]]:
+        if self._is_positive is None:
+            storage, path = arrow_path(self._folder)
+            voters = pq.read_table(path, filesystem=storage).to_pydict()
+            self._is_positive = dict(zip(voters["term"], voters["is_positive"]))
         return [self._vote(text) for text in texts]
 
     def _vote(self, text: str) -> tuple[str, float]:

@@ -21,7 +21,7 @@ MEASURES = ("words", "matched_words", "negated_words", "polarity")
 
 
 class Lexicon:
-    """A table of ``term`` and ``polarity``, ready to measure any number of batches or streams."""
+    """A table of ``term`` and ``polarity``, ready to measure any number of tables or batches."""
 
     def __init__(self, entries: DataFrame, max_inline: int = MAX_INLINE_ENTRIES):
         self._table = WordTable(entries.select("term", "polarity"), max_inline)

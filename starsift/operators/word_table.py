@@ -28,7 +28,7 @@ class WordTable:
     """A table of unique words (first column) and their values (second column).
 
     A table of up to ``max_inline`` entries becomes a constant of the plan. Words are then looked
-    up inside their row, which needs no shuffle and works on streams. A larger table is joined.
+    up inside their row, which needs no shuffle. A larger table is joined.
     """
 
     def __init__(self, entries: DataFrame, max_inline: int = MAX_INLINE_ENTRIES):
@@ -61,8 +61,6 @@ class WordTable:
         if self._value_of:
             mapped = F.transform(words, lambda word: result(word, self._value_of(key(word))))
             return texts.withColumn(output, F.array_compact(mapped))
-        if texts.isStreaming:
-            raise InputError("This word list is too large for a stream; apply it per micro-batch")
         # The rows are written down with their numbers, which a repeated task could change.
         numbered = materialize(texts.withColumn("_row", F.monotonically_increasing_id()))
         item = F.col("_item")

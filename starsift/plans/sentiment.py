@@ -50,8 +50,8 @@ def signed_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def custom_scorer_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label and signed score of every fetched record, from a Python model called in batches."""
-    scorer = BatchScorer(WordVote(read_table(spark, data_dir, "polarity_lexicon")))
-    return _score_fetched(spark, data_dir, scorer).drop("confidence")
+    model = WordVote(read_table(spark, data_dir, "polarity_lexicon"), new_folder(spark, "votes"))
+    return _score_fetched(spark, data_dir, BatchScorer(model)).drop("confidence")
 
 
 def train_sentiment_scorer(spark: SparkSession, data_dir: str) -> DataFrame:

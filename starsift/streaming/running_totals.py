@@ -1,7 +1,8 @@
-"""Streams whose state is a running aggregate, held in Spark's state store.
+"""Streams that keep running totals.
 
-There is no watermark: a late record must still update its own day or month. The state grows with
-the number of groups, not of records.
+There is no watermark: a late record must still update its own day or month. The totals grow with
+the number of groups, not of records. Texts are measured batch by batch, so a lexicon of any size
+can be joined.
 """
 
 from pyspark.sql import DataFrame
@@ -11,57 +12,84 @@ from pyspark.sql.streaming import StreamingQuery
 from starsift.functions.times import month_of
 from starsift.operators import bias, keywords
 from starsift.operators.collection import with_clean_columns
+from starsift.operators.joins import has_rows
 from starsift.operators.polarity import Lexicon
 from starsift.operators.scoring import Scorer, score_reviews
 from starsift.operators.summaries import having
 from starsift.sinks.store import Store, Transaction
-from starsift.streaming.commits import commit_batches, state_on_disk
+from starsift.streaming.commits import commit_batches
 
 DAILY_SENTIMENT = "daily_sentiment"
 TOP_KEYWORDS = "top_keywords"
 BIAS_WARNINGS = "bias_warnings"
 
+CONTENDERS = 500
+
+_FILED_COUNTS = "keyword_counts"
+# Exact counts of the leading keywords. A row without a keyword holds its side's ceiling.
+_CONTENDERS = "keyword_contenders"
+
 
 def keep_daily_sentiment(
     records: DataFrame, scorer: Scorer, store: Store, interval: str | None = None
 ) -> StreamingQuery:
     """Keep counts and mean sentiment per day, app and rating in ``daily_sentiment``."""
     key = ["review_date", "app_id", "rating"]
-    daily = (
-        score_reviews(with_clean_columns(having(records, "reviewed_at")), scorer)
-        .groupBy(*key)
-        .agg(
-            F.count("*").alias("records"),
-            F.count("sentiment_score").alias("review_count"),
-            F.avg("sentiment_score").alias("mean_sentiment"),
-        )
-    )
 
-    def apply(change: Transaction, changed: DataFrame) -> None:
-        # A group only gains records, so of two rows for it the larger one is current.
-        both = change.read(DAILY_SENTIMENT, changed.schema).unionByName(changed)
-        figures = F.struct("records", "review_count", "mean_sentiment")
-        current = both.groupBy(*key).agg(F.max(figures).alias("figures"))
-        change.replace(DAILY_SENTIMENT, current.select(*key, "figures.*"))
+    def apply(change: Transaction, batch: DataFrame) -> None:
+        added = (
+            score_reviews(with_clean_columns(batch), scorer)
+            .groupBy(*key)
+            .agg(
+                F.count("*").alias("records"),
+                F.count("sentiment_score").alias("review_count"),
+                F.avg("sentiment_score").alias("mean_sentiment"),
+            )
+        )
+        score_sum = F.sum(F.col("mean_sentiment") * F.col("review_count"))
+        current = (
+            change.read(DAILY_SENTIMENT, added.schema)
+            .unionByName(added)
+            .groupBy(*key)
+            .agg(
+                *(F.sum(name).alias(name) for name in ("records", "review_count")),
+                F.try_divide(score_sum, F.sum("review_count")).alias("mean_sentiment"),
+            )
+        )
+        change.replace(DAILY_SENTIMENT, current)
 
-    return commit_batches(daily, store, DAILY_SENTIMENT, apply, interval, "update")
+    dated = having(records, "reviewed_at").select("app_id", "content", "score", "reviewed_at")
+    return commit_batches(dated, store, DAILY_SENTIMENT, apply, interval)
 
 
 def keep_top_keywords(
-    records: DataFrame, lexicon: Lexicon, store: Store, interval: str | None = None
+    records: DataFrame,
+    lexicon: Lexicon,
+    store: Store,
+    interval: str | None = None,
+    contenders: int = CONTENDERS,
 ) -> StreamingQuery:
-    """Keep the ten drivers and ten pain points of all records so far in ``top_keywords``."""
-    counts = keywords.count_mentions(keywords.side_mentions(records, lexicon, "content"))
+    """Keep the ten drivers and ten pain points of all records so far in ``top_keywords``.
+
+    A batch's counts are only filed away, and added to those of each side's leading ``contenders``.
+    A ceiling tracks how many mentions any other keyword could have by now. Only when that
+    reaches the tenth place, which gets ever rarer, are all filed counts summed up again.
+    """
+    if contenders <= keywords.TOP_KEYWORDS:
+        raise ValueError("There must be more contenders than places")
 
-    def apply(change: Transaction, changed: DataFrame) -> None:
-        # Counts only grow, so the new leaders are among the old ones and those that changed.
-        leaders = change.read(TOP_KEYWORDS, changed.schema).select(*changed.columns)
-        candidates = leaders.unionByName(changed).groupBy("side", "keyword")
-        current = candidates.agg(F.max("mentions").alias("mentions"))
-        change.replace(TOP_KEYWORDS, keywords.most_mentioned(current))
+    def apply(change: Transaction, batch: DataFrame) -> None:
+        mentions = keywords.side_mentions(batch, lexicon, "content")
+        added = change.append(_FILED_COUNTS, keywords.count_mentions(mentions))
+        leading = None
+        if _CONTENDERS in change.names():
+            leading = change.replace(_CONTENDERS, _advanced(change.read(_CONTENDERS), added))
+        if leading is None or _may_be_overtaken(leading):
+            totals = change.replace(_FILED_COUNTS, _summed(change.read(_FILED_COUNTS)))
+            leading = change.replace(_CONTENDERS, _chosen(totals, contenders))
+        change.replace(TOP_KEYWORDS, keywords.most_mentioned(leading))
 
-    with state_on_disk(records.sparkSession):
-        return commit_batches(counts, store, TOP_KEYWORDS, apply, interval, "update")
+    return commit_batches(records.select("content"), store, TOP_KEYWORDS, apply, interval)
 
 
 def keep_bias_warnings(
@@ -76,3 +104,25 @@ def keep_bias_warnings(
         change.replace(BIAS_WARNINGS, fired.select(*key, "check_name", "measured", "reviews"))
 
     return commit_batches(measures, store, BIAS_WARNINGS, apply, interval, "complete")
+
+
+def _summed(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("side", "keyword").agg(F.sum("mentions").alias("mentions"))
+
+
+def _chosen(totals: DataFrame, contenders: int) -> DataFrame:
+    """The contenders; the best keyword after them gives its count to the ceiling."""
+    keyword = F.when(F.col("keyword_rank") <= contenders, F.col("keyword")).alias("keyword")
+    return keywords.most_mentioned(totals, n=contenders + 1).select("side", keyword, "mentions")
+
+
+def _advanced(leading: DataFrame, added: DataFrame) -> DataFrame:
+    """Add a batch's counts to the contenders, and the largest other count to the ceiling."""
+    listed = F.broadcast(leading.select("side", "keyword", F.col("keyword").alias("contender")))
+    gains = added.join(listed, ["side", "keyword"], "left").groupBy("side", "contender")
+    return _summed(leading.union(gains.agg(F.max("mentions"))))
+
+
+def _may_be_overtaken(leading: DataFrame) -> bool:
+    """Whether a ceiling would make the list itself. Having no keyword, it wins every tie."""
+    return has_rows(keywords.most_mentioned(leading).where(F.isnull("keyword")))

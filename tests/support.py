@@ -35,6 +35,12 @@ def files_frame(spark: SparkSession, bodies: dict[str, str]) -> DataFrame:
     return frame(spark, FILES, [{"file_name": name, "body": body} for name, body in bodies.items()])
 
 
+def with_unused_terms(lexicon: DataFrame) -> DataFrame:
+    """The lexicon with 150,000 further terms that no text holds."""
+    unused = lexicon.sparkSession.range(150_000).selectExpr("concat('unused', id)", "0.5D")
+    return lexicon.union(unused)
+
+
 def rows_of(result: DataFrame) -> list[dict]:
     return result.toArrow().to_pylist()
 

@@ -1,16 +1,19 @@
 """Streams end with the same tables when their input comes in pieces, with stops in between."""
 
+from collections import Counter
 from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from starsift.jobs.load import QUARANTINE
+from starsift.jobs.load import QUARANTINE, load_new_reviews
+from starsift.operators.polarity import Lexicon
+from starsift.operators.scoring import LexiconScorer
 from starsift.operators.warehouse import growth_per_bank
 from starsift.plans import inputs, streams_sql
-from starsift.schemas import RAW_REVIEWS, TABLES
-from starsift.sinks.store import Store
+from starsift.schemas import RAW_REVIEWS, SCORED_REVIEWS, TABLES
+from starsift.sinks.store import Snapshot, Store
 from starsift.sinks.warehouse import BANKS, REVIEWS
 from starsift.sources.folders import watch_parquet
 from starsift.sources.tables import read_table
@@ -19,11 +22,13 @@ from starsift.streaming.commits import commit_batches, state_on_disk
 from tests.support import (
     assert_same_table,
     csv_rows,
+    frame,
     run_sql,
     selected_names,
     started_early,
     table_rows,
     values_of,
+    with_unused_terms,
     write_table,
 )
 
@@ -146,6 +151,71 @@ def test_stream_resumes_without_loss_or_repeats(spark, odd_dir, stores, name):
         assert len(csv_rows(f"{store.path}/scored")) == records
 
 
+@pytest.mark.parametrize("table", [running_totals.DAILY_SENTIMENT, running_totals.TOP_KEYWORDS])
+def test_a_large_lexicon_works_and_leaves_no_table(spark, odd_dir, store, tmp_path, table):
+    large = Lexicon(with_unused_terms(read_table(spark, odd_dir, "polarity_lexicon")))
+    _, start, needs, sql = STREAMS[table]
+    measure = large if needs == ["lexicon"] else LexiconScorer(large)
+    working = Path(spark.conf.get("spark.checkpoint.dir"))
+    before, rows = set(working.glob("*/intermediate-*")), table_rows(odd_dir, "raw_reviews")
+    for piece in range(2):
+        write_table(tmp_path / "in" / f"{piece}.parquet", RAW_REVIEWS, rows[piece::2])
+        stream = watch_parquet(spark, str(tmp_path / "in"), RAW_REVIEWS)
+        start(stream, measure, store).awaitTermination()
+        forget_that_batch_finished(store, piece)
+    assert_same_table(store.read(table).toArrow(), run_sql(sql, odd_dir))
+    assert set(working.glob("*/intermediate-*")) <= before
+
+
+def test_a_keyword_from_behind_the_contenders_reaches_the_top(spark, lexicon, store, tmp_path):
+    leaders = {f"lead{n:02}": 30 + n for n in range(11)}
+    batches = [leaders | {"late": 3}, {"late": 10, "lead00": 1}, {"late": 10}, {"late": 10}]
+    totals = Counter()
+    for number, counts in enumerate(batches):
+        words = ["good", *Counter(counts).elements()]
+        record = {"content": " ".join(words)}
+        write_table(tmp_path / "in" / f"{number}.parquet", RAW_REVIEWS, [record])
+        stream = watch_parquet(spark, str(tmp_path / "in"), RAW_REVIEWS)
+        running_totals.keep_top_keywords(stream, lexicon, store, contenders=11).awaitTermination()
+        totals.update(words)
+        expected = sorted(totals.items(), key=lambda pair: (-pair[1], pair[0]))[:10]
+        top = values_of(store.read(running_totals.TOP_KEYWORDS))
+        assert [row[2:] for row in top] == expected
+        assert len(store.snapshot().folders("keyword_counts")) == [1, 2, 3, 1][number]
+
+
+def test_a_later_batch_does_not_read_the_warehouse(spark, odd_dir, tmp_path, monkeypatch):
+    def reviews(*ids: str) -> list[dict]:
+        return [{"row_id": n, "app_name": "New", "review_id": name} for n, name in enumerate(ids)]
+
+    def stream(*ids: str) -> set[str]:
+        """Load one batch, and give the review folders that were read for it."""
+        read.clear()
+        write_table(tmp_path / "in" / f"{'-'.join(ids)}.parquet", SCORED_REVIEWS, reviews(*ids))
+        scored = watch_parquet(spark, str(tmp_path / "in"), SCORED_REVIEWS)
+        warehouse.load_arriving_reviews(scored, store).awaitTermination()
+        return set(read)
+
+    def noting(self, table, schema=None, without=()):
+        read.update(set(self.folders(table)).difference(without) if table == REVIEWS else ())
+        return plain_read(self, table, schema, without)
+
+    store, read, plain_read = inputs.new_warehouse(spark, odd_dir), set(), Snapshot.read
+    monkeypatch.setattr(Snapshot, "read", noting)
+    (original,) = store.snapshot().folders(REVIEWS)
+    assert original in stream("a", "b")
+    assert original not in stream("b", "c")
+    folders = [store.snapshot().folders(table) for table in (REVIEWS, BANKS, QUARANTINE)]
+    assert original not in stream("a", "c")
+    assert [store.snapshot().folders(table) for table in (REVIEWS, BANKS, QUARANTINE)] == folders
+
+    load_new_reviews(frame(spark, SCORED_REVIEWS, reviews("d", "e")), store)
+    assert original not in stream("d", "f") | stream("e", "g")
+    stored = store.read(REVIEWS)
+    assert values_of(stored.where("review_id RLIKE '^[a-g]$'"), "review_id") == [*zip("abcdefg")]
+    assert stored.select("id").distinct().count() == stored.count()
+
+
 @pytest.fixture
 def copying(spark, store, tmp_path):
     write_table(tmp_path / "in" / "0.parquet", RAW_REVIEWS, [{"ingest_seq": 1}])
