@@ -7,7 +7,7 @@ from starsift.jobs import load, repair
 from starsift.jobs.database_load import load_files_into
 from starsift.operators.warehouse import find_bank
 from starsift.plans import inputs, warehouse, warehouse_sql
-from starsift.sinks.database import trial_database
+from starsift.sinks.database import LOAD_LOG, trial_database
 from starsift.sinks.store import Transaction
 from starsift.sinks.warehouse import BANKS, REVIEWS
 from starsift.sources.tables import read_table
@@ -175,3 +175,22 @@ def test_only_the_files_that_the_database_refuses_are_rolled_back(spark):
         assert "STARS" in outcomes[1][2] and "BANK_ID" in outcomes[3][2]
         assert values_of(database.read(REVIEWS), "rating") == [(1,), (1,), (2,), (5,)]
         assert values_of(database.read(BANKS), "name") == [("A",), ("B",)]
+
+
+def test_a_lost_connection_keeps_earlier_files_and_a_rerun_loads_the_rest(spark, monkeypatch):
+    files = files_frame(spark, {f"{n}_cleaned.csv": f"{HEADER}A,text,{n}\n" for n in range(4)})
+    with trial_database(spark) as database:
+        commit, loads = database.commit, []
+
+        def fails_at_the_third_file(*statements: str) -> None:
+            loads.extend(each for each in statements if f"INSERT INTO {REVIEWS}" in each)
+            if len(loads) == 3 and loads[-1] in statements:
+                raise ConnectionError("made-up loss of the connection")
+            commit(*statements)
+
+        monkeypatch.setattr(database, "commit", fails_at_the_third_file)
+        with pytest.raises(ConnectionError):
+            load_files_into(database, files, rows_per_commit=2)
+        assert database.read(REVIEWS).count() == database.read(LOAD_LOG).count() == 2
+        assert load_files_into(database, files, rows_per_commit=2).count() == 4
+        assert values_of(database.read(REVIEWS), "rating") == [(0,), (1,), (2,), (3,)]
