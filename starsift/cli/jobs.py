@@ -21,6 +21,7 @@ from starsift.jobs import (
 )
 from starsift.jobs.database_load import load_files_into
 from starsift.jobs.end_to_end import EndToEnd
+from starsift.jobs.folder_run import run_folder
 from starsift.operators import collection, warehouse
 from starsift.plans.catalog import all_queries
 from starsift.sinks.database import Database
@@ -103,8 +104,8 @@ def _assign_themes(spark: SparkSession, given: Namespace) -> None:
 
 def _insights(spark: SparkSession, given: Namespace) -> None:
     """Report drivers, pain points, advice, bias warnings and chart data of scored CSV files."""
-    files = read_files(spark, given.inputs)
-    print(insights.report_on_files(files, O.lexicon(spark, given), given.output).as_text())
+    files, lexicon = read_files(spark, given.inputs), O.lexicon(spark, given)
+    print(insights.report_on_files(files, lexicon, given.output, given.negation).as_text())
 
 
 def _load(spark: SparkSession, given: Namespace) -> None:
@@ -174,6 +175,12 @@ def _run_all(spark: SparkSession, given: Namespace) -> None:
     _show(run.run(Store(spark, given.store)))
 
 
+def _run_folder(spark: SparkSession, given: Namespace) -> None:
+    """Score, find themes, report and load a folder of exports, accounting for every file."""
+    models = O.lexicon(spark, given), O.lemmatizer(spark, given), O.scorer(spark, given)
+    _show(run_folder(spark, given.folder, given.output, *models))
+
+
 def _query(spark: SparkSession, given: Namespace) -> None:
     """Run a ready-made query on a data folder; without a name, list the queries."""
     queries = all_queries()
@@ -219,7 +226,9 @@ COMMANDS = (
     O.Command("themes", _themes, O.EXPORTS | O.OUTPUT | O.THEMING),
     O.Command("fit-themes", _fit_themes, O.ARCHIVE | _THEME_MODEL | O.THEMING),
     O.Command("assign-themes", _assign_themes, O.RECORDS | _THEME_MODEL | O.OUTPUT | O.LEMMATIZER),
-    O.Command("insights", _insights, O.paths("scored CSV files") | O.OUTPUT | O.LEXICON),
+    O.Command(
+        "insights", _insights, O.paths("scored CSV files") | O.OUTPUT | O.LEXICON | O.NEGATION
+    ),
     O.Command("load", _load, O.paths("scored CSV files") | O.STORE),
     O.Command(
         "load-database",
@@ -240,6 +249,11 @@ COMMANDS = (
     O.Command("train", _train, O.ARCHIVE | O.OUTPUT),
     O.Command("learn-lexicon", _learn_lexicon, O.ARCHIVE | O.LEXICON | O.OUTPUT),
     O.Command("run-all", _run_all, O.RECORDS | O.APPS | O.STORE | O.SCORER | O.LEXICON | O.THEMING),
+    O.Command(
+        "run-folder",
+        _run_folder,
+        {"folder": {"help": "exported CSV files"}} | O.OUTPUT | O.SCORER | O.LEXICON | O.LEMMATIZER,
+    ),
     O.Command(
         "query",
         _query,

@@ -70,9 +70,10 @@ RECORDS = required("--records", "fetched records") | switch(
     "--json", "the records are JSON Lines, not Parquet"
 )
 EXPORTS = paths("exported CSV files") | switch("--latest", "take only each app's newest export")
+NEGATION = switch("--negation", "let no, not and never turn the next word of the lexicon around")
 SCORER = (
     optional("--lexicon", "score with this Parquet or CSV of term and polarity")
-    | switch("--negation", "let no, not and never turn the next word of the lexicon around")
+    | NEGATION
     | optional("--classifier", "score with this model from the train command")
     | optional("--onnx-model", "score with the pretrained model in this folder")
     | number("--batch-size", "texts per call of a pretrained model", scoring.BATCH_SIZE)

@@ -58,8 +58,13 @@ class Insights:
         return "\n\n".join(paragraphs)
 
 
-def report_on_files(files: DataFrame, lexicon: Lexicon, output: str) -> Insights:
-    """Combine all scored files by column name; write each table and ``skipped`` as CSV."""
+def report_on_files(
+    files: DataFrame, lexicon: Lexicon, output: str, negation: bool = False
+) -> Insights:
+    """Combine all scored files by column name; write each table and ``skipped`` as CSV.
+
+    With ``negation``, a review that says "not good" feeds the pain points, not the drivers.
+    """
     spark = files.sparkSession
     require_unused(spark, output)
     exports.require_scored_exports(files)
@@ -71,9 +76,10 @@ def report_on_files(files: DataFrame, lexicon: Lexicon, output: str) -> Insights
     typed = exports.with_scored_columns(records)
     with temporarily(typed.select("file_name", "problem", "record_no", *_NEEDED)) as stored:
         scored = stored.where(csv_files.is_record())
+        top = keywords.top_keywords(scored, lexicon, negation=negation)
         insights, _ = side_by_side(
             spark,
-            lambda: derive_insights(scored, keywords.top_keywords(scored, lexicon), save),
+            lambda: derive_insights(scored, top, save),
             lambda: report_skipped(csv_files.skipped_files(stored), f"{output}/skipped"),
         )
     return insights

@@ -14,7 +14,7 @@ from starsift.operators.polarity import (
     is_neutral,
 )
 from starsift.operators.ranking import top_per_group
-from starsift.operators.skew import for_sketching
+from starsift.operators.skew import in_lanes
 from starsift.operators.summaries import having
 
 # The two sides: what drives satisfaction, and what hurts.
@@ -40,11 +40,13 @@ def count_keywords(reviews: DataFrame) -> DataFrame:
     )
 
 
-def side_mentions(reviews: DataFrame, lexicon: Lexicon, text: str = "review_text") -> DataFrame:
+def side_mentions(
+    reviews: DataFrame, lexicon: Lexicon, text: str = "review_text", negation: bool = False
+) -> DataFrame:
     """``side`` and ``keyword`` for every keyword occurrence in a review that takes a side."""
     # Before a plain explode, Spark would split each text once more to see if it has any words.
     return (
-        _taking_sides(reviews, lexicon, text)
+        _taking_sides(reviews, lexicon, text, negation)
         .select("side", F.explode_outer("words").alias("keyword"))
         .where(is_keyword(F.col("keyword")))
     )
@@ -68,9 +70,11 @@ def most_mentioned(counts: DataFrame, by: Sequence[str] = (), n: int = TOP_KEYWO
     return top.select(*front, *(name for name in top.columns if name not in front))
 
 
-def top_keywords(reviews: DataFrame, lexicon: Lexicon, n: int = TOP_KEYWORDS) -> DataFrame:
-    """The drivers and pain points of all reviews together."""
-    return most_mentioned(count_mentions(side_mentions(reviews, lexicon)), n=n)
+def top_keywords(
+    reviews: DataFrame, lexicon: Lexicon, n: int = TOP_KEYWORDS, negation: bool = False
+) -> DataFrame:
+    """The drivers and pain points of all reviews. With ``negation``, "not good" is a complaint."""
+    return most_mentioned(count_mentions(side_mentions(reviews, lexicon, negation=negation)), n=n)
 
 
 def top_keywords_by_app(reviews: DataFrame, lexicon: Lexicon, n: int = TOP_KEYWORDS) -> DataFrame:
@@ -94,19 +98,25 @@ def estimate_frequent_keywords(
     """
     counters = int(_SKETCH_ERROR_FACTOR / error)
     candidates = int(1 / (min_share - 2 * error))
-    sketch = F.call_function("approx_top_k", "keyword", F.lit(candidates), F.lit(counters))
+    sketch = F.call_function("approx_top_k_accumulate", "keyword", F.lit(counters))
+    merged = F.call_function("approx_top_k_combine", "sketch", F.lit(counters))
+    top = F.call_function("approx_top_k_estimate", merged, F.lit(candidates))
     return (
-        for_sketching(mentions)
+        mentions.select("*", in_lanes())
+        .groupBy("side", "lane")
+        .agg(sketch.alias("sketch"), F.count("*").alias("count"))
         .groupBy("side")
-        .agg(sketch.alias("top"), F.count("*").alias("side_mentions"))
+        .agg(top.alias("top"), F.sum("count").alias("side_mentions"))
         .select("side", F.inline("top").alias("keyword", "mentions"), "side_mentions")
         .where(F.col("mentions") >= (min_share - error) * F.col("side_mentions"))
     )
 
 
-def _taking_sides(reviews: DataFrame, lexicon: Lexicon, text: str) -> DataFrame:
+def _taking_sides(
+    reviews: DataFrame, lexicon: Lexicon, text: str, negation: bool = False
+) -> DataFrame:
     side = F.when(is_clearly_positive(), DRIVER).when(is_clearly_negative(), PAIN_POINT)
-    return lexicon.measure(reviews, text).where(~is_neutral()).withColumn("side", side)
+    return lexicon.measure(reviews, text, negation).where(~is_neutral()).withColumn("side", side)
 
 
 def _count_keywords(reviews: DataFrame, all_words: Column, by: Sequence[str]) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starsift.functions import text
 from starsift.jobs.end_to_end import EndToEnd
 from starsift.jobs.insights import report_on_files
-from starsift.operators import advice, bias, bootstrap, charts, keywords, summaries
+from starsift.operators import advice, bias, bootstrap, charts, keywords, star_effects, summaries
 from starsift.operators.polarity import Lexicon
 from starsift.plans import inputs
 from starsift.scratch import new_folder
@@ -107,13 +107,24 @@ def sentiment_trend_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
     return bootstrap.resampled_trend_line(_archive(spark, data_dir))
 
 
-def insights_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def insights_report(spark: SparkSession, data_dir: str, negation: bool = False) -> DataFrame:
     """The findings of the insights job on the scored folder, one per line."""
-    files = read_table(spark, data_dir, "scored_files")
-    found = report_on_files(files, inputs.lexicon(spark, data_dir), new_folder(spark, "insights"))
+    files, lexicon = read_table(spark, data_dir, "scored_files"), inputs.lexicon(spark, data_dir)
+    found = report_on_files(files, lexicon, new_folder(spark, "insights"), negation)
     return found.report.drop("message")
 
 
+def insights_with_negation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The findings of the insights job when "not good" counts as a complaint."""
+    return insights_report(spark, data_dir, negation=True)
+
+
+def keyword_star_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per app, how many stars each of its hundred commonest terms adds or costs."""
+    reviews = read_texts(spark, data_dir, "scored_reviews")
+    return star_effects.keyword_star_effects(reviews, inputs.lemmatizer(spark, data_dir))
+
+
 def end_to_end_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per app, the outcome of running all jobs from fetched records to warehouse and report."""
     return EndToEnd(

@@ -175,8 +175,11 @@ FROM scored_reviews
 WHERE app_name IS NOT NULL AND rating IS NOT NULL AND sentiment_score IS NOT NULL
 GROUP BY app_name, rating"""
 
-INSIGHTS_REPORT = f"""
-WITH {SCORED}, {measured("scored", "file_name, record_no", "review_text")}, {TOP_KEYWORDS},
+
+def _report(negation: bool) -> str:
+    return f"""
+WITH {SCORED}, {measured("scored", "file_name, record_no", "review_text", negation)},
+{TOP_KEYWORDS},
 {_RULES}, {_best_app("scored")}, measures AS (SELECT {BIAS_MEASURES} FROM scored), {BIAS_CHECK_ROWS}
 SELECT side AS section, keyword_rank AS line_no, keyword AS item, mentions::DOUBLE AS value
 FROM top_keywords
@@ -190,6 +193,10 @@ UNION ALL
 SELECT 'bias', row_number() OVER (ORDER BY check_no)::INTEGER, check_name, measured
 FROM checks WHERE fired"""
 
+
+INSIGHTS_REPORT = _report(negation=False)
+INSIGHTS_WITH_NEGATION = _report(negation=True)
+
 END_TO_END_RUN = f"""
 WITH {FIRST_ARRIVALS}, {measured("reviews", "ingest_seq", "content")},
 {_top_keywords_by_app("ingest_seq")},

@@ -43,13 +43,17 @@ def keywords(listed: str) -> str:
         ('the', 'and', 'for', 'with', 'from', 'this', 'that', 'its', 'app', 'bank', 'banking'))"""
 
 
-def measured(source: str, key: str, text: str) -> str:
+def measured(source: str, key: str, text: str, negation: bool = False) -> str:
     """Defines ``measured``: the source with its words, polarity, side and lexicon verdict."""
+    sign = "if(word_before IN ('no', 'not', 'never'), -1, 1)" if negation else "1"
     return f"""
 worded AS (SELECT *, {words(text)} AS words FROM {source}),
 matches AS (
-    SELECT {key}, count(*) AS matches, round(avg(polarity), 9) AS mean_value
-    FROM (SELECT {key}, unnest(words) AS term FROM worded) JOIN polarity_lexicon USING (term)
+    SELECT {key}, count(*) AS matches, round(avg({sign} * polarity), 9) AS mean_value
+    FROM (
+        SELECT {key}, unnest(words) AS term, unnest(list_prepend('', words)) AS word_before
+        FROM worded
+    ) JOIN polarity_lexicon USING (term)
     GROUP BY ALL
 ),
 measured AS (

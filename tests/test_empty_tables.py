@@ -16,6 +16,7 @@ ERRORS = {
     "theme_job": "any text left",
     "scored_folder_union": "No file ending in _cleaned.csv",
     "insights_report": "No file ending in _cleaned.csv",
+    "insights_with_negation": "No file ending in _cleaned.csv",
     "train_sentiment_scorer": "no example is labelled",
     "learned_sentiment_scoring": "no example is labelled",
 }

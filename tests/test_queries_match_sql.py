@@ -37,6 +37,7 @@ WITHOUT_SQL = {
     "assign_saved_themes",
     "theme_count_sweep",
     "theme_job",
+    "keyword_star_effects",
     "load_into_database",
 }
 

@@ -27,7 +27,7 @@ EXPORTS = {
 def test_each_input_is_scored_into_its_own_file(spark, scorer, tmp_path):
     run = score_exports(files_frame(spark, EXPORTS), scorer, str(tmp_path))
     added = "sentiment_score,sentiment_label"
-    assert dict(values_of(read_files(spark, run.scored_folder))) == {
+    assert dict(values_of(read_files(spark, run.scored_folder), "file_name", "body")) == {
         "B_reviews_1_cleaned.csv": f"Note,Review Text,Rating,Bank/App Name,{added}\n"
         'kept,"bad,\r\nslow login",1,B,-0.75,NEGATIVE\n,,0,B,,\n',
         "other_cleaned.csv": f"Rating,Bank/App Name,Review Text,{added}\n1,A,easy,0.7,POSITIVE\n",
@@ -83,6 +83,15 @@ def test_the_insights_job_takes_up_the_scored_files(spark, scorer, lexicon, tmp_
     assert [row["file_name"] for row in csv_rows(output / "skipped")] == ["cut_cleaned.csv"]
 
 
+@pytest.mark.parametrize(("negation", "side"), [(False, "driver"), (True, "pain_point")])
+def test_not_good_is_a_complaint_only_with_negation(spark, lexicon, tmp_path, negation, side):
+    files = files_frame(spark, {"a_cleaned.csv": "Review Text\nnot good\n"})
+    found = report_on_files(files, lexicon, str(tmp_path), negation)
+    expected = [(side, "good"), (side, "not")]
+    assert values_of(found.word_clouds, "side", "keyword") == expected
+    assert values_of(found.report.where("section != 'bias'"), "section", "item") == expected
+
+
 class Unavailable:
     """Stands in for a scorer or a lemmatizer that stops the run."""
 
