@@ -2,7 +2,7 @@
 
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.functions import naming
@@ -60,6 +60,12 @@ def newest_versions(records: DataFrame) -> DataFrame:
     return best_per_key(records, REVIEW_KEY, newest_first())
 
 
+def last_fetched(records: DataFrame) -> DataFrame:
+    """One record per review: the last fetch of its newest version, and so its current votes."""
+    latest_first = [F.desc_nulls_last("reviewed_at"), F.desc("ingest_seq")]
+    return best_per_key(records, REVIEW_KEY, latest_first)
+
+
 def first_arrivals(records: DataFrame) -> DataFrame:
     """One record per review: the one fetched first, with the number of ``copies`` fetched."""
     return first_per_key(essentials(records), REVIEW_KEY, "ingest_seq")
@@ -120,14 +126,15 @@ def fetch_runs(records: DataFrame, apps: DataFrame) -> DataFrame:
     listed = with_app_name(records, apps)
     review = ["review_id", "app_name"]
     sightings = listed.groupBy(*review, "fetched_at").agg(F.count("*").alias("fetched"))
-    debuts = listed.groupBy(*review).agg(F.min("fetched_at").alias("fetched_at"))
+    # A review has one sighting per run at most, however often it was fetched.
+    debut = F.min("fetched_at").over(Window.partitionBy(*review))
     runs = (
-        sightings.unionByName(debuts, allowMissingColumns=True)
+        sightings.withColumn("is_debut", F.col("fetched_at").eqNullSafe(debut))
         .groupBy("app_name", "fetched_at")
         .agg(
             F.sum("fetched").alias("fetched"),
-            F.count("fetched").alias("saved"),
-            F.count_if(F.isnull("fetched")).alias("first_seen"),
+            F.count("*").alias("saved"),
+            F.count_if("is_debut").alias("first_seen"),
         )
     )
     stem = naming.export_stem(naming.slug("app_name"), "fetched_at")

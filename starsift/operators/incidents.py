@@ -15,6 +15,11 @@ BASELINE_DAYS = 28
 MIN_COMPLAINTS = 3
 SPIKE_FACTOR = 3
 
+# An app needs a week of history to have usual days. A review a year before any other, such as one
+# with a placeholder date, does not begin that history.
+MIN_HISTORY_DAYS = 7
+MAX_SILENCE_DAYS = 365
+
 EXAMPLES_PER_TOPIC = 3
 
 
@@ -44,25 +49,30 @@ def complaint_spikes(
     baseline_days: int = BASELINE_DAYS,
     min_complaints: int = MIN_COMPLAINTS,
     factor: float = SPIKE_FACTOR,
+    min_history_days: int = MIN_HISTORY_DAYS,
 ) -> DataFrame:
     """The days on which an app got far more clearly negative reviews than usual, as in an outage.
 
-    ``usual_complaints`` is the daily mean over the calendar days before, quiet ones included.
+    ``usual_complaints`` is the daily mean over the calendar days before, quiet ones included, but
+    not those before the app's first review. Its first ``min_history_days`` have no spikes.
     """
-    days_before = (
-        Window.partitionBy("app_name")
-        .orderBy(F.unix_date("review_date"))
-        .rangeBetween(-baseline_days, -1)
-    )
-    complaints, earlier = F.col("complaints"), F.col("earlier")
+    in_time = Window.partitionBy("app_name").orderBy(F.unix_date("review_date"))
+    complaints, earlier, observed = F.col("complaints"), F.col("earlier"), F.col("observed")
+    first_day = F.min("review_date").over(in_time.rangeBetween(-MAX_SILENCE_DAYS, 0))
+    baseline = {
+        "earlier": F.zeroifnull(F.sum(complaints).over(in_time.rangeBetween(-baseline_days, -1))),
+        "history": F.datediff("review_date", first_day),
+    }
     return (
         lexicon.measure(having(reviews, "app_name", "review_date"))
         .groupBy("app_name", "review_date")
         .agg(F.count("*").alias("reviews"), F.count_if(is_clearly_negative()).alias("complaints"))
-        .withColumn("earlier", F.coalesce(F.sum(complaints).over(days_before), F.lit(0)))
-        .where((complaints >= min_complaints) & (complaints * baseline_days >= earlier * factor))
-        .withColumn("usual_complaints", earlier / baseline_days)
-        .drop("earlier")
+        .withColumns(baseline)
+        .where(F.col("history") >= max(min_history_days, 1))
+        .withColumn("observed", F.least("history", F.lit(baseline_days)))
+        .where((complaints >= min_complaints) & (complaints * observed >= earlier * factor))
+        .withColumn("usual_complaints", earlier / observed)
+        .drop(*baseline, "observed")
     )
 
 

@@ -28,6 +28,6 @@ def endorsed_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _current_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    records = collection.newest_versions(read_table(spark, data_dir, "raw_reviews"))
+    records = collection.last_fetched(read_table(spark, data_dir, "raw_reviews"))
     listed = collection.with_app_name(records, read_table(spark, data_dir, "store_apps"))
     return collection.with_clean_columns(listed)

@@ -6,7 +6,7 @@ _MEASURED_REVIEWS = f"""
 reviews AS (
     SELECT * FROM raw_reviews JOIN store_apps USING (app_id)
     QUALIFY 1 = row_number() OVER (
-        PARTITION BY app_id, review_id ORDER BY reviewed_at DESC NULLS LAST, ingest_seq)
+        PARTITION BY app_id, review_id ORDER BY reviewed_at DESC NULLS LAST, ingest_seq DESC)
 ), {measured("reviews", "ingest_seq", "content")}"""
 
 SENTIMENT_BY_RELEASE = f"""
@@ -30,10 +30,14 @@ days AS (
         count(*) FILTER (polarity < -0.2) AS complaints
     FROM measured WHERE reviewed_at IS NOT NULL GROUP BY ALL
 )
-SELECT days.*, coalesce(sum(earlier.complaints), 0) / 28 AS usual_complaints
-FROM days LEFT JOIN days earlier
-    ON earlier.app_name = days.app_name AND days.review_date - earlier.review_date BETWEEN 1 AND 28
-GROUP BY ALL HAVING days.complaints >= greatest(3, 3 * usual_complaints)"""
+SELECT days.*,
+    coalesce(sum(earlier.complaints) FILTER (days.review_date - earlier.review_date <= 28), 0)
+        / least(28, max(days.review_date - earlier.review_date)) AS usual_complaints
+FROM days JOIN days earlier
+    ON earlier.app_name = days.app_name AND days.review_date - earlier.review_date BETWEEN 1 AND 365
+GROUP BY ALL
+HAVING max(days.review_date - earlier.review_date) >= 7
+    AND days.complaints >= greatest(3, round(3 * usual_complaints, 9))"""
 
 ENDORSED_COMPLAINTS = f"""
 WITH {_MEASURED_REVIEWS},
