@@ -57,7 +57,8 @@ def estimate_quartiles(scored: DataFrame, rank_error: float = 0.001) -> DataFram
 def rating_bars(reviews: DataFrame) -> DataFrame:
     """Count and share for every app and every rating that occurs, with zeros for the gaps."""
     counts = having(reviews, *SUMMARY_KEY).groupBy(*SUMMARY_KEY).agg(F.count("*").alias("reviews"))
-    scale = counts.agg(F.collect_set("rating")).scalar()
+    # As long as the subquery uses the counts too, it shares their shuffle instead of scanning anew.
+    scale = counts.where("reviews > 0").agg(F.collect_set("rating")).scalar()
     per_app = counts.groupBy("app_name").agg(
         F.map_from_entries(F.collect_list(F.struct("rating", "reviews"))).alias("bars"),
         F.sum("reviews").alias("app_reviews"),

@@ -132,7 +132,8 @@ def label_distribution(reviews: DataFrame) -> DataFrame:
 
 def _distribution(reviews: DataFrame, column: str, *measures: Column) -> DataFrame:
     counts = having(reviews, column).groupBy(column).agg(F.count("*").alias("reviews"), *measures)
-    share = F.col("reviews") / counts.agg(F.sum("reviews")).scalar()
+    # The window sees one row per rating or label.
+    share = F.col("reviews") / F.sum("reviews").over(Window.partitionBy())
     return counts.select(column, "reviews", share.alias("share"), *counts.columns[2:])
 
 

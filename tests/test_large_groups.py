@@ -1,24 +1,34 @@
 """The routes that operators take for hot keys and large tables give the plain routes' results."""
 
 import random
+import re
 from collections import defaultdict
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from starsift.models.word_vote import WordVote
 from starsift.operators import ranking, tfidf
 from starsift.operators.joins import has_rows, is_small, join_lookup, split_off_untouched
 from starsift.operators.lemmas import TableLemmatizer, clean_documents
 from starsift.operators.polarity import Lexicon
 from starsift.operators.quantiles import exact_quantiles
+from starsift.operators.scoring import BatchScorer, score_reviews
 from starsift.operators.skew import has_hot_key, with_slice
-from starsift.plans import collection, sentiment
+from starsift.plans import collection, insights, sentiment, themes
 from starsift.schemas import DOUBLE, LONG, STRING, schema
 from starsift.scratch import materialize
 from starsift.sources.csv_files import parse_files, spread_records
 from starsift.sources.tables import read_table
-from tests.support import assert_same_table, files_frame, frame, plan_of, values_of
+from tests.support import (
+    assert_same_table,
+    files_frame,
+    frame,
+    plan_of,
+    values_of,
+    with_unused_terms,
+)
 
 _LOT = random.Random(3)
 ROWS = [
@@ -149,3 +159,34 @@ def test_filters_and_columns_reach_the_scan(spark, sample_dir):
     assert "content" not in plan_of(collection.reviews_per_app_total(spark, sample_dir))
     newest = plan_of(collection.newest_n_per_app(spark, sample_dir))
     assert "content" not in newest and "400, Partial" in newest
+
+
+@pytest.mark.parametrize(
+    ("query", "table"),
+    [
+        (insights.rating_share, "scored_reviews"),
+        (insights.label_share, "scored_reviews"),
+        (insights.rating_counts, "scored_reviews"),
+        (collection.fetch_run_manifest, "raw_reviews"),
+    ],
+)
+def test_the_large_table_is_scanned_once(spark, sample_dir, query, table):
+    result = query(spark, sample_dir)
+    result.collect()
+    plan = plan_of(result)
+    executed = "".join(re.findall("== Final Plan ==(.*?)== Initial Plan ==", plan, re.DOTALL))
+    scans = re.findall(rf"\((\d+)\) Scan parquet.*\n.*\n.*\nLocation:.*/{table}.parquet", plan)
+    assert sum(f"Scan parquet  ({number})" in executed for number in set(scans)) == 1
+
+
+@pytest.mark.parametrize("query", [themes.tfidf_top_terms, themes.tfidf_weights])
+def test_vectors_are_made_from_stored_tokens(spark, sample_dir, query):
+    assert "scored_reviews" not in plan_of(query(spark, sample_dir))
+
+
+def test_a_python_model_takes_a_lexicon_of_any_size(spark, odd_dir, tmp_path):
+    large = with_unused_terms(read_table(spark, odd_dir, "polarity_lexicon"))
+    scorer = BatchScorer(WordVote(large, str(tmp_path / "votes")))
+    expected = sentiment.custom_scorer_sentiment(spark, odd_dir).toArrow()
+    scored = score_reviews(read_table(spark, odd_dir, "raw_reviews"), scorer, "content")
+    assert_same_table(scored.select(expected.column_names).toArrow(), expected)
