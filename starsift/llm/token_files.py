@@ -24,13 +24,12 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.errors import InputError
-from starsift.filesystem import Location, require_unused
+from starsift.filesystem import Location, arrow_path, require_unused
 from starsift.llm.characters import portions
 from starsift.llm.running_totals import with_total_before
 from starsift.llm.sampling import text_sample
@@ -62,7 +61,7 @@ class TokenCorpus:
         if not manifest_file.exists():
             raise InputError(f"{folder} holds no finished token corpus")
         manifest = json.loads(manifest_file.read_text())
-        files, path = _resolve(f"{folder}/dictionary.zstd")
+        files, path = arrow_path(f"{folder}/dictionary.zstd")
         with files.open_input_file(path) as source:
             dictionary = source.read()
         if hashlib.sha256(dictionary).hexdigest() != manifest["dictionary_sha256"]:
@@ -100,7 +99,7 @@ class TokenCorpus:
 
     def read_frames(self, shard: int, offsets: list[int], sizes: list[int]) -> list[bytes]:
         """The ids of some nearby documents of one shard, fetched in one read. Needs no Spark."""
-        files, path = _resolve(self.shard_path(shard))
+        files, path = arrow_path(self.shard_path(shard))
         first, end, header = min(offsets), max(map(sum, zip(offsets, sizes))), self.header
         with files.open_input_file(path) as source:
             if source.read_at(len(header), 0) != header:
@@ -139,7 +138,7 @@ def write_token_files(
         Location(spark, folder).qualified(), _train(samples, dictionary_bytes), stored_type
     )
 
-    files, path = _resolve(corpus.folder)
+    files, path = arrow_path(corpus.folder)
     files.create_dir(path)
     with files.open_output_stream(f"{path}/dictionary.zstd", compression=None) as sink:
         sink.write(corpus.dictionary)
@@ -172,7 +171,7 @@ def _write_shard(
     if (first := next(batches, None)) is None:
         return
     shard = TaskContext.get().partitionId()
-    files, path = _resolve(corpus.shard_path(shard))
+    files, path = arrow_path(corpus.shard_path(shard))
     draft = f"{path}.{uuid.uuid4().hex}.draft"
     dictionary = zstandard.ZstdCompressionDict(corpus.dictionary)
     codec = zstandard.ZstdCompressor(level, dictionary, write_checksum=True, write_dict_id=False)
@@ -211,11 +210,3 @@ def _train(samples: list[bytes], size: int) -> bytes:
 
 def _recode(ids: bytes, source_type: str, target_type: str) -> bytes:
     return np.frombuffer(ids, source_type).astype(target_type).tobytes()
-
-
-def _resolve(location: str) -> tuple[FileSystem, str]:
-    """PyArrow's file system and path for a location as Hadoop spells it."""
-    scheme, _, rest = location.partition(":")
-    if scheme == "file":
-        return LocalFileSystem(), rest
-    return FileSystem.from_uri(f"s3:{rest}" if scheme == "s3a" else location)
