@@ -5,6 +5,8 @@ but the last return rows of their input unchanged, with whatever columns they ha
 length are judged whole, and an empty input gives an empty output.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.llm import queries
@@ -15,7 +17,7 @@ from starsift.llm.packing import pack_documents
 from starsift.llm.quality import keep_good, train_quality_model
 from starsift.llm.tokens import TokenEncoder, vocabulary_file
 from starsift.operators.skew import on_all_cores
-from starsift.scratch import materialize
+from starsift.scratch import materialize_step
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -76,5 +78,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's ``documents``, writing each result to the shared folder."""
     docs = queries.read(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = materialize_step(partial(stage, spark, docs, sf_dir))
     return docs
