@@ -70,15 +70,44 @@ class _RememberedIds(dict):
     """The ids of any string, remembering those of short ones until there are too many."""
 
     def __init__(self, tokenizer: Tokenizer):
-        self._encode = tokenizer.encode
+        self._encode, self._ask_model = tokenizer.encode, tokenizer.model.tokenize
+        self._spelling = _spelling_for_model(tokenizer)
+        letters = "".join(map(chr, self._spelling)).strip()
+        self._is_plain_word = re.compile(f" ?[{letters}]+" if letters else "(?!)").fullmatch
 
     def in_stretches(self, text: str) -> bytes:
         return b"".join(map(self.__getitem__, _STRETCH.findall(text)))
 
     def __missing__(self, stretch: str) -> bytes:
-        ids = array("I", self._encode(stretch, add_special_tokens=False).ids).tobytes()
+        if self._is_plain_word(stretch):
+            found = [token.id for token in self._ask_model(stretch.translate(self._spelling))]
+        else:
+            found = self._encode(stretch, add_special_tokens=False).ids
+        ids = array("I", found).tobytes()
         if len(stretch) <= _MAX_REMEMBERED_LENGTH:
             if len(self) >= _MAX_REMEMBERED:
                 self.clear()
             self[stretch] = ids
         return ids
+
+
+def _spelling_for_model(tokenizer: Tokenizer) -> dict[int, str]:
+    """What a leading space, and each Latin letter that splits no word, is when the model gets it.
+
+    With this table a plain word skips normalizing and splitting, three quarters of its cost.
+    """
+    normalizes = tokenizer.normalizer is not None
+
+    def as_words(text: str) -> list[str]:
+        normal = tokenizer.normalizer.normalize_str(text) if normalizes else text
+        return [word for word, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+
+    added = (token.content.strip() for token in tokenizer.get_added_tokens_decoder().values())
+    if tokenizer.pre_tokenizer is None or any(map(str.isalpha, added)) or len(as_words(" a")) != 1:
+        return {}
+    spelling = {ord(" "): as_words(" a")[0].removesuffix("a")}
+    for letter in filter(str.isalpha, map(chr, range(ord("A"), ord("ž") + 1))):
+        spelled = "".join(as_words(letter))
+        if as_words(f"a{letter}a") == [f"a{spelled}a"]:
+            spelling[ord(letter)] = spelled
+    return spelling

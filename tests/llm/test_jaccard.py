@@ -6,6 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from starsift.llm import jaccard
 from starsift.llm.components import component_roots
 from starsift.llm.jaccard import jaccard_join, keep_one_per_class
 from starsift.llm.minhash import Banding, shingles
@@ -68,6 +69,18 @@ def test_classes_and_link_counts_equal_brute_force(spark, texts, cell_grams):
     assert values_of(classes, "doc_id", "class_id", "n_links") == expected
 
 
+def test_a_large_group_of_close_copies_needs_no_pairwise_work(spark, monkeypatch):
+    def counting(tiles, *options):
+        compared.append(tiles.count())
+        return verify(tiles, *options)
+
+    compared, verify, lot = [], jaccard._verify, random.Random(1)
+    monkeypatch.setattr(jaccard, "_verify", counting)
+    copies = numbered(spark, [edited(prose(1, 150), 1, lot) for _ in range(6000)])
+    assert values_of(jaccard_join(copies), "class_id", "n_links") == [(0, 5999)] * 6000
+    assert compared[0] < 2 * 6000
+
+
 def test_the_threshold_itself_links_and_long_texts_count_to_their_end(spark):
     words = prose(6, 55).split()
     other_ending = LONG_TEXT[: len(LONG_TEXT) * 3 // 4] + prose(7, 40_000)
