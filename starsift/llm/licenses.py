@@ -205,10 +205,10 @@ def _ordinary_paragraphs(documents: DataFrame, templates: list, max_paragraphs:
     chosen = let(
         F.split("text", "\n"), lambda lines: lines[F.pmod(F.hash("text"), F.array_size(lines))]
     )
-    sample = text_sample(documents, max_paragraphs).select(
+    sample = text_sample(documents, max_paragraphs, chosen).select(
         F.lit(0).alias("label"),
         uniform(F.lit("held out"), "text").alias("draw"),
-        computed_once(_words(chosen)).alias("words"),
+        computed_once(_words(F.col("text"))).alias("words"),
     )
     resemblance = _overlap(F.col("words"), _constant(templates, "array<array<string>>"))
     return sample.where(resemblance < 0.5)

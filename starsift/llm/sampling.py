@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starsift.functions.arrays import computed_once
 from starsift.functions.text import or_empty
 from starsift.operators.joins import join_lookup
 from starsift.operators.skew import cores
@@ -41,8 +42,8 @@ def labelled_sample(
     )
 
 
-def text_sample(documents: DataFrame, max_documents: int) -> DataFrame:
-    """At most ``max_documents`` different non-null values of ``text``, drawn evenly."""
+def text_sample(documents: DataFrame, max_documents: int, excerpt: Column) -> DataFrame:
+    """As ``text``, the different non-null ``excerpt``s of at most ``max_documents`` drawn texts."""
     share = max_documents / max(documents.count(), 1)
-    drawn = documents.select("text").dropna().where(uniform("text") < share).distinct()
-    return drawn.orderBy(uniform("text"), "text").limit(max_documents)
+    drawn = documents.where(uniform("text") < share).select(computed_once(excerpt).alias("text"))
+    return drawn.dropna().distinct().orderBy(uniform("text"), "text").limit(max_documents)

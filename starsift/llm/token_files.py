@@ -25,22 +25,24 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.errors import InputError
 from starsift.filesystem import Location, arrow_path, require_unused
 from starsift.llm.characters import portions
+from starsift.llm.id_ranges import with_id_range
 from starsift.llm.running_totals import with_total_before
 from starsift.llm.sampling import text_sample
 from starsift.llm.shared import share
 from starsift.llm.tokens import ID_BYTES, ID_TYPE, TokenEncoder
-from starsift.operators.skew import shuffle_partitions
+from starsift.operators.skew import on_all_cores, shuffle_partitions
 from starsift.scratch import temporarily
 
 SIGNATURE = b"STOKENS1"
 
 _ENTRY_COLUMNS = ["doc_id", "shard", "offset", "size", "n_tokens"]
+_DOCUMENTS_PER_SHARD = 1_000_000
 _SHORT_DOCUMENT_CHARS = 8192
 _STRIPE_BYTES = 1 << 22
 
@@ -122,10 +124,11 @@ def write_token_files(
     """Tokenize all documents into the new or empty ``folder``, in ascending ``doc_id`` order.
 
     The dictionary is trained on the short ones among at most ``dictionary_documents`` sampled
-    documents. It affects only the files' size. ``shards`` defaults to the shuffle partitions.
+    documents. It affects only the files' size. Texts are compressed where they are read, so only
+    frames are shuffled. By default there is a shard per shuffle partition or million documents.
 
     A null or empty text is just the end id, and long texts are kept whole. Every row is written:
-    null ids come first, and rows that share an id are ordered by text. Other columns are ignored.
+    null ids come first, and of rows that share an id the shortest does. Other columns are ignored.
     An empty table gives a corpus with an empty index.
     """
     spark = documents.sparkSession
@@ -143,10 +146,17 @@ def write_token_files(
     with files.open_output_stream(f"{path}/dictionary.zstd", compression=None) as sink:
         sink.write(corpus.dictionary)
 
-    ranges = texts.repartitionByRange(shards or shuffle_partitions(texts), "doc_id")
-    written = ranges.sortWithinPartitions("doc_id", "text").mapInArrow(
-        lambda batches: _write_shard(corpus, batches, shared_encoder.value, level),
-        ", ".join(f"{name} long" for name in _ENTRY_COLUMNS),
+    shards = shards or max(shuffle_partitions(texts), texts.count() // _DOCUMENTS_PER_SHARD)
+    written = (
+        on_all_cores(with_id_range(texts, "shard", shards))
+        .select("shard", "doc_id", _compressed_text(corpus, shared_encoder, level).alias("stored"))
+        .repartitionById(shards, "shard")
+        .sortWithinPartitions("doc_id", "stored")
+        .select("doc_id", "stored.*")
+        .mapInArrow(
+            lambda batches: _write_shard(corpus, batches),
+            ", ".join(f"{name} long" for name in _ENTRY_COLUMNS),
+        )
     )
     with temporarily(written) as entries:
         index = with_total_before(entries, "start", F.col("n_tokens"), ["shard", "offset"])
@@ -161,10 +171,25 @@ def write_token_files(
     return corpus
 
 
+def _compressed_text(corpus: TokenCorpus, encoder: Broadcast, level: int) -> Column:
+    @F.arrow_udf("n_tokens long, frame binary")
+    def compressed(batch: pa.Array) -> pa.Array:
+        dictionary, counts, frames = zstandard.ZstdCompressionDict(corpus.dictionary), [], []
+        codec = zstandard.ZstdCompressor(
+            level, dictionary, write_checksum=True, write_dict_id=False
+        )
+        for ids in map(encoder.value.encode, chain.from_iterable(portions(batch))):
+            counts.append(len(ids) // ID_BYTES)
+            frames.append(codec.compress(_recode(ids, ID_TYPE, corpus.stored_type)))
+        return pa.StructArray.from_arrays([counts, frames], ["n_tokens", "frame"])
+
+    return compressed("text")
+
+
 def _write_shard(
-    corpus: TokenCorpus, batches: Iterator[pa.RecordBatch], encoder: TokenEncoder, level: int
+    corpus: TokenCorpus, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Write a task's documents and give their index entries.
+    """Write a task's frames and give their index entries.
 
     The file gets its name only when it is whole, and a repeated task writes the same bytes.
     """
@@ -173,18 +198,13 @@ def _write_shard(
     shard = TaskContext.get().partitionId()
     files, path = arrow_path(corpus.shard_path(shard))
     draft = f"{path}.{uuid.uuid4().hex}.draft"
-    dictionary = zstandard.ZstdCompressionDict(corpus.dictionary)
-    codec = zstandard.ZstdCompressor(level, dictionary, write_checksum=True, write_dict_id=False)
     with files.open_output_stream(draft, compression=None, buffer_size=1 << 20) as sink:
-        offset = sink.write(corpus.header)
+        end = sink.write(corpus.header)
         for batch in chain([first], batches):
-            entries = np.zeros((batch.num_rows, 4), np.int64)
-            for row, text in enumerate(chain.from_iterable(portions(batch["text"]))):
-                ids = encoder.encode(text)
-                size = sink.write(codec.compress(_recode(ids, ID_TYPE, corpus.stored_type)))
-                entries[row] = shard, offset, size, len(ids) // ID_BYTES
-                offset += size
-            yield pa.record_batch([batch["doc_id"], *entries.T], _ENTRY_COLUMNS)
+            sizes = np.array([sink.write(frame.as_buffer()) for frame in batch["frame"]])
+            offsets, end = end + np.cumsum(sizes) - sizes, end + sizes.sum()
+            places = np.full_like(sizes, shard), offsets, sizes
+            yield pa.record_batch([batch["doc_id"], *places, batch["n_tokens"]], _ENTRY_COLUMNS)
     files.move(draft, path)
 
 
@@ -196,7 +216,8 @@ def _serialized_sample(
         ids = map(encoder.value.encode, batch.to_pylist())
         return pa.array([_recode(each, ID_TYPE, stored_type) for each in ids], pa.binary())
 
-    short = text_sample(texts, max_documents).where(F.length("text") <= _SHORT_DOCUMENT_CHARS)
+    if_short = F.when(F.length("text") <= _SHORT_DOCUMENT_CHARS, F.col("text"))
+    short = text_sample(texts, max_documents, if_short)
     return sorted(short.select(serialized("text")).toArrow().column(0).to_pylist())
 
 
