@@ -52,7 +52,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Null is the last source, and a null text has no words. Repeats keep their ``doc_id``.
     """
     weights = repeating_weights(docs, queries.SOURCE_WEIGHTS)
-    return apply_mix(docs, plan_mix(on_all_cores(docs), weights))
+    return apply_mix(docs, plan_mix(docs, weights))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -56,7 +56,7 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's confirmed licence family, and all paragraphs that look like a notice."""
     documents = read(spark, data_dir, "documents")
-    scanned = scan_licenses(on_all_cores(documents), train_license_model(documents))
+    scanned = scan_licenses(documents, train_license_model(documents))
     return scanned.select("doc_id", "license", "notices")
 
 
@@ -110,7 +110,7 @@ def stored_token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix with the weights 5, 2, 1, ... takes."""
     documents = read(spark, data_dir, "documents")
-    plan = plan_mix(on_all_cores(documents), repeating_weights(documents, SOURCE_WEIGHTS))
+    plan = plan_mix(documents, repeating_weights(documents, SOURCE_WEIGHTS))
     taken = (F.col("copies") * F.col("size")).alias("taken")
     return plan.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
 
