@@ -1,5 +1,7 @@
 """Scoring documents for quality with an additive model learned from labelled documents."""
 
+from dataclasses import replace
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -21,8 +23,9 @@ def train_quality_model(
 ) -> AdditiveModel:
     """Learn from a balanced sample of at most ``max_documents`` documents labelled 0 or 1.
 
-    Spark measures the texts; only their sixteen features are collected for the fit. Null labels
-    are not used. Without any label, every text scores 0.5.
+    Spark measures the texts; only their sixteen features are collected for the fit. Scores follow
+    the shares of all labels, not the sample's. Null labels are not used. Without any label, every
+    text scores 0.5.
     """
 
     @F.arrow_udf("array<double>")
@@ -32,9 +35,10 @@ def train_quality_model(
         return pa.ListArray.from_arrays(bounds, values)
 
     sample = labelled_sample(documents, labels.where(F.col(label).isin(0, 1)), label, max_documents)
-    listed, classes = collect_examples(sample, measured("text"))
-    values = pc.list_flatten(listed).to_numpy().reshape(-1, len(FEATURES))
-    return fit_additive_model(values, classes)
+    examples = collect_examples(sample, measured("text"))
+    values = pc.list_flatten(examples.features).to_numpy().reshape(-1, len(FEATURES))
+    model = fit_additive_model(values, examples.labels)
+    return replace(model, intercept=model.intercept + examples.prior_shift)
 
 
 def score_quality(

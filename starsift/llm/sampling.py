@@ -1,6 +1,6 @@
 """Bounded samples to fit models on. They follow from hashes, so reruns and retries agree."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.functions.arrays import computed_once
@@ -19,8 +19,9 @@ def labelled_sample(
 ) -> DataFrame:
     """The ``text`` and ``label`` of at most ``max_documents`` documents, as balanced as can be.
 
-    Documents are chosen by id, so only the chosen texts are shuffled. Rows with a null id or label
-    are not used, a null text is empty, an id gives one text, and copies of a text count once.
+    Each ``stands_for`` some number of documents with its label. Documents are chosen by id, so
+    only the chosen texts are shuffled. Rows with a null id or label are not used, a null text is
+    empty, an id gives one text, and copies of a text count once.
     """
     known = labels.select("doc_id", F.col(label).alias("label")).dropna()
     # Of each label, about n documents have a place below n.
@@ -30,13 +31,14 @@ def labelled_sample(
         .where(place <= max_documents)
         .orderBy(place, "doc_id", "label")
         .limit(max_documents)
+        .withColumn("stands_for", F.col("count") / F.count("*").over(Window.partitionBy("label")))
     )
     return (
         documents.select("doc_id", or_empty("text").alias("text"))
-        .join(F.broadcast(chosen.select("doc_id", "label").distinct()), "doc_id")
-        .groupBy("doc_id", "label")
+        .join(F.broadcast(chosen.drop("count").distinct()), "doc_id")
+        .groupBy("doc_id", "label", "stands_for")
         .agg(F.max("text").alias("text"))
-        .select("text", "label")
+        .select("text", "label", "stands_for")
         .distinct()
         .repartition(cores(documents))
     )

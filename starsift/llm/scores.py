@@ -1,6 +1,7 @@
 """What the two-class text models have in common: gathering examples and scoring every row."""
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -10,11 +11,23 @@ from pyspark.sql import functions as F
 from starsift.llm.characters import per_text
 
 
-def collect_examples(sample: DataFrame, features: Column) -> tuple[pa.ChunkedArray, np.ndarray]:
-    """The ``features`` and labels of a bounded sample, in an order that no partitioning changes."""
-    rows = sample.select(F.xxhash64("text").alias("key"), "label", features.alias("features"))
-    examples = rows.toArrow().sort_by([("key", "ascending"), ("label", "ascending")])
-    return examples["features"], examples["label"].to_numpy().astype(int)
+class Examples(NamedTuple):
+    """What a model is fitted on. Adding ``prior_shift`` to its log-odds undoes the balancing."""
+
+    features: pa.ChunkedArray
+    labels: np.ndarray
+    prior_shift: float
+
+
+def collect_examples(sample: DataFrame, features: Column) -> Examples:
+    """The ``features`` of a ``labelled_sample``, in an order that no partitioning changes."""
+    key = F.xxhash64("text").alias("key")
+    rows = sample.select(key, "label", "stands_for", features.alias("features")).toArrow()
+    rows = rows.sort_by([("key", "ascending"), ("label", "ascending")])
+    labels = rows["label"].to_numpy().astype(int)
+    stands_for = np.ones(2)
+    stands_for[labels] = rows["stands_for"].to_numpy()
+    return Examples(rows["features"], labels, float(np.log(stands_for[1] / stands_for[0])))
 
 
 def text_score(probability: Callable[[list[str]], np.ndarray]) -> Column:

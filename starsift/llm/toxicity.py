@@ -1,6 +1,7 @@
 """Scoring documents for toxicity with subword embeddings learned from labelled documents."""
 
 from collections.abc import Iterator
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -33,12 +34,13 @@ def train_toxicity_model(
     and makes the bags; what is collected for the fit has at most ``max_documents`` times
     ``max_subwords`` entries, however long the texts.
 
-    Null labels are not used. Without any label, every text scores 0.5.
+    Scores follow the shares of all labels, not the sample's. Null labels are not used. Without any
+    label, every text scores 0.5.
     """
     usable = labels.where(F.col(label).isin(0, 1))
     with temporarily(labelled_sample(documents, usable, label, max_documents)) as sample:
         vocabulary = _telling_subwords(sample, max_subwords, min_evidence)
-        listed, classes = collect_examples(sample, _bag_of_text(vocabulary))
+        listed, classes, prior_shift = collect_examples(sample, _bag_of_text(vocabulary))
     cells = pc.list_flatten(listed)
     bags = Bags(
         len(listed),
@@ -46,7 +48,8 @@ def train_toxicity_model(
         pc.struct_field(cells, "entry").to_numpy(),
         pc.struct_field(cells, "share").to_numpy(),
     )
-    return fit_subword_model(vocabulary, bags, classes)
+    model = fit_subword_model(vocabulary, bags, classes)
+    return replace(model, biases=model.biases + [0.0, prior_shift])
 
 
 def score_toxicity(documents: DataFrame, model: SubwordModel, threshold: float = 0.5) -> DataFrame:

@@ -96,6 +96,14 @@ def test_the_sample_is_bounded_and_favours_the_rare_label(spark):
     assert values_of(labelled_sample(*scattered, "quality", 200), "label", "text") == sample
 
 
+@pytest.mark.parametrize("max_documents", [100, 5000])
+def test_texts_that_look_alike_score_the_share_of_good_ones(spark, max_documents):
+    documents = numbered(spark, [str(number) for number in range(1000, 2000)])
+    labels = labels_frame(spark, "quality", [int(n % 10 > 0) for n in range(1000)])
+    model = train_quality_model(documents, labels, max_documents=max_documents)
+    assert model.probabilities(text_features(["2000"])) == pytest.approx([0.9], abs=0.01)
+
+
 def test_odd_rows_are_all_scored(spark, odd_documents, model):
     labels = with_clashing_columns(labels_frame(spark, "quality", [0, 1, 0, 1, None, 7, 1, 1]))
     for each in (model, train_quality_model(odd_documents, labels.union(labels))):

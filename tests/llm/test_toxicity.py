@@ -83,6 +83,13 @@ def test_partitioning_does_not_change_the_model(training, model):
     assert np.array_equal(again.vectors, model.vectors)
 
 
+def test_a_balanced_sample_does_not_make_toxicity_seem_common(spark):
+    documents = numbered(spark, ["." * length for length in range(1000)])
+    labels = labels_frame(spark, "toxic", [int(n % 10 == 0) for n in range(1000)])
+    model = train_toxicity_model(documents, labels, max_documents=100)
+    assert model.probabilities(["..."])[0, 1] == pytest.approx(0.1, abs=0.01)
+
+
 def test_odd_rows_are_all_scored(spark, odd_documents, model):
     labels = with_clashing_columns(labels_frame(spark, "toxic", [0, 1, 0, 1, None, 7, 0, 0]))
     for each in (model, train_toxicity_model(odd_documents, labels.union(labels))):
