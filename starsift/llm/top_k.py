@@ -9,9 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.operators.ranking import top_per_group
-from starsift.operators.skew import shuffle_partitions
+from starsift.operators.skew import cores, shuffle_partitions
 
 _QUERIES_AT_ONCE = 256
+# A vector weighs at least this many components, which bounds the rows of a shard as well.
+_MIN_WEIGHT = 64
 _NO_SCORE = np.iinfo(np.int64).min
 
 
@@ -25,14 +27,15 @@ def top_inner_products(
     queries: DataFrame,
     candidates: DataFrame,
     k: int,
-    shard_rows: int = 8192,
-    block_rows: int = 8192,
+    shard_components: int = 1 << 21,
+    block_components: int = 1 << 21,
 ) -> DataFrame:
     """Each query's ``k`` candidates with the highest inner product, other than its own id.
 
     Both tables have a ``vec_id`` and an integer array ``vector``. Candidates are hashed into shards
-    and queries into blocks of about the given sizes. A task searches one shard for one block, and
-    the shards' winners are merged. Returns ``query_id``, ``rank``, ``vec_id`` and ``score``.
+    and queries into blocks of about the given numbers of components, so memory is the same for any
+    dimension. A task searches one shard for one block, and the shards' winners are merged. Returns
+    ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
     Ties go to the smaller ``vec_id``, and with fewer than ``k`` candidates all are returned. Rows
     with a null id, vector or component take no part. Of rows that share an id the greatest vector
@@ -41,8 +44,8 @@ def top_inner_products(
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    shards = math.ceil(candidates.count() / shard_rows) or 1
-    blocks = math.ceil(queries.count() / block_rows) or 1
+    shards = max(_groups_needed(candidates, shard_components), cores(candidates))
+    blocks = _groups_needed(queries, block_components)
 
     def search(asked: pa.Table, stored: pa.Table) -> pa.Table:
         asked_ids, stored = asked["vec_id"].to_numpy(), stored.sort_by("vec_id")
@@ -129,6 +132,11 @@ def _merged(
     return all_scores[kept], all_rows[kept]
 
 
+def _groups_needed(vectors: DataFrame, components: int) -> int:
+    weight = F.sum(F.greatest(F.array_size("vector"), F.lit(_MIN_WEIGHT)))
+    return vectors.agg(F.ceil(weight / components)).first()[0] or 1
+
+
 def _dealt(vectors: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
     """The usable vectors, hashed into groups ``own`` and repeated for every group ``other``."""
     typed = vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))

@@ -56,7 +56,8 @@ def test_shards_and_blocks_do_not_change_the_result(spark, shard_rows, block_row
     vectors[::3] = vectors[0]
     candidates = dict(enumerate(vectors.tolist()))
     table = spark.createDataFrame(list(candidates.items()), VECTORS)
-    found = top_inner_products(table.where("vec_id % 20 = 0"), table, 5, shard_rows, block_rows)
+    sizes = 64 * shard_rows, 64 * block_rows
+    found = top_inner_products(table.where("vec_id % 20 = 0"), table, 5, *sizes)
     queries = {i: vector for i, vector in candidates.items() if i % 20 == 0}
     assert values_of(found) == brute_force(queries, candidates, 5)
 
