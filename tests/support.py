@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from starsift.schemas import FILES, TABLES
+from starsift.schemas import FILES
 
 
 def at(text: str) -> datetime:
@@ -92,10 +92,9 @@ def selected_names(request) -> list[str]:
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
-        for name in TABLES:
-            table = Path(data_dir, f"{name}.parquet")
+        for table in Path(data_dir).glob("*.parquet"):
             files = table / "*.parquet" if table.is_dir() else table
-            database.read_parquet(str(files)).create_view(name)
+            database.read_parquet(str(files)).create_view(table.stem)
         return database.sql(sql).to_arrow_table()
 
 
