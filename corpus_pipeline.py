@@ -3,9 +3,11 @@
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All
 but the last return rows of their input unchanged, with whatever columns they have. Texts of any
 length are judged whole, and an empty input gives an empty output.
+
+    python corpus_pipeline.py DATA STORE
 """
 
-from functools import partial
+from argparse import ArgumentParser
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,7 +19,9 @@ from starsift.llm.packing import pack_documents
 from starsift.llm.quality import keep_good, train_quality_model
 from starsift.llm.tokens import TokenEncoder, vocabulary_file
 from starsift.operators.skew import on_all_cores
-from starsift.scratch import materialize_step
+from starsift.scratch import materialize_step, working_tables
+from starsift.session import build_session
+from starsift.sinks.store import Store
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -75,8 +79,39 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``, writing each result to the shared folder."""
-    docs = queries.read(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize_step(partial(stage, spark, docs, sf_dir))
-    return docs
+    """Apply all stages to the folder's ``documents``.
+
+    Each result is written to the shared folder, and removed once the next one is.
+    """
+
+    def after(n_stages: int) -> DataFrame:
+        if not n_stages:
+            return queries.read(spark, sf_dir, "documents")
+        _, stage = STAGES[n_stages - 1]
+        return materialize_step(lambda: stage(spark, after(n_stages - 1), sf_dir))
+
+    return after(len(STAGES))
+
+
+def run_into(store: Store, sf_dir: str) -> dict[str, DataFrame]:
+    """Keep every stage's result as a table of ``store``; run it again to resume after a stop."""
+    docs, results = queries.read(store.spark, sf_dir, "documents"), {}
+    for name, stage in STAGES:
+        with working_tables(), store.transaction() as change:
+            if name not in change.names():
+                change.replace(name, stage(store.spark, docs, sf_dir))
+        docs = results[name] = store.read(name)
+    return results
+
+
+def main() -> None:
+    parser = ArgumentParser(description=run_into.__doc__)
+    parser.add_argument("data", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("store", help="folder of the tables to keep")
+    given = parser.parse_args()
+    for name, rows in run_into(Store(build_session(), given.store), given.data).items():
+        print(f"{name:20} {rows.count():15,} rows")
+
+
+if __name__ == "__main__":
+    main()

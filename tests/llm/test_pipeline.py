@@ -1,6 +1,7 @@
 """Each stage's decisions take effect on a corpus in which every kind of bad document is known."""
 
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
@@ -71,5 +72,30 @@ def test_each_stage_takes_odd_rows(spark, folder, odd_documents, name):
         assert all(row in given for row in returned)
 
 
+def test_a_run_keeps_only_its_last_table(spark, folder, monkeypatch):
+    def passing_on(spark, docs, sf_dir):
+        read.append(Path(docs.inputFiles()[0].removeprefix("file://")))
+        return docs
+
+    read = []
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("same", passing_on)] * 3)
+    assert corpus_pipeline.run(spark, folder).count() == len(CLEAN | JUNK | FOREIGN | COPIES)
+    assert [path.exists() for path in read] == [True, False, False]
+
+
+def test_a_stopped_run_resumes_after_its_last_finished_stage(folder, store, monkeypatch):
+    def stop(spark, docs, sf_dir):
+        raise ConnectionError("made-up loss of the cluster")
+
+    first = "clean", lambda spark, docs, sf_dir: docs.where("doc_id < 1000")
+    second = "even", lambda spark, docs, sf_dir: docs.where("doc_id % 2 = 0")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, ("even", stop)])
+    with pytest.raises(ConnectionError):
+        corpus_pipeline.run_into(store, folder)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("clean", stop), second])
+    results = corpus_pipeline.run_into(store, folder)
+    assert {name: rows.count() for name, rows in results.items()} == {"clean": 240, "even": 120}
+
+
 def test_an_empty_table_stays_empty(spark, folder, no_documents):
     assert not any(map(rows_of, through_all_stages(spark, no_documents, folder)))

@@ -5,7 +5,6 @@ from collections import Counter
 from functools import partial
 from itertools import accumulate
 
-import duckdb
 import numpy as np
 import pytest
 
@@ -13,7 +12,7 @@ from starsift.llm import queries, queries_sql
 from starsift.llm.license_templates import NOTICES
 from tests.llm.corpora import plain_ids
 from tests.llm.test_jaccard import brute_force
-from tests.support import assert_same_table, started_early, table_rows
+from tests.support import assert_same_table, run_sql, started_early, table_rows
 
 NAMES = (
     "packed_pieces document_licenses predicted_languages toxicity_scores quality_scores "
@@ -36,13 +35,6 @@ def documents(sample_dir) -> dict[int, dict]:
     return {row["doc_id"]: row for row in sorted(rows, key=lambda row: row["doc_id"])}
 
 
-def sql_result(sql: str, data_dir: str):
-    with duckdb.connect() as database:
-        for name in ("documents", "embeddings"):
-            database.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
-        return database.sql(sql).to_arrow_table()
-
-
 def checksum(ids: list[int]) -> int:
     return zlib.crc32(np.array(ids, "<u4").tobytes())
 
@@ -56,12 +48,12 @@ def fold(doc_id: int, folds: int) -> int:
 
 
 def test_inner_products_match_their_sql(results, sample_dir):
-    expected = sql_result(queries_sql.HIGHEST_INNER_PRODUCTS, sample_dir)
+    expected = run_sql(queries_sql.HIGHEST_INNER_PRODUCTS, sample_dir)
     assert_same_table(results("highest_inner_products"), expected)
 
 
 def test_the_mix_meets_the_targets_of_its_sql(results, sample_dir):
-    mix, expected = results("source_mix"), sql_result(queries_sql.SOURCE_TARGETS, sample_dir)
+    mix, expected = results("source_mix"), run_sql(queries_sql.SOURCE_TARGETS, sample_dir)
     assert_same_table(mix.select(expected.column_names), expected)
     sums = [("taken", "sum"), ("target", "max"), ("size", "max"), ("copies", "max")]
     for row in mix.group_by("source").aggregate(sums).to_pylist():
