@@ -1,7 +1,7 @@
 """The texts of an Arrow batch as arrays of code points, in portions that fit a CPU's cache."""
 
 from collections.abc import Callable, Iterator, Sequence
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -14,12 +14,19 @@ _PORTION_TEXTS = 1024
 def portions(texts: pa.Array | pa.ChunkedArray, size: int = _PORTION_BYTES) -> Iterator[list[str]]:
     """Consecutive whole texts of about ``size`` bytes together; null becomes the empty text.
 
-    Working memory thus follows the longest single text, not the size of the batch.
+    Working memory thus follows the longest single text, not the size of the batch. Spark lets
+    bytes through that are not UTF-8; they become U+FFFD instead of failing the job.
     """
     weights = pc.binary_length(texts).fill_null(0).to_numpy() + size // _PORTION_TEXTS
     portion = (np.cumsum(weights, dtype=np.int64) - weights) // size
     for first, end in pairwise(np.flatnonzero(np.diff(portion, prepend=-1, append=-1))):
-        yield [text or "" for text in texts[first:end].to_pylist()]
+        encoded = texts[first:end].cast(pa.binary()).to_pylist()
+        yield [(text or b"").decode(errors="replace") for text in encoded]
+
+
+def each_text(texts: pa.Array) -> Iterator[str]:
+    """The texts of all ``portions``, one by one."""
+    return chain.from_iterable(portions(texts))
 
 
 def per_text(texts: pa.Array, measure: Callable[[list[str]], np.ndarray]) -> np.ndarray:

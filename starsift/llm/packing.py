@@ -2,7 +2,7 @@
 
 from collections import defaultdict, deque
 from collections.abc import Iterable, Iterator
-from itertools import batched, chain, count
+from itertools import batched, count
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from starsift.llm.bin_slack import window_patterns
-from starsift.llm.characters import portions
+from starsift.llm.characters import each_text
 from starsift.llm.shared import share
 from starsift.llm.tokens import ID_BYTES, TokenEncoder
 from starsift.scratch import materialize
@@ -125,7 +125,7 @@ def _pieces(
     batches: Iterable[pa.RecordBatch], encoder: TokenEncoder, capacity: int
 ) -> Iterator[_Piece]:
     for batch in batches:
-        texts = chain.from_iterable(portions(batch["text"]))
+        texts = each_text(batch["text"])
         for doc_id, row_id, text in zip(batch["doc_id"].tolist(), batch["row_id"].tolist(), texts):
             ids = encoder.encode(text)
             whole = _Piece(doc_id, row_id, len(ids) // ID_BYTES, 0, ids)
