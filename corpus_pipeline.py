@@ -25,7 +25,7 @@ from starsift.sinks.store import Store
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letters, or are in no language that ``lang`` teaches.
+    """Drop texts that are null, have no letters, or are not mostly in one language of ``lang``.
 
     A row's own ``lang`` may be null or wrong. If no row has one, no language is known and all go.
     Repeated rows fare alike.

@@ -1,5 +1,6 @@
 """Language identification with one Bloom filter of letter n-grams per language, bit-sliced."""
 
+import math
 from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
@@ -21,16 +22,25 @@ _ORDERS = (3, 5)
 _PROBES = 3
 _CELLS_PER_GRAM = 8
 _COUNTED_BYTES = 1 << 20
+# However little was learned of a language, a text must show some of it.
+_MIN_USUAL_SHARE = 0.15
 
 
 class LanguageFilters:
     """Bloom filters that share their hash functions, stored with one bit per language in a cell.
 
-    The AND of an n-gram's cells is then the set of all languages that contain it.
+    The AND of an n-gram's cells is then the set of all languages that contain it. ``usual_shares``
+    says how much of a text in each language its filter knows; by default all.
     """
 
-    def __init__(self, grams: Mapping[str, np.ndarray], cells_per_gram: int = _CELLS_PER_GRAM):
+    def __init__(
+        self,
+        grams: Mapping[str, np.ndarray],
+        usual_shares: Mapping[str, float] | None = None,
+        cells_per_gram: int = _CELLS_PER_GRAM,
+    ):
         self.languages = sorted(grams)
+        self.usual_shares = usual_shares or dict.fromkeys(grams, 1.0)
         largest = max(map(len, grams.values()), default=0)
         self._cells = 1 << (cells_per_gram * largest).bit_length()
         bits = np.zeros((len(grams), self._cells), bool)
@@ -97,17 +107,19 @@ def train_language_filters(
     with temporarily(counted.groupBy("lang", "gram").agg(F.sum("n").alias("n"))) as counts:
         totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
         rate = F.col("n") / F.col("total")
+        # N-grams seen once stand for those that a new text has and the sample lacks.
+        lasting_rate = F.when(F.col("n") > 1, rate).otherwise(0.0)
         members = (
             join_lookup(counts, totals, "lang")
             .where(rate >= min_rate)
             .withColumn("highest", F.max(rate).over(Window.partitionBy("gram")))
             .where(rate >= min_relative_rate * F.col("highest"))
-            .select("lang", "gram")
+            .select("lang", "gram", lasting_rate.alias("rate"))
             .toArrow()
         )
-    listed = members.group_by("lang").aggregate([("gram", "list")])
-    per_language = zip(listed["lang"].to_pylist(), listed["gram_list"])
-    return LanguageFilters({name: grams.values.to_numpy() for name, grams in per_language})
+    listed = members.group_by("lang").aggregate([("gram", "list"), ("rate", "list")])
+    names, grams, rates = (listed[name].to_numpy() for name in ("lang", "gram_list", "rate_list"))
+    return LanguageFilters(dict(zip(names, grams)), dict(zip(names, map(math.fsum, rates))))
 
 
 def identify_languages(documents: DataFrame, filters: LanguageFilters) -> DataFrame:
@@ -125,23 +137,29 @@ def keep_languages(
     documents: DataFrame,
     filters: LanguageFilters,
     wanted: Sequence[str] | None = None,
-    min_score: float = 0.1,
+    min_purity: float = 0.6,
 ) -> DataFrame:
-    """The unchanged rows that reach ``min_score`` in a ``wanted`` language; by default in any."""
+    """The unchanged rows that are mostly in a ``wanted`` language; by default in any one.
+
+    A text's purity is its score divided by the usual one of its language, which estimates the part
+    of it that is in this language. Texts without letters and even mixtures go.
+    """
     found = _language_of_text(documents, filters)
     is_wanted = found["lang"].isin(filters.languages if wanted is None else list(wanted))
-    return documents.where(is_wanted & (found["share"] >= min_score))
+    return documents.where(is_wanted & (found["purity"] >= min_purity))
 
 
 def _language_of_text(documents: DataFrame, filters: LanguageFilters) -> Column:
     shared_filters = share(documents.sparkSession, filters)
     names = [*filters.languages, UNDETERMINED]
+    usual = np.maximum([filters.usual_shares.get(name, 1.0) for name in names], _MIN_USUAL_SHARE)
 
-    @F.arrow_udf("lang string, share double")
+    @F.arrow_udf("lang string, share double, purity double")
     def identified(texts: pa.Array) -> pa.Array:
-        number, score = per_text(texts, shared_filters.value.identify).T
-        languages = pa.array(names).take(number.astype(int))
-        return pa.StructArray.from_arrays([languages, pa.array(score)], ["lang", "share"])
+        number, share = per_text(texts, shared_filters.value.identify).T
+        best = number.astype(int)
+        found = pa.array(names).take(best), share, share / usual[best]
+        return pa.StructArray.from_arrays(found, ["lang", "share", "purity"])
 
     return identified("text")
 

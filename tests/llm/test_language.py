@@ -1,5 +1,7 @@
 """Language filters are checked against exact sets and by accuracy on unseen texts."""
 
+import random
+
 import numpy as np
 import pytest
 
@@ -71,6 +73,23 @@ def test_unknown_and_unwanted_languages_are_dropped(spark, filters):
     assert values_of(keep_languages(documents, filters, ["south"]), "doc_id") == [(1,)]
 
 
+def test_an_even_mixture_is_dropped_but_a_quotation_does_no_harm(spark, filters):
+    texts = [f"{prose(500, 200)} {prose(501, words, 'east')}" for words in (50, 200)]
+    assert values_of(keep_languages(numbered(spark, texts), filters), "doc_id") == [(0,)]
+
+
+def test_a_language_with_many_rare_n_grams_is_judged_by_its_own_usual_score(spark):
+    def text(seed: int) -> str:
+        lot, signs = random.Random(seed), [chr(0x4E00 + n) for n in range(3000)]
+        words = ("".join(lot.choices(signs[: 5 if n % 2 else 3000], k=2)) for n in range(200))
+        return " ".join(words)
+
+    known = documents_frame(spark, [document(seed, text(seed), "signs") for seed in range(50)])
+    own, unseen = train_language_filters(known), numbered(spark, [text(99)])
+    assert own.usual_shares == pytest.approx({"signs": 0.5}, abs=0.02)
+    assert values_of(keep_languages(unseen, own), "doc_id") == [(0,)]
+
+
 def test_without_documents_no_language_is_known(spark, no_documents):
     blank = train_language_filters(no_documents)
     assert rows_of(identify_languages(no_documents, blank)) == []
