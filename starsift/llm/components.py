@@ -15,7 +15,7 @@ def component_roots(links: DataFrame) -> DataFrame:
     """
     ends = links.toDF("a", "b").where("a != b")
     edges = ends.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
-    edges = edges.distinct()
+    edges = materialize(edges.distinct())
     while has_rows(_unsettled(edges)):
         edges = materialize(_small_star(materialize(_large_star(edges))))
     return edges

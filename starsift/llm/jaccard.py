@@ -2,35 +2,26 @@
 
 1. One pass gives every text a digest and its band hashes. Exact copies collapse into one *node*,
    named by their smallest ``doc_id``.
-2. A shuffle on the band hashes finds the buckets that several nodes share.
-3. No bucket is expanded into pairs. Instead a node joins the *group* of the smallest node that it
-   shares any bucket with, so near copies gather in one group. A large group is split into *cells*.
-4. In a large group, the texts within half the allowed distance of a typical n-gram set are a
-   *core*. Jaccard distance obeys the triangle inequality, so they are all linked to each other, and
-   however many they are, one exact comparison each proves it.
-5. Any other two cells that share a bucket, or a cell with itself, make a *tile* of bounded size.
-   Its texts are compared on their full n-gram sets. A pair lies in one tile, however many bands it
-   shares.
-6. Tiles and cores report only each node's number of links and a spanning forest, whose components
-   are the classes.
+2. A shuffle on the band hashes finds the buckets that several nodes share. Crowded ones are broken
+   up without losing a link (``rare_grams``).
+3. The nodes of a bucket are compared on their full n-gram sets (``tiles``). This reports only each
+   node's number of links and a spanning forest, whose components are the classes.
 """
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.text import or_empty
 from starsift.llm.characters import portions
 from starsift.llm.components import component_roots
-from starsift.llm.minhash import Banding, Shingles, commonest_grams, shingles, similarities
-from starsift.operators.joins import has_rows, join_lookup
+from starsift.llm.minhash import Banding, shingles
+from starsift.llm.rare_grams import rare_gram_buckets
+from starsift.llm.tiles import Comparison, verified_links
+from starsift.operators.joins import join_lookup
 from starsift.operators.ranking import best_per_key
-from starsift.operators.skew import shuffle_partitions
-from starsift.scratch import materialize
-
-# A text weighs at least this many n-grams, which bounds the number of texts in a cell as well.
-_MIN_WEIGHT = 512
+from starsift.scratch import materialize, materialize_step
 
 
 def jaccard_join(
@@ -39,13 +30,15 @@ def jaccard_join(
     n: int = 5,
     recall: float = 0.99999,
     cell_grams: int = 1 << 18,
+    crowd: int = 8,
 ) -> DataFrame:
     """Link the documents whose sets of ``n`` consecutive words reach ``threshold``.
 
     Returns a row per document: ``doc_id``; ``class_id``, the smallest id that links connect it to;
     ``n_links``, how many other documents it is linked to, exact copies included; and ``n_rows``.
     Every link is verified. A pair at the threshold is found with chance ``recall``, and more
-    similar ones more surely. A task compares about twice ``cell_grams`` n-grams at a time.
+    similar ones more surely. A task compares about twice ``cell_grams`` n-grams at a time, and
+    buckets of more than ``crowd`` different texts are broken up first; neither costs a link.
 
     Words are lower-cased and end at white space. A text of under ``n`` words is one n-gram; a null
     or blank one has none and is linked to nothing. The ``n_rows`` rows that share an id are one
@@ -64,30 +57,11 @@ def jaccard_join(
             F.first("buckets").alias("buckets"),
         )
     )
-    meetings = materialize(_meetings(nodes))
-    candidates = materialize(_candidates(texts, nodes, meetings))
-
-    cells = _in_cells(candidates.withColumn("in_core", F.lit(False)), cell_grams)
-    if has_rows(crowded := cells.where("parts > 1")):
-        cores = materialize(_cores(crowded, n, threshold))
-        marked = join_lookup(candidates, cores, "node", "left").fillna(False, "in_core")
-        cells = _in_cells(marked, cell_grams)
-    compared = _verify(_tiles(cells, meetings), n, threshold)
-    verified = materialize(compared.unionByName(_links_in_cores(cells)))
-
-    links = verified.groupBy("node").agg(F.sum("links").alias("links"))
-    classes = (
-        nodes.join(links, "node", "left")
-        .join(component_roots(verified.select("node", "root")), "node", "left")
-        .select(
-            "digest",
-            F.coalesce("root", "node").alias("class_id"),
-            (F.col("copies") - 1 + F.zeroifnull("links")).alias("n_links"),
-        )
-        .where("n_links > 0")
-    )
+    comparison = Comparison(n, threshold, cell_grams)
+    linked = materialize_step(lambda: _links(texts, nodes, comparison, crowd))
+    classes = materialize_step(lambda: _classes(nodes, linked))
     members = signed.select("doc_id", "digest", "n_rows")
-    return join_lookup(members, materialize(classes), "digest", "left").select(
+    return join_lookup(members, classes, "digest", "left").select(
         "doc_id",
         F.coalesce("class_id", "doc_id").alias("class_id"),
         F.zeroifnull("n_links").alias("n_links"),
@@ -134,22 +108,33 @@ def _signatures(texts: DataFrame, n: int, banding: Banding) -> DataFrame:
     )
 
 
-def _meetings(nodes: DataFrame) -> DataFrame:
-    """Every ``node`` of every ``bucket`` that has several, with the bucket's ``smallest``."""
+def _links(texts: DataFrame, nodes: DataFrame, comparison: Comparison, crowd: int) -> DataFrame:
+    meetings = materialize(_meetings(nodes, crowd))
+    candidates = materialize(_candidates(texts, nodes, meetings))
+    in_crowds = candidates.where("is_crowded")
+    if n_cells := in_crowds.agg(comparison.cells_needed()).first()[0]:
+        rare = rare_gram_buckets(in_crowds, n_cells, comparison)
+        calm = meetings.where("NOT is_crowded").drop("is_crowded")
+        meetings = calm.unionByName(rare.withColumn("smallest", F.col("bucket")))
+    return verified_links(candidates, meetings, comparison)
+
+
+def _meetings(nodes: DataFrame, crowd: int) -> DataFrame:
+    """Every ``node`` of every ``bucket`` that has several, its ``smallest`` and ``is_crowded``."""
     entries = nodes.select("node", F.explode("buckets").alias("bucket"))
     shared_buckets = (
         entries.groupBy("bucket")
         .agg(F.min("node").alias("smallest"), F.count("*").alias("size"))
         .where("size > 1")
-        .drop("size")
+        .select("bucket", "smallest", (F.col("size") > crowd).alias("is_crowded"))
     )
     return join_lookup(entries, materialize(shared_buckets), "bucket")
 
 
 def _candidates(texts: DataFrame, nodes: DataFrame, meetings: DataFrame) -> DataFrame:
-    """The nodes that meet any other, with their ``text`` and the smallest met as ``anchor``."""
-    anchors = meetings.groupBy("node").agg(F.min("smallest").alias("anchor"))
-    wanted = materialize(anchors.join(nodes.drop("buckets"), "node"))
+    """The nodes that meet any other, with their ``text`` and whether any bucket ``is_crowded``."""
+    meeting = meetings.groupBy("node").agg(F.bool_or("is_crowded").alias("is_crowded"))
+    wanted = materialize(meeting.join(nodes.drop("buckets"), "node"))
     return (
         join_lookup(texts.withColumnRenamed("doc_id", "node"), wanted, "node")
         .where(_digest("text") == F.col("digest"))
@@ -158,112 +143,17 @@ def _candidates(texts: DataFrame, nodes: DataFrame, meetings: DataFrame) -> Data
     )
 
 
-def _in_cells(candidates: DataFrame, cell_grams: int) -> DataFrame:
-    """Add the ``group``, its number of ``parts``, and the node's ``part`` and ``cell`` in it."""
-    grouped = candidates.withColumn("group", F.xxhash64("anchor", "in_core"))
-    weight = F.sum(F.greatest("grams", F.lit(_MIN_WEIGHT)))
-    sizes = grouped.groupBy("group").agg(F.ceil(weight / cell_grams).alias("parts"))
+def _classes(nodes: DataFrame, linked: DataFrame) -> DataFrame:
+    """``class_id`` and ``n_links`` of every ``digest`` that has copies or links."""
+    # Most classes lie in one tile or core, so only the few roots that a node bridges are iterated.
+    rooted = linked.withColumn("tree", F.array_min("roots"))
+    joined_trees = component_roots(rooted.select("tree", F.explode("roots"))).toDF("tree", "root")
     return (
-        join_lookup(grouped, materialize(sizes.where("parts > 1")), "group", "left")
-        .fillna(1, "parts")
-        .withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
-        .withColumn("cell", F.xxhash64("group", "part"))
-    )
-
-
-def _cores(crowded: DataFrame, n: int, threshold: float) -> DataFrame:
-    """The nodes ``in_core``: close to the n-grams that most of their group's first part has."""
-    # The margin keeps rounding from letting in a text that is just too far.
-    closeness = (1 + threshold) / 2 + 1e-9
-
-    def typical(part: pa.Table) -> pa.Table:
-        grams = commonest_grams(_shingles_of(part, n)).tobytes()
-        return part.select(["group", "parts"])[:1].append_column("typical", pa.array([grams]))
-
-    def close_to(part: pa.Table, centre: pa.Table) -> pa.Table:
-        is_close = np.zeros(part.num_rows, bool)
-        if part.num_rows and centre.num_rows:
-            sets = _shingles_of(part, n)
-            grams = np.frombuffer(centre["typical"][0].as_py(), np.uint64)
-            both = Shingles(np.append(sets.hashes, grams), np.append(sets.counts, len(grams)))
-            texts, last = np.split(np.arange(part.num_rows + 1), [-1])
-            is_close = similarities(both, texts, last)[:, 0] >= closeness
-        return pa.table({"node": part["node"], "in_core": is_close}).filter(is_close)
-
-    centres = (
-        crowded.where("part = 0")
-        .groupBy("group")
-        .applyInArrow(typical, "group long, parts long, typical binary")
-        .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    )
-    parts, centres = (_by(rows, "group", "part") for rows in (crowded, materialize(centres)))
-    return parts.cogroup(centres).applyInArrow(close_to, "node long, in_core boolean")
-
-
-def _links_in_cores(cells: DataFrame) -> DataFrame:
-    members = cells.where("in_core").select("group", "node", "copies")
-    cores = members.groupBy("group").agg(F.sum("copies").alias("all"), F.min("node").alias("root"))
-    links = (F.col("all") - F.col("copies")).alias("links")
-    return join_lookup(members, cores, "group").select("node", links, "root")
-
-
-def _tiles(cells: DataFrame, meetings: DataFrame) -> DataFrame:
-    """The text of every node, once for each cell that it meets outside its own core."""
-    places = cells.select("node", "group", "cell", "in_core")
-    placed = materialize(meetings.select("node", "bucket").join(places, "node"))
-    present = placed.select("bucket", "group", "cell").toDF("bucket", "other_group", "other")
-    # Groups are matched before cells, so that a core's nodes never meet its many cells.
-    visits = (
-        placed.join(present.drop("other").distinct(), "bucket")
-        .where(~F.col("in_core") | (F.col("group") != F.col("other_group")))
-        .join(present.distinct(), ["bucket", "other_group"])
-        .select("node", "other")
-        .distinct()
-    )
-    return cells.join(visits, "node").select(
-        F.least("cell", "other").alias("low"),
-        F.greatest("cell", "other").alias("high"),
-        "cell",
-        "node",
-        "copies",
-        "text",
+        nodes.join(join_lookup(rooted, joined_trees, "tree", "left"), "node", "left")
+        .select(
+            "digest",
+            F.coalesce("root", "tree", "node").alias("class_id"),
+            (F.col("copies") - 1 + F.zeroifnull("links")).alias("n_links"),
+        )
+        .where("n_links > 0")
     )
-
-
-def _verify(tiles: DataFrame, n: int, threshold: float) -> DataFrame:
-    """Per tile and linked node, its ``links`` there and the smallest node they connect it to."""
-
-    def verify(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("node")
-        nodes, copies, cells = (tile[name].to_numpy() for name in ("node", "copies", "cell"))
-        low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
-
-        left, right = np.flatnonzero(cells == low), np.flatnonzero(cells == high)
-        is_linked = similarities(_shingles_of(tile, n), left, right) >= threshold
-        rows, columns = np.nonzero(np.triu(is_linked, 1) if low == high else is_linked)
-        one = np.concatenate([left[rows], right[columns]])
-        other = np.concatenate([right[columns], left[rows]])
-
-        links = np.bincount(one, copies[other], len(nodes)).astype(np.int64)
-        roots = nodes[_smallest_connected(one, other, len(nodes))]
-        return pa.table({"node": nodes, "links": links, "root": roots}).filter(links > 0)
-
-    return _by(tiles, "low", "high").applyInArrow(verify, "node long, links long, root long")
-
-
-def _by(rows: DataFrame, *keys: str) -> GroupedData:
-    """Comparing costs far more than the bytes suggest, so the tasks must not be merged."""
-    return rows.repartition(shuffle_partitions(rows), *keys).groupBy(*keys)
-
-
-def _shingles_of(rows: pa.Table, n: int) -> Shingles:
-    parts = [shingles(portion, n) for portion in portions(rows["text"])]
-    return Shingles(*map(np.concatenate, zip(*parts)))
-
-
-def _smallest_connected(one: np.ndarray, other: np.ndarray, n_nodes: int) -> np.ndarray:
-    smallest = np.arange(n_nodes)
-    while (smallest[one] != smallest[other]).any():
-        np.minimum.at(smallest, one, smallest[other])
-        smallest = smallest[smallest]
-    return smallest

@@ -76,7 +76,7 @@ def similarities(sets: Shingles, left: np.ndarray, right: np.ndarray) -> np.ndar
     Overlaps are products of 0/1 matrices over the n-grams that several texts share.
     """
     n_texts = len(sets.counts)
-    _, owners, opens_gram = _holders(sets)
+    _, owners, opens_gram = gram_holders(sets)
     sizes = np.bincount(owners, minlength=n_texts)
 
     is_shared = ~(opens_gram & np.append(opens_gram[1:], True))
@@ -94,12 +94,12 @@ def similarities(sets: Shingles, left: np.ndarray, right: np.ndarray) -> np.ndar
 
 def commonest_grams(sets: Shingles) -> np.ndarray:
     """The n-grams that more than half of the texts have."""
-    hashes, _, opens_gram = _holders(sets)
+    hashes, _, opens_gram = gram_holders(sets)
     firsts = np.flatnonzero(opens_gram)
     return hashes[firsts[2 * np.diff(firsts, append=len(hashes)) > len(sets.counts)]]
 
 
-def _holders(sets: Shingles) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def gram_holders(sets: Shingles) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct pairs of n-gram and text, by n-gram, and which is the first of its n-gram."""
     order = np.argsort(sets.hashes, kind="stable")
     hashes, owners = sets.hashes[order], np.repeat(np.arange(len(sets.counts)), sets.counts)[order]

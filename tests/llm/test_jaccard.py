@@ -6,7 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from starsift.llm import jaccard
+from starsift.llm import tiles
 from starsift.llm.components import component_roots
 from starsift.llm.jaccard import jaccard_join, keep_one_per_class
 from starsift.llm.minhash import Banding, shingles
@@ -62,30 +62,49 @@ def texts() -> list[str]:
     return lot.sample(found, len(found))
 
 
-@pytest.mark.parametrize("cell_grams", [1 << 18, 6000])
-def test_classes_and_link_counts_equal_brute_force(spark, texts, cell_grams):
-    classes = jaccard_join(numbered(spark, texts).repartition(3), cell_grams=cell_grams)
-    expected = brute_force(dict(enumerate(texts)))
-    assert values_of(classes, "doc_id", "class_id", "n_links") == expected
+@pytest.fixture
+def compared(monkeypatch) -> list[int]:
+    """How many texts each join has sent into tiles."""
+
+    def counting(rows, comparison):
+        counts.append(rows.count())
+        return verify(rows, comparison)
 
+    counts, verify = [], tiles._verify
+    monkeypatch.setattr(tiles, "_verify", counting)
+    return counts
 
-def test_a_large_group_of_close_copies_needs_no_pairwise_work(spark, monkeypatch):
-    def counting(tiles, *options):
-        compared.append(tiles.count())
-        return verify(tiles, *options)
 
-    compared, verify, lot = [], jaccard._verify, random.Random(1)
-    monkeypatch.setattr(jaccard, "_verify", counting)
+@pytest.mark.parametrize(
+    ("threshold", "cell_grams", "crowd"), [(0.8, 1 << 18, 256), (0.8, 6000, 8), (0.55, 20_000, 1)]
+)
+def test_classes_and_link_counts_equal_brute_force(spark, texts, threshold, cell_grams, crowd):
+    documents = numbered(spark, texts).repartition(3)
+    classes = jaccard_join(documents, threshold, cell_grams=cell_grams, crowd=crowd)
+    expected = brute_force(dict(enumerate(texts)), threshold)
+    assert values_of(classes, "doc_id", "class_id", "n_links") == expected
+
+
+def test_a_large_group_of_close_copies_needs_no_pairwise_work(spark, compared):
+    lot = random.Random(1)
     copies = numbered(spark, [edited(prose(1, 150), 1, lot) for _ in range(6000)])
     assert values_of(jaccard_join(copies), "class_id", "n_links") == [(0, 5999)] * 6000
-    assert compared[0] < 2 * 6000
+    assert compared == [0]
+
+
+def test_texts_that_only_share_a_long_passage_are_not_compared(spark, compared):
+    texts = [f"{prose(1, 120)} page{seed} {prose(seed, 40)}" for seed in range(10, 6010)]
+    classes = jaccard_join(numbered(spark, [*texts, f"{texts[77]} More."]))
+    assert values_of(classes.where("n_links > 0"), "doc_id", "class_id") == [(77, 77), (6000, 77)]
+    assert compared == [2]
 
 
-def test_the_threshold_itself_links_and_long_texts_count_to_their_end(spark):
+@pytest.mark.parametrize("crowd", [256, 1])
+def test_the_threshold_itself_links_and_long_texts_count_to_their_end(spark, crowd):
     words = prose(6, 55).split()
     other_ending = LONG_TEXT[: len(LONG_TEXT) * 3 // 4] + prose(7, 40_000)
     texts = [" ".join(words[:n]) for n in (54, 44, 35)] + [LONG_TEXT, other_ending]
-    classes = jaccard_join(numbered(spark, [*texts, LONG_TEXT + " more"]))
+    classes = jaccard_join(numbered(spark, [*texts, LONG_TEXT + " more"]), crowd=crowd)
     found = [row[1:] for row in values_of(classes, "doc_id", "class_id", "n_links")]
     assert found == [(0, 1), (0, 1), (2, 0), (3, 1), (4, 0), (3, 1)]
 
