@@ -19,7 +19,7 @@ from starsift.llm.components import component_roots
 from starsift.llm.minhash import Banding, shingles
 from starsift.llm.rare_grams import rare_gram_buckets
 from starsift.llm.tiles import Comparison, verified_links
-from starsift.operators.joins import join_lookup
+from starsift.operators.joins import has_rows, join_lookup
 from starsift.operators.ranking import best_per_key
 from starsift.scratch import materialize, materialize_step
 
@@ -111,9 +111,8 @@ def _signatures(texts: DataFrame, n: int, banding: Banding) -> DataFrame:
 def _links(texts: DataFrame, nodes: DataFrame, comparison: Comparison, crowd: int) -> DataFrame:
     meetings = materialize(_meetings(nodes, crowd))
     candidates = materialize(_candidates(texts, nodes, meetings))
-    in_crowds = candidates.where("is_crowded")
-    if n_cells := in_crowds.agg(comparison.cells_needed()).first()[0]:
-        rare = rare_gram_buckets(in_crowds, n_cells, comparison)
+    if has_rows(in_crowds := candidates.where("crowd IS NOT NULL")):
+        rare = rare_gram_buckets(in_crowds.withColumnRenamed("crowd", "group"), comparison)
         calm = meetings.where("NOT is_crowded").drop("is_crowded")
         meetings = calm.unionByName(rare.withColumn("smallest", F.col("bucket")))
     return verified_links(candidates, meetings, comparison)
@@ -132,8 +131,9 @@ def _meetings(nodes: DataFrame, crowd: int) -> DataFrame:
 
 
 def _candidates(texts: DataFrame, nodes: DataFrame, meetings: DataFrame) -> DataFrame:
-    """The nodes that meet any other, with their ``text`` and whether any bucket ``is_crowded``."""
-    meeting = meetings.groupBy("node").agg(F.bool_or("is_crowded").alias("is_crowded"))
+    """The nodes that meet any other, with their ``text`` and the smallest met in a ``crowd``."""
+    crowd = F.min(F.when(F.col("is_crowded"), F.col("smallest")))
+    meeting = meetings.groupBy("node").agg(crowd.alias("crowd"))
     wanted = materialize(meeting.join(nodes.drop("buckets"), "node"))
     return (
         join_lookup(texts.withColumnRenamed("doc_id", "node"), wanted, "node")

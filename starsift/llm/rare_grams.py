@@ -12,15 +12,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.llm.minhash import gram_holders
-from starsift.llm.tiles import Comparison, by_cell
+from starsift.llm.tiles import Comparison, by_cell, in_cells
 from starsift.operators.joins import join_lookup
 from starsift.scratch import materialize
 
 
-def rare_gram_buckets(crowd: DataFrame, n_cells: int, comparison: Comparison) -> DataFrame:
+def rare_gram_buckets(crowd: DataFrame, comparison: Comparison) -> DataFrame:
     """``node`` and ``bucket``, such that any two linked texts of ``crowd`` share a bucket.
 
-    N-grams are counted within each of ``n_cells`` first, so a common one leaves a row per cell.
+    N-grams are first counted in the cells of each ``group``, so a common one leaves few rows.
     A bucket is named after the smallest node that holds its n-gram. That makes one bucket of the
     many n-grams that the same near copies share.
     """
@@ -52,8 +52,7 @@ def rare_gram_buckets(crowd: DataFrame, n_cells: int, comparison: Comparison) ->
         in_prefix = found.filter(place >= needed[owner])
         return in_prefix.group_by(["node", "bucket"], use_threads=False).aggregate([])
 
-    dealt = crowd.select(F.pmod(F.xxhash64("node"), F.lit(n_cells)).alias("cell"), "node", "text")
-    cells = by_cell(dealt, "cell")
+    cells = by_cell(in_cells(crowd, comparison).select("cell", "node", "text"), "cell")
     per_cell = materialize(
         cells.applyInArrow(counted, "cell long, gram long, holders long, bucket long")
     )

@@ -38,10 +38,6 @@ class Comparison:
         parts = [shingles(portion, self.n) for portion in portions(rows["text"])]
         return Shingles(*map(np.concatenate, zip(*parts)))
 
-    def cells_needed(self) -> Column:
-        """An aggregate over texts with their numbers of ``grams``."""
-        return F.ceil(F.sum(F.greatest("grams", F.lit(_MIN_WEIGHT))) / self.cell_grams)
-
 
 def verified_links(texts: DataFrame, meetings: DataFrame, comparison: Comparison) -> DataFrame:
     """Per linked ``node``, its ``links`` and the ``roots`` that they connect it to.
@@ -54,12 +50,12 @@ def verified_links(texts: DataFrame, meetings: DataFrame, comparison: Comparison
         F.xxhash64(F.min("smallest")).alias("group"), F.collect_list("bucket").alias("buckets")
     )
     nodes = materialize(texts.select("node", "grams", "copies").join(met, "node"))
-    cells = _in_cells(nodes.withColumn("in_core", F.lit(False)), comparison)
+    cells = in_cells(nodes, comparison)
     if has_rows(in_large_groups := cells.where("parts > 1").select("node", "cell")):
         cores = _cores(in_large_groups.join(texts, "node"), comparison)
-        marks = {"group": F.coalesce("core", "group"), "in_core": F.isnotnull("core")}
-        regrouped = materialize(nodes.join(cores, "node", "left").withColumns(marks))
-        cells = _in_cells(regrouped, comparison)
+        marked = materialize(nodes.join(cores, "node", "left"))
+        regrouped = marked.withColumn("group", F.coalesce("core", "group"))
+        cells = in_cells(regrouped, comparison, F.isnotnull("core"))
 
     others_in_core = (F.col("all_copies") - F.col("copies")).alias("links")
     return (
@@ -75,10 +71,12 @@ def by_cell(rows: DataFrame, *keys: str) -> GroupedData:
     return rows.repartition(shuffle_partitions(rows), *keys).groupBy(*keys)
 
 
-def _in_cells(nodes: DataFrame, comparison: Comparison) -> DataFrame:
+def in_cells(nodes: DataFrame, comparison: Comparison, in_core: Column | bool = False) -> DataFrame:
     """Add the ``cell`` and the group's ``parts``; in a core also ``all_copies`` and ``root``."""
+    nodes = nodes.withColumn("in_core", F.lit(in_core))
+    weight = F.sum(F.greatest("grams", F.lit(_MIN_WEIGHT)))
     groups = nodes.groupBy("group", "in_core").agg(
-        comparison.cells_needed().alias("parts"),
+        F.ceil(weight / comparison.cell_grams).alias("parts"),
         F.sum("copies").alias("all_copies"),
         F.min("node").alias("root"),
     )
