@@ -15,6 +15,7 @@ WHITE_SPACE = (
 FILLER_WORDS = "the and for with from this that its app bank banking".split()
 
 MIN_KEYWORD_LENGTH = 3
+MIN_LATIN_LENGTH = 3
 MIN_TERM_LENGTH = 2
 
 
@@ -47,6 +48,16 @@ def words(text: Column | str) -> Column:
     return F.regexp_extract_all(kept, F.lit(r"\P{IsWhite_Space}+"), 0)
 
 
+def spaced_words(text: Column | str) -> Column:
+    """A string that gives ``words`` when split at ASCII white space and rid of other ASCII signs.
+
+    Only texts with further characters need the costly Unicode patterns for this.
+    """
+    lowered = F.lower(or_empty(text))
+    is_ascii = F.octet_length(lowered) == F.length(lowered)
+    return F.when(is_ascii, lowered).otherwise(F.array_join(words(text), " "))
+
+
 def is_keyword(word: Column) -> Column:
     """Whether a word is long enough to carry meaning and is no filler."""
     return (F.length(word) >= MIN_KEYWORD_LENGTH) & ~word.isin(*FILLER_WORDS)
@@ -59,7 +70,7 @@ def keywords(text: Column | str) -> Column:
 
 def latin_words(text: Column | str) -> Column:
     """Maximal runs of three or more of a-z in the lower-cased text: the raw material of themes."""
-    return F.regexp_extract_all(F.lower(or_empty(text)), F.lit("[a-z]{3,}"), 0)
+    return F.regexp_extract_all(F.lower(or_empty(text)), F.lit(f"[a-z]{{{MIN_LATIN_LENGTH},}}"), 0)
 
 
 def terms(tokens: Column | str) -> Column:

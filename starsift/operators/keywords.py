@@ -1,13 +1,17 @@
 """Keyword counts, and the drivers and pain points of clearly positive and negative reviews."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starsift.functions.text import is_keyword, words
+from starsift.functions.text import is_keyword, spaced_words, words
 from starsift.operators.counting import count_items
 from starsift.operators.polarity import (
+    LEAST_CLEAR_MEAN,
     Lexicon,
     is_clearly_negative,
     is_clearly_positive,
@@ -16,6 +20,7 @@ from starsift.operators.polarity import (
 from starsift.operators.ranking import top_per_group
 from starsift.operators.skew import in_lanes
 from starsift.operators.summaries import having
+from starsift.operators.word_batch import Occurrences
 
 # The two sides: what drives satisfaction, and what hurts.
 DRIVER = "driver"
@@ -59,8 +64,19 @@ def count_mentions(mentions: DataFrame) -> DataFrame:
 
 def count_mentions_by_app(reviews: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Per app, side and keyword: its ``mentions`` and the ``reviews`` that hold it."""
-    sided = _taking_sides(having(reviews, "app_name"), lexicon, "review_text")
-    return _count_keywords(sided, F.col("words"), ["app_name", "side"])
+    reviews, by = having(reviews, "app_name"), ["app_name", "side"]
+    if lexicon.in_memory is None:
+        return _count_keywords(_taking_sides(reviews, lexicon, "review_text"), F.col("words"), by)
+    return (
+        reviews.select("app_name", spaced_words("review_text").alias("text"))
+        .mapInArrow(
+            partial(_count_in_batches, lexicon.in_memory),
+            "app_name string, side string, keyword string, mentions long, reviews long",
+        )
+        .where(is_keyword(F.col("keyword")))
+        .groupBy(*by, "keyword")
+        .agg(F.sum("mentions").alias("mentions"), F.sum("reviews").alias("reviews"))
+    )
 
 
 def most_mentioned(counts: DataFrame, by: Sequence[str] = (), n: int = TOP_KEYWORDS) -> DataFrame:
@@ -119,6 +135,19 @@ def _taking_sides(
     return lexicon.measure(reviews, text, negation).where(~is_neutral()).withColumn("side", side)
 
 
+def _count_in_batches(
+    lexicon: pa.Table, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        found = Occurrences.of_spaced_words(batch["text"])
+        means = found.mean_values(lexicon, len(batch))
+        sides = pa.array([DRIVER, PAIN_POINT]).take((means < 0).astype(int))
+        counted = ~(np.abs(means) < LEAST_CLEAR_MEAN)[found.rows]
+        sided = Occurrences(found.words, found.rows[counted], found.numbers[counted])
+        groups = {"app_name": batch["app_name"], "side": sides}
+        yield from sided.totals(groups, ["keyword", "mentions", "reviews"])
+
+
 def _count_keywords(reviews: DataFrame, all_words: Column, by: Sequence[str]) -> DataFrame:
     counts = count_items(reviews, all_words, by).toDF(*by, "keyword", "mentions", "reviews")
     return counts.where(is_keyword(F.col("keyword")))

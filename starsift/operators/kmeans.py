@@ -45,6 +45,9 @@ _MAX_BROADCAST_BYTES = 64 << 20
 _BLOCKS_PER_FILE = 64
 _BLOCKS_PER_MERGE = 256
 
+# A block holds its arrays as bytes, which every pass copies whole instead of number by number.
+_BLOCK_ARRAYS = {"lengths": "<i4", "positions": "<i4", "weights": "<f8"}
+
 _MODEL_KEY = ["corpus", "clusters"]
 
 
@@ -130,7 +133,8 @@ def with_nearest_centre(
     if is_small(centres, limit):
         few = centres.toArrow()
         known = dict(zip(few["corpus"].to_pylist(), few["centres"].to_numpy()))
-        rows = documents.withColumn("centres", F.lit(None).cast("array<array<double>>"))
+        # No list type: sending only null lists to Python takes time quadratic in a batch's rows.
+        rows = documents.withColumn("centres", F.lit(None).cast("boolean"))
     else:
         known, rows = {}, join_lookup(documents, centres, "corpus", "left", limit)
     shared = documents.sparkSession.sparkContext.broadcast(known)
@@ -174,8 +178,8 @@ def _deal_into_blocks(
     def pack(members: pa.Table) -> pa.Table:
         ordered = members.sort_by("lot")
         positions, weights = (ordered[name].combine_chunks() for name in ("positions", "weights"))
-        entries = _end_to_end(positions, weights)
-        packed = {name: [part] for name, part in zip(("lengths", "positions", "weights"), entries)}
+        entries = zip(_BLOCK_ARRAYS.items(), _end_to_end(positions, weights))
+        packed = {name: [part.astype(kind).tobytes()] for (name, kind), part in entries}
         return pa.table(members.select(["corpus", "block"])[:1].to_pydict() | packed)
 
     lot = F.xxhash64(F.lit(seed), *key).alias("lot")
@@ -185,13 +189,16 @@ def _deal_into_blocks(
         .repartition(shuffle_partitions(documents), "block", "corpus")
         .groupBy("block", "corpus")
         .applyInArrow(
-            pack,
-            "corpus string, block long, "
-            "lengths array<int>, positions array<int>, weights array<double>",
+            pack, "corpus string, block long, lengths binary, positions binary, weights binary"
         )
     )
 
 
+def _unpack(row, dimensions: int) -> VectorBlock:
+    arrays = (np.frombuffer(getattr(row, name), kind) for name, kind in _BLOCK_ARRAYS.items())
+    return VectorBlock(*arrays, dimensions)
+
+
 def _starting_models(
     blocks: DataFrame, most_blocks: int, cluster_counts: Sequence[int], dimensions: int, seed: int
 ) -> DataFrame:
@@ -204,7 +211,7 @@ def _starting_models(
         return row.block, sizes, list(centres.round(_CENTRE_DECIMALS))
 
     def of_documents(row) -> tuple:
-        return condensed(VectorBlock(row.lengths, row.positions, row.weights, dimensions), row)
+        return condensed(_unpack(row, dimensions), row)
 
     def of_centres(row) -> tuple:
         return condensed(VectorBlock.of_dense(np.stack(row.proposed), row.sizes), row)
@@ -264,7 +271,7 @@ def _map_rows(rows: DataFrame, step: Callable[[tuple], tuple], columns: str) ->
 
 def _measure(dimensions: int, row) -> _Measured:
     """Try a model's proposed centres on one block."""
-    block = VectorBlock(row.lengths, row.positions, row.weights, dimensions)
+    block = _unpack(row, dimensions)
     labels, gaps = block.nearest(row.proposed)
     earlier = labels if row.centres is None else block.nearest(row.centres)[0]
     sizes, sums = block.totals(labels, len(row.proposed))

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from starsift.errors import InputError, require_columns
 from starsift.functions.arrays import computed_once
-from starsift.functions.text import has_text, latin_words
+from starsift.functions.text import has_text, latin_words, or_empty
 from starsift.operators.joins import has_rows
 from starsift.operators.scoring import call_in_batches
+from starsift.operators.word_batch import latin_lemmas
 from starsift.operators.word_table import MAX_INLINE_ENTRIES, WordTable
 
 
@@ -41,6 +42,19 @@ class TableLemmatizer:
             self._lemmas = WordTable(lemmas.select("surface", "lemma"), max_inline)
 
     def tokenize(self, reviews: DataFrame, text: str) -> DataFrame:
+        stop_words, lemmas = self._stop_words.in_memory, self._lemmas and self._lemmas.in_memory
+        if stop_words is None or (self._lemmas and lemmas is None):
+            return self._tokenize_by_join(reviews, text)
+
+        @F.arrow_udf("array<string>")
+        def tokens(lowered: pa.Array) -> pa.Array:
+            return latin_lemmas(lowered, stop_words, lemmas)
+
+        # Spark cannot plan a Python function whose argument is an expression with nested lambdas.
+        lowered = reviews.withColumn("tokens", computed_once(F.lower(or_empty(text))))
+        return lowered.withColumn("tokens", tokens("tokens"))
+
+    def _tokenize_by_join(self, reviews: DataFrame, text: str) -> DataFrame:
         kept = self._stop_words.map_words(
             reviews, "tokens", latin_words(text), lambda word, stop: F.when(stop.isNull(), word)
         )

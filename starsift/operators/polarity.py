@@ -1,10 +1,12 @@
 """Polarity: the mean value, between -1 and 1, of a text's words in a lexicon."""
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.arrays import computed_once, let, total
-from starsift.functions.text import words
+from starsift.functions.text import spaced_words, words
+from starsift.operators.word_batch import Occurrences
 from starsift.operators.word_table import MAX_INLINE_ENTRIES, WordTable
 from starsift.schemas import NEGATIVE, POSITIVE
 
@@ -17,6 +19,9 @@ NEGATIONS = ("no", "not", "never")
 # Rounding keeps the order of summation from moving a review across a threshold.
 POLARITY_DECIMALS = 9
 
+# The least mean that is rounded to a clearly positive polarity.
+LEAST_CLEAR_MEAN = float(f"{CLEAR_POLARITY:.{POLARITY_DECIMALS}f}5")
+
 MEASURES = ("words", "matched_words", "negated_words", "polarity")
 
 
@@ -25,6 +30,27 @@ class Lexicon:
 
     def __init__(self, entries: DataFrame, max_inline: int = MAX_INLINE_ENTRIES):
         self._table = WordTable(entries.select("term", "polarity"), max_inline)
+        self.in_memory = self._table.in_memory
+
+    def with_polarity(
+        self, reviews: DataFrame, text: str = "review_text", negation: bool = False
+    ) -> DataFrame:
+        """Add only the ``polarity`` of ``measure``, which saves listing each review's words."""
+        listed = self.in_memory
+        if negation or listed is None:
+            return self.measure(reviews, text, negation).drop(*MEASURES[:-1])
+
+        @F.arrow_udf("double")
+        def mean(texts: pa.Array) -> pa.Array:
+            return pa.array(Occurrences.of_spaced_words(texts).mean_values(listed, len(texts)))
+
+        polarity = F.round(mean(spaced_words("_text")), POLARITY_DECIMALS)
+        # Spark cannot plan a Python function whose argument is an expression with nested lambdas.
+        return (
+            reviews.withColumn("_text", computed_once(F.col(text)))
+            .withColumn("polarity", computed_once(polarity))
+            .drop("_text")
+        )
 
     def measure(
         self, reviews: DataFrame, text: str = "review_text", negation: bool = False

@@ -60,7 +60,7 @@ class LexiconScorer:
         # Columns of the caller that are named like the lexicon's measures step aside meanwhile.
         aside = {name: f"_own_{name}" for name in MEASURES}
         return (
-            self._lexicon.measure(
+            self._lexicon.with_polarity(
                 reviews.withColumnsRenamed(aside), aside.get(text, text), self._negation
             )
             .withColumns(verdict)

@@ -62,12 +62,19 @@ def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> Column:
 
 def profile_keys(rows: DataFrame, keys: Sequence[str], *measures: Column) -> tuple:
     """``has_hot_key``, the number of rows and further aggregates, all from one pass."""
-    fingerprint, pieces = F.xxhash64(*keys), _pieces(rows)
-    counters = pieces * _COUNTERS_PER_PIECE
-    sketch = F.call_function("approx_top_k", fingerprint, F.lit(pieces), F.lit(counters))
-    leaders, size, *measured = for_sketching(rows).agg(sketch, F.count("*"), *measures).first()
-    hot = [key for key, count in leaders if count * pieces > size]
-    return fingerprint.isin(hot) if hot else F.lit(False), size, *measured
+    fingerprint = F.xxhash64(*keys)
+    hot, size, *measured = _count_hot_keys(rows, fingerprint, *measures)
+    return fingerprint.isin(*hot) if hot else F.lit(False), size, *measured
+
+
+def pieces_of_key(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """How many pieces of half a shuffle partition a row's key fills: 1 unless the key is hot."""
+    fingerprint, halves = F.xxhash64(*keys), 2 * shuffle_partitions(rows)
+    hot, size = _count_hot_keys(rows, fingerprint)
+    if not hot:
+        return F.lit(1)
+    pieces = [math.ceil(halves * count / size) for count in hot.values()]
+    return F.coalesce(F.map_from_arrays(F.lit(list(hot)), F.lit(pieces))[fingerprint], F.lit(1))
 
 
 def range_bounds(rows: DataFrame, column: str, ranges: int) -> list[float]:
@@ -86,6 +93,15 @@ def with_slice(rows: DataFrame, column: str) -> DataFrame:
     return slicer.transform(rows).withColumn("slice", F.col("slice").cast("int"))
 
 
+def _count_hot_keys(rows: DataFrame, fingerprint: Column, *measures: Column) -> tuple:
+    """The estimated rows of each hot ``fingerprint``, the number of all rows, and ``measures``."""
+    pieces = _pieces(rows)
+    counters = pieces * _COUNTERS_PER_PIECE
+    sketch = F.call_function("approx_top_k", fingerprint, F.lit(pieces), F.lit(counters))
+    leaders, size, *measured = for_sketching(rows).agg(sketch, F.count("*"), *measures).first()
+    return {key: count for key, count in leaders if count * pieces > size}, size, *measured
+
+
 def _pieces(rows: DataFrame) -> int:
     """Into how many even pieces work should fall."""
     return min(2 * shuffle_partitions(rows), _MAX_PIECES)

@@ -20,6 +20,8 @@ class VectorBlock:
         self._weights = weights
         self._counts = np.ones(self.size) * counts
         self._norms = self._per_vector(weights * weights)
+        self._counted_weights = weights * self._counts[self._owner]
+        self._last_gaps: dict[bytes, np.ndarray] = {}
 
     @classmethod
     def of_dense(cls, vectors: np.ndarray, counts: np.ndarray) -> "VectorBlock":
@@ -34,15 +36,23 @@ class VectorBlock:
         return dense
 
     def nearest(self, centres) -> tuple[np.ndarray, np.ndarray]:
-        """For each vector, its nearest centre and the squared distance to it."""
-        gaps = np.array([self._squared_distances(centre) for centre in centres])
-        return gaps.argmin(axis=0), gaps.min(axis=0)
+        """For each vector, its nearest centre and the squared distance to it.
+
+        Centres that have not moved since the last call are not measured again.
+        """
+        known, self._last_gaps = self._last_gaps, {}
+        labels, least = np.zeros(self.size, np.intp), np.full(self.size, np.inf)
+        for label, centre in enumerate(centres):
+            key = centre.tobytes()
+            gaps = known[key] if key in known else self._squared_distances(centre)
+            self._last_gaps[key] = gaps
+            labels, least = np.where(gaps < least, label, labels), np.minimum(gaps, least)
+        return labels, least
 
     def totals(self, labels: np.ndarray, clusters: int) -> tuple[np.ndarray, np.ndarray]:
         """The number of documents and the sum of their vectors in each cluster."""
-        cells = labels[self._owner] * self._dimensions + self._positions
-        entries = self._weights * self._counts[self._owner]
-        sums = np.bincount(cells, entries, clusters * self._dimensions).astype(float)
+        cells = (labels * self._dimensions)[self._owner] + self._positions
+        sums = np.bincount(cells, self._counted_weights, clusters * self._dimensions).astype(float)
         return np.bincount(labels, self._counts, clusters), sums.reshape(clusters, -1)
 
     def condense(self, clusters: int, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
@@ -61,8 +71,9 @@ class VectorBlock:
         return sizes, centres
 
     def _squared_distances(self, centre: np.ndarray) -> np.ndarray:
-        overlap = self._per_vector(self._weights * centre[self._positions])
-        gaps = self._norms - 2 * overlap + np.square(centre).sum()
+        products = centre.take(self._positions)
+        products *= self._weights
+        gaps = self._norms - 2 * self._per_vector(products) + np.square(centre).sum()
         return np.where(gaps > SAME_POINT, gaps, 0.0)
 
     def _per_vector(self, entries: np.ndarray) -> np.ndarray:

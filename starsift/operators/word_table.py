@@ -28,13 +28,15 @@ class WordTable:
     """A table of unique words (first column) and their values (second column).
 
     A table of up to ``max_inline`` entries becomes a constant of the plan. Words are then looked
-    up inside their row, which needs no shuffle. A larger table is joined.
+    up inside their row, which needs no shuffle, and ``in_memory`` has the entries for lookups in
+    whole batches. A larger table is joined, and its ``in_memory`` is None.
     """
 
     def __init__(self, entries: DataFrame, max_inline: int = MAX_INLINE_ENTRIES):
         self._entries = entries.toDF("_word", "_value").dropna()
         rows = self._entries.withColumn("_hash", F.hash("_word")).limit(max_inline + 1).toArrow()
         self._value_of = self._inline(rows) if len(rows) <= max_inline else None
+        self.in_memory = rows.drop_columns("_hash").combine_chunks() if self._value_of else None
 
     def look_up(
         self,

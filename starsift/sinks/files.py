@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 
 from starsift.filesystem import require_unused
 from starsift.functions.naming import app_folder
-from starsift.operators.skew import has_hot_key, shuffle_partitions
+from starsift.operators.skew import pieces_of_key
 from starsift.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -32,10 +32,11 @@ _CSV_OPTIONS = {
 def by_app(reviews: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
     """Prepare a write partitioned by ``APP_FOLDER``: a small app gets one file, a large one many.
 
-    Large apps are looked for in ``sized_like``, if given, which may be cheaper to read.
+    An app is split in proportion to its size, so files do not grow as apps times partitions.
+    Sizes are taken from ``sized_like``, if given, which may be cheaper to read.
     """
-    is_large = has_hot_key(reviews if sized_like is None else sized_like, ["app_name"])
-    salt = F.when(is_large, F.pmod(F.xxhash64(*reviews.columns), shuffle_partitions(reviews)))
+    pieces = pieces_of_key(reviews if sized_like is None else sized_like, ["app_name"])
+    salt = F.pmod(F.xxhash64(*reviews.columns), pieces)
     filed = reviews.withColumns({APP_FOLDER: app_folder("app_name"), "_salt": salt})
     return filed.hint("rebalance", APP_FOLDER, "_salt").drop("_salt")
 
