@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from starsift.llm.bin_slack import window_patterns
 from starsift.llm.characters import each_text
+from starsift.llm.memory import release_unused, small_batches
 from starsift.llm.shared import share
 from starsift.llm.tokens import ID_BYTES, TokenEncoder
 from starsift.scratch import materialize
@@ -30,7 +31,7 @@ _PIECES = pa.schema(
         "padding": pa.int64(),
     }
 )
-_WINDOWS_PER_BATCH = 256
+_WINDOWS_PER_BATCH = 64
 # A sequence id is the number of its task, followed by so many bits that count within the task.
 _COUNTER_BITS = 32
 # A piece's bookkeeping takes as much memory as this many ids.
@@ -86,6 +87,8 @@ def pack_documents(
         numbers = count(TaskContext.get().partitionId() << _COUNTER_BITS)
         for pool in _pools(_pieces(batches, shared_encoder.value, capacity), pool_tokens):
             yield from _as_batches(_pack(pool, capacity, max_padding), numbers, capacity)
+            pool.clear()
+            release_unused()
 
     def pack_again(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([("sequence_id", "ascending"), ("offset", "ascending")])
@@ -98,7 +101,8 @@ def pack_documents(
     schema = from_arrow_schema(_PIECES)
     row_id = F.monotonically_increasing_id().alias("row_id")
     texts = documents.select(F.col("doc_id").cast("long"), row_id, "text")
-    packed = materialize(texts.mapInArrow(pack_task, schema))
+    with small_batches(documents.sparkSession):
+        packed = materialize(texts.mapInArrow(pack_task, schema))
 
     unfinished = packed.where(F.col("padding") > max_padding)
     pools = unfinished.agg(F.zeroifnull(F.sum("length"))).first()[0] // pool_tokens + 1
@@ -125,9 +129,8 @@ def _pieces(
     batches: Iterable[pa.RecordBatch], encoder: TokenEncoder, capacity: int
 ) -> Iterator[_Piece]:
     for batch in batches:
-        texts = each_text(batch["text"])
-        for doc_id, row_id, text in zip(batch["doc_id"].tolist(), batch["row_id"].tolist(), texts):
-            ids = encoder.encode(text)
+        encoded = encoder.encode_each(each_text(batch["text"]))
+        for ids, doc_id, row_id in zip(encoded, batch["doc_id"].tolist(), batch["row_id"].tolist()):
             whole = _Piece(doc_id, row_id, len(ids) // ID_BYTES, 0, ids)
             yield from (whole.part(at, at + capacity) for at in range(0, whole.length, capacity))
 

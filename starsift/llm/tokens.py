@@ -3,25 +3,39 @@
 import os
 import re
 from array import array
+from collections.abc import Iterable, Iterator
+from itertools import compress
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 # Ids travel between operators as binary values: little-endian unsigned 32-bit integers.
 ID_TYPE = "<u4"
 ID_BYTES = 4
 
-# Cuts a text where word-splitting tokenizers always cut: before white space that follows other
-# text, and between a Latin letter and a punctuation mark. "İ" is left out because its lower case
-# ends in a combining dot, which joins the punctuation.
-_STRETCH = re.compile(
-    r"\s*+[A-Za-zÀ-ÖØ-öø-įı-ž]++(?=[ \n.,;:!?])|.+?(?:(?<=\S)(?=[ \n])|\Z)", re.DOTALL
-)
-_PROBE = "It's  a test,\n\nof 12 cafés.\nWe'll\tsee!  \n x.y (é) ΟΔΟΣ 東京 "
+# "İ" is left out because its lower case ends in a combining dot, which joins the punctuation.
+_LATIN_LETTER = re.compile("[A-Za-zÀ-ÖØ-öø-įı-ž]")
+_PROBE = "It's  a test,\n\nof 12 cafés.\nWe'll\tsee!  \n x.y (é) ΟΔΟΣ 東京 3rd, (a-b; c.d.e? "
 
-# Together some 150 MB per Python worker.
+# What may follow a cut, as bits.
+_GAP, _MARK = 1, 2
+_OPENS = bytes(_GAP * (byte in b" \n") | _MARK * (byte in b".,;:!?") for byte in range(256))
+
+_GROUP_CHARS = 1 << 20
+# A text's bookkeeping takes as much memory as this many characters.
+_MIN_TEXT_WEIGHT = 16
+
+# Per Python worker. A count alone is no bound: in some scripts an entry is ten times as large.
+_MAX_REMEMBERED_BYTES = 24 << 20
 _MAX_REMEMBERED = 1_000_000
 _MAX_REMEMBERED_LENGTH = 32
+_MIN_CHUNK_BYTES = 1 << 18
+_REMEMBERED = pa.schema({"stretch": pa.string(), "ids": pa.binary()})
+# Looking through more remembered strings than this for each wanted one does not pay.
+_SEARCHED_PER_WANTED = 64
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:
@@ -41,23 +55,37 @@ class TokenEncoder:
     def __init__(self, vocabulary: str, end_id: int):
         self._definition = Path(vocabulary).read_text(encoding="utf-8")
         self._end = end_id.to_bytes(ID_BYTES, "little")
-        self._known = None
+        self._known, self._prepared = None, {}
         self.end_id = end_id
 
         tokenizer = self._new_tokenizer()
         self.highest_id = max(end_id, *tokenizer.get_vocab().values())
         added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
         probe, trial = _PROBE + " and ".join([*added, "end."]), _RememberedIds(tokenizer)
-        self.cuts_texts = trial.in_stretches(probe) == trial[probe]
+        self.cuts_texts = trial.in_stretches([probe]) == [trial.ask(probe)]
 
     def encode(self, text: str | None) -> bytes:
-        if self._known is None:
-            self._known = _RememberedIds(self._new_tokenizer())
-        known, text = self._known, text or ""
-        return (known.in_stretches(text) if self.cuts_texts else known[text]) + self._end
+        """The ids of one text. For many, ``encode_each`` is several times faster."""
+        ids = self._prepared.get(text)
+        return (self._ids_of([text])[text] if ids is None else ids) + self._end
+
+    def encode_each(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """``encode`` for each text in order, with the ids of about 1 MB of them found at once."""
+        for group in _groups(texts):
+            self._prepared = self._ids_of(group)
+            pa.default_memory_pool().release_unused()
+            yield from map(self.encode, group)
+            self._prepared = {}
 
     def __getstate__(self) -> dict:
-        return vars(self) | {"_known": None}
+        return vars(self) | {"_known": None, "_prepared": {}}
+
+    def _ids_of(self, texts: list[str | None]) -> dict[str | None, bytes]:
+        if self._known is None:
+            self._known = _RememberedIds(self._new_tokenizer())
+        known, filled = self._known, [text or "" for text in texts]
+        ids = known.in_stretches(filled) if self.cuts_texts else map(known.ask, filled)
+        return dict(zip(texts, ids))
 
     def _new_tokenizer(self) -> Tokenizer:
         tokenizer = Tokenizer.from_str(self._definition)
@@ -66,29 +94,100 @@ class TokenEncoder:
         return tokenizer
 
 
-class _RememberedIds(dict):
-    """The ids of any string, remembering those of short ones until there are too many."""
+class _RememberedIds:
+    """A tokenizer's answers, of which the latest for short strings are kept in an Arrow table."""
 
     def __init__(self, tokenizer: Tokenizer):
         self._encode, self._ask_model = tokenizer.encode, tokenizer.model.tokenize
         self._spelling = _spelling_for_model(tokenizer)
         letters = "".join(map(chr, self._spelling)).strip()
         self._is_plain_word = re.compile(f" ?[{letters}]+" if letters else "(?!)").fullmatch
+        self._cuts_after = _cuts_after_bytes()
+        self._answers = _REMEMBERED.empty_table()
 
-    def in_stretches(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, _STRETCH.findall(text)))
+    def __len__(self) -> int:
+        return len(self._answers)
 
-    def __missing__(self, stretch: str) -> bytes:
+    def ask(self, stretch: str) -> bytes:
         if self._is_plain_word(stretch):
             found = [token.id for token in self._ask_model(stretch.translate(self._spelling))]
         else:
             found = self._encode(stretch, add_special_tokens=False).ids
-        ids = array("I", found).tobytes()
-        if len(stretch) <= _MAX_REMEMBERED_LENGTH:
-            if len(self) >= _MAX_REMEMBERED:
-                self.clear()
-            self[stretch] = ids
-        return ids
+        return array("I", found).tobytes()
+
+    def in_stretches(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text. Only stretches that are new become Python objects."""
+        stretches, firsts = self._cut(texts)
+        ids = self._look_up(stretches.dictionary).take(stretches.indices)
+        _, offsets, content = ids.buffers()
+        bounds = np.frombuffer(offsets, np.int64)[firsts]
+        return _spans(pa.large_binary(), content, bounds).to_pylist()
+
+    def _cut(self, texts: list[str]) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """All stretches, and the number of each text's first one, followed by their count."""
+        content = b"".join(map(str.encode, texts))
+        bounds = np.cumsum([0, *(len(text.encode()) for text in texts)])
+        opens = np.frombuffer(content.translate(_OPENS) + b"\0", np.uint8)
+        two_before = np.ndarray(len(opens), ">u2", b"  " + content, strides=1)
+        is_cut = (self._cuts_after[two_before] & opens) > 0
+        is_cut[bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        stretches = _spans(pa.large_string(), pa.py_buffer(content), cuts)
+        return stretches.dictionary_encode(), np.searchsorted(cuts, bounds)
+
+    def _look_up(self, wanted: pa.Array) -> pa.Array:
+        """The ids of distinct strings."""
+        recent = self._answers[: _SEARCHED_PER_WANTED * len(wanted)]
+        old = recent.filter(pc.is_in(recent["stretch"], wanted.cast(pa.string())))
+        new = self._ask_all(wanted.filter(pc.invert(pc.is_in(wanted, old["stretch"]))))
+        short = new.filter(pc.less_equal(pc.utf8_length(new["stretch"]), _MAX_REMEMBERED_LENGTH))
+        self._remember(short.cast(_REMEMBERED))
+        both = pa.concat_tables([old.cast(new.schema), new])
+        return both["ids"].take(pc.index_in(wanted, both["stretch"])).combine_chunks()
+
+    def _ask_all(self, stretches: pa.Array) -> pa.Table:
+        ids = list(map(self.ask, stretches.to_numpy(zero_copy_only=False)))
+        return pa.table({"stretch": stretches, "ids": pa.array(ids, pa.large_binary())})
+
+    def _remember(self, new: pa.Table) -> None:
+        chunks = [*new.to_batches(), *self._answers.to_batches()]
+        if len(chunks) > 1 and chunks[1].nbytes < _MIN_CHUNK_BYTES:
+            chunks[:2] = [pa.concat_batches(chunks[:2])]
+        fits = np.cumsum([chunk.nbytes for chunk in chunks]) <= _MAX_REMEMBERED_BYTES
+        self._answers = pa.Table.from_batches(compress(chunks, fits), _REMEMBERED)[:_MAX_REMEMBERED]
+
+
+def _groups(texts: Iterable[str | None]) -> Iterator[list[str | None]]:
+    group, chars = [], 0
+    for text in texts:
+        group.append(text)
+        chars += max(len(text or ""), _MIN_TEXT_WEIGHT)
+        if chars >= _GROUP_CHARS:
+            yield group
+            group, chars = [], 0
+    if group:
+        yield group
+
+
+def _spans(kind: pa.DataType, content: pa.Buffer, bounds: np.ndarray) -> pa.Array:
+    """The parts of ``content`` between neighbouring ``bounds``, without a copy."""
+    return pa.Array.from_buffers(kind, len(bounds) - 1, [None, pa.py_buffer(bounds), content])
+
+
+def _cuts_after_bytes() -> np.ndarray:
+    """For any two bytes of UTF-8, before what the text is cut if it follows them.
+
+    Word-splitting tokenizers always cut before white space that follows other text, and between a
+    Latin letter and a punctuation mark. A character that ends in the same two bytes as some white
+    space is treated like it, which only leaves a cut out.
+    """
+    table = np.full((256, 256), _GAP, np.uint8)
+    characters = "".join(map(chr, range(ord("\N{IDEOGRAPHIC SPACE}") + 1)))
+    letters, blanks = _LATIN_LETTER.findall(characters), filter(str.isspace, characters)
+    for kind, followers in ((letters, _GAP | _MARK), (blanks, 0)):
+        for character in kind:
+            table[..., *character.encode()[-2:]] = followers
+    return table.ravel()
 
 
 def _spelling_for_model(tokenizer: Tokenizer) -> dict[int, str]:

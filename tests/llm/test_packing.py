@@ -1,6 +1,7 @@
 """Packing is checked against exhaustive subset sums and by putting the documents together again."""
 
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 from itertools import accumulate, product
 
@@ -108,3 +109,30 @@ def test_sequences_are_padded_to_their_capacity(spark, encoder):
 
 def test_no_documents_give_no_pieces(no_documents, encoder):
     assert rows_of(pack_documents(no_documents, encoder)) == []
+
+
+def test_a_task_holds_a_few_long_texts_and_one_pool_at_a_time(spark):
+    class Watched(TokenEncoder):
+        def encode_each(self, texts):
+            texts = list(texts)
+            assert sum(map(len, texts)) < 5e6
+            return map(self.encode, texts)
+
+        def encode(self, text):
+            # Made-up ids, one per character; a pool of them takes 16 MB.
+            if text.startswith("first"):
+                tracemalloc.start()
+            held, _ = tracemalloc.get_traced_memory()
+            if text.startswith("last"):
+                tracemalloc.stop()
+            assert held < 29e6
+            return bytes(4 * len(text))
+
+    marks = "CASE id WHEN 0 THEN 'first' WHEN 149 THEN 'last' ELSE '' END"
+    texts = f"IF(id < 150, rpad({marks}, 65536, 'x'), 'x') AS text"
+    documents = spark.range(600, numPartitions=4).selectExpr("id AS doc_id", texts)
+    before = spark.conf.getAll
+    watched = Watched(vocabulary_file(PACKING_VOCABULARY), 2)
+    pieces = pack_documents(documents, watched, pool_tokens=1 << 22)
+    assert pieces.groupBy().sum("length").first()[0] == 150 * 65536 + 450
+    assert spark.conf.getAll == before

@@ -1,7 +1,10 @@
 """Asking the tokenizer stretch by stretch gives the ids of the whole text."""
 
 import pickle
+import random
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -61,3 +64,36 @@ def test_a_tokenizer_that_marks_the_start_gets_whole_texts(tmp_path):
     assert not encoder.cuts_texts
     for text in ("word", prose(2)):
         assert_agree(encoder, tokenizer, text)
+
+
+@settings(max_examples=300, deadline=None, database=None, derandomize=True)
+@given(st.lists(st.none() | st.lists(st.sampled_from(AWKWARD), max_size=8).map("".join)))
+def test_texts_encoded_together_do_not_affect_each_other(pair, texts):
+    encoder, tokenizer = pair
+    wholes = [[*tokenizer.encode(text or "", add_special_tokens=False).ids, 2] for text in texts]
+    assert list(map(unpacked, encoder.encode_each(texts))) == wholes
+
+
+def test_no_kind_of_white_space_is_cut_from_the_next(pair):
+    for blank in filter(str.isspace, map(chr, range(0x110000))):
+        assert_agree(*pair, f"a{blank} b{blank}\n{blank}  c{blank}\n\n{blank}.{blank} ")
+
+
+def test_a_remembered_word_takes_little_more_memory_than_its_letters_and_ids():
+    encoder, lot = TokenEncoder(vocabulary_file(PACKING_VOCABULARY), 2), random.Random(1)
+    words = ["".join(lot.choices("etaoinshr", k=9)) for _ in range(20_000)]
+    encoder.encode("start")
+    in_arrow = pa.total_allocated_bytes()
+    tracemalloc.start()
+    encoder.encode(" ".join(words))
+    in_python, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert in_python + pa.total_allocated_bytes() - in_arrow < 60 * len(words)
+
+
+def test_memory_is_bounded_in_bytes_too(pair, monkeypatch):
+    monkeypatch.setattr(tokens, "_MAX_REMEMBERED_BYTES", 30_000)
+    monkeypatch.setattr(tokens, "_MIN_CHUNK_BYTES", 1000)
+    for seed in range(20):
+        assert_agree(*pair, prose(seed, language="east"))
+        assert 0 < pair[0]._known._answers.nbytes <= 30_000
