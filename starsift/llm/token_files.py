@@ -178,7 +178,7 @@ def _compressed_text(corpus: TokenCorpus, encoder: Broadcast, level: int) -> Col
         codec = zstandard.ZstdCompressor(
             level, dictionary, write_checksum=True, write_dict_id=False
         )
-        for ids in map(encoder.value.encode, each_text(batch)):
+        for ids in encoder.value.encode_each(each_text(batch)):
             counts.append(len(ids) // ID_BYTES)
             frames.append(codec.compress(_recode(ids, ID_TYPE, corpus.stored_type)))
         return pa.StructArray.from_arrays([counts, frames], ["n_tokens", "frame"])
@@ -213,7 +213,7 @@ def _serialized_sample(
 ) -> list[bytes]:
     @F.arrow_udf("binary")
     def serialized(batch: pa.Array) -> pa.Array:
-        ids = map(encoder.value.encode, each_text(batch))
+        ids = encoder.value.encode_each(each_text(batch))
         return pa.array([_recode(each, ID_TYPE, stored_type) for each in ids], pa.binary())
 
     if_short = F.when(F.length("text") <= _SHORT_DOCUMENT_CHARS, F.col("text"))

@@ -115,3 +115,14 @@ def test_unfinished_foreign_and_damaged_files_are_refused(spark, encoder, corpus
     (tmp_path / "dictionary.zstd").write_bytes(corpus.dictionary)
     with pytest.raises(InputError, match="not the one"):
         TokenCorpus.open(spark, str(tmp_path))
+
+
+def test_texts_are_tokenized_in_bulk(spark, tmp_path):
+    class OnlyInBulk(TokenEncoder):
+        def encode(self, text):
+            assert text in self._prepared
+            return super().encode(text)
+
+    texts, encoder = TEXTS[:50], OnlyInBulk(vocabulary_file(STORAGE_VOCABULARY), 2)
+    written = write_token_files(numbered(spark, texts), encoder, str(tmp_path), shards=1)
+    assert_holds(spark, written, list(enumerate(texts)))
